@@ -1,0 +1,35 @@
+"""Careers together with what was known about the player on draft day."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scoreframe.functions.numbers import finite
+from scoreframe.sources.schemas import TRAITS
+
+# The class whose careers have yet to be played.
+CURRENT_CLASS = 2025
+
+# What is left of a variable after a regression counts as nothing below this share of its variance.
+_NEGLIGIBLE = 1e-12
+
+
+def with_traits(careers: DataFrame, prospects: DataFrame) -> DataFrame:
+    """Each career's label and draft-day facts, with its traits as finite doubles or null."""
+    known = careers.select("entry_id", "player_id", "draft_year", "pick", "college", "team", "successful")
+    traits = prospects.select("entry_id", *[finite(name).alias(name) for name in TRAITS])
+    return known.join(traits, "entry_id", "left")
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson's r of columns that are null in the same rows; null without variation."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def partial_correlation(xy: Column, xz: Column, yz: Column) -> Column:
+    """The correlation of x and y once z is accounted for, from the three plain correlations."""
+    x_left, y_left = 1 - xz * xz, 1 - yz * yz
+    defined = (x_left > _NEGLIGIBLE) & (y_left > _NEGLIGIBLE)
+    return F.when(defined, (xy - xz * yz) / F.sqrt(x_left * y_left))

@@ -1,0 +1,75 @@
+"""Reading a roster or a working table of careers, wherever and however it is stored."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from scoreframe.functions.numbers import whole
+from scoreframe.operators.columns import ensure_columns, quoted
+from scoreframe.operators.ordering import with_ordinal
+from scoreframe.sources.inputs import table_path
+from scoreframe.sources.outputs import Output, OutputTable
+from scoreframe.sources.schemas import INT, LEGACY_HEADERS, SCHEMAS, TEXT
+
+# The output table that every enrichment job writes and the next one goes on from.
+CAREERS = "careers"
+
+# The league of a file that was kept for a single league and therefore names none.
+ONLY_LEAGUE = 1
+
+
+def read_entries(
+    spark: SparkSession, data_dir: str, table: str, location: str | None = None
+) -> DataFrame:
+    """A table of roster entries with all the columns it has, plus the declared ones it lacks.
+
+    It is the input table of this name, unless ``location`` points to another: a table that a job
+    has written, a CSV file, or Parquet.
+    """
+    if location is None:
+        rows = spark.read.parquet(table_path(data_dir, table))
+    elif str(location).lower().endswith(".csv"):
+        rows = read_careers_csv(spark, str(location))
+    else:
+        written = OutputTable(spark, location)
+        rows = written.read() if written.newest() else spark.read.parquet(str(location))
+    return ensure_columns(rows, SCHEMAS[table])
+
+
+def working_table(output: Output, data_dir: str, location: str | None = None) -> DataFrame:
+    """The careers that a job starts from.
+
+    They are those at ``location``, else those that the last job left in the output folder, else the
+    input table ``saved_careers``.
+    """
+    left_behind = output.table(CAREERS)
+    if location is None and left_behind.newest():
+        location = left_behind.location
+    return read_entries(output.spark, data_dir, "saved_careers", location)
+
+
+def read_careers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file of careers with today's header or an older one (``Year``, ``Rec/Game``).
+
+    Columns are found by header name. A file without entry ids is numbered by year and pick.
+    """
+    rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    headers = [name.removeprefix("﻿").lower() for name in rows.columns]
+    rows = rows.toDF(*[LEGACY_HEADERS.get(name, name) for name in headers])
+    typed = [f for f in SCHEMAS["saved_careers"] if f.name in rows.columns and f.dataType != TEXT]
+    rows = rows.withColumns({field.name: _parse(field.name, field.dataType) for field in typed})
+    if "entry_id" not in rows.columns:
+        slot = [name for name in ("draft_year", "pick") if name in rows.columns]
+        order = [quoted(name).asc_nulls_last() for name in dict.fromkeys(slot + rows.columns)]
+        numbered, _ = with_ordinal(rows, order)
+        rows = numbered.select((F.col("ordinal") + 1).alias("entry_id"), *map(quoted, rows.columns))
+    if "league_id" not in rows.columns:
+        rows = rows.withColumn("league_id", F.lit(ONLY_LEAGUE).cast("bigint"))
+    return rows
+
+
+def _parse(column: str, kind: DataType) -> Column:
+    """Years and picks may be spelled ``29.0``, which a plain cast rejects."""
+    return whole(column).cast(kind) if kind == INT else F.col(column).try_cast(kind)
