@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from scoreframe.functions.numbers import number, whole
+from scoreframe.functions.numbers import number
 from scoreframe.functions.text import is_missing
 from scoreframe.sources.schemas import FIGURES, RATES
 
@@ -53,15 +53,19 @@ def assign(rows: DataFrame, changes: Mapping[str, tuple[Column, Column]]) -> Dat
     )
 
 
-def typed(*names: str) -> list[Column]:
-    """Columns of the working table, with its figures read as numbers."""
+def typed(*names: str, computed: Column | None = None) -> list[Column]:
+    """Columns of the working table, with its figures read as numbers.
+
+    In the rows where a job has just ``computed`` the figures, no size limit marks them as junk.
+    """
 
     def read(name: str) -> Column:
-        if name not in FIGURES:
-            return F.col(name)
-        return (number(name) if name in RATES else whole(name)).alias(name)
+        value = number(name)
+        if computed is not None:
+            value = F.when(computed, F.col(name).cast("double")).otherwise(value)
+        return (value if name in RATES else value.cast("bigint")).alias(name)
 
-    return [read(name) for name in names]
+    return [read(name) if name in FIGURES else F.col(name) for name in names]
 
 
 def is_pending(required: Sequence[str] = ("career_av",)) -> Column:

@@ -90,7 +90,8 @@ def career_resume_retry(
     progress = run.progress(page_readers.av_and_games)
     visited = visit_with_retries(run.start(careers), run.fetches, progress, is_pending())
     saved = run.save(_replace(visited, AV_AND_GAMES, is_pending()), complete=True)
-    return saved.select(*typed("entry_id", "player_id", *AV_AND_GAMES, "note", "attempt"))
+    figures = typed(*AV_AND_GAMES, computed=F.isnotnull("attempt"))
+    return saved.select("entry_id", "player_id", *figures, "note", "attempt")
 
 
 def career_resume_skip_limited(
@@ -105,7 +106,7 @@ def career_resume_skip_limited(
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
     filled = _fill_unless_limited(run, run.start(careers), run.fetches)
     saved = run.save(filled.rows, filled.complete)
-    return saved.select(*typed("entry_id", "player_id", "action", *AV_AND_GAMES, "note"))
+    return saved.select("entry_id", "player_id", "action", *_shown(AV_AND_GAMES))
 
 
 def career_resume_stop_on_limit(
@@ -120,10 +121,8 @@ def career_resume_stop_on_limit(
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
     visited = run.until_limit(run.start(careers), page_readers.checked_av_and_games, is_pending())
     saved = run.save(_replace(visited.rows, AV_AND_GAMES, _updated()), visited.complete)
-    return saved.select(
-        *typed("entry_id", "player_id", "action", *AV_AND_GAMES, "note"),
-        F.lit(visited.complete).alias("complete"),
-    )
+    complete = F.lit(visited.complete).alias("complete")
+    return saved.select("entry_id", "player_id", "action", *_shown(AV_AND_GAMES), complete)
 
 
 def honours_resume_hidden_table(
@@ -140,7 +139,7 @@ def honours_resume_hidden_table(
     reader = page_readers.honours_and_container_table
     visited = run.until_limit(run.start(careers), reader, is_pending())
     saved = run.save(_replace(visited.rows, results, _updated()), visited.complete)
-    return saved.select("entry_id", _updated().alias("updated"), *typed(*results, "note"))
+    return saved.select("entry_id", _updated().alias("updated"), *_shown(results))
 
 
 def fallback_table_resume(
@@ -164,7 +163,7 @@ def fallback_table_resume(
         rows, table = rows.orderBy(roster_order()).limit(trial_rows), "trial_careers"
     visited = run.until_limit(rows, page_readers.honours_and_any_table, is_pending())
     saved = run.save(_replace(visited.rows, results, _updated()), visited.complete, table)
-    return saved.select("entry_id", _updated().alias("updated"), *typed(*results, "note"))
+    return saved.select("entry_id", _updated().alias("updated"), *_shown(results))
 
 
 def full_enrich_patch(
@@ -180,8 +179,7 @@ def full_enrich_patch(
     Where the request or the page fails, the row keeps its figures and only gets a new note.
     """
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    saved = _refresh_all(run, run.start(careers))
-    return saved.select(*typed("entry_id", "player_id", "action", *RESULTS))
+    return _refresh_all(run, run.start(careers))
 
 
 def full_enrich_rebuild(
@@ -194,9 +192,9 @@ def full_enrich_rebuild(
 ) -> DataFrame:
     """Clear all results and refill them from the pages, up to the first rate limit."""
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    saved = _refresh_all(run, clear_columns(run.start(careers), RESULTS))
+    rebuilt = _refresh_all(run, clear_columns(run.start(careers), RESULTS))
     reached = (F.col("action") != WAITING).alias("reached")
-    return saved.select("entry_id", "player_id", reached, *typed(*RESULTS))
+    return rebuilt.select("entry_id", "player_id", reached, *RESULTS)
 
 
 def resume_across_crawls(
@@ -230,13 +228,18 @@ def resume_across_crawls(
             rows = filled.rows.withColumn("done_in", done_in)
             rows = run.save(rows, filled.complete, name, arguments=arguments)
         log.info("%d rows are pending after run %d", rows.where(is_pending()).count(), run_no)
-    return rows.select(*typed("entry_id", *AV_AND_GAMES, "note", "done_in"))
+    figures = typed(*AV_AND_GAMES, computed=F.col("done_in") > 0)
+    return rows.select("entry_id", *figures, "note", "done_in")
 
 
 def _updated() -> Column:
     return F.col("action") == UPDATED
 
 
+def _shown(results: Sequence[str]) -> list[Column]:
+    return typed(*results, "note", computed=_updated())
+
+
 def _replace(visited: DataFrame, results: Sequence[str], where: Column) -> DataFrame:
     """Overwrite the results and the note, with null wherever the visit brought no value."""
     changes = {name: (where, page_result(name)) for name in results}
@@ -255,4 +258,6 @@ def _refresh_all(run: EnrichmentRun, rows: DataFrame) -> DataFrame:
     changes = {name: (parsed, page_result(name)) for name in RESULTS}
     changes["note"] = (_updated(), visit_note(page_readers.request_error))
     changes["action"] = (_updated(), F.when(parsed, "replaced").otherwise("note_only"))
-    return run.save(assign(visited.rows, changes), visited.complete)
+    saved = run.save(assign(visited.rows, changes), visited.complete)
+    results = typed(*RESULTS, computed=F.col("action") == "replaced")
+    return saved.select("entry_id", "player_id", "action", *results)
