@@ -12,15 +12,19 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreframe.functions.text import as_column, first_match
+from scoreframe.functions.text import as_column, trim
 
 # Spark's cast alone would also accept "5d", "NaN" and "Infinity".
 _NUMBER = (
     r"\A\p{IsWhite_Space}*+"
-    r"([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
+    r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
     r"\p{IsWhite_Space}*+\z"
 )
 
+# Nearly all values have one of these shapes, which need neither trimming nor a check of their size.
+_PLAIN_INTEGER = r"\A[0-9]{1,9}+\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,9}+(?:\z|\.[0-9]*+\z)"
+
 # No career figure comes near this size, so anything from here up is junk.
 NUMBER_LIMIT = 1e9
 
@@ -30,13 +34,17 @@ EXACT = "decimal(37,18)"
 
 def number(text: Column | str) -> Column:
     """The number that the text spells (``29.0``, ``+7``, ``1e3``) as a double, else null."""
-    value = first_match(text, _NUMBER).cast("double")
-    return F.when(F.abs(value) < NUMBER_LIMIT, value)
+    text = as_column(text)
+    value = trim(text).try_cast("double")
+    plain = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return plain.when(text.rlike(_NUMBER) & (F.abs(value) < NUMBER_LIMIT), value)
 
 
 def exact(text: Column | str) -> Column:
     """The number as a decimal, for sums."""
-    return number(text).cast(EXACT)
+    text = as_column(text)
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int").cast(EXACT))
+    return plain.otherwise(number(text).cast(EXACT))
 
 
 def whole(text: Column | str) -> Column:

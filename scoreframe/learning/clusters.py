@@ -1,8 +1,8 @@
 """k-means whose result depends on the points alone.
 
 MLlib's k-means starts from a sample that changes with the partitioning, and may leave groups empty.
-Here the start follows from the points' mean and spread, and an empty group is moved to the point
-that is served worst. Each step is one aggregation that returns k rows.
+Here the start is worked out on a coarse grid of the points, and an empty group is moved to the
+point that is served worst. Each step from there is one aggregation that returns k rows.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Sequence
-from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,10 @@ Centres = list[list[float]]
 
 _MAX_STEPS = 200
 
+# The grid has this many cells per axis, and they span this many standard deviations.
+_GRID_CELLS = 40
+_GRID_SPAN = 6
+
 # Centres are cut to this many decimals, which hides the order of floating-point sums.
 _DECIMALS = 12
 
@@ -56,11 +60,9 @@ def _settle(
 ) -> tuple[Centres, Centres]:
     """Centres that divide the points, and the means of the groups into which they divide them."""
     mean_point = F.array(*map(F.avg, axes))
-    size, mean, spread = points.agg(F.count("*"), mean_point, F.array(*map(F.stddev_pop, axes))).first()
+    size, centres = _start(points, axes, k)
     if not size:
         return [], []
-    steps = [NormalDist().inv_cdf((i + 0.5) / k) for i in range(k)]
-    centres = _rounded([[m + step * s for m, s in zip(mean, spread)] for step in steps])
     point = F.array(*axes)
     summary = [
         mean_point.alias("mean"),
@@ -84,6 +86,30 @@ def _settle(
     return in_use, means
 
 
+def _start(points: DataFrame, axes: Sequence[str], k: int) -> tuple[int, Centres]:
+    """The number of points, and up to k centres that suit their grid, which is of bounded size."""
+    spreads = points.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
+    if spreads[0][0] is None:
+        return 0, []
+    cells = []
+    for axis, (mean, deviation) in zip(axes, _rounded(spreads)):
+        reach = (deviation or 1) * _GRID_SPAN / 2
+        cells.append(F.width_bucket(axis, F.lit(mean - reach), F.lit(mean + reach), _GRID_CELLS))
+    grid = points.groupBy(*cells).agg(F.count("*"), *map(F.avg, axes)).toArrow()
+    grid = np.column_stack(grid.columns[len(axes) :]).round(_DECIMALS)
+    grid = grid[np.lexsort([*grid.T, grid[:, 1:].sum(axis=1)])]
+    counts, places = grid[:, 0], grid[:, 1:]
+
+    groups = ((counts.cumsum() - counts / 2) * k // counts.sum()).astype(int)
+    for _ in range(_MAX_STEPS):
+        members = [groups == group for group in np.unique(groups)]
+        centres = np.array([np.average(places[m], axis=0, weights=counts[m]) for m in members])
+        before, groups = groups, ((places[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (before == groups).all():
+            break
+    return int(counts.sum()), _rounded(centres.tolist())
+
+
 def _gaps(axes: Sequence[str], centres: Centres) -> Column:
     """The squared distance to each centre, with the centre's index."""
     gap = " + ".join(f"pow(`{axis}` - centre[{i}], 2)" for i, axis in enumerate(axes))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.operators.prospects import correlation, partial_correlation
+from scoreframe.functions.statistics import correlation_beyond
 
 
 class Formula(NamedTuple):
@@ -55,9 +55,7 @@ def rate_metrics(values: DataFrame, learning: Column) -> DataFrame:
     of it is real. ``mean`` and ``deviation`` are those of the learning rows.
     """
     value, pick, success = F.col("value"), F.col("pick"), F.col("successful").cast("int")
-    beyond_pick = partial_correlation(
-        correlation(value, success), correlation(value, pick), correlation(success, pick)
-    )
+    beyond_pick = correlation_beyond(value, success, pick)
     halves = values.groupBy("metric", learning.alias("learning")).agg(
         beyond_pick.alias("correlation"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation")
     )

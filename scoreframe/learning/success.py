@@ -1,86 +1,134 @@
-"""The chance that a drafted receiver succeeds, from what is known on draft day."""
+"""The chance that a drafted receiver succeeds, from what is known on draft day.
+
+The model is a table with one ``weight`` on the log-odds per ``kind`` and ``name``: the intercept,
+each numeric feature (counted from its ``centre``), and each college and team. It can be read by
+eye, stored like any other table, and applied to later classes with ``with_probability``.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreframe.functions.numbers import or_zero
+from scoreframe.functions.numbers import or_zero, total
+from scoreframe.operators.keyed import lookup
 from scoreframe.sources.schemas import TRAITS
 
+INTERCEPT = "intercept"
+FEATURE = "feature"
+ORIGINS = ("college", "team")
+
 _PICK_FEATURES = {"pick": "pick", "log_pick": "ln(CASE WHEN pick < 1 THEN 1 ELSE pick END)"}
-_TRAIT_FEATURES = {
+_FEATURES = {
+    **_PICK_FEATURES,
     **{name: name for name in TRAITS},
-    "rec_rate": "try_divide(college_rec, college_games)",
-    "yards_rate": "try_divide(college_yds, college_games)",
-    "td_rate": "try_divide(college_td, college_games)",
+    "college_rec_per_game": "try_divide(college_rec, college_games)",
+    "college_yds_per_game": "try_divide(college_yds, college_games)",
+    "college_td_per_game": "try_divide(college_td, college_games)",
 }
-_NUMERIC_FEATURES = {**_PICK_FEATURES, **_TRAIT_FEATURES}
-_ORIGINS = ("college", "team")
-
-# Hashing keeps the model's size fixed however many colleges and teams there are.
-_ORIGIN_BUCKETS = 4096
 
 # The effect on the log-odds that is plausible, before seeing data, for one college or team or for
 # one standard deviation of a trait. The pick is allowed several times as much.
 _PRIOR_EFFECT = 0.3
 _PICK_LEEWAY = 4
 
-# Probabilities are cut to this many decimals, which hides the order of floating-point sums.
-_DECIMALS = 6
+# Weights and probabilities are rounded, which hides the order of floating-point sums.
+_WEIGHT_DECIMALS = 9
+_PROBABILITY_DECIMALS = 6
 
 
-def fit_success_model(labelled: DataFrame) -> PipelineModel:
-    """Fit a ridge logistic regression of ``successful`` on pick, college, team and traits.
+def fit_success_model(labelled: DataFrame) -> DataFrame:
+    """Fit a ridge logistic regression on pick and traits, then add colleges and teams.
 
-    The model takes the raw columns and fills their gaps with the means of the learning rows.
+    Each of these gets what its players achieved beyond the regression, shrunk toward nothing if
+    they are few.
     """
+    rows = labelled.select("pick", *TRAITS, *ORIGINS, F.col("successful").cast("long").alias("label"))
+    terms = _fit_features(rows)
+    expected = F.col("expected")
+    surplus = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + _PRIOR_EFFECT**-2)
+    origins = (
+        rows.withColumn("expected", _chance(_log_odds(terms)))
+        .unpivot(["label", "expected"], list(ORIGINS), "kind", "name")
+        .dropna()
+        .groupBy("kind", "name")
+        .agg(F.round(surplus, _WEIGHT_DECIMALS).alias("weight"))
+    )
+    features = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(terms)).coalesce(1)
+    return features.unionByName(origins, allowMissingColumns=True)
+
+
+def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``probability``, the chance of success. What is not known of a row counts as average."""
+    terms = model.where(F.col("kind").isin(INTERCEPT, FEATURE)).collect()
+    log_odds, scored = _log_odds(sorted(terms)), rows
+    for kind in ORIGINS:
+        weights = model.where(F.col("kind") == kind)
+        weights = weights.select(F.col("name").alias(kind), F.col("weight").alias(f"_{kind}"))
+        scored = lookup(scored, weights, [kind])
+        log_odds += or_zero(f"_{kind}")
+    probability = F.round(_chance(log_odds), _PROBABILITY_DECIMALS)
+    return scored.select(*rows.columns, probability.alias("probability"))
+
+
+def _fit_features(rows: DataFrame) -> list[dict]:
     # One blank row of each label keeps the fit defined when there are no rows, or all agree.
-    blanks = labelled.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"))
-    rows = labelled.select("pick", *_ORIGINS, *TRAITS, F.col("successful").cast("long").alias("label"))
-    rows = rows.unionByName(blanks, allowMissingColumns=True)
-
-    moments = [F.expr(f"struct(avg({sql}), stddev_pop({sql}))") for sql in _NUMERIC_FEATURES.values()]
-    row_count, *spreads = rows.agg(F.count("*"), *moments).first()
-    scaled = []
-    for (name, sql), (mean, deviation) in zip(_NUMERIC_FEATURES.items(), spreads):
-        factor = (_PICK_LEEWAY if name in _PICK_FEATURES else 1) / (deviation or 1)
-        scaled.append(f"coalesce(({sql} - {mean or 0:.9e}) * {factor:.9e}, 0) AS scaled_{name}")
-
-    inputs = [*[f"scaled_{name}" for name in _NUMERIC_FEATURES], "origins"]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__"),
-        FeatureHasher(inputCols=list(_ORIGINS), outputCol="origins", numFeatures=_ORIGIN_BUCKETS),
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LogisticRegression(regParam=1 / (_PRIOR_EFFECT**2 * row_count), standardization=False),
+    blanks = rows.sparkSession.range(2, numPartitions=1).toDF("label")
+    features = [F.expr(sql).alias(name) for name, sql in _FEATURES.items()]
+    rows = rows.select("label", *features).unionByName(blanks, allowMissingColumns=True).persist()
+    try:
+        moments = [F.struct(or_zero(F.avg(name)), F.stddev_pop(name)) for name in _FEATURES]
+        evidence, *spreads = rows.agg(F.count("*") * F.var_pop("label"), *moments).first()
+        scales = {
+            name: (round(mean, _WEIGHT_DECIMALS), (_PICK_LEEWAY if name in _PICK_FEATURES else 1) / (deviation or 1))
+            for name, (mean, deviation) in zip(_FEATURES, spreads)
+        }
+        scaled = [or_zero((F.col(name) - centre) * factor) for name, (centre, factor) in scales.items()]
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_EFFECT**-2 / evidence, tol=1e-3)
+        fit = regression.fit(rows.select("label", array_to_vector(F.array(*scaled)).alias("features")))
+    finally:
+        rows.unpersist()
+
+    def term(kind: str, name: str, centre: float, weight: float) -> dict:
+        return {"kind": kind, "name": name, "centre": centre, "weight": round(weight, _WEIGHT_DECIMALS)}
+
+    return [term(INTERCEPT, INTERCEPT, 0.0, fit.intercept)] + [
+        term(FEATURE, name, centre, coefficient * factor)
+        for (name, (centre, factor)), coefficient in zip(scales.items(), fit.coefficients.tolist())
     ]
-    return Pipeline(stages=stages).fit(rows)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``probability``, the model's chance of success, which is never null."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], _DECIMALS)
-    return model.transform(rows).select(*rows.columns, chance.alias("probability"))
+def _log_odds(terms: list) -> Column:
+    def value(term) -> Column:
+        if term["kind"] == INTERCEPT:
+            return F.lit(1)
+        return or_zero(F.expr(_FEATURES[term["name"]]) - term["centre"])
+
+    return total(value(term) * term["weight"] for term in terms)
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def area_under_roc(rows: DataFrame, scores: dict[str, Column]) -> DataFrame:
-    """For each named score, the chance that it puts a successful row above another; ties count half.
+    """Per named score, the chance that it puts a successful row above another; ties count half.
 
     Scores have to come from a bounded set of values, like picks or rounded probabilities, because
-    the window runs over the distinct values.
+    the window runs over the distinct values. A null score is the lowest.
     """
+    successful = F.col("successful")
     levels = (
-        rows.select("successful", *[score.cast("double").alias(n) for n, score in scores.items()])
+        rows.select(successful, *[score.cast("double").alias(n) for n, score in scores.items()])
         .unpivot("successful", list(scores), "ranking", "score")
         .groupBy("ranking", "score")
-        .agg(F.count_if("successful").alias("hits"), F.count_if(~F.col("successful")).alias("misses"))
+        .agg(F.count_if(successful).alias("hits"), F.count_if(~successful).alias("misses"))
     )
-    lower = Window.partitionBy("ranking").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    beaten = or_zero(F.sum("misses").over(lower)) + F.col("misses") / 2
+    up_to_here = Window.partitionBy("ranking").orderBy("score")
+    beaten = F.sum("misses").over(up_to_here) - F.col("misses") / 2
     pairs = F.sum("hits").cast("double") * F.sum("misses")
     return (
         levels.withColumn("wins", F.col("hits") * beaten)

@@ -25,8 +25,10 @@ MARKERS = {
 }
 
 # Each match resumes where the last one ended and steps over whole scripts on its way.
-_SCRIPT = r"<script[\s/>].*?(?:</script\s*>|\z)"
-_NEXT_COMMENT = rf"(?is)\G(?:[^<]++|{_SCRIPT}|<(?!!--))*+<!--(.*?)-->"
+_SCRIPT = r"(?is:<script[\s/>].*?(?:</script\s*>|\z))"
+_NEXT_COMMENT = (
+    rf"\G[^<]*+(?:(?:<[^<!sS]|{_SCRIPT}|<(?!!--))[^<]*+)*+<!--([^-]*+(?:-(?!->)[^-]*+)*+)-->"
+)
 
 
 def comments(html: Column | str = "html") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,14 +29,24 @@ HIDDEN = ("hidden",)
 ANYWHERE = VISIBLE + HIDDEN
 ALL_SECTIONS = ("thead", "tbody", "tfoot")
 
+# The views of a row's cells: one record each, one text per column, or texts by tag and data-stat.
+CELLS = "cells"
+BY_POSITION = "by_position"
+BY_NAME = "by_name"
+
 
 def _records(**fields: T.DataType) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(*field) for field in fields.items()]))
 
 
 _TEXT, _INT = T.StringType(), T.IntegerType()
-_CELLS = _records(tag=_TEXT, stat=_TEXT, key=_TEXT, span=_INT, text=_TEXT)
-_ROWS = _records(section=_TEXT, classes=T.ArrayType(_TEXT), cells=_CELLS)
+_ROWS = _records(
+    section=_TEXT,
+    classes=T.ArrayType(_TEXT),
+    cells=_records(tag=_TEXT, stat=_TEXT, key=_TEXT, text=_TEXT),
+    by_position=T.ArrayType(_TEXT),
+    by_name=T.MapType(_TEXT, _TEXT),
+)
 DOCUMENT = _records(
     tables=_records(comment_no=_INT, table_no=_INT, table_id=_TEXT, container_id=_TEXT, rows=_ROWS),
     divs=_records(div_id=_TEXT, first_comment_no=_INT),
@@ -51,20 +61,28 @@ def document(
     tables: Collection[str] | None = (),
     origins: Collection[str] = ANYWHERE,
     sections: Collection[str] = ALL_SECTIONS,
+    view: str | None = None,
+    containers: bool = False,
     meta: bool = False,
 ) -> Column:
     """Scan each page into a ``DOCUMENT`` struct. Select it into a column before using it.
 
-    All tables are listed, but Catalyst cannot prune inside Python, so the caller says what else it
-    needs: rows are read for the ``tables`` with these ids (None for any) and ``origins``, cells for
-    their ``sections``, and the nodes of the meta box if ``meta`` is set.
+    Catalyst cannot prune inside Python, so the caller says what it needs:
+
+    - ``tables``, ``origins``: the ids (None for any) and the places of the tables to list;
+    - ``sections``: the parts of those tables whose rows to list;
+    - ``view``: the form in which to read those rows' cells, if at all;
+    - ``containers``: whether to fill in ``divs`` and each table's ``container_id``;
+    - ``meta``: whether to list the nodes of the meta box.
 
     A page that cannot be scanned reads as an empty one and has the reason in ``error``.
     """
+    searched = origins if tables is None or tables else ()
+    request = scanner.Request(tables, searched, sections, view, containers, meta)
     arrow_type = to_arrow_type(DOCUMENT)
 
-    def scan_pages(pages):
-        reader = scanner.Scanner(tables, origins, sections, meta)
+    def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = scanner.Scanner(request)
 
         def scan(page: bytes | None) -> dict:
             try:
@@ -72,13 +90,19 @@ def document(
             except Exception as error:
                 return {**reader.scan(""), "error": f"Unreadable page: {error}"}
 
-        return pa.array([scan(page) for page in pages.to_pylist()], arrow_type)
+        for pages in batches:
+            yield pa.array([scan(page) for page in pages.to_pylist()], arrow_type)
 
     # Being "nondeterministic" keeps the optimiser from copying the scan into pushed-down filters.
     udf = F.arrow_udf(scan_pages, DOCUMENT).asNondeterministic()
     return udf(as_column(html).cast("binary"))
 
 
+def first_table(doc: Column) -> Column:
+    """The first of the tables that were asked for; a visible one goes before a hidden one."""
+    return F.get(doc["tables"], 0)
+
+
 def find_table(doc: Column, table_id: str, origins: Collection[str] = ANYWHERE) -> Column:
     """The first table with this id, else null. A visible table goes before a hidden one."""
     return first_where(

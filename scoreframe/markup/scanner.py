@@ -3,116 +3,146 @@
 This is the only per-page Python in the library. It reports where the tables are, what their cells
 say and how the meta box is built; what any of that means is left to Spark expressions.
 
-An end tag closes everything opened since its element, a stray end tag is ignored, rows, cells and
-paragraphs end where the next one starts, and whatever is still open ends with the page.
+It works from the outside in (comments, tables, sections, rows, cells) and descends only into what
+was asked for. As in a browser, rows, cells and paragraphs end where the next one starts, a stray
+end tag is ignored, and whatever is still open ends with the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 from scoreframe.functions.text import WHITE_SPACE
 
-# The elements without an end tag, and the widest cell, by the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
-
 # The id of the meta box, and the attributes that name a cell and the player in it.
 META_BOX = "meta"
 _STAT_ATTRIBUTE = "data-stat"
 _KEY_ATTRIBUTE = "data-append-csv"
 
+# The elements without an end tag, and the widest cell, by the HTML standard.
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_MAX_COLSPAN = 1000
+
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
-_AFTER_NAME = r"""(?![^\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
-_OPAQUE = re.compile(r"<(?:!--(.*?)-->|script[\s/>].*?(?:</script\s*>|\Z))", _FLAGS)
-_OUTLINE = re.compile(rf"<(/?)(div|table|!--){_AFTER_NAME}", _FLAGS)
-_GRID = re.compile(rf"<(/?)(t(?:r|head|body|foot)){_AFTER_NAME}", _FLAGS)
-_CELL = re.compile(rf"<(t[dh]){_AFTER_NAME}((?:[^<]++|<(?!/?t[dh][\s/>]))*+)", _FLAGS)
-_ANY_TAG = re.compile(rf"<(/?)([a-z!?][^\s/>]*+){_AFTER_NAME}", _FLAGS)
+_AFTER_NAME = r"""(?![^\s/>])([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+)>?"""
+_DIV, _TABLE, _SECTION, _ROW, _ANY_TAG = (
+    re.compile(rf"<(/?+{name}){_AFTER_NAME}", _FLAGS)
+    for name in ("div", "table", "t(?:head|body|foot)", "tr", r"[a-z!?][^\s/>]*+")
+)
+_CELL = re.compile(r"<t[dh][\s/>][^<]*+(?:<(?!/?+t[dh][\s/>])[^<]*+)*+", _FLAGS)
+_OPAQUE = re.compile(
+    r"<(?:!--([^-]*+(?:-(?!->)[^-]*+)*+)-->|script[\s/>].*?(?:</script\s*>|\Z))", _FLAGS
+)
+_MARKER = re.compile(r"<!-- (\d+)>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 
 
-@dataclass
+@dataclass(slots=True)
 class _Block:
-    """A div or table. ``container`` is the nearest id among the divs around it."""
+    """A div or a table: its id, the span of its content, and those of its kind directly in it."""
 
-    tag: str
     id: str | None
-    container: str | None
     start: int
     end: int
-    first_comment: int | None = None
-    inner_tables: list[_Block] = field(default_factory=list)
+    inner: list[_Block] = field(default_factory=list)
 
 
-class Scanner:
-    """Scans pages, reading cells only where a job has asked for them.
+@dataclass(frozen=True)
+class Request:
+    """What to report of each page; see ``markup.document.document``."""
 
-    ``table_ids`` names the tables whose cells are wanted (None for all of them), ``origins`` says
-    whether as ``visible`` or ``hidden`` tables, and ``sections`` in which of their parts.
-    """
+    tables: Collection[str] | None
+    origins: Collection[str]
+    sections: Collection[str]
+    view: str | None
+    containers: bool
+    meta: bool
 
-    def __init__(self, table_ids, origins, sections, meta: bool):
-        self.table_ids, self.origins, self.sections, self.meta = table_ids, origins, sections, meta
-        self._cell_heads: dict[tuple[str, str], tuple] = {}
+
+class Scanner:
+    """Scans pages. Tags and cells recur from page to page, so their readings are remembered."""
+
+    def __init__(self, request: Request):
+        self.request = request
+        self._attributes = lru_cache(2**12)(_attributes)
+        self._cell = lru_cache(2**16)(self._read_cell)
 
     def scan(self, html: str) -> dict:
-        """The page's tables (visible ones first), its divs with an id and its meta nodes."""
+        """The requested tables, visible ones first, the divs with an id, and the meta nodes."""
+        request = self.request
         visible, comments = _mask(html)
-        blocks, comment_containers = _outline(visible, None)
-        tables = self._tables(visible, blocks, 0)
-        for comment_no, container in comment_containers.items():
-            if "<" in comments[comment_no - 1]:
-                hidden = _mask(comments[comment_no - 1])[0]
-                tables += self._tables(hidden, _outline(hidden, container)[0], comment_no)
-        divs = [block for block in blocks if block.tag == "div" and block.id is not None]
-        box = next((div for div in divs if div.id == META_BOX), None) if self.meta else None
-        return {
-            "tables": tables,
-            "divs": [(div.id, div.first_comment) for div in divs],
-            "meta": _nodes(visible, box) if box else None,
-        }
-
-    def _tables(self, markup: str, blocks: list[_Block], comment_no: int) -> list[tuple]:
-        in_scope = ("hidden" if comment_no else "visible") in self.origins
-        found = []
-        for table_no, table in enumerate((b for b in blocks if b.tag == "table"), 1):
-            wanted = in_scope and (self.table_ids is None or table.id in self.table_ids)
-            rows = self._rows(_own_markup(markup, table)) if wanted else None
-            found.append((comment_no, table_no, table.id, table.container, rows))
+        divs = self._blocks(visible, _DIV) if request.containers or request.meta else []
+        tables = list(self._tables(visible, 0, divs)) if "visible" in request.origins else []
+        for marker in _MARKER.finditer(visible) if "hidden" in request.origins else ():
+            if "<" in (comment := comments[int(marker[1]) - 1]):
+                hidden = _mask(comment)[0]
+                around = _Block(_container(divs, marker.start()), 0, len(hidden))
+                inner = self._blocks(hidden, _DIV) if request.containers else []
+                tables += self._tables(hidden, int(marker[1]), [around, *inner])
+        found = {"tables": tables}
+        if request.containers:
+            named = [(d.id, _MARKER.search(visible, d.start, d.end)) for d in divs if d.id]
+            found["divs"] = [(name, marker and int(marker[1])) for name, marker in named]
+        if request.meta and (box := next((d for d in divs if d.id == META_BOX), None)):
+            found["meta"] = _nodes(visible, box)
         return found
 
-    def _rows(self, markup: str) -> list[tuple]:
-        rows, section = [], "tbody"
-        tokens = iter(_GRID.split("</tr>" + markup)[1:])
-        for closing, tag, attributes, content in zip(tokens, tokens, tokens, tokens):
-            if len(tag) > len("tr"):
-                section = "tbody" if closing else tag.lower()
-            opens_row = len(tag) == len("tr") and not closing
-            if opens_row or _CELL.search(content):
-                classes = _attributes(attributes).get("class", "") if opens_row else ""
-                cells = self._cells(content) if section in self.sections else None
-                rows.append((section, classes.split(), cells))
-        return rows
-
-    def _cells(self, markup: str) -> list[tuple]:
-        heads = self._cell_heads
-        return [
-            (heads.get((tag, attributes)) or self._cell_head(tag, attributes))
-            + ((_text(inner) if "<" in inner or "&" in inner else inner).strip(WHITE_SPACE),)
-            for tag, attributes, inner in _CELL.findall(markup)
-        ]
-
-    def _cell_head(self, tag: str, attributes: str) -> tuple:
-        """Read a cell's opening tag and remember it: the same few recur in every row."""
-        values = _attributes(attributes)
-        colspan = values.get("colspan", "").strip()
+    def _blocks(self, markup: str, tags: re.Pattern) -> list[_Block]:
+        blocks, stack = [], []
+        for tag in tags.finditer(markup):
+            if not tag[1].startswith("/"):
+                blocks.append(_Block(self._attributes(tag[2]).get("id"), tag.end(), len(markup)))
+                if stack:
+                    stack[-1].inner.append(blocks[-1])
+                stack.append(blocks[-1])
+            elif stack:
+                stack.pop().end = tag.start()
+        return blocks
+
+    def _tables(self, markup: str, comment_no: int, divs: list[_Block]) -> Iterator[tuple]:
+        for table_no, table in enumerate(self._blocks(markup, _TABLE), 1):
+            if self.request.tables is None or table.id in self.request.tables:
+                container = _container(divs, table.start) if self.request.containers else None
+                rows = list(self._rows(_own_markup(markup, table)))
+                yield comment_no, table_no, table.id, container, rows
+
+    def _rows(self, markup: str) -> Iterator[dict]:
+        for tag, _, content in _split(_SECTION, markup):
+            section = "tbody" if tag.startswith("/") else tag.lower()
+            if content and section in self.request.sections:
+                for tag, attributes, cells in _split(_ROW, content):
+                    if not tag.startswith("/") or _CELL.search(cells):
+                        classes = self._attributes(attributes).get("class", "").split()
+                        yield {"section": section, "classes": classes, **self._view(cells)}
+
+    def _view(self, row: str) -> dict:
+        view = self.request.view
+        cells = map(self._cell, _CELL.findall(row) if view else ())
+        if view == "by_position":
+            return {view: [text for _, texts, _ in cells for text in texts]}
+        if view == "by_name":
+            return {view: dict(reversed([entry for _, _, entry in cells]))}
+        return {"cells": [record for record, _, _ in cells]}
+
+    def _read_cell(self, markup: str) -> tuple:
+        """A cell in the forms that the three views of a row are made of."""
+        parts = list(_split(_ANY_TAG, markup))[1:]
+        tag, attributes = parts[0][0].lower(), self._attributes(parts[0][1])
+        text = "".join(unescape(piece) for _, _, piece in parts).strip(WHITE_SPACE)
+        stat, colspan = attributes.get(_STAT_ATTRIBUTE), attributes.get("colspan", "").strip()
         span = min(max(int(colspan), 1), _MAX_COLSPAN) if colspan.isdecimal() else 1
-        head = (tag.lower(), values.get(_STAT_ATTRIBUTE), values.get(_KEY_ATTRIBUTE), span)
-        self._cell_heads[tag, attributes] = head
-        return head
+        record = tag, stat, attributes.get(_KEY_ATTRIBUTE), text
+        return record, (text,) * span, (f"{tag} {stat or ''}", text)
+
+
+def _split(tags: re.Pattern, markup: str) -> Iterator[tuple[str, str, str]]:
+    """Each tag's name and attributes with the markup after it; the start counts as an end tag."""
+    parts = iter(["/", "", *tags.split(markup)])
+    return zip(parts, parts, parts)
 
 
 def _mask(html: str) -> tuple[str, list[str]]:
@@ -125,84 +155,42 @@ def _mask(html: str) -> tuple[str, list[str]]:
         comments.append(match[1])
         return f"<!-- {len(comments)}>"
 
-    head, last_close, tail = html.rpartition("-->")
-    return _OPAQUE.sub(marker, head + last_close + tail.replace("<!--", "&lt;!--")), comments
-
-
-def _outline(markup: str, outer_id: str | None) -> tuple[list[_Block], dict[int, str | None]]:
-    """The divs and tables in document order, and the container of each comment."""
-    blocks, comment_containers, stack = [], {}, []
-    for token in _OUTLINE.finditer(markup):
-        closing, tag, attributes = token[1], token[2].lower(), token[3]
-        if closing:
-            for block in _close(stack, lambda block: block.tag == tag):
-                block.end = token.start()
-            continue
-        container = outer_id
-        if stack:
-            named_div = stack[-1].tag == "div" and stack[-1].id is not None
-            container = stack[-1].id if named_div else stack[-1].container
-        if tag != "!--":
-            block = _Block(tag, _attributes(attributes).get("id"), container, token.end(), len(markup))
-            outer_table = tag == "table" and next((b for b in stack[::-1] if b.tag == tag), None)
-            if outer_table:
-                outer_table.inner_tables.append(block)
-            blocks.append(block)
-            stack.append(block)
-        elif attributes:
-            comment_containers[int(attributes)] = container
-            for block in stack:
-                block.first_comment = block.first_comment or int(attributes)
-    return blocks, comment_containers
-
-
-def _close(stack: list, is_target) -> list:
-    """Pop the innermost open target and all that was opened after it; nothing if none is open."""
-    for depth in reversed(range(len(stack))):
-        if is_target(stack[depth]):
-            closed, stack[depth:] = stack[depth:], []
-            return closed
-    return []
+    # An opening that no closing follows is plain text.
+    unclosed_from = max(html.rfind("-->") - len("<!-"), 0)
+    html = html[:unclosed_from] + html[unclosed_from:].replace("<!--", "&lt;!--")
+    return _OPAQUE.sub(marker, html), comments
+
+
+def _container(divs: list[_Block], position: int) -> str | None:
+    around = (div.id for div in reversed(divs) if div.start <= position <= div.end)
+    return next((name for name in around if name is not None), None)
 
 
 def _own_markup(markup: str, table: _Block) -> str:
     """A table's content, in which the tables inside it keep their text but not their cells."""
     parts, at = [], table.start
-    for inner in table.inner_tables:
+    for inner in table.inner:
         parts += markup[at : inner.start], _ANY_TAG.sub("<wbr>", markup[inner.start : inner.end])
         at = inner.end
     return "".join([*parts, markup[at : table.end]])
 
 
-def _nodes(markup: str, box: _Block) -> list[dict]:
+def _nodes(markup: str, box: _Block) -> list[tuple]:
     """The box, all nodes in it, and last the text that directly follows it, if there is any."""
-    nodes, stack = [], []
-
-    def add(tag: str | None, text: str | None = None) -> dict:
-        ancestors = [element["node_no"] for element in reversed(stack)]
-        nodes.append({"node_no": len(nodes), "ancestors": ancestors, "tag": tag, "text": text})
-        return nodes[-1]
-
-    tokens = iter(_ANY_TAG.split("<div>" + markup[box.start : box.end])[1:])
-    for closing, tag, _, text in zip(tokens, tokens, tokens, tokens):
-        tag = tag.lower()
-        if closing or tag == "p":
-            _close(stack, lambda element: element["tag"] == tag)
-        if not closing:
-            element = add(tag)
+    nodes, ancestors, open_tags = [], [], []
+    for name, _, text in _split(_ANY_TAG, "<div>" + markup[box.start : box.end]):
+        tag = name.lower().removeprefix("/")
+        if tag in open_tags and (name.startswith("/") or tag == "p"):
+            closed = open_tags.index(tag) + 1
+            ancestors, open_tags = ancestors[closed:], open_tags[closed:]
+        if not name.startswith("/"):
+            nodes.append((len(nodes), ancestors, tag, None))
             if tag not in _VOID and tag[0] not in "!?":
-                stack.append(element)
+                ancestors, open_tags = [len(nodes) - 1, *ancestors], [tag, *open_tags]
         if text:
-            add(None, unescape(text))
-    stack.clear()
-    after = _ANY_TAG.split(markup[box.end :], maxsplit=2)
-    if len(after) > 1 and after[2].lower() == "div" and after[4]:
-        add(None, unescape(after[4]))
-    return nodes
-
-
-def _text(markup: str) -> str:
-    return "".join(map(unescape, _ANY_TAG.split(markup)[:: _ANY_TAG.groups + 1]))
+            nodes.append((len(nodes), ancestors, None, unescape(text)))
+    after_end_tag = _ANY_TAG.split(markup[box.end :], maxsplit=2)[3:4]
+    return nodes + [(len(nodes), [], None, unescape(text)) for text in after_end_tag if text]
 
 
 def _attributes(markup: str) -> dict[str, str]:

@@ -1,18 +1,20 @@
 """Rows, cells, columns and sums of a scanned table.
 
 A table stays inside its page's row, so none of this shuffles. Everything is null for a null table.
+Named cells need the table scanned with the view ``BY_NAME``, columns and sums with ``BY_POSITION``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreframe.functions.arrays import bind, first_where, index_of, last_where
+from scoreframe.functions.arrays import bind, index_of
 from scoreframe.functions.numbers import EXACT, exact, is_year, number, whole
 from scoreframe.functions.text import non_empty
+from scoreframe.markup.document import BY_NAME, BY_POSITION
 
 SEASON_COLUMN = "Season"
 
@@ -27,7 +29,7 @@ def section_rows(table: Column, section: str) -> Column:
 
 def footer(table: Column) -> Column:
     """The first row of ``tfoot``, where the site prints career totals."""
-    return F.get(section_rows(table, "tfoot"), 0)
+    return F.get(table["rows"], index_of(table["rows"]["section"], "tfoot"))
 
 
 def repeats_header(row: Column) -> Column:
@@ -35,19 +37,19 @@ def repeats_header(row: Column) -> Column:
     return F.array_contains(row["classes"], REPEATED_HEADER)
 
 
-def cell(row: Column, stat: str, tags: Collection[str] = ("td",)) -> Column:
-    """The row's first cell with this ``data-stat`` name."""
-    return first_where(row["cells"], lambda one: (one["stat"] == stat) & one["tag"].isin(*tags))
+def cell(row: Column, stat: str, tag: str = "td") -> Column:
+    """The text of the row's first cell with this ``data-stat`` name; null if there is none."""
+    return row[BY_NAME][f"{tag} {stat}"]
 
 
-def cell_text(row: Column, stat: str, tags: Collection[str] = ("td",)) -> Column:
+def cell_text(row: Column, stat: str, tag: str = "td") -> Column:
     """The text of the named cell; null if the cell is absent or empty."""
-    return non_empty(cell(row, stat, tags)["text"])
+    return non_empty(cell(row, stat, tag))
 
 
-def cell_whole(row: Column, stat: str, tags: Collection[str] = ("td",)) -> Column:
+def cell_whole(row: Column, stat: str) -> Column:
     """The whole number in the named cell, else null."""
-    return printed_whole(cell(row, stat, tags)["text"])
+    return printed_whole(cell(row, stat))
 
 
 def printed_whole(text: Column) -> Column:
@@ -55,20 +57,14 @@ def printed_whole(text: Column) -> Column:
     return whole(_without_commas(text))
 
 
-def by_position(row: Column) -> Column:
-    """The row's texts, one per position: a cell that spans n columns fills n of them."""
-    spans = F.transform(row["cells"], lambda one: F.array_repeat(one["text"], one["span"]))
-    return F.flatten(spans)
-
-
 def column_names(table: Column) -> Column:
     """The names of the columns by position, from the lowest header row."""
-    return by_position(last_where(table["rows"], lambda row: row["section"] == "thead"))
+    return F.try_element_at(section_rows(table, "thead"), F.lit(-1))[BY_POSITION]
 
 
 def data_rows(table: Column) -> Column:
     """The texts of the body and footer rows, each by position."""
-    return F.transform(F.filter(table["rows"], lambda row: row["section"] != "thead"), by_position)
+    return F.filter(table["rows"], lambda row: row["section"] != "thead")[BY_POSITION]
 
 
 def year_rows(rows: Column, season_at: Column) -> Column:

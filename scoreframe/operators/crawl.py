@@ -1,0 +1,67 @@
+"""Fetching a table of urls into a log, in waves that are saved one by one."""
+
+from __future__ import annotations
+
+import logging
+import math
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from scoreframe.functions.numbers import or_zero
+from scoreframe.operators.fetch_log import is_definite
+from scoreframe.sources import crawler
+from scoreframe.sources.crawler import CrawlPolicy, Transport
+from scoreframe.sources.inputs import read_table, table_path
+from scoreframe.sources.schemas import BOOLEAN, SCHEMAS, schema
+from scoreframe.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+# The fetching travels with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(crawler)
+
+
+def crawl_into(
+    requests: DataFrame, log_dir: str, table: str, transport: Transport, policy: CrawlPolicy
+) -> bool:
+    """Fetch each request's ``url`` and append the attempts to the log ``table`` in ``log_dir``.
+
+    Urls that have a definite answer in that log are left out, so a crawl that was stopped or lost
+    goes on where it was. Other columns of the log are copied from the request. Returns whether all
+    urls were tried, which is not so if a lane gave up over rate limits.
+    """
+    spark, path = requests.sparkSession, table_path(log_dir, table)
+    id_column = SCHEMAS[table].names[0]
+    spark.createDataFrame([], SCHEMAS[table]).limit(0).write.mode("ignore").parquet(path)
+    logged = read_table(spark, log_dir, table)
+    last_id = logged.agg(or_zero(F.max(id_column))).first()[0]
+    pending = materialize(requests.join(logged.where(is_definite()).select("url"), "url", "left_anti"))
+
+    waves = math.ceil(pending.count() / (policy.lanes * policy.urls_per_save))
+    for wave in range(waves):
+        share = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
+        attempts = _fetch(share.repartition(policy.lanes, "url"), table, transport, policy)
+        # Stored first, so that neither the append nor the summary asks the site a second time.
+        attempts = materialize(attempts.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1))
+        attempts.drop("gave_up").write.mode("append").parquet(path)
+        greatest_id, gave_up = attempts.agg(F.max(id_column), F.bool_or("gave_up")).first()
+        last_id = greatest_id or last_id
+        if gave_up:
+            log.warning("Rate limits stopped the crawl of %s in wave %d of %d", table, wave + 1, waves)
+            return False
+    return True
+
+
+def _fetch(requests: DataFrame, table: str, transport: Transport, policy: CrawlPolicy) -> DataFrame:
+    result = schema(**{field.name: field.dataType for field in SCHEMAS[table]}, gave_up=BOOLEAN)
+    arrow_schema = to_arrow_schema(result)
+
+    def lane(batches):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist(list(crawler.fetch_all(rows, transport, policy)), arrow_schema)
+
+    return requests.mapInArrow(lane, result)

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe.functions.arrays import bind, index_of
 from scoreframe.functions.status import is_page
 from scoreframe.functions.text import non_empty
-from scoreframe.markup.document import DRAFT_TABLE, VISIBLE, document, find_table, origin
-from scoreframe.markup.tables import (
-    REPEATED_HEADER,
-    cell,
-    cell_text,
-    cell_whole,
-    repeats_header,
-    section_rows,
-)
+from scoreframe.markup.document import CELLS, DRAFT_TABLE, document, first_table, origin
+from scoreframe.markup.tables import REPEATED_HEADER, printed_whole, repeats_header
 from scoreframe.operators.keyed import first_per_key, last_per_key
 
 RECEIVER = "WR"
@@ -32,7 +28,6 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     """
     in_range = listings.where(F.col("draft_year").between(first_year, last_year))
     latest = last_per_key(in_range.select(*DRAFT, *_ARRIVAL_ORDER), DRAFT, _ARRIVAL_ORDER)
-    html = F.when(is_page(), F.col("html"))
     table = F.col("table")
     outcome = (
         F.when(~is_page(), "failed")
@@ -44,12 +39,9 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     def is_header(row: Column) -> Column:
         return F.array_distinct(row["classes"]) == F.lit([REPEATED_HEADER])
 
-    return (
-        in_range.join(latest.select("listing_id"), "listing_id", "left_semi")
-        .withColumn("doc", document(html, tables=[DRAFT_TABLE], origins=VISIBLE, sections=["tbody"]))
-        .withColumn("table", find_table(F.col("doc"), DRAFT_TABLE))
-        .select(*DRAFT, outcome.alias("outcome"), _receivers(table, is_header, ("td",)))
-    )
+    scanned = _with_table(in_range.join(latest.select("listing_id"), "listing_id", "left_semi"))
+    receivers = F.when(outcome == READ, _receivers(table, is_header, ["td"]))
+    return scanned.select(*DRAFT, outcome.alias("outcome"), receivers.alias("receivers"))
 
 
 def coverage(listings: DataFrame, lists: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -81,33 +73,46 @@ def recovered_receivers(listings: DataFrame, first_year: int, last_year: int) ->
     pages = listings.where(F.col("draft_year").between(first_year, last_year) & is_page())
     table = F.col("table")
     lists = (
-        pages.withColumn("doc", document(tables=[DRAFT_TABLE], sections=["tbody"]))
-        .withColumn("table", find_table(F.col("doc"), DRAFT_TABLE))
+        _with_table(pages)
         .where(table.isNotNull())
         .select(
             *DRAFT,
             *_ARRIVAL_ORDER,
             origin(table).alias("origin"),
-            _receivers(table, repeats_header, ("td", "th")),
+            _receivers(table, repeats_header, ["td", "th"]).alias("receivers"),
         )
     )
     rows = receiver_rows(last_per_key(lists, DRAFT, _ARRIVAL_ORDER), "listing_id", "origin")
     return first_per_key(rows, [*DRAFT, "player", "player_id", "pick", "draft_round"], ["row_no"])
 
 
-def _receivers(table: Column, is_header, tags: tuple[str, ...]) -> Column:
+def _with_table(listings: DataFrame) -> DataFrame:
+    """Add ``table``: the body of the visible draft table, else that of the first hidden one."""
+    html = F.when(is_page(), F.col("html"))
+    doc = document(html, tables=[DRAFT_TABLE], sections=["tbody"], view=CELLS)
+    return listings.withColumn("doc", doc).withColumn("table", first_table(F.col("doc")))
+
+
+def _receivers(table: Column, is_header: Callable[[Column], Column], tags: list[str]) -> Column:
     """The table's receivers as an array of records; ``row_no`` counts all its body rows."""
 
-    def receiver(row: Column, row_no: Column) -> Column:
+    def receiver(cells: Column, row_no: Column) -> Column:
+        def cell(stat: str) -> Column:
+            return F.get(cells, index_of(cells["stat"], stat))
+
         record = F.struct(
             row_no.alias("row_no"),
-            cell_text(row, "player", tags).alias("player"),
-            non_empty(cell(row, "player", tags)["key"]).alias("player_id"),
-            cell_text(row, "college_id", tags).alias("college"),
-            cell_whole(row, "draft_pick", tags).cast("int").alias("pick"),
-            cell_whole(row, "draft_round", tags).cast("int").alias("draft_round"),
-            cell_text(row, "team", tags).alias("team"),
+            non_empty(cell("player")["text"]).alias("player"),
+            non_empty(cell("player")["key"]).alias("player_id"),
+            non_empty(cell("college_id")["text"]).alias("college"),
+            printed_whole(cell("draft_pick")["text"]).cast("int").alias("pick"),
+            printed_whole(cell("draft_round")["text"]).cast("int").alias("draft_round"),
+            non_empty(cell("team")["text"]).alias("team"),
         )
-        return F.when(~is_header(row) & (cell(row, "pos", tags)["text"] == RECEIVER), record)
+        return F.when(cell("pos")["text"] == RECEIVER, record)
+
+    def of_row(row: Column, row_no: Column) -> Column:
+        cells = F.filter(row[CELLS], lambda cell: cell["tag"].isin(tags))
+        return F.when(~is_header(row), bind(cells, lambda usable: receiver(usable, row_no)))
 
-    return F.array_compact(F.transform(section_rows(table, "tbody"), receiver)).alias("receivers")
+    return F.array_compact(F.transform(table["rows"], of_row))

@@ -24,12 +24,16 @@ from scoreframe.functions.text import first_match
 from scoreframe.markup.comments import first_comment_no, honours_comment
 from scoreframe.markup.document import (
     ANYWHERE,
+    BY_NAME,
+    BY_POSITION,
+    CELLS,
     HIDDEN,
     SEASON_TABLE,
     VISIBLE,
     container_table,
     document,
     find_table,
+    first_table,
     table_in_comment,
 )
 from scoreframe.markup.meta import element_text, text_closing_line, text_pieces
@@ -44,8 +48,8 @@ SNAP_TABLE = "snap_counts"
 # The columns of the season table behind each total. Yds and TD are printed twice, for receiving
 # and for rushing, so the full reading takes the receiving pair by position.
 AV_AND_GAMES = {"career_av": "AV", "games_played": "G"}
-BY_POSITION = {**AV_AND_GAMES, "receptions": "Rec", "receiving_yards": 9, "receiving_tds": 11}
-BY_FIRST_NAME = {**AV_AND_GAMES, "receiving_yards": "Yds", "receiving_tds": "TD"}
+FULL_TOTALS = {**AV_AND_GAMES, "receptions": "Rec", "receiving_yards": 9, "receiving_tds": 11}
+NAMED_TOTALS = {**AV_AND_GAMES, "receiving_yards": "Yds", "receiving_tds": "TD"}
 
 
 def av_and_games(pages: DataFrame) -> DataFrame:
@@ -90,16 +94,17 @@ def honours_and_any_table(pages: DataFrame) -> DataFrame:
 
 def honours_and_container_table(pages: DataFrame) -> DataFrame:
     """Honours as spelled by the site, and four totals from the table hidden in its container."""
-    totals = season_totals(container_table(F.col("doc")), BY_FIRST_NAME, ignore_case=True)
+    totals = season_totals(container_table(F.col("doc")), NAMED_TOTALS, ignore_case=True)
+    doc = document(tables=None, origins=HIDDEN, view=BY_POSITION, containers=True)
     summed = (
-        pages.withColumns({"doc": document(tables=None, origins=HIDDEN), "prose": honours_comment()})
+        pages.withColumns({"doc": doc, "prose": honours_comment()})
         .withColumn("totals", totals)
         .select("*", "totals.*")
     )
     note = _table_fault().when(_no_numbers(), status.NO_VALID_DATA_GUESS).otherwise(status.SUCCESS)
     return summed.select(
         *_passed(pages),
-        *[F.when(~_no_numbers(), F.col(name)).alias(name) for name in BY_FIRST_NAME],
+        *[F.when(~_no_numbers(), F.col(name)).alias(name) for name in NAMED_TOTALS],
         *named(honours.STRICT.honours("prose")),
         note.alias("note"),
     )
@@ -119,7 +124,7 @@ def career_summary(pages: DataFrame) -> DataFrame:
     parsed = F.col("note") == status.PARSED
     found = {name: F.when(parsed, value) for name, value in honours.LOOSE.honours("prose").items()}
     return (
-        _with_totals(pages, BY_POSITION, VISIBLE, meta=True, no_numbers=0)
+        _with_totals(pages, FULL_TOTALS, VISIBLE, meta=True, no_numbers=0)
         .withColumns({"prose": prose, "note": note})
         .withColumns({**per_game_rates(), **found})
         .withColumn("successful", final_label())
@@ -131,7 +136,7 @@ def strict_summary(pages: DataFrame) -> DataFrame:
     """Totals, per-game rates and the strict label, which is false for a page without a table."""
     note = _unreadable().otherwise(status.PARSED_STRICT)
     return (
-        _with_totals(pages, BY_POSITION, VISIBLE)
+        _with_totals(pages, FULL_TOTALS, VISIBLE)
         .withColumns(per_game_rates())
         .withColumns({"successful": STRICT_LABEL.holds(), "note": note})
         .select(*_passed(pages), *[name for name in RESULTS if name not in HONOURS])
@@ -140,10 +145,10 @@ def strict_summary(pages: DataFrame) -> DataFrame:
 
 def yard_seasons(pages: DataFrame) -> DataFrame:
     """The 1000-yard seasons in the first comment that mentions the season table."""
-    scanned = pages.withColumn("doc", document(tables=[SEASON_TABLE], origins=HIDDEN))
+    doc = document(tables=[SEASON_TABLE], origins=HIDDEN, view=BY_POSITION)
     table = table_in_comment(F.col("doc"), first_comment_no("season"), SEASON_TABLE)
     count = or_zero(seasons_reaching(table, "Yds", BIG_SEASON_YARDS))
-    return scanned.select(*_passed(pages), count.alias("yard_seasons"))
+    return pages.withColumn("doc", doc).select(*_passed(pages), count.alias("yard_seasons"))
 
 
 def footer_totals(pages: DataFrame) -> DataFrame:
@@ -185,12 +190,12 @@ def footer_av_and_snap_games(pages: DataFrame) -> DataFrame:
 def profile_figures(pages: DataFrame) -> DataFrame:
     """Games and AV from the meta box, receiving totals from the footer, and the seasons played."""
     doc = F.col("doc")
-    rows = F.flatten(F.array_compact(doc["tables"]["rows"]))
     years = F.filter(
-        F.flatten(rows["cells"]),
+        F.flatten(F.flatten(doc["tables"]["rows"])[CELLS]),
         lambda cell: (cell["tag"] == "th") & (cell["stat"] == "year_id") & is_digits(cell["text"]),
     )
-    scanned = pages.withColumn("doc", document(tables=None, origins=VISIBLE, meta=True)).withColumns(
+    all_visible = document(tables=None, origins=VISIBLE, view=CELLS, meta=True)
+    scanned = pages.withColumn("doc", all_visible).withColumns(
         {
             "box": element_text(doc["meta"]),
             "footer": footer(find_table(doc, SEASON_TABLE, VISIBLE)),
@@ -233,14 +238,14 @@ def _with_totals(
     **rules,
 ) -> DataFrame:
     """Add ``doc``, the totals, and ``has_seasons``, which is null if there is no season table."""
-    scanned = pages.withColumn("doc", document(tables=[SEASON_TABLE], origins=origins, meta=meta))
-    totals = season_totals(find_table(F.col("doc"), SEASON_TABLE, origins), columns, **rules)
-    return scanned.withColumn("totals", totals).select("*", "totals.*")
+    doc = document(tables=[SEASON_TABLE], origins=origins, view=BY_POSITION, meta=meta)
+    totals = season_totals(first_table(F.col("doc")), columns, **rules)
+    return pages.withColumn("doc", doc).withColumn("totals", totals).select("*", "totals.*")
 
 
 def _with_footer(pages: DataFrame, tables=(SEASON_TABLE,), meta: bool = False) -> DataFrame:
     """Add ``doc``, scanned for visible footers only, and the season table's ``footer``."""
-    doc = document(tables=tables, origins=VISIBLE, sections=["tfoot"], meta=meta)
+    doc = document(tables=tables, origins=VISIBLE, sections=["tfoot"], view=BY_NAME, meta=meta)
     season_footer = footer(find_table(F.col("doc"), SEASON_TABLE, VISIBLE))
     return pages.withColumn("doc", doc).withColumn("footer", season_footer)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 PAGES_PER_BATCH = 100_000_000
 
 
+@dataclass(frozen=True)
 class SavedProgress:
     """What one reader has found in the pages of one fetch log, saved batch by batch.
 
@@ -27,52 +29,39 @@ class SavedProgress:
     run is working on. ``log_name`` keeps the batches of different fetch logs apart.
     """
 
-    def __init__(
-        self,
-        batches: OutputTable,
-        reader: PageReader,
-        log_name: str,
-        pages_per_batch: int = PAGES_PER_BATCH,
-    ):
-        self.batches = batches
-        self.reader = reader
-        self.log_name = log_name
-        self.pages_per_batch = pages_per_batch
+    batches: OutputTable
+    reader: PageReader
+    log_name: str
+    pages_per_batch: int = PAGES_PER_BATCH
 
     def read(self, fetches: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
-        """The results by ``fetch_id`` for the wanted fetches and for those of earlier runs.
+        """The results by ``fetch_id`` for the wanted fetches, and for those of earlier runs.
 
-        Only pages without a saved result are read. ``at_most`` bounds the number of wanted fetches
-        and sets the number of batches.
+        Only pages without a saved result are read. ``at_most`` bounds the number of wanted fetches.
         """
-        to_read = wanted.select("fetch_id").distinct()
-        if saved := self._saved():
+        to_read, ranges = wanted.select("fetch_id").distinct(), [F.lit(True)]
+        saved = self.batches.versions_with(log=self.log_name)
+        if saved:
             to_read = to_read.join(self.batches.read(saved), "fetch_id", "left_anti")
-        batch_count = math.ceil(at_most / self.pages_per_batch)
-        if saved or batch_count > 1:
+        if saved or at_most > self.pages_per_batch:
             to_read = materialize(to_read)
-            ranges = _id_ranges(to_read, batch_count)
-        else:
-            ranges = []
-        for number, in_range in enumerate(ranges or ([] if saved else [F.lit(True)]), 1):
+            ranges = _id_ranges(to_read, self.pages_per_batch)
+        for number, in_range in enumerate(ranges, 1):
             pages = pages_of(fetches.where(in_range), to_read.where(in_range))
             self.batches.publish(self.reader(pages.select("fetch_id", "html")), log=self.log_name)
-            log.info("Saved batch %d of %d", number, max(len(ranges), 1))
-        return self.batches.read(self._saved())
+            log.info("Saved batch %d of %d", number, len(ranges))
+        return self.batches.read(self.batches.versions_with(log=self.log_name))
 
-    def _saved(self) -> list:
-        return [batch for batch in self.batches.versions() if batch.facts["log"] == self.log_name]
 
+def _id_ranges(fetches: DataFrame, size: int) -> list[Column]:
+    """Conditions that cut the fetches into ranges of ``fetch_id`` with about ``size`` in each.
 
-def _id_ranges(fetches: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut the fetches into about ``count`` even ranges of ``fetch_id``.
-
-    The log is written in order of that id, so the scan for a range skips the files of the others.
+    The log is written in order of that id, so the scan for one range skips the files of the others.
     """
-    count = max(count, 1)
-    inner = F.percentile_approx("fetch_id", [step / count for step in range(1, count + 1)])
-    least, greatest, cuts = fetches.agg(F.min("fetch_id"), F.max("fetch_id"), inner).first()
-    if least is None:
-        return []
-    ends = sorted({least - 1, *cuts, greatest})
+    count = math.ceil(fetches.count() / size)
+    if count <= 1:
+        return [F.lit(True)] * count
+    cuts = F.percentile_approx("fetch_id", [step / count for step in range(1, count)])
+    least, inner, greatest = fetches.agg(F.min("fetch_id"), cuts, F.max("fetch_id")).first()
+    ends = sorted({least - 1, *inner, greatest})
     return [F.col("fetch_id").between(before + 1, last) for before, last in pairwise(ends)]

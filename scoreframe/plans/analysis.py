@@ -16,17 +16,12 @@ from scoreframe.functions.scorecards import (
     STRICT_LABEL,
     estimated_seasons,
 )
+from scoreframe.functions.statistics import correlation, correlation_beyond
 from scoreframe.operators.columns import stacked
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_totals_before
-from scoreframe.operators.prospects import (
-    CURRENT_CLASS,
-    correlation,
-    partial_correlation,
-    with_traits,
-)
-from scoreframe.sources.inputs import read_table
-from scoreframe.sources.schemas import RATES, TRAITS
+from scoreframe.sources.inputs import read_prospects, read_table
+from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 
 PICKS_PER_BAND = 32
 
@@ -187,7 +182,6 @@ def approx_figure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each trait with success, plainly and beyond what the draft pick already tells."""
     trait, pick, success = F.col("measure"), F.col("pick"), F.col("successful").cast("int")
-    plain = correlation(trait, success)
     found = (
         read_prospects(spark, data_dir)
         .unpivot(["pick", "successful"], list(TRAITS), "trait", "measure")
@@ -197,8 +191,8 @@ def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("entries"),
             F.avg(F.when(success == 1, trait)).alias("mean_successful"),
             F.avg(F.when(success == 0, trait)).alias("mean_other"),
-            plain.alias("correlation"),
-            partial_correlation(plain, correlation(trait, pick), correlation(success, pick)).alias("beyond_pick"),
+            correlation(trait, success).alias("correlation"),
+            correlation_beyond(trait, success, pick).alias("beyond_pick"),
         )
     )
     every_trait = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TRAITS))).alias("trait"))
@@ -227,9 +221,3 @@ def current_class_percentiles(
     scale = lookup(ranked, sizes, ["trait"]).withColumn("percentile", percentile)
     placed = lookup(measures.where(is_current), scale, level)
     return placed.select("entry_id", *level, "compared_with", "percentile")
-
-
-def read_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved careers with their draft-day traits."""
-    careers = read_table(spark, data_dir, "saved_careers")
-    return with_traits(careers, read_table(spark, data_dir, "prospects"))

@@ -16,13 +16,11 @@ from scoreframe.learning.neighbours import nearest_neighbours
 from scoreframe.learning.success import area_under_roc, fit_success_model, with_probability
 from scoreframe.operators.columns import named
 from scoreframe.operators.keyed import lookup, top_per_key
-from scoreframe.operators.prospects import CURRENT_CLASS
 from scoreframe.operators.sheets import kept_rows, sheet_rows, with_first_season
-from scoreframe.plans.analysis import read_prospects
 from scoreframe.sources.formats import CSV
-from scoreframe.sources.inputs import read_table
+from scoreframe.sources.inputs import read_prospects, read_table
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.schemas import RATES, TRAITS
+from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 from scoreframe.sources.workspace import materialize
 
 # Studies learn on the classes up to the first of these years and are judged on those up to the second.
@@ -47,17 +45,16 @@ def current_class_success_model(
 ) -> DataFrame:
     """Learn success from all earlier classes, and give their entries and the current ones a chance.
 
-    Writes ``success_model``, which ``PipelineModel.load`` reads, and ``current_class_predictions``.
+    Writes ``success_model``, for scoring later classes, and ``current_class_predictions``.
     """
     year = F.col("draft_year")
     role = F.when(year == current_class, "current")
     role = role.when((year < current_class) & F.isnotnull("successful"), "train")
     entries = read_prospects(spark, data_dir).withColumn("role", role).dropna(subset="role")
     model = fit_success_model(entries.where(F.col("role") == "train"))
-    predicted = with_probability(entries, model)
 
     output = Output(spark, out_dir)
-    output.table("success_model").publish_model(model)
+    predicted = with_probability(entries, output.table("success_model").publish(model))
     current = predicted.where(F.col("role") == "current").drop("role", "successful")
     output.table("current_class_predictions").publish(current, CSV)
     return predicted.select("entry_id", "role", "probability")
@@ -72,7 +69,7 @@ def success_model_backtest(
     """
     year = F.col("draft_year")
     labelled = read_prospects(spark, data_dir).dropna(subset="successful")
-    model = fit_success_model(labelled.where(year <= LAST_LEARNING_CLASS))
+    model = materialize(fit_success_model(labelled.where(year <= LAST_LEARNING_CLASS)))
     newer = labelled.where(year.between(LAST_LEARNING_CLASS + 1, LAST_JUDGED_CLASS))
     scored = with_probability(newer, model)
     rankings = {"model": F.col("probability"), "pick": -F.col("pick").cast("bigint")}

@@ -9,10 +9,18 @@ from scoreframe.functions import status
 from scoreframe.functions.arrays import bind, first_where, index_of, last_where
 from scoreframe.functions.numbers import is_digits, or_zero
 from scoreframe.markup.comments import MARKERS, comments
-from scoreframe.markup.document import HIDDEN, SEASON_TABLE, VISIBLE, document, find_table
+from scoreframe.markup.document import (
+    BY_NAME,
+    BY_POSITION,
+    CELLS,
+    HIDDEN,
+    SEASON_TABLE,
+    VISIBLE,
+    document,
+    find_table,
+    first_table,
+)
 from scoreframe.markup.tables import (
-    by_position,
-    cell,
     cell_text,
     cell_whole,
     column_names,
@@ -52,7 +60,7 @@ def hidden_footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     scanned = read_pages(spark, data_dir).select(
         "fetch_id",
         comments().alias("comments"),
-        document(tables=None, origins=HIDDEN, sections=["tfoot"]).alias("doc"),
+        document(tables=None, origins=HIDDEN, sections=["tfoot"], view=BY_NAME).alias("doc"),
     )
     candidates = F.filter(
         "doc.tables", lambda table: (table["table_no"] == 1) & footer(table).isNotNull()
@@ -82,20 +90,26 @@ def hidden_footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def footer_games_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read games from each footer: by the cell's name, or else from its first all-digit cell."""
-    row = F.col("footer")
-    by_name = cell(row, "g")
-    by_digits = first_where(row["cells"], lambda one: (one["tag"] == "td") & is_digits(one["text"]))
-    source = F.when(by_name.isNotNull(), "named").when(by_digits.isNotNull(), "digits")
+    doc = document(tables=[SEASON_TABLE], origins=VISIBLE, sections=["tfoot"], view=CELLS)
+    data_cells = F.filter(footer(first_table(F.col("doc")))[CELLS], lambda one: one["tag"] == "td")
+    texts, names = F.col("cells.text"), F.col("cells.stat")
+    source = F.when(F.isnotnull("named"), "named").when(F.isnotnull("digits"), "digits")
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(tables=[SEASON_TABLE], origins=VISIBLE, sections=["tfoot"]))
-        .withColumn("footer", footer(find_table(F.col("doc"), SEASON_TABLE, VISIBLE)))
-        .where(row.isNotNull())
+        .withColumn("doc", doc)
+        .withColumn("cells", data_cells)
+        .where(F.isnotnull("cells"))
+        .select(
+            "fetch_id",
+            F.get(texts, index_of(names, "g")).alias("named"),
+            first_where(texts, is_digits).alias("digits"),
+            F.get(texts, index_of(names, "av")).alias("av"),
+        )
         .select(
             "fetch_id",
             source.otherwise("none").alias("source"),
-            printed_whole(F.coalesce(by_name, by_digits)["text"]).alias("games_played"),
-            cell_whole(row, "av").alias("career_av"),
+            printed_whole(F.coalesce("named", "digits")).alias("games_played"),
+            printed_whole(F.col("av")).alias("career_av"),
         )
     )
 
@@ -104,9 +118,10 @@ def value_table_and_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the totals of each page's hidden value table beside the last row of its season table."""
     doc, value_table, season_table = F.col("doc"), F.col("value_table"), F.col("season_table")
     last_row = last_where(section_rows(season_table, "tbody"), lambda row: ~repeats_header(row))
+    both = document(tables=[VALUE_TABLE, SEASON_TABLE], sections=["tbody", "tfoot"], view=BY_NAME)
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(tables=[VALUE_TABLE, SEASON_TABLE], sections=["tbody", "tfoot"]))
+        .withColumn("doc", both)
         .withColumns(
             {
                 "value_table": find_table(doc, VALUE_TABLE, HIDDEN),
@@ -135,7 +150,7 @@ def hidden_year_tables_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing = F.isnull("career_av") & F.isnull("games_played")
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(tables=table_ids, origins=HIDDEN))
+        .withColumn("doc", document(tables=table_ids, origins=HIDDEN, view=BY_POSITION))
         .select("fetch_id", *named(sums))
         .withColumn("note", F.when(nothing, status.NO_DATA_IN_TABLES).otherwise(status.SUCCESS))
     )
@@ -175,12 +190,12 @@ def footer_vs_season_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict = F.when(difference == 0, "equal").when(difference != 0, "differs").otherwise("unknown")
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(tables=[SEASON_TABLE]))
-        .withColumn("table", find_table(F.col("doc"), SEASON_TABLE))
+        .withColumn("doc", document(tables=[SEASON_TABLE], view=BY_POSITION))
+        .withColumn("table", first_table(F.col("doc")))
         .select(
             "fetch_id",
             column_names(table).alias("names"),
-            by_position(footer(table)).alias("printed"),
+            footer(table)[BY_POSITION].alias("printed"),
             season_totals(table, {column: column for column in AUDITED_COLUMNS}).alias("sums"),
         )
         .select("fetch_id", stacked(map(audit, AUDITED_COLUMNS)))

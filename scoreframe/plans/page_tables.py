@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from scoreframe.functions.arrays import index_of
 from scoreframe.functions.text import non_empty
 from scoreframe.markup.document import (
+    BY_NAME,
+    BY_POSITION,
+    CELLS,
     HIDDEN,
     META_BOX,
     SEASON_TABLE,
@@ -15,17 +18,10 @@ from scoreframe.markup.document import (
     container_table,
     document,
     find_table,
+    first_table,
     origin,
 )
-from scoreframe.markup.tables import (
-    by_position,
-    cell_text,
-    cell_whole,
-    column_names,
-    footer,
-    repeats_header,
-    section_rows,
-)
+from scoreframe.markup.tables import cell_text, cell_whole, column_names, footer, repeats_header
 from scoreframe.operators.columns import named
 from scoreframe.operators.enrichment import page_result, visit_all
 from scoreframe.operators.keyed import lookup, with_share
@@ -41,7 +37,7 @@ def page_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     table = ("fetch_id", "comment_no", "table_no")
     cells = (
-        _tables(read_pages(spark, data_dir), document(tables=None))
+        _tables(read_pages(spark, data_dir), document(tables=None, view=CELLS))
         .select(*table, "table_id", F.posexplode("rows").alias("row_no", "row"))
         .select(*table, "table_id", "row_no", "row.section", F.posexplode("row.cells"))
         .select(
@@ -62,7 +58,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every table of every page with the comment that hides it and the div that holds it."""
     sections = F.col("rows.section")
     body_rows = F.size(sections) - F.size(F.array_remove(sections, "tbody"))
-    return _tables(read_pages(spark, data_dir), document(tables=None, sections=())).select(
+    return _tables(read_pages(spark, data_dir), document(tables=None, containers=True)).select(
         "fetch_id",
         "comment_no",
         "table_no",
@@ -83,11 +79,11 @@ def season_table_extract(
     table, row = F.col("table"), F.col("row")
     numbers = {name: cell_whole(row, name) for name in ("g", "rec", "rec_yds", "rec_td", "av")}
     seasons = (
-        _with_season_table(read_pages(spark, data_dir), "tbody")
+        _with_season_table(read_pages(spark, data_dir), "tbody", BY_NAME)
         .select(
             "fetch_id",
             origin(table).alias("origin"),
-            F.posexplode(section_rows(table, "tbody")).alias("row_no", "row"),
+            F.posexplode(table["rows"]).alias("row_no", "row"),
         )
         .where(~repeats_header(row))
         .select(
@@ -109,14 +105,14 @@ def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     A name that comes again gets its position appended, as in ``yds_13``.
     """
     table, position = F.col("table"), F.col("position")
-    group_row = F.try_element_at(section_rows(table, "thead"), F.lit(-2))
+    group_row = F.try_element_at(table["rows"], F.lit(-2))
     name = F.col("names")[position]
     is_first = index_of(F.col("names"), name) == position
     return (
-        _with_season_table(read_pages(spark, data_dir), "thead")
+        _with_season_table(read_pages(spark, data_dir), "thead", BY_POSITION)
         .select(
             "fetch_id",
-            by_position(group_row).alias("groups"),
+            group_row[BY_POSITION].alias("groups"),
             F.transform(column_names(table), lambda label: F.lower(label)).alias("names"),
             "table",
         )
@@ -135,7 +131,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the season-table headers seen each week and flag new ones, to catch site changes."""
     header = F.array_join("names", "|")
     layouts = materialize(
-        _with_season_table(read_pages(spark, data_dir), "thead")
+        _with_season_table(read_pages(spark, data_dir), "thead", BY_POSITION)
         .withColumn("names", column_names(F.col("table")))
         .groupBy(
             F.trunc(F.col("fetched_at").cast("date"), "week").alias("week_start"),
@@ -165,7 +161,7 @@ def extraction_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def offered_sources(pages: DataFrame) -> DataFrame:
-        outline = document(tables=[SEASON_TABLE], origins=VISIBLE, sections=())
+        outline = document(tables=None, sections=["tfoot"], containers=True)
         return pages.withColumn("doc", outline).withColumns(sources).drop("html", "doc")
 
     roster = read_table(spark, data_dir, "roster").select("draft_year", "player_id")
@@ -181,7 +177,7 @@ def _tables(pages: DataFrame, doc: Column) -> DataFrame:
     return pages.select("fetch_id", doc.alias("doc")).select("fetch_id", F.inline("doc.tables"))
 
 
-def _with_season_table(pages: DataFrame, section: str) -> DataFrame:
+def _with_season_table(pages: DataFrame, section: str, view: str) -> DataFrame:
     """Add ``table``: the visible season table, else the first hidden one, with one section read."""
-    scanned = pages.withColumn("doc", document(tables=[SEASON_TABLE], sections=[section]))
-    return scanned.withColumn("table", find_table(F.col("doc"), SEASON_TABLE))
+    doc = document(tables=[SEASON_TABLE], sections=[section], view=view)
+    return pages.withColumn("doc", doc).withColumn("table", first_table(F.col("doc")))

@@ -30,7 +30,7 @@ from scoreframe.operators.enrichment import (
     visit_with_retries,
 )
 from scoreframe.operators.ordering import roster_order
-from scoreframe.operators.page_readers import AV_AND_GAMES, BY_FIRST_NAME, PageReader
+from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS, PageReader
 from scoreframe.operators.progress import PAGES_PER_BATCH, SavedProgress
 from scoreframe.sources.careers import CAREERS, working_table
 from scoreframe.sources.formats import CSV
@@ -134,7 +134,7 @@ def honours_resume_hidden_table(
     pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Fill pending rows with honours and the totals of the hidden table, up to the first limit."""
-    results = (*BY_FIRST_NAME, *HONOURS)
+    results = (*NAMED_TOTALS, *HONOURS)
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
     reader = page_readers.honours_and_container_table
     visited = run.until_limit(run.start(careers), reader, is_pending())

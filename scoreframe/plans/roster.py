@@ -101,10 +101,6 @@ def checkpoint_batches(
     """
     table = Output(spark, out_dir).table("roster_batches")
     arguments = {"data_dir": str(data_dir), "batch_size": batch_size}
-
-    def writes() -> list:
-        return [write for write in table.versions() if write.facts["arguments"] == arguments]
-
     numbered, row_count = with_ordinal(read_table(spark, data_dir, "roster"), [roster_order()])
     ordinal, batch_no = F.col("ordinal"), F.col("batch_no")
     batches = numbered.withColumns(
@@ -113,12 +109,13 @@ def checkpoint_batches(
             "closes_batch": ((ordinal + 1) % batch_size == 0) | (ordinal == row_count - 1),
         }
     )
-    written = max((write.facts["next_batch"] for write in writes()), default=0)
+    ends = [write.facts["next_batch"] for write in table.versions_with(**arguments)]
     batch_count = max(math.ceil(row_count / batch_size), 1)
-    for first in range(written, batch_count, batches_per_write):
+    for first in range(max(ends, default=0), batch_count, batches_per_write):
         end = first + batches_per_write
-        table.publish(batches.where(batch_no.between(first, end - 1)), arguments=arguments, next_batch=end)
-    return table.read(writes()).select("entry_id", "ordinal", "batch_no", "closes_batch")
+        table.publish(batches.where(batch_no.between(first, end - 1)), next_batch=end, **arguments)
+    written = table.read(table.versions_with(**arguments))
+    return written.select("entry_id", "ordinal", "batch_no", "closes_batch")
 
 
 def name_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

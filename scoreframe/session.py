@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import java_import
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,13 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# PySpark looks these up by their short names for every lambda and list of columns, which searches
+# all jars several times over unless they are imported by name.
+_BRIDGE_CLASSES = (
+    "org.apache.spark.api.python.PythonUtils",
+    "org.apache.spark.sql.api.python.PythonSQLUtils",
+)
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,4 +44,7 @@ def get_session(
     conf.setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for name in _BRIDGE_CLASSES:
+        java_import(spark._jvm, name)
+    return spark

@@ -1,0 +1,86 @@
+"""Polite fetching of one task's share of urls: pacing, retries and cool-downs."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
+
+from scoreframe import __version__
+from scoreframe.functions.status import RATE_LIMIT_STATUS
+from scoreframe.operators.fetch_log import COOLDOWNS_S, MAX_ATTEMPTS
+
+USER_AGENT = f"scoreframe/{__version__}"
+TIMEOUT_S = 10
+
+# Takes a request row with its ``url`` and ``attempt``; returns status and body, or raises OSError.
+Transport = Callable[[Mapping], tuple[int, str | None]]
+
+
+@dataclass(frozen=True)
+class CrawlPolicy:
+    """How gently to crawl. ``lanes`` tasks fetch side by side, each at this pace."""
+
+    lanes: int = 1
+    pause_s: float = 4.5
+    requests_per_break: int = 70
+    break_s: float = 300
+    attempts: int = MAX_ATTEMPTS
+    retry_pause_s: float = 5
+    cooldowns_s: tuple[float, ...] = COOLDOWNS_S
+    # A lane gives up after this many rate limits in a row; 1 stops at the first.
+    limits_to_stop: int = 3
+    # What the lanes have fetched is saved after about this many urls each.
+    urls_per_save: int = 200
+
+
+def http_get(request: Mapping) -> tuple[int, str]:
+    """The transport that asks the live site."""
+    target = Request(quote(request["url"], safe=":/?&=%"), headers={"User-Agent": USER_AGENT})
+    try:
+        response = urlopen(target, timeout=TIMEOUT_S)
+    except HTTPError as refusal:
+        response = refusal
+    with response:
+        return response.status, response.read().decode("utf-8", "replace")
+
+
+def fetch_all(
+    requests: Iterable[Mapping],
+    transport: Transport,
+    policy: CrawlPolicy,
+    sleep: Callable[[float], None] = time.sleep,
+) -> Iterator[dict]:
+    """One record per attempt. The last has ``gave_up`` set if rate limits ended the work early."""
+    made = limits_in_a_row = 0
+    for request in requests:
+        for attempt in range(1, policy.attempts + 1):
+            record = _attempt({**request, "attempt": attempt}, transport)
+            made += 1
+            limits_in_a_row = limits_in_a_row + 1 if record["status"] == RATE_LIMIT_STATUS else 0
+            gave_up = limits_in_a_row >= policy.limits_to_stop
+            yield {**record, "gave_up": gave_up}
+            if gave_up:
+                return
+            pause = policy.pause_s if made % policy.requests_per_break else policy.break_s
+            if limits_in_a_row:
+                sleep(max(pause, policy.cooldowns_s[:limits_in_a_row][-1]))
+            elif record["status"] is None:
+                sleep(max(pause, policy.retry_pause_s))
+            else:
+                sleep(pause)
+                break
+
+
+def _attempt(request: dict, transport: Transport) -> dict:
+    record = {**request, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+    try:
+        status, html = transport(request)
+    except (OSError, HTTPException) as error:
+        return {**record, "status": None, "error": str(error), "html": None}
+    return {**record, "status": status, "error": None, "html": html}

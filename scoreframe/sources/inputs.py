@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreframe.functions.numbers import finite
 from scoreframe.functions.status import is_page
-from scoreframe.sources.schemas import SCHEMAS
+from scoreframe.sources.schemas import SCHEMAS, TRAITS
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -23,6 +24,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_fetches").where(is_page())
 
 
+def read_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved career's label and draft-day facts, with its traits as finite doubles or null."""
+    known = read_table(spark, data_dir, "saved_careers").select(
+        "entry_id", "player_id", "draft_year", "pick", "college", "team", "successful"
+    )
+    traits = [finite(name).alias(name) for name in TRAITS]
+    measured = read_table(spark, data_dir, "prospects").select("entry_id", *traits)
+    return known.join(measured, "entry_id", "left")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:

@@ -12,7 +12,6 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,7 +32,7 @@ class Version:
     path: str
     facts: dict
     format: str
-    schema: dict | None = None
+    schema: dict
 
 
 class OutputTable:
@@ -54,6 +53,10 @@ class OutputTable:
                 manifest = json.loads(self._folder.read_text(f"{name}/{MANIFEST}"))
                 yield Version(f"{self.location}/{name}", **manifest)
 
+    def versions_with(self, **facts) -> list[Version]:
+        """The finished versions that recorded these facts, newest first."""
+        return [version for version in self.versions() if facts.items() <= version.facts.items()]
+
     def newest(self) -> Version | None:
         """The newest finished version, if there is one."""
         return next(self.versions(), None)
@@ -68,21 +71,14 @@ class OutputTable:
 
     def publish(self, rows: DataFrame, form: Format = PARQUET, **facts) -> DataFrame:
         """Write the rows as the next version and return them as read from the written files."""
-        manifest = {"facts": facts, "format": form.name, "schema": rows.schema.jsonValue()}
-        return self.read([self._add(lambda path: form.write(rows, path), manifest)])
-
-    def publish_model(self, model: MLWritable) -> Version:
-        """Save an MLlib model as the next version."""
-        return self._add(model.save, {"facts": {}, "format": "mllib"})
-
-    def _add(self, write: Callable[[str], None], manifest: dict) -> Version:
         number = max((int(name[1:]) for name in self._version_names()), default=0) + 1
         name = f"v{number:0{_DIGITS}d}"
+        manifest = {"facts": facts, "format": form.name, "schema": rows.schema.jsonValue()}
         version = Version(f"{self.location}/{name}", **manifest)
-        write(version.path)
+        form.write(rows, version.path)
         self._folder.write_text(f"{name}/{MANIFEST}", json.dumps(manifest))
         log.info("Wrote %s", version.path)
-        return version
+        return self.read([version])
 
     def publish_once(self, build: Callable[[], DataFrame], **facts) -> DataFrame:
         """Publish ``build()``, unless the newest version was already made under these facts."""

@@ -36,9 +36,10 @@ def stream_page_enrich(
     def newest_results(pages: DataFrame, _: int) -> DataFrame:
         roster = read_table(pages.sparkSession, data_dir, "roster")
         players = roster.select("player_id").distinct().withColumn("url", player_address())
-        newest = responses(pages.select("url", *ARRIVAL_ORDER)).join(players, "url")
-        chosen = pages.join(newest.select("player_id", "fetch_id"), "fetch_id")
-        return av_and_games_anywhere(chosen.select("player_id", "fetch_id", "fetched_at", "html"))
+        newest = responses(pages.select("url", *ARRIVAL_ORDER), players.select("url"))
+        chosen = pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
+        results = av_and_games_anywhere(chosen)
+        return results.join(players, "url", "left").select("player_id", *results.drop("url").columns)
 
     fetches = stream_table(spark, data_dir, "player_fetches", files_per_batch)
     table = UpsertTable(Output(spark, out_dir).table("live_careers"), ["player_id"], ARRIVAL_ORDER)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from scoreframe.session import get_session
+from scoreframe.sources.formats import Format
 from tests.odd_rows import ODD_ROWS
 from tests.support import Tables
 
@@ -53,3 +54,51 @@ def tables(request, data_root, tmp_path_factory):
         rows = {table: generated.rows(table) + odd for table, odd in ODD_ROWS.items()}
         return Tables.write(tmp_path_factory.mktemp("mixed"), **rows)
     return Tables(data_root / request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def like_large_data(settings):
+    """Plan as for large tables: no automatic broadcast, and every shuffle keeps its partitions."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def crash_at(monkeypatch):
+    """A function that makes one write of a table fail between its rows and its manifest."""
+
+    def arm(table: str, write_no: int = 1) -> None:
+        write, seen = Format.write, []
+
+        def failing(form, rows, path):
+            write(form, rows, path)
+            if f"/{table}/" in path:
+                seen.append(path)
+                if len(seen) == write_no:
+                    raise RuntimeError("simulated crash")
+
+        monkeypatch.setattr(Format, "write", failing)
+
+    return arm

@@ -1,0 +1,71 @@
+"""The crawler against made-up answers; nothing here touches the network."""
+
+import io
+from urllib.error import HTTPError
+
+from scoreframe.operators.fetch_log import addresses_of
+from scoreframe.plans.crawl import crawl_pages, draft_requests
+from scoreframe.plans.enrich import career_enrich_batch
+from scoreframe.sources import crawler
+from scoreframe.sources.crawler import CrawlPolicy, fetch_all
+from scoreframe.sources.inputs import read_table, table_path
+from tests.odd_rows import GOOD, entry
+from tests.support import Tables
+
+NO_WAITING = {"pause_s": 0, "break_s": 0, "retry_pause_s": 0, "cooldowns_s": (0,)}
+
+
+def crawl(urls, statuses, **policy):
+    """The attempts made and the pauses taken when the site gives these statuses in turn."""
+    answers, pauses = iter(statuses), []
+
+    def site(_):
+        if (status := next(answers)) is None:
+            raise TimeoutError("timed out")
+        return status, "body"
+
+    records = fetch_all([{"url": url} for url in urls], site, CrawlPolicy(**policy), pauses.append)
+    return [(r["url"], r["attempt"], r["error"] or r["status"]) for r in records], pauses
+
+
+def test_only_limits_and_missing_answers_are_retried():
+    attempts, pauses = crawl("abc", [404, None, 429, 429, 200])
+    assert attempts == [("a", 1, 404), ("b", 1, "timed out"), ("b", 2, 429), ("b", 3, 429), ("c", 1, 200)]
+    assert pauses == [4.5, 5, 300, 900, 4.5]
+
+
+def test_the_crawler_takes_long_breaks():
+    assert crawl("abcd", [200] * 4, requests_per_break=3)[1] == [4.5, 4.5, 300, 4.5]
+
+
+def test_the_crawler_can_stop_at_the_first_limit():
+    assert crawl("abc", [200, 429], limits_to_stop=1) == ([("a", 1, 200), ("b", 1, 429)], [4.5])
+
+
+def test_an_http_error_is_an_answer(monkeypatch):
+    def refuse(request, timeout):
+        assert request.full_url == "https://stats.example/%C3%A9%20b"
+        raise HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr(crawler, "urlopen", refuse)
+    assert crawler.http_get({"url": "https://stats.example/é b"}) == (429, "slow down")
+
+
+def test_a_stopped_crawl_goes_on_and_its_log_feeds_enrichment(spark, tmp_path):
+    inputs = Tables.write(tmp_path / "in", roster=[entry(n, key) for n, key in enumerate("abcda")])
+    roster, log_dir = read_table(spark, inputs.dir, "roster"), str(tmp_path / "log")
+    policy = CrawlPolicy(lanes=2, limits_to_stop=1, urls_per_save=1, **NO_WAITING)
+
+    def run(limited_page):
+        def site(request):
+            return (429, "") if request["url"].endswith(limited_page) else (200, GOOD)
+
+        return crawl_pages(draft_requests(roster), addresses_of(roster), log_dir, site, policy).collect()
+
+    assert [row.log for row in run("draft.htm")] == ["draft_pages"]
+    assert sum(row.page_count for row in run("/c.htm")) < 5
+    assert [row.page_count for row in run("no such page")] == [1] * 5
+    ids = [row.fetch_id for row in read_table(spark, log_dir, "player_fetches").collect()]
+    assert len(ids) == len(set(ids)) == 5
+    enriched = career_enrich_batch(spark, log_dir, roster=table_path(inputs.dir, "roster"))
+    assert [row.career_av for row in enriched.collect()] == [7] * 5
