@@ -50,7 +50,7 @@ _ROWS = _records(
 DOCUMENT = _records(
     tables=_records(comment_no=_INT, table_no=_INT, table_id=_TEXT, container_id=_TEXT, rows=_ROWS),
     divs=_records(div_id=_TEXT, first_comment_no=_INT),
-    meta=_records(node_no=_INT, ancestors=T.ArrayType(_INT), tag=_TEXT, text=_TEXT),
+    meta=_records(node_no=_INT, parent_no=_INT, last_no=_INT, tag=_TEXT, text=_TEXT),
     error=_TEXT,
 ).elementType
 

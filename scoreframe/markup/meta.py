@@ -1,7 +1,7 @@
 """The facts in a page's meta box.
 
 The box is an array of nodes in document order. Node 0 is the box itself, a text piece has a null
-``tag``, and ``ancestors`` lists the numbers of a node's enclosing elements, the parent first.
+``tag``, and the nodes inside an element are those after it up to its ``last_no``.
 """
 
 from __future__ import annotations
@@ -9,25 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoreframe.functions.arrays import bind, first_where, last_where
+from scoreframe.functions.arrays import bind, first_where
 from scoreframe.functions.text import non_empty, trim
 
-_BOX = 0
 
-
-def text_pieces(nodes: Column, node_no: Column | int = _BOX) -> Column:
+def text_pieces(nodes: Column, element: Column | None = None) -> Column:
     """The stretches of text inside an element at any depth; by default those of the whole box."""
-    return F.filter(nodes, lambda node: node["tag"].isNull() & _inside(node, node_no))["text"]
+    return F.array_compact(_inside(nodes, nodes[0] if element is None else element)["text"])
 
 
-def element_text(nodes: Column, node_no: Column | int = _BOX) -> Column:
+def element_text(nodes: Column, element: Column | None = None) -> Column:
     """An element's text pieces joined and trimmed."""
-    return trim(F.array_join(text_pieces(nodes, node_no), ""))
+    return trim(F.array_join(text_pieces(nodes, element), ""))
 
 
-def trimmed_text(nodes: Column, separator: str, node_no: Column | int = _BOX) -> Column:
+def trimmed_text(nodes: Column, separator: str, element: Column | None = None) -> Column:
     """An element's text pieces, each trimmed, without the empty ones, joined by ``separator``."""
-    pieces = F.transform(text_pieces(nodes, node_no), trim)
+    pieces = F.transform(text_pieces(nodes, element), trim)
     return F.array_join(F.array_remove(pieces, ""), separator)
 
 
@@ -38,13 +36,13 @@ def labelled_lines(nodes: Column) -> Column:
     """
 
     def fact(paragraph: Column, label: Column) -> Column:
-        rest = F.replace(trimmed_text(nodes, "", paragraph["node_no"]), label)
-        value = non_empty(trim(F.btrim(rest, F.lit(": "))))
+        rest = F.replace(trimmed_text(nodes, "", paragraph), label)
+        value = bind(trim(F.btrim(rest, F.lit(": "))), non_empty)
         return F.struct(label.alias("label"), value.alias("value"))
 
     def line(paragraph: Column) -> Column:
-        strong = first_where(_elements(nodes, "strong"), lambda s: _inside(s, paragraph["node_no"]))
-        label = bind(strong["node_no"], lambda no: F.when(no.isNotNull(), element_text(nodes, no)))
+        strong = F.get(_elements(_inside(nodes, paragraph), "strong"), 0)
+        label = bind(strong, lambda found: element_text(nodes, found))
         return bind(label, lambda known: fact(paragraph, known))
 
     return F.transform(_elements(nodes, "p"), line)
@@ -55,11 +53,13 @@ def text_closing_line(nodes: Column, label: str) -> Column:
 
     It is null if that element ends in another element, or in blank text.
     """
-    strong = first_where(
-        _elements(nodes, "strong"), lambda node: element_text(nodes, node["node_no"]) == label
-    )
-    last_child = bind(_parent(strong), lambda no: last_where(nodes, lambda n: _parent(n) == no))
-    return bind(trim(last_child["text"]), non_empty)
+
+    def last_piece(strong: Column) -> Column:
+        last = nodes[nodes[strong["parent_no"]]["last_no"]]
+        return F.when(last["parent_no"] == strong["parent_no"], non_empty(trim(last["text"])))
+
+    bold = _elements(nodes, "strong")
+    return bind(first_where(bold, lambda strong: element_text(nodes, strong) == label), last_piece)
 
 
 def text_after_line(nodes: Column, containing: str, but_not: str) -> Column:
@@ -69,28 +69,19 @@ def text_after_line(nodes: Column, containing: str, but_not: str) -> Column:
     followed by any node. The result is null if that node is an element, or blank text.
     """
 
-    def fits(strong: Column) -> Column:
-        label = element_text(nodes, strong["node_no"])
-        return label.contains(containing) & ~label.contains(but_not)
+    def follower(strong: Column) -> Column:
+        label, parent = element_text(nodes, strong), nodes[strong["parent_no"]]
+        after = F.get(nodes, parent["last_no"] + 1)
+        is_sibling = after["parent_no"] == parent["parent_no"]
+        return F.when(is_sibling & label.contains(containing) & ~label.contains(but_not), after)
 
-    def after_parent(strong: Column) -> Column:
-        parent = F.get(nodes, _parent(strong))
-        return first_where(
-            nodes,
-            lambda n: (n["node_no"] > parent["node_no"]) & (n["ancestors"] == parent["ancestors"]),
-        )
-
-    followers = F.transform(F.filter(_elements(nodes, "strong"), fits), after_parent)
-    return bind(trim(F.get(F.array_compact(followers), 0)["text"]), non_empty)
+    followers = F.array_compact(F.transform(_elements(nodes, "strong"), follower))
+    return bind(trim(F.get(followers, 0)["text"]), non_empty)
 
 
 def _elements(nodes: Column, tag: str) -> Column:
     return F.filter(nodes, lambda node: node["tag"] == tag)
 
 
-def _inside(node: Column, node_no: Column | int) -> Column:
-    return F.array_contains(node["ancestors"], node_no)
-
-
-def _parent(node: Column) -> Column:
-    return F.get(node["ancestors"], 0)
+def _inside(nodes: Column, element: Column) -> Column:
+    return F.slice(nodes, element["node_no"] + 2, element["last_no"] - element["node_no"])

@@ -11,6 +11,8 @@ end tag is ignored, and whatever is still open ends with the page.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,6 +29,10 @@ _KEY_ATTRIBUTE = "data-append-csv"
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MAX_COLSPAN = 1000
 
+# A cell's text includes that of the tables in it, so the text of a page that nests tables without
+# end would exhaust the memory. Such a page is unreadable.
+_MAX_TABLE_DEPTH = 200
+
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _AFTER_NAME = r"""(?![^\s/>])([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+)>?"""
 _DIV, _TABLE, _SECTION, _ROW, _ANY_TAG = (
@@ -43,11 +49,12 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 @dataclass(slots=True)
 class _Block:
-    """A div or a table: its id, the span of its content, and those of its kind directly in it."""
+    """A div or a table, with the span of its content and those of its kind directly in it."""
 
     id: str | None
     start: int
     end: int
+    depth: int
     inner: list[_Block] = field(default_factory=list)
 
 
@@ -76,37 +83,44 @@ class Scanner:
         request = self.request
         visible, comments = _mask(html)
         divs = self._blocks(visible, _DIV) if request.containers or request.meta else []
-        tables = list(self._tables(visible, 0, divs)) if "visible" in request.origins else []
-        for marker in _MARKER.finditer(visible) if "hidden" in request.origins else ():
-            if "<" in (comment := comments[int(marker[1]) - 1]):
-                hidden = _mask(comment)[0]
-                around = _Block(_container(divs, marker.start()), 0, len(hidden))
-                inner = self._blocks(hidden, _DIV) if request.containers else []
-                tables += self._tables(hidden, int(marker[1]), [around, *inner])
+        tables = list(self._tables(visible, 0, divs, None)) if "visible" in request.origins else []
+        places = [marker.start() for marker in _MARKER.finditer(visible)] if request.containers else []
+        for comment_no, comment in enumerate(comments if "hidden" in request.origins else (), 1):
+            if "<" in comment:
+                hidden, inner_divs, around = _mask(comment)[0], [], None
+                if request.containers:
+                    inner_divs = self._blocks(hidden, _DIV)
+                    around = _container(divs, places[comment_no - 1], None)
+                tables += self._tables(hidden, comment_no, inner_divs, around)
         found = {"tables": tables}
         if request.containers:
-            named = [(d.id, _MARKER.search(visible, d.start, d.end)) for d in divs if d.id]
-            found["divs"] = [(name, marker and int(marker[1])) for name, marker in named]
+            found["divs"] = [(div.id, _first_inside(places, div)) for div in divs if div.id]
         if request.meta and (box := next((d for d in divs if d.id == META_BOX), None)):
             found["meta"] = _nodes(visible, box)
         return found
 
     def _blocks(self, markup: str, tags: re.Pattern) -> list[_Block]:
-        blocks, stack = [], []
+        """A block for the whole markup, followed by the elements of one kind in document order."""
+        stack = [_Block(None, 0, len(markup), 0)]
+        blocks = stack.copy()
         for tag in tags.finditer(markup):
-            if not tag[1].startswith("/"):
-                blocks.append(_Block(self._attributes(tag[2]).get("id"), tag.end(), len(markup)))
-                if stack:
-                    stack[-1].inner.append(blocks[-1])
-                stack.append(blocks[-1])
-            elif stack:
+            if tag[1][0] != "/":
+                block = _Block(self._attributes(tag[2]).get("id"), tag.end(), len(markup), len(stack))
+                stack[-1].inner.append(block)
+                stack.append(block)
+                blocks.append(block)
+            elif len(stack) > 1:
                 stack.pop().end = tag.start()
         return blocks
 
-    def _tables(self, markup: str, comment_no: int, divs: list[_Block]) -> Iterator[tuple]:
-        for table_no, table in enumerate(self._blocks(markup, _TABLE), 1):
+    def _tables(
+        self, markup: str, comment_no: int, divs: list[_Block], around: str | None
+    ) -> Iterator[tuple]:
+        for table_no, table in enumerate(self._blocks(markup, _TABLE)[1:], 1):
+            if table.depth > _MAX_TABLE_DEPTH:
+                raise ValueError("tables are nested too deeply")
             if self.request.tables is None or table.id in self.request.tables:
-                container = _container(divs, table.start) if self.request.containers else None
+                container = _container(divs, table.start, around) if self.request.containers else None
                 rows = list(self._rows(_own_markup(markup, table)))
                 yield comment_no, table_no, table.id, container, rows
 
@@ -161,9 +175,21 @@ def _mask(html: str) -> tuple[str, list[str]]:
     return _OPAQUE.sub(marker, html), comments
 
 
-def _container(divs: list[_Block], position: int) -> str | None:
-    around = (div.id for div in reversed(divs) if div.start <= position <= div.end)
-    return next((name for name in around if name is not None), None)
+def _container(divs: list[_Block], position: int, nearest_id: str | None) -> str | None:
+    """The id of the innermost div around a position that has one, else ``nearest_id``."""
+    div = divs[0]
+    while started := bisect_right(div.inner, position, key=lambda inner: inner.start):
+        div = div.inner[started - 1]
+        if div.end < position:
+            break
+        nearest_id = nearest_id if div.id is None else div.id
+    return nearest_id
+
+
+def _first_inside(places: list[int], div: _Block) -> int | None:
+    """The number, from 1, of the first of the sorted places that lies in the div."""
+    index = bisect_left(places, div.start)
+    return index + 1 if index < len(places) and places[index] < div.end else None
 
 
 def _own_markup(markup: str, table: _Block) -> str:
@@ -175,22 +201,38 @@ def _own_markup(markup: str, table: _Block) -> str:
     return "".join([*parts, markup[at : table.end]])
 
 
-def _nodes(markup: str, box: _Block) -> list[tuple]:
+def _nodes(markup: str, box: _Block) -> list[dict]:
     """The box, all nodes in it, and last the text that directly follows it, if there is any."""
-    nodes, ancestors, open_tags = [], [], []
+    nodes, stack, open_tags = [], [], defaultdict(int)
+
+    def add(tag: str | None, text: str | None = None) -> dict:
+        number, parent_no = len(nodes), stack[-1]["node_no"] if stack else -1
+        nodes.append(dict(node_no=number, parent_no=parent_no, last_no=number, tag=tag, text=text))
+        return nodes[-1]
+
+    def close_up_to(tag: str | None) -> None:
+        while stack:
+            element = stack.pop()
+            element["last_no"] = len(nodes) - 1
+            open_tags[element["tag"]] -= 1
+            if element["tag"] == tag:
+                break
+
     for name, _, text in _split(_ANY_TAG, "<div>" + markup[box.start : box.end]):
-        tag = name.lower().removeprefix("/")
-        if tag in open_tags and (name.startswith("/") or tag == "p"):
-            closed = open_tags.index(tag) + 1
-            ancestors, open_tags = ancestors[closed:], open_tags[closed:]
-        if not name.startswith("/"):
-            nodes.append((len(nodes), ancestors, tag, None))
+        tag, closing = name.lower().removeprefix("/"), name[0] == "/"
+        if (closing or tag == "p") and open_tags.get(tag):
+            close_up_to(tag)
+        if not closing:
+            element = add(tag)
             if tag not in _VOID and tag[0] not in "!?":
-                ancestors, open_tags = [len(nodes) - 1, *ancestors], [tag, *open_tags]
+                stack.append(element)
+                open_tags[tag] += 1
         if text:
-            nodes.append((len(nodes), ancestors, None, unescape(text)))
-    after_end_tag = _ANY_TAG.split(markup[box.end :], maxsplit=2)[3:4]
-    return nodes + [(len(nodes), [], None, unescape(text)) for text in after_end_tag if text]
+            add(None, unescape(text))
+    close_up_to(None)
+    for text in filter(None, _ANY_TAG.split(markup[box.end :], maxsplit=2)[3:4]):
+        add(None, unescape(text))
+    return nodes
 
 
 def _attributes(markup: str) -> dict[str, str]:

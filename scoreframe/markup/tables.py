@@ -6,7 +6,7 @@ Named cells need the table scanned with the view ``BY_NAME``, columns and sums w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreframe.functions.arrays import bind, index_of
 from scoreframe.functions.numbers import EXACT, exact, is_year, number, whole
 from scoreframe.functions.text import non_empty
-from scoreframe.markup.document import BY_NAME, BY_POSITION
+from scoreframe.markup.document import BY_NAME, BY_POSITION, CELLS
 
 SEASON_COLUMN = "Season"
 
@@ -52,6 +52,16 @@ def cell_whole(row: Column, stat: str) -> Column:
     return printed_whole(cell(row, stat))
 
 
+def cell_records(row: Column, tags: Sequence[str] = ("td",)) -> Column:
+    """The row's cells of these tags, for a table that was scanned with the view ``CELLS``."""
+    return F.filter(row[CELLS], lambda record: record["tag"].isin(*tags))
+
+
+def record_named(records: Column, stat: str) -> Column:
+    """The first of the ``cell_records`` with this ``data-stat`` name."""
+    return F.get(records, index_of(records["stat"], stat))
+
+
 def printed_whole(text: Column) -> Column:
     """A cell's text as a whole number; unlike files and feeds, pages print ``1,234``."""
     return whole(_without_commas(text))

@@ -7,11 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.functions.arrays import bind, index_of
+from scoreframe.functions.arrays import bind
 from scoreframe.functions.status import is_page
 from scoreframe.functions.text import non_empty
 from scoreframe.markup.document import CELLS, DRAFT_TABLE, document, first_table, origin
-from scoreframe.markup.tables import REPEATED_HEADER, printed_whole, repeats_header
+from scoreframe.markup.tables import (
+    REPEATED_HEADER,
+    cell_records,
+    printed_whole,
+    record_named,
+    repeats_header,
+)
 from scoreframe.operators.keyed import first_per_key, last_per_key
 
 RECEIVER = "WR"
@@ -98,7 +104,7 @@ def _receivers(table: Column, is_header: Callable[[Column], Column], tags: list[
 
     def receiver(cells: Column, row_no: Column) -> Column:
         def cell(stat: str) -> Column:
-            return F.get(cells, index_of(cells["stat"], stat))
+            return record_named(cells, stat)
 
         record = F.struct(
             row_no.alias("row_no"),
@@ -112,7 +118,7 @@ def _receivers(table: Column, is_header: Callable[[Column], Column], tags: list[
         return F.when(cell("pos")["text"] == RECEIVER, record)
 
     def of_row(row: Column, row_no: Column) -> Column:
-        cells = F.filter(row[CELLS], lambda cell: cell["tag"].isin(tags))
+        cells = cell_records(row, tags)
         return F.when(~is_header(row), bind(cells, lambda usable: receiver(usable, row_no)))
 
     return F.array_compact(F.transform(table["rows"], of_row))

@@ -37,7 +37,15 @@ from scoreframe.markup.document import (
     table_in_comment,
 )
 from scoreframe.markup.meta import element_text, text_closing_line, text_pieces
-from scoreframe.markup.tables import cell_whole, footer, season_totals, seasons_reaching
+from scoreframe.markup.tables import (
+    cell_records,
+    cell_whole,
+    footer,
+    printed_whole,
+    record_named,
+    season_totals,
+    seasons_reaching,
+)
 from scoreframe.operators.columns import named
 from scoreframe.sources.schemas import RESULTS
 
@@ -198,11 +206,14 @@ def profile_figures(pages: DataFrame) -> DataFrame:
     scanned = pages.withColumn("doc", all_visible).withColumns(
         {
             "box": element_text(doc["meta"]),
-            "footer": footer(find_table(doc, SEASON_TABLE, VISIBLE)),
+            "totals": cell_records(footer(find_table(doc, SEASON_TABLE, VISIBLE))),
             "years": F.size(F.array_distinct(years["text"])).cast("bigint"),
         }
     )
 
+    def printed_total(stat: str) -> Column:
+        return printed_whole(record_named(F.col("totals"), stat)["text"])
+
     def after(label: str) -> Column:
         return whole(first_match("box", rf"{label}(?![\p{{L}}0-9_])[^\n0-9]*+([0-9]+)"))
 
@@ -210,8 +221,8 @@ def profile_figures(pages: DataFrame) -> DataFrame:
         *_passed(pages),
         after("G").alias("games_played"),
         after("AV").alias("career_av"),
-        cell_whole(F.col("footer"), "rec_yds").alias("receiving_yards"),
-        cell_whole(F.col("footer"), "rec_td").alias("receiving_tds"),
+        printed_total("rec_yds").alias("receiving_yards"),
+        printed_total("rec_td").alias("receiving_tds"),
         F.when(F.col("years") > 0, F.col("years")).alias("seasons_played"),
     )
 

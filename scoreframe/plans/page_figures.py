@@ -21,6 +21,7 @@ from scoreframe.markup.document import (
     first_table,
 )
 from scoreframe.markup.tables import (
+    cell_records,
     cell_text,
     cell_whole,
     column_names,
@@ -28,6 +29,7 @@ from scoreframe.markup.tables import (
     data_rows,
     footer,
     printed_whole,
+    record_named,
     repeats_header,
     season_totals,
     section_rows,
@@ -91,8 +93,8 @@ def hidden_footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def footer_games_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read games from each footer: by the cell's name, or else from its first all-digit cell."""
     doc = document(tables=[SEASON_TABLE], origins=VISIBLE, sections=["tfoot"], view=CELLS)
-    data_cells = F.filter(footer(first_table(F.col("doc")))[CELLS], lambda one: one["tag"] == "td")
-    texts, names = F.col("cells.text"), F.col("cells.stat")
+    data_cells = cell_records(footer(first_table(F.col("doc"))))
+    cells = F.col("cells")
     source = F.when(F.isnotnull("named"), "named").when(F.isnotnull("digits"), "digits")
     return (
         read_pages(spark, data_dir)
@@ -101,9 +103,9 @@ def footer_games_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("cells"))
         .select(
             "fetch_id",
-            F.get(texts, index_of(names, "g")).alias("named"),
-            first_where(texts, is_digits).alias("digits"),
-            F.get(texts, index_of(names, "av")).alias("av"),
+            record_named(cells, "g")["text"].alias("named"),
+            first_where(cells["text"], is_digits).alias("digits"),
+            record_named(cells, "av")["text"].alias("av"),
         )
         .select(
             "fetch_id",
@@ -134,7 +136,7 @@ def value_table_and_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
             "fetch_id",
             cell_whole(F.col("totals"), "av").alias("value_av"),
             cell_whole(F.col("totals"), "g").alias("value_games"),
-            cell_text(F.col("last_row"), "year_id", ["th"]).alias("last_season"),
+            cell_text(F.col("last_row"), "year_id", "th").alias("last_season"),
             cell_whole(F.col("last_row"), "g").alias("last_games"),
         )
     )

@@ -90,7 +90,7 @@ def season_table_extract(
             "fetch_id",
             "row_no",
             "origin",
-            cell_text(row, "year_id", ["th"]).alias("season"),
+            cell_text(row, "year_id", "th").alias("season"),
             cell_text(row, "team").alias("team"),
             *named(numbers),
             cell_text(row, "awards").alias("awards"),

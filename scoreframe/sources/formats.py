@@ -30,7 +30,8 @@ class Format:
 # Quotes are doubled, padding is kept, and a quoted field may span lines.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST"}
+# Unless told otherwise, the reader takes a NUL character beside a quote for an escape.
+_CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 # Spark also reads a quoted empty string as null unless null has a spelling of its own, so it is
 # given one that Unicode rules out for text. An empty field without quotes is null in any case.

@@ -62,13 +62,21 @@ def test_a_page_may_be_cut_off_anywhere():
     assert counts[-1] == 2
 
 
-@pytest.mark.parametrize("piece", ["<!--", "<a ", '<td a="', "<script ", "<tr><td>", "<!--<b>-->"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<!--", "<a ", '<td a="', "<script ", "<tr><td>", "<b></i>", "<div id=a></div><!--<b>-->"],
+)
 def test_long_runs_of_broken_markup_take_no_quadratic_time(piece):
     started = time.process_time()
     scan('<div id="meta"><table><tr><td>' + piece * 50_000)
     assert time.process_time() - started < 5
 
 
+def test_endlessly_nested_tables_are_refused():
+    with pytest.raises(ValueError, match="nested too deeply"):
+        scan("<table><tr><td>x" * 1000)
+
+
 def test_comments_are_numbered_alike_in_the_jvm_and_in_the_scanner(spark):
     hidden = "<!--<table></table>-->"
     before = {
