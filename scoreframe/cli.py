@@ -20,7 +20,9 @@ def jobs() -> dict[str, Callable]:
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
+            for name, function in inspect.getmembers(
+                import_module(listed.name), inspect.isfunction
+            ):
                 is_own = function.__module__ == listed.name and not name.startswith("_")
                 if is_own and list(_parameters(function))[:2] == ["spark", "data_dir"]:
                     found[name] = function
@@ -60,7 +62,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreframe").setLevel(logging.INFO)
     spark = get_session()
-    result = Output(spark, out_dir).table(f"results/{name}").publish(job(spark, data_dir, **options))
+    result = Output(spark, out_dir).table(f"results/{name}").publish(
+        job(spark, data_dir, **options)
+    )
     if show:
         result.show(show)
 

@@ -73,7 +73,9 @@ def _settle(
     divided_by = None
     for _ in range(_MAX_STEPS):
         before = _nearest(axes, divided_by or centres)["index"].alias("before")
-        assigned = points.select("*", _nearest(axes, centres).alias("now"), before).select("*", "now.*")
+        assigned = points.select(
+            "*", _nearest(axes, centres).alias("now"), before
+        ).select("*", "now.*")
         groups = sorted(assigned.groupBy("index").agg(*summary).collect())
         if divided_by and sum(group.moved for group in groups) <= unsettled_share * size:
             return divided_by, centres

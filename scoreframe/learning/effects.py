@@ -27,9 +27,9 @@ def additive_effects(
 ) -> DataFrame:
     """One row per level of each factor: ``kind``, ``name``, ``entries``, ``raw`` and ``adjusted``.
 
-    ``raw`` is the level's mean outcome and ``adjusted`` the overall mean plus its effect. The effects
-    minimise the squared errors plus ``penalty`` times their own squares. The rows are read once;
-    all that follows works on one count and one total per pair of levels.
+    ``raw`` is the level's mean outcome and ``adjusted`` the overall mean plus its effect. The
+    effects minimise the squared errors plus ``penalty`` times their own squares. The rows are read
+    once; all that follows works on one count and one total per pair of levels.
     """
     sums = F.sum("entries").alias("entries"), F.sum("total").alias("total")
     cells = rows.groupBy(*factors).agg(F.count("*").alias("entries"), F.sum(outcome).alias("total"))
@@ -37,7 +37,9 @@ def additive_effects(
     both = stacked({"kind": F.lit(factor), "name": F.col(factor)} for factor in factors)
     levels = cells.select("entries", "total", both).groupBy("kind", "name").agg(*sums)
 
-    level_count, mean = levels.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("entries"))).first()
+    level_count, mean = levels.agg(
+        F.count("*"), F.try_divide(F.sum("total"), F.sum("entries"))
+    ).first()
     centred = cells.withColumn("total", F.col("total") - F.col("entries") * (mean or 0))
     solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
     return levels.join(solve(centred, factors, penalty), ["kind", "name"]).select(
@@ -75,7 +77,9 @@ def _solve_by_sweeps(cells: DataFrame, factors: tuple[str, str], penalty: float)
     def fit(factor: str, other: str, given: DataFrame) -> DataFrame:
         left_over = F.sum(F.col("total") - F.col("entries") * F.col("effect"))
         effect = left_over / (F.sum("entries") + penalty)
-        return materialize(lookup(cells, given, [other]).groupBy(factor).agg(effect.alias("effect")))
+        return materialize(
+            lookup(cells, given, [other]).groupBy(factor).agg(effect.alias("effect"))
+        )
 
     def labelled(effects: DataFrame, factor: str) -> DataFrame:
         return effects.select(F.lit(factor).alias("kind"), F.col(factor).alias("name"), "effect")
@@ -88,7 +92,9 @@ def _solve_by_sweeps(cells: DataFrame, factors: tuple[str, str], penalty: float)
         effects = labelled(of_first, first).unionByName(labelled(of_second, second))
         # At the minimum both factors' effects have the same sum. Sweeps alone take long to get
         # there, as moving a constant from one factor to the other changes no prediction.
-        imbalance = F.avg(F.when(F.col("kind") == first, F.col("effect")).otherwise(-F.col("effect")))
+        imbalance = F.avg(
+            F.when(F.col("kind") == first, F.col("effect")).otherwise(-F.col("effect"))
+        )
         before = labelled(given, second).withColumnRenamed("effect", "before")
         shift, change = (
             effects.join(before, ["kind", "name"], "left")

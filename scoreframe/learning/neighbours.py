@@ -73,7 +73,9 @@ def _draw_regions(candidates: DataFrame, count: int, width: int, size: int) -> r
 class _Search:
     def __init__(self, tree: regions.Regions, width: int, k: int, tile_size: int):
         self.tree, self.k, self.tile_size = tree, k, tile_size
-        self.matrix = lambda rows: np.asarray(pa.compute.list_flatten(rows["point"])).reshape(-1, width)
+        self.matrix = lambda rows: np.asarray(
+            pa.compute.list_flatten(rows["point"])
+        ).reshape(-1, width)
 
     def at_home(self, rows: DataFrame) -> DataFrame:
         """Each row with the region that it lies in."""
@@ -92,7 +94,9 @@ class _Search:
         def spread(batches):
             for batch in batches:
                 indices, others = tree.others_within(matrix(batch), batch["radius"].to_numpy())
-                yield batch.drop_columns("radius").take(indices).add_column(0, "region", pa.array(others))
+                yield batch.drop_columns("radius").take(indices).add_column(
+                    0, "region", pa.array(others)
+                )
 
         return rows.select("id", "point", "radius").mapInArrow(spread, _PLACED)
 
@@ -102,9 +106,13 @@ class _Search:
 
         def search(tile: pa.Table) -> pa.Table:
             is_seeker = tile["is_seeker"]
-            asking, offered = tile.filter(is_seeker), tile.filter(pa.compute.invert(is_seeker)).sort_by("id")
+            asking, offered = tile.filter(is_seeker), tile.filter(
+                pa.compute.invert(is_seeker)
+            ).sort_by("id")
             if not (len(asking) and len(offered)):
-                return pa.table({"id": tile["id"][:0], "match_id": tile["id"][:0], "distance": np.zeros(0)})
+                return pa.table(
+                    {"id": tile["id"][:0], "match_id": tile["id"][:0], "distance": np.zeros(0)}
+                )
             who, whom, distances = regions.closest(matrix(asking), matrix(offered), k)
             pairs = {"id": asking["id"].take(who), "match_id": offered["id"].take(whom)}
             return pa.table({**pairs, "distance": distances})
@@ -120,7 +128,9 @@ class _Search:
 
         def strips(own_side, count: str):
             own = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
-            return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+            return F.explode(
+                F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1))
+            )
 
         return (
             lookup(both, grid, ["region"])

@@ -46,10 +46,14 @@ def fit_success_model(labelled: DataFrame) -> DataFrame:
     Each of these gets what its players achieved beyond the regression, shrunk toward nothing if
     they are few.
     """
-    rows = labelled.select("pick", *TRAITS, *ORIGINS, F.col("successful").cast("long").alias("label"))
+    rows = labelled.select(
+        "pick", *TRAITS, *ORIGINS, F.col("successful").cast("long").alias("label")
+    )
     terms = _fit_features(rows)
     expected = F.col("expected")
-    surplus = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + _PRIOR_EFFECT**-2)
+    surplus = F.sum(F.col("label") - expected) / (
+        F.sum(expected * (1 - expected)) + _PRIOR_EFFECT**-2
+    )
     origins = (
         rows.withColumn("expected", _chance(_log_odds(terms)))
         .unpivot(["label", "expected"], list(ORIGINS), "kind", "name")
@@ -83,17 +87,31 @@ def _fit_features(rows: DataFrame) -> list[dict]:
         moments = [F.struct(or_zero(F.avg(name)), F.stddev_pop(name)) for name in _FEATURES]
         evidence, *spreads = rows.agg(F.count("*") * F.var_pop("label"), *moments).first()
         scales = {
-            name: (round(mean, _WEIGHT_DECIMALS), (_PICK_LEEWAY if name in _PICK_FEATURES else 1) / (deviation or 1))
+            name: (
+                round(mean, _WEIGHT_DECIMALS),
+                (_PICK_LEEWAY if name in _PICK_FEATURES else 1) / (deviation or 1),
+            )
             for name, (mean, deviation) in zip(_FEATURES, spreads)
         }
-        scaled = [or_zero((F.col(name) - centre) * factor) for name, (centre, factor) in scales.items()]
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_PRIOR_EFFECT**-2 / evidence, tol=1e-3)
-        fit = regression.fit(rows.select("label", array_to_vector(F.array(*scaled)).alias("features")))
+        scaled = [
+            or_zero((F.col(name) - centre) * factor) for name, (centre, factor) in scales.items()
+        ]
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=_PRIOR_EFFECT**-2 / evidence, tol=1e-3
+        )
+        fit = regression.fit(
+            rows.select("label", array_to_vector(F.array(*scaled)).alias("features"))
+        )
     finally:
         rows.unpersist()
 
     def term(kind: str, name: str, centre: float, weight: float) -> dict:
-        return {"kind": kind, "name": name, "centre": centre, "weight": round(weight, _WEIGHT_DECIMALS)}
+        return {
+            "kind": kind,
+            "name": name,
+            "centre": centre,
+            "weight": round(weight, _WEIGHT_DECIMALS),
+        }
 
     return [term(INTERCEPT, INTERCEPT, 0.0, fit.intercept)] + [
         term(FEATURE, name, centre, coefficient * factor)

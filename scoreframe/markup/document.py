@@ -8,51 +8,24 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from scoreframe.functions.arrays import bind, first_where
 from scoreframe.functions.text import as_column
-from scoreframe.markup import scanner
+from scoreframe.markup import grid, outline, scanner, tags
 
 # The scanner travels with each task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(scanner)
+for module in (tags, outline, grid, scanner):
+    cloudpickle.register_pickle_by_value(module)
 
 # The ids under which the site prints the season table, its container and the draft list.
 SEASON_TABLE = "receiving_and_rushing"
 SEASON_CONTAINER = "all_receiving_and_rushing"
 DRAFT_TABLE = "drafts"
-META_BOX = scanner.META_BOX
 
 VISIBLE = ("visible",)
 HIDDEN = ("hidden",)
 ANYWHERE = VISIBLE + HIDDEN
-ALL_SECTIONS = ("thead", "tbody", "tfoot")
-
-# The views of a row's cells: one record each, one text per column, or texts by tag and data-stat.
-CELLS = "cells"
-BY_POSITION = "by_position"
-BY_NAME = "by_name"
-
-
-def _records(**fields: T.DataType) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(*field) for field in fields.items()]))
-
-
-_TEXT, _INT = T.StringType(), T.IntegerType()
-_ROWS = _records(
-    section=_TEXT,
-    classes=T.ArrayType(_TEXT),
-    cells=_records(tag=_TEXT, stat=_TEXT, key=_TEXT, text=_TEXT),
-    by_position=T.ArrayType(_TEXT),
-    by_name=T.MapType(_TEXT, _TEXT),
-)
-DOCUMENT = _records(
-    tables=_records(comment_no=_INT, table_no=_INT, table_id=_TEXT, container_id=_TEXT, rows=_ROWS),
-    divs=_records(div_id=_TEXT, first_comment_no=_INT),
-    meta=_records(node_no=_INT, parent_no=_INT, last_no=_INT, tag=_TEXT, text=_TEXT),
-    error=_TEXT,
-).elementType
 
 
 def document(
@@ -60,12 +33,12 @@ def document(
     *,
     tables: Collection[str] | None = (),
     origins: Collection[str] = ANYWHERE,
-    sections: Collection[str] = ALL_SECTIONS,
+    sections: Collection[str] = grid.SECTIONS,
     view: str | None = None,
     containers: bool = False,
-    meta: bool = False,
+    meta: str | None = None,
 ) -> Column:
-    """Scan each page into a ``DOCUMENT`` struct. Select it into a column before using it.
+    """Scan each page into a ``scanner.DOCUMENT`` struct. Select it into a column before using it.
 
     Catalyst cannot prune inside Python, so the caller says what it needs:
 
@@ -73,28 +46,20 @@ def document(
     - ``sections``: the parts of those tables whose rows to list;
     - ``view``: the form in which to read those rows' cells, if at all;
     - ``containers``: whether to fill in ``divs`` and each table's ``container_id``;
-    - ``meta``: whether to list the nodes of the meta box.
+    - ``meta``: the form in which to read the meta box, if at all.
 
     A page that cannot be scanned reads as an empty one and has the reason in ``error``.
     """
     searched = origins if tables is None or tables else ()
-    request = scanner.Request(tables, searched, sections, view, containers, meta)
-    arrow_type = to_arrow_type(DOCUMENT)
 
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = scanner.Scanner(request)
-
-        def scan(page: bytes | None) -> dict:
-            try:
-                return reader.scan((page or b"").decode("utf-8", "replace"))
-            except Exception as error:
-                return {**reader.scan(""), "error": f"Unreadable page: {error}"}
-
-        for pages in batches:
-            yield pa.array([scan(page) for page in pages.to_pylist()], arrow_type)
+        reader = scanner.Scanner(tables, searched, sections, view, containers, meta)
+        for batch in batches:
+            pages = batch.fill_null(b"").to_pylist()
+            yield reader.scan([page.decode("utf-8", "replace") for page in pages])
 
     # Being "nondeterministic" keeps the optimiser from copying the scan into pushed-down filters.
-    udf = F.arrow_udf(scan_pages, DOCUMENT).asNondeterministic()
+    udf = F.arrow_udf(scan_pages, from_arrow_type(scanner.DOCUMENT)).asNondeterministic()
     return udf(as_column(html).cast("binary"))
 
 

@@ -1,241 +1,102 @@
-"""Resolves the nesting of one HTML page, which Spark's regular expressions cannot do.
-
-This is the only per-page Python in the library. It reports where the tables are, what their cells
-say and how the meta box is built; what any of that means is left to Spark expressions.
-
-It works from the outside in (comments, tables, sections, rows, cells) and descends only into what
-was asked for. As in a browser, rows, cells and paragraphs end where the next one starts, a stray
-end tag is ignored, and whatever is still open ends with the page.
-"""
+"""Turns a batch of pages into an Arrow array of ``DOCUMENT`` records, inside a Spark task."""
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import lru_cache
-from html import unescape
 
-from scoreframe.functions.text import WHITE_SPACE
+import pyarrow as pa
+
+from scoreframe.markup.grid import ROW, read_chunk, table_rows
+from scoreframe.markup.outline import Outline
+from scoreframe.markup.tags import attributes_of, pieces_of
 
-# The id of the meta box, and the attributes that name a cell and the player in it.
 META_BOX = "meta"
-_STAT_ATTRIBUTE = "data-stat"
-_KEY_ATTRIBUTE = "data-append-csv"
-
-# The elements without an end tag, and the widest cell, by the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
-
-# A cell's text includes that of the tables in it, so the text of a page that nests tables without
-# end would exhaust the memory. Such a page is unreadable.
-_MAX_TABLE_DEPTH = 200
-
-_FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
-_AFTER_NAME = r"""(?![^\s/>])([^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+)>?"""
-_DIV, _TABLE, _SECTION, _ROW, _ANY_TAG = (
-    re.compile(rf"<(/?+{name}){_AFTER_NAME}", _FLAGS)
-    for name in ("div", "table", "t(?:head|body|foot)", "tr", r"[a-z!?][^\s/>]*+")
-)
-_CELL = re.compile(r"<t[dh][\s/>][^<]*+(?:<(?!/?+t[dh][\s/>])[^<]*+)*+", _FLAGS)
-_OPAQUE = re.compile(
-    r"<(?:!--([^-]*+(?:-(?!->)[^-]*+)*+)-->|script[\s/>].*?(?:</script\s*>|\Z))", _FLAGS
-)
-_MARKER = re.compile(r"<!-- (\d+)>")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-
-
-@dataclass(slots=True)
-class _Block:
-    """A div or a table, with the span of its content and those of its kind directly in it."""
-
-    id: str | None
-    start: int
-    end: int
-    depth: int
-    inner: list[_Block] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class Request:
-    """What to report of each page; see ``markup.document.document``."""
+
+# The views of the meta box: its text pieces, or all its nodes.
+META_PIECES = "meta_pieces"
+META_NODES = "meta_nodes"
+
+_TEXT, _INT = pa.string(), pa.int32()
+_PLACE = {"comment_no": _INT, "table_no": _INT, "table_id": _TEXT, "container_id": _TEXT}
+_NODE = {"node_no": _INT, "parent_no": _INT, "last_no": _INT, "tag": _TEXT, "text": _TEXT}
+_TABLE = pa.struct({**_PLACE, "rows": pa.list_(ROW)})
+_FACTS = {
+    "divs": pa.list_(pa.struct({"div_id": _TEXT, "first_comment_no": _INT})),
+    META_PIECES: pa.list_(_TEXT),
+    META_NODES: pa.list_(pa.struct(_NODE)),
+    "error": _TEXT,
+}
+DOCUMENT = pa.struct({"tables": pa.list_(_TABLE), **_FACTS})
+
+
+@dataclass
+class Scanner:
+    """Reports of each page what was asked for; ``markup.document.document`` explains the fields."""
 
     tables: Collection[str] | None
     origins: Collection[str]
     sections: Collection[str]
     view: str | None
     containers: bool
-    meta: bool
-
-
-class Scanner:
-    """Scans pages. Tags and cells recur from page to page, so their readings are remembered."""
-
-    def __init__(self, request: Request):
-        self.request = request
-        self._attributes = lru_cache(2**12)(_attributes)
-        self._cell = lru_cache(2**16)(self._read_cell)
-
-    def scan(self, html: str) -> dict:
-        """The requested tables, visible ones first, the divs with an id, and the meta nodes."""
-        request = self.request
-        visible, comments = _mask(html)
-        divs = self._blocks(visible, _DIV) if request.containers or request.meta else []
-        tables = list(self._tables(visible, 0, divs, None)) if "visible" in request.origins else []
-        places = [marker.start() for marker in _MARKER.finditer(visible)] if request.containers else []
-        for comment_no, comment in enumerate(comments if "hidden" in request.origins else (), 1):
-            if "<" in comment:
-                hidden, inner_divs, around = _mask(comment)[0], [], None
-                if request.containers:
-                    inner_divs = self._blocks(hidden, _DIV)
-                    around = _container(divs, places[comment_no - 1], None)
-                tables += self._tables(hidden, comment_no, inner_divs, around)
-        found = {"tables": tables}
-        if request.containers:
-            found["divs"] = [(div.id, _first_inside(places, div)) for div in divs if div.id]
-        if request.meta and (box := next((d for d in divs if d.id == META_BOX), None)):
-            found["meta"] = _nodes(visible, box)
-        return found
-
-    def _blocks(self, markup: str, tags: re.Pattern) -> list[_Block]:
-        """A block for the whole markup, followed by the elements of one kind in document order."""
-        stack = [_Block(None, 0, len(markup), 0)]
-        blocks = stack.copy()
-        for tag in tags.finditer(markup):
-            if tag[1][0] != "/":
-                block = _Block(self._attributes(tag[2]).get("id"), tag.end(), len(markup), len(stack))
-                stack[-1].inner.append(block)
-                stack.append(block)
-                blocks.append(block)
-            elif len(stack) > 1:
-                stack.pop().end = tag.start()
-        return blocks
-
-    def _tables(
-        self, markup: str, comment_no: int, divs: list[_Block], around: str | None
-    ) -> Iterator[tuple]:
-        for table_no, table in enumerate(self._blocks(markup, _TABLE)[1:], 1):
-            if table.depth > _MAX_TABLE_DEPTH:
-                raise ValueError("tables are nested too deeply")
-            if self.request.tables is None or table.id in self.request.tables:
-                container = _container(divs, table.start, around) if self.request.containers else None
-                rows = list(self._rows(_own_markup(markup, table)))
-                yield comment_no, table_no, table.id, container, rows
-
-    def _rows(self, markup: str) -> Iterator[dict]:
-        for tag, _, content in _split(_SECTION, markup):
-            section = "tbody" if tag.startswith("/") else tag.lower()
-            if content and section in self.request.sections:
-                for tag, attributes, cells in _split(_ROW, content):
-                    if not tag.startswith("/") or _CELL.search(cells):
-                        classes = self._attributes(attributes).get("class", "").split()
-                        yield {"section": section, "classes": classes, **self._view(cells)}
-
-    def _view(self, row: str) -> dict:
-        view = self.request.view
-        cells = map(self._cell, _CELL.findall(row) if view else ())
-        if view == "by_position":
-            return {view: [text for _, texts, _ in cells for text in texts]}
-        if view == "by_name":
-            return {view: dict(reversed([entry for _, _, entry in cells]))}
-        return {"cells": [record for record, _, _ in cells]}
-
-    def _read_cell(self, markup: str) -> tuple:
-        """A cell in the forms that the three views of a row are made of."""
-        parts = list(_split(_ANY_TAG, markup))[1:]
-        tag, attributes = parts[0][0].lower(), self._attributes(parts[0][1])
-        text = "".join(unescape(piece) for _, _, piece in parts).strip(WHITE_SPACE)
-        stat, colspan = attributes.get(_STAT_ATTRIBUTE), attributes.get("colspan", "").strip()
-        span = min(max(int(colspan), 1), _MAX_COLSPAN) if colspan.isdecimal() else 1
-        record = tag, stat, attributes.get(_KEY_ATTRIBUTE), text
-        return record, (text,) * span, (f"{tag} {stat or ''}", text)
-
-
-def _split(tags: re.Pattern, markup: str) -> Iterator[tuple[str, str, str]]:
-    """Each tag's name and attributes with the markup after it; the start counts as an end tag."""
-    parts = iter(["/", "", *tags.split(markup)])
-    return zip(parts, parts, parts)
-
-
-def _mask(html: str) -> tuple[str, list[str]]:
-    """Empty the scripts and put a numbered marker in place of each comment."""
-    comments = []
-
-    def marker(match: re.Match) -> str:
-        if match[1] is None:
-            return "<script></script>"
-        comments.append(match[1])
-        return f"<!-- {len(comments)}>"
-
-    # An opening that no closing follows is plain text.
-    unclosed_from = max(html.rfind("-->") - len("<!-"), 0)
-    html = html[:unclosed_from] + html[unclosed_from:].replace("<!--", "&lt;!--")
-    return _OPAQUE.sub(marker, html), comments
-
-
-def _container(divs: list[_Block], position: int, nearest_id: str | None) -> str | None:
-    """The id of the innermost div around a position that has one, else ``nearest_id``."""
-    div = divs[0]
-    while started := bisect_right(div.inner, position, key=lambda inner: inner.start):
-        div = div.inner[started - 1]
-        if div.end < position:
-            break
-        nearest_id = nearest_id if div.id is None else div.id
-    return nearest_id
-
-
-def _first_inside(places: list[int], div: _Block) -> int | None:
-    """The number, from 1, of the first of the sorted places that lies in the div."""
-    index = bisect_left(places, div.start)
-    return index + 1 if index < len(places) and places[index] < div.end else None
-
-
-def _own_markup(markup: str, table: _Block) -> str:
-    """A table's content, in which the tables inside it keep their text but not their cells."""
-    parts, at = [], table.start
-    for inner in table.inner:
-        parts += markup[at : inner.start], _ANY_TAG.sub("<wbr>", markup[inner.start : inner.end])
-        at = inner.end
-    return "".join([*parts, markup[at : table.end]])
-
-
-def _nodes(markup: str, box: _Block) -> list[dict]:
-    """The box, all nodes in it, and last the text that directly follows it, if there is any."""
-    nodes, stack, open_tags = [], [], defaultdict(int)
-
-    def add(tag: str | None, text: str | None = None) -> dict:
-        number, parent_no = len(nodes), stack[-1]["node_no"] if stack else -1
-        nodes.append(dict(node_no=number, parent_no=parent_no, last_no=number, tag=tag, text=text))
-        return nodes[-1]
-
-    def close_up_to(tag: str | None) -> None:
-        while stack:
-            element = stack.pop()
-            element["last_no"] = len(nodes) - 1
-            open_tags[element["tag"]] -= 1
-            if element["tag"] == tag:
-                break
-
-    for name, _, text in _split(_ANY_TAG, "<div>" + markup[box.start : box.end]):
-        tag, closing = name.lower().removeprefix("/"), name[0] == "/"
-        if (closing or tag == "p") and open_tags.get(tag):
-            close_up_to(tag)
-        if not closing:
-            element = add(tag)
-            if tag not in _VOID and tag[0] not in "!?":
-                stack.append(element)
-                open_tags[tag] += 1
-        if text:
-            add(None, unescape(text))
-    close_up_to(None)
-    for text in filter(None, _ANY_TAG.split(markup[box.end :], maxsplit=2)[3:4]):
-        add(None, unescape(text))
-    return nodes
-
-
-def _attributes(markup: str) -> dict[str, str]:
-    """The attributes of one tag; of a repeated name the first counts."""
-    pairs = _ATTRIBUTE.findall(markup)
-    return {name.lower(): unescape("".join(value)) for name, *value in reversed(pairs)}
+    meta: str | None
+
+    def __post_init__(self):
+        self._attributes_of = lru_cache(2**12)(attributes_of)
+        self._read_chunk = lru_cache(2**16)(read_chunk)
+
+    def scan(self, pages: list[str]) -> pa.StructArray:
+        """One record per page. A batch that fails is halved until the unreadable page is found."""
+        try:
+            return self._scan(pages)
+        except Exception as error:
+            if len(pages) <= 1:
+                return self._scan([""], f"Unreadable page: {error}")
+        half = len(pages) // 2
+        return pa.concat_arrays([self.scan(pages[:half]), self.scan(pages[half:])])
+
+    def _scan(self, pages: list[str], error: str | None = None) -> pa.StructArray:
+        found, offsets, facts = [], [0], []
+        for html in pages:
+            page = Outline(html, self._attributes_of)
+            found += self._tables(page)
+            offsets.append(len(found))
+            facts.append(self._facts(page) | {"error": error})
+        places = pa.array([place for place, _ in found], pa.struct(_PLACE))
+        rows = table_rows(
+            [markup for _, markup in found], self.sections, self.view, self._read_chunk
+        )
+        tables = pa.StructArray.from_arrays([*places.flatten(), rows], fields=_TABLE)
+        columns = [
+            pa.ListArray.from_arrays(offsets, tables),
+            *pa.array(facts, pa.struct(_FACTS)).flatten(),
+        ]
+        return pa.StructArray.from_arrays(columns, fields=DOCUMENT)
+
+    def _tables(self, page: Outline) -> Iterator[tuple[tuple, str]]:
+        """The place and the markup of each wanted table, visible ones first."""
+        for comment_no, part in self._parts(page):
+            for table_no, table in enumerate(part.tables(), 1):
+                if self.tables is None or table.id in self.tables:
+                    container = part.container_id(table.start) if self.containers else None
+                    if self.containers and comment_no and container is None:
+                        container = page.container_id(page.comment_places[comment_no - 1])
+                    yield (comment_no, table_no, table.id, container), part.own_markup(table)
+
+    def _parts(self, page: Outline) -> Iterator[tuple[int, Outline]]:
+        if "visible" in self.origins:
+            yield 0, page
+        if "hidden" in self.origins:
+            for comment_no, comment in enumerate(page.comments, 1):
+                if "<" in comment:
+                    yield comment_no, Outline(comment, self._attributes_of)
+
+    def _facts(self, page: Outline) -> dict:
+        facts = {}
+        if self.containers:
+            facts["divs"] = [(div.id, page.first_comment_no(div)) for div in page.divs if div.id]
+        if self.meta and (box := page.find_div(META_BOX)):
+            content = page.markup[box.start : box.end]
+            facts[self.meta] = page.nodes(box) if self.meta == META_NODES else pieces_of(content)
+        return facts

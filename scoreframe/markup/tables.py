@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreframe.functions.arrays import bind, index_of
 from scoreframe.functions.numbers import EXACT, exact, is_year, number, whole
 from scoreframe.functions.text import non_empty
-from scoreframe.markup.document import BY_NAME, BY_POSITION, CELLS
+from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
 
 SEASON_COLUMN = "Season"
 
@@ -135,7 +135,9 @@ def season_totals(
             fields = [sums[i].alias(name) for i, name in enumerate(columns)]
             return F.struct(F.coalesce(season_at >= 0, F.lit(False)).alias("has_seasons"), *fields)
 
-        return bind(bind(kept, lambda rows: F.transform(positions, lambda at: add_up(rows, at))), record)
+        return bind(
+            bind(kept, lambda rows: F.transform(positions, lambda at: add_up(rows, at))), record
+        )
 
     def of_table(found: Column) -> Column:
         names = column_names(found)

@@ -39,19 +39,25 @@ def crawl_into(
     spark.createDataFrame([], SCHEMAS[table]).limit(0).write.mode("ignore").parquet(path)
     logged = read_table(spark, log_dir, table)
     last_id = logged.agg(or_zero(F.max(id_column))).first()[0]
-    pending = materialize(requests.join(logged.where(is_definite()).select("url"), "url", "left_anti"))
+    pending = materialize(
+        requests.join(logged.where(is_definite()).select("url"), "url", "left_anti")
+    )
 
     waves = math.ceil(pending.count() / (policy.lanes * policy.urls_per_save))
     for wave in range(waves):
         share = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
         attempts = _fetch(share.repartition(policy.lanes, "url"), table, transport, policy)
         # Stored first, so that neither the append nor the summary asks the site a second time.
-        attempts = materialize(attempts.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1))
+        attempts = materialize(
+            attempts.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1)
+        )
         attempts.drop("gave_up").write.mode("append").parquet(path)
         greatest_id, gave_up = attempts.agg(F.max(id_column), F.bool_or("gave_up")).first()
         last_id = greatest_id or last_id
         if gave_up:
-            log.warning("Rate limits stopped the crawl of %s in wave %d of %d", table, wave + 1, waves)
+            log.warning(
+                "Rate limits stopped the crawl of %s in wave %d of %d", table, wave + 1, waves
+            )
             return False
     return True
 
@@ -62,6 +68,8 @@ def _fetch(requests: DataFrame, table: str, transport: Transport, policy: CrawlP
 
     def lane(batches):
         rows = (row for batch in batches for row in batch.to_pylist())
-        yield pa.RecordBatch.from_pylist(list(crawler.fetch_all(rows, transport, policy)), arrow_schema)
+        yield pa.RecordBatch.from_pylist(
+            list(crawler.fetch_all(rows, transport, policy)), arrow_schema
+        )
 
     return requests.mapInArrow(lane, result)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scoreframe.functions.arrays import bind
 from scoreframe.functions.status import is_page
 from scoreframe.functions.text import non_empty
-from scoreframe.markup.document import CELLS, DRAFT_TABLE, document, first_table, origin
+from scoreframe.markup.document import DRAFT_TABLE, document, first_table, origin
+from scoreframe.markup.grid import CELLS
 from scoreframe.markup.tables import (
     REPEATED_HEADER,
     cell_records,

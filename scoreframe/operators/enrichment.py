@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from scoreframe.functions import status
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_broken, is_limited, is_page
-from scoreframe.operators.fetch_log import (
-    TRY_ORDER,
-    addresses_of,
-    is_definite,
-    is_try,
-    responses,
-)
+from scoreframe.operators.fetch_log import TRY_ORDER, addresses_of, is_definite, is_try, responses
 from scoreframe.operators.keyed import first_per_key, lookup
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import PageReader
@@ -62,7 +56,9 @@ def visit_all(
 
     A page is read once however many rows share it, and pages of other players are not read at all.
     """
-    latest = responses(fetches.select("url", "fetched_at", "fetch_id"), addresses_of(rows, player_id))
+    latest = responses(
+        fetches.select("url", "fetched_at", "fetch_id"), addresses_of(rows, player_id)
+    )
     answers = fetches.join(latest.select("fetch_id"), "fetch_id", "left_semi")
     html = F.when(is_page(), F.col("html")).alias("html")
     read = reader(answers.select("url", _response(), html))
@@ -114,7 +110,9 @@ def visit_due(
     planned = worklist.withColumn("action", action)
     planned = planned.withColumn("_fetch_id", F.when(has_page, F.col("_response.fetch_id")))
     read = progress.read(fetches, planned.where(has_page).select("_response.fetch_id"), page_count)
-    pages = read.select(F.col("fetch_id").alias("_fetch_id"), _results(read, "fetch_id").alias("_page"))
+    pages = read.select(
+        F.col("fetch_id").alias("_fetch_id"), _results(read, "fetch_id").alias("_page")
+    )
     visited = lookup(planned, pages, ["_fetch_id"]).drop("_fetch_id", "_due")
     return Visited(visited, complete=first_limit is None, any_updated=any_updated)
 
@@ -125,8 +123,8 @@ def visit_with_retries(
     """Like ``visit_all``, but a due row takes the first usable try of its player's latest crawl.
 
     Rate limits, missing answers and pages whose season table lacks its Season column are passed
-    over. ``attempt`` is added: that of the deciding try. If a player was fetched but no try decides,
-    the response reads as broken with the error ``Max retries failed``.
+    over. ``attempt`` is added: that of the deciding try. If a player was fetched but no try
+    decides, the response reads as broken with the error ``Max retries failed``.
     """
     narrow = fetches.select("url", "crawl_id", "attempt", "fetched_at", "fetch_id", "status")
     last_crawls = responses(narrow, addresses_of(rows.where(due))).select("url", "crawl_id")
@@ -135,7 +133,9 @@ def visit_with_retries(
 
     page_tries = visits.where(is_try() & is_page())
     read = progress.read(fetches, page_tries, page_tries.count())
-    tries = visits.join(read.select("fetch_id", _results(read, "fetch_id").alias("_page")), "fetch_id", "left")
+    tries = visits.join(
+        read.select("fetch_id", _results(read, "fetch_id").alias("_page")), "fetch_id", "left"
+    )
     decides = is_try() & is_definite() & ~page_result("note").eqNullSafe(status.NO_SEASON_COLUMN)
     best = first_per_key(tries.withColumn("failed", ~decides), ["url"], ["failed", *TRY_ORDER])
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ``order``.
 
-    This is an aggregate, so every task reduces its own share of a key to one row before the shuffle.
+    This is an aggregate, so every task reduces its own share of a key to one row before the
+    shuffle.
     """
     return _one_per_key(rows, keys, order, F.min_by)
 

@@ -24,9 +24,6 @@ from scoreframe.functions.text import first_match
 from scoreframe.markup.comments import first_comment_no, honours_comment
 from scoreframe.markup.document import (
     ANYWHERE,
-    BY_NAME,
-    BY_POSITION,
-    CELLS,
     HIDDEN,
     SEASON_TABLE,
     VISIBLE,
@@ -36,7 +33,9 @@ from scoreframe.markup.document import (
     first_table,
     table_in_comment,
 )
-from scoreframe.markup.meta import element_text, text_closing_line, text_pieces
+from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
+from scoreframe.markup.meta import text_closing_line
+from scoreframe.markup.scanner import META_NODES, META_PIECES
 from scoreframe.markup.tables import (
     cell_records,
     cell_whole,
@@ -132,7 +131,7 @@ def career_summary(pages: DataFrame) -> DataFrame:
     parsed = F.col("note") == status.PARSED
     found = {name: F.when(parsed, value) for name, value in honours.LOOSE.honours("prose").items()}
     return (
-        _with_totals(pages, FULL_TOTALS, VISIBLE, meta=True, no_numbers=0)
+        _with_totals(pages, FULL_TOTALS, VISIBLE, meta=META_PIECES, no_numbers=0)
         .withColumns({"prose": prose, "note": note})
         .withColumns({**per_game_rates(), **found})
         .withColumn("successful", final_label())
@@ -170,10 +169,10 @@ def footer_totals(pages: DataFrame) -> DataFrame:
 
 def footer_av_and_meta_games(pages: DataFrame) -> DataFrame:
     """AV from the season table's footer, and the text that ends the meta box's Games line."""
-    return _with_footer(pages, meta=True).select(
+    return _with_footer(pages, meta=META_NODES).select(
         *_passed(pages),
         cell_whole(F.col("footer"), "av").alias("career_av"),
-        text_closing_line(F.col("doc.meta"), "Games").alias("games_text"),
+        text_closing_line(F.col("doc")[META_NODES], "Games").alias("games_text"),
     )
 
 
@@ -184,7 +183,9 @@ def footer_av_and_snap_games(pages: DataFrame) -> DataFrame:
     """
     tables = {name: find_table(F.col("doc"), name, VISIBLE) for name in (SEASON_TABLE, SNAP_TABLE)}
     gaps = [
-        F.when(table.isNull(), f"no table {name}").when(footer(table).isNull(), f"no footer in {name}")
+        F.when(table.isNull(), f"no table {name}").when(
+            footer(table).isNull(), f"no footer in {name}"
+        )
         for name, table in tables.items()
     ]
     return _with_footer(pages, tables=list(tables)).select(
@@ -202,10 +203,10 @@ def profile_figures(pages: DataFrame) -> DataFrame:
         F.flatten(F.flatten(doc["tables"]["rows"])[CELLS]),
         lambda cell: (cell["tag"] == "th") & (cell["stat"] == "year_id") & is_digits(cell["text"]),
     )
-    all_visible = document(tables=None, origins=VISIBLE, view=CELLS, meta=True)
+    all_visible = document(tables=None, origins=VISIBLE, view=CELLS, meta=META_PIECES)
     scanned = pages.withColumn("doc", all_visible).withColumns(
         {
-            "box": element_text(doc["meta"]),
+            "box": F.array_join(doc[META_PIECES], ""),
             "totals": cell_records(footer(find_table(doc, SEASON_TABLE, VISIBLE))),
             "years": F.size(F.array_distinct(years["text"])).cast("bigint"),
         }
@@ -229,7 +230,7 @@ def profile_figures(pages: DataFrame) -> DataFrame:
 
 def meta_prose(doc: Column) -> Column:
     """The meta box's text pieces joined by spaces; null without a box."""
-    return F.array_join(text_pieces(doc["meta"]), " ")
+    return F.array_join(doc[META_PIECES], " ")
 
 
 def request_error(error: Column) -> Column:
@@ -245,7 +246,7 @@ def _with_totals(
     pages: DataFrame,
     columns: Mapping[str, str | int],
     origins: tuple[str, ...],
-    meta: bool = False,
+    meta: str | None = None,
     **rules,
 ) -> DataFrame:
     """Add ``doc``, the totals, and ``has_seasons``, which is null if there is no season table."""
@@ -254,7 +255,7 @@ def _with_totals(
     return pages.withColumn("doc", doc).withColumn("totals", totals).select("*", "totals.*")
 
 
-def _with_footer(pages: DataFrame, tables=(SEASON_TABLE,), meta: bool = False) -> DataFrame:
+def _with_footer(pages: DataFrame, tables=(SEASON_TABLE,), meta: str | None = None) -> DataFrame:
     """Add ``doc``, scanned for visible footers only, and the season table's ``footer``."""
     doc = document(tables=tables, origins=VISIBLE, sections=["tfoot"], view=BY_NAME, meta=meta)
     season_footer = footer(find_table(F.col("doc"), SEASON_TABLE, VISIBLE))

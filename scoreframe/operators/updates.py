@@ -28,7 +28,9 @@ def latest_values(updates: DataFrame) -> DataFrame:
     entries = usable(updates).select("*", F.posexplode("stats").alias("entry_no", "entry"))
     values = entries.select("player_id", "entry.*", *UPDATE_ORDER, "entry_no").dropna(subset="stat")
     latest = last_per_key(values, ["player_id", "stat"], [*UPDATE_ORDER, "entry_no"])
-    return latest.select("player_id", "stat", present("val").alias("val"), "update_id", "scraped_at")
+    return latest.select(
+        "player_id", "stat", present("val").alias("val"), "update_id", "scraped_at"
+    )
 
 
 def overwrite(careers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ def patch(careers: DataFrame, updates: DataFrame) -> DataFrame:
     )
     merged = lookup(careers.drop("updates"), patches, ["player_id"])
     entry = F.col("_patch")
-    changes = {name: (entry[name].isNotNull(), _stored(name, entry[name]["val"])) for name in columns}
+    changes = {
+        name: (entry[name].isNotNull(), _stored(name, entry[name]["val"])) for name in columns
+    }
     return assign(merged, changes).withColumn("updates", or_zero("updates")).drop("_patch")
 
 

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreframe.functions.numbers import EXACT, count_true, number, or_zero
+from scoreframe.functions.numbers import EXACT, count_true, number
 from scoreframe.functions.scorecards import (
     AV_MARK,
     CAREER_LABEL,
@@ -52,7 +52,9 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("entries"))
     )
     # There are twelve combinations at most.
-    packed = counts.agg(F.collect_list(F.struct("*")).alias("rows"), F.sum("entries").alias("total"))
+    packed = counts.agg(
+        F.collect_list(F.struct("*")).alias("rows"), F.sum("entries").alias("total")
+    )
     shares = packed.select(F.inline("rows"), "total")
     return shares.withColumn("share", F.col("entries") / F.col("total")).drop("total")
 
@@ -104,7 +106,9 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         passed.alias("passed"),
         passed_proven.alias("passed_proven"),
         F.try_divide(passed_proven, passed).alias("rule_precision"),
-        F.try_divide(passed_proven, careers_where(lambda kind: kind["proven"])).alias("rule_recall"),
+        F.try_divide(
+            passed_proven, careers_where(lambda kind: kind["proven"])
+        ).alias("rule_recall"),
     )
 
 
@@ -145,7 +149,9 @@ def value_over_draft_slot(spark: SparkSession, data_dir: str, *, reach: int = 10
     slot = ["draft_year", "pick"]
     careers = (
         read_table(spark, data_dir, "saved_careers")
-        .select("entry_id", "draft_year", F.col("pick").cast("bigint"), number("career_av").alias("av"))
+        .select(
+            "entry_id", "draft_year", F.col("pick").cast("bigint"), number("career_av").alias("av")
+        )
         .dropna()
     )
     own = F.col("av").cast(EXACT)
@@ -195,7 +201,9 @@ def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
             correlation_beyond(trait, success, pick).alias("beyond_pick"),
         )
     )
-    every_trait = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TRAITS))).alias("trait"))
+    every_trait = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(TRAITS))).alias("trait")
+    )
     return every_trait.join(found, "trait", "left").fillna({"entries": 0})
 
 

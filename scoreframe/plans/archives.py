@@ -51,7 +51,9 @@ def csv_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     header_of = {column: header for header, column in LEGACY_HEADERS.items()}
     lines = _lines(spark, data_dir)
     lower_case = F.transform("header", lambda name: F.lower(name))
-    positions = [index_of(F.col("names"), header_of.get(n, n)).alias(n) for n in ARCHIVE_SCHEMA.names]
+    positions = [
+        index_of(F.col("names"), header_of.get(n, n)).alias(n) for n in ARCHIVE_SCHEMA.names
+    ]
     headers = (
         _headers(lines)
         .withColumn("names", lower_case)
@@ -65,8 +67,12 @@ def csv_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     output.table("archive_quarantine").publish(
         malformed.select("file_id", "file_name", "line_no", reason, "line")
     )
-    texts = {name: unquote(F.get("fields", F.col("position")[name])) for name in ARCHIVE_SCHEMA.names}
-    values = [_parse(F.col(field.name), field.dataType).alias(field.name) for field in ARCHIVE_SCHEMA]
+    texts = {
+        name: unquote(F.get("fields", F.col("position")[name])) for name in ARCHIVE_SCHEMA.names
+    }
+    values = [
+        _parse(F.col(field.name), field.dataType).alias(field.name) for field in ARCHIVE_SCHEMA
+    ]
     good = judged.where(F.col("verdict") == GOOD).withColumns(texts)
     return output.table("archive").publish(good.select("file_id", "line_no", *values))
 

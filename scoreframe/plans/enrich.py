@@ -103,7 +103,9 @@ def footer_snap_merge(
 
     output = Output(spark, out_dir)
     output.table("footer_gaps").publish(gaps, CSV)
-    output.table("footer_snap_careers").publish(_mark_absent(merged.drop("gaps"), AV_AND_GAMES), CSV)
+    output.table("footer_snap_careers").publish(
+        _mark_absent(merged.drop("gaps"), AV_AND_GAMES), CSV
+    )
     return merged.select("entry_id", "player_id", *AV_AND_GAMES)
 
 

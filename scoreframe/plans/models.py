@@ -23,7 +23,8 @@ from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 from scoreframe.sources.workspace import materialize
 
-# Studies learn on the classes up to the first of these years and are judged on those up to the second.
+# Studies learn on the classes up to the first of these years and are judged on those up to the
+# second.
 LAST_LEARNING_CLASS = 2019
 LAST_JUDGED_CLASS = 2022
 
@@ -99,7 +100,9 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         regression = LinearRegression(labelCol="actual_av", solver="normal", regParam=0.1)
         predicted = regression.fit(learning).transform(players)
     return predicted.select(
-        "player_id", "first_season", "role", "actual_av", F.round("prediction", 6).alias("predicted_av")
+        "player_id", "first_season", "role", "actual_av", F.round(
+            "prediction", 6
+        ).alias("predicted_av")
     )
 
 
@@ -136,7 +139,9 @@ def prospect_comparables(
     measured = read_prospects(spark, data_dir).dropna(subset=list(TRAITS))
     past = measured.where((year < current_class) & F.isnotnull("successful"))
     spreads = past.agg(*[F.when(F.min(n) < F.max(n), F.stddev_pop(n)) for n in TRAITS]).first()
-    scaled = [F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(TRAITS, spreads)]
+    scaled = [
+        F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(TRAITS, spreads)
+    ]
     as_point = F.col("entry_id").alias("id"), F.array(*scaled).alias("point")
 
     current = measured.where(year == current_class)
@@ -163,21 +168,25 @@ def hidden_metric_discovery(
 ) -> DataFrame:
     """Search for metrics that foretell success beyond the pick, and apply them to the current class.
 
-    Candidates are the traits and first-season figures and all their products and quotients. They are
-    ranked on the older classes alone, apart for those ``known_at`` draft day and after the first
-    season, and written as ``metric_ranking``. The result has one row per current entry and per one
-    of the ``best`` metrics that can be computed for it. ``signal`` is its value in standard
+    Candidates are the traits and first-season figures and all their products and quotients. They
+    are ranked on the older classes alone, apart for those ``known_at`` draft day and after the
+    first season, and written as ``metric_ranking``. The result has one row per current entry and
+    per one of the ``best`` metrics that can be computed for it. ``signal`` is its value in standard
     deviations, turned so that higher means more promising.
     """
     feed = read_table(spark, data_dir, "season_rows")
     early = {f"first_{name}": F.min_by(number(name), "season") for name in FIRST_SEASON_FIGURES}
-    debuts = kept_rows(sheet_rows(feed, *FIRST_SEASON_FIGURES)).groupBy("player_id").agg(*named(early))
+    debuts = kept_rows(
+        sheet_rows(feed, *FIRST_SEASON_FIGURES)
+    ).groupBy("player_id").agg(*named(early))
     entries = materialize(lookup(read_prospects(spark, data_dir), debuts, ["player_id"]))
 
     year, inputs = F.col("draft_year"), [*TRAITS, *early]
     candidates = metrics.formulas(inputs)
     past = entries.where(year < current_class).dropna(subset=["pick", "successful"])
-    rated = metrics.rate_metrics(metrics.with_metrics(past, inputs, candidates), year <= LAST_LEARNING_CLASS)
+    rated = metrics.rate_metrics(
+        metrics.with_metrics(past, inputs, candidates), year <= LAST_LEARNING_CLASS
+    )
     known_at = F.when(F.col("metric").contains("first_"), "first season").otherwise("draft day")
     rated = rated.dropna(subset="learned_correlation").withColumn("known_at", known_at)
     strongest = [F.desc(F.abs("learned_correlation")), "metric"]
@@ -186,7 +195,9 @@ def hidden_metric_discovery(
 
     # The ranking has one row per formula, however many careers there are.
     chosen = F.broadcast(ranking.where(F.col("place") <= best))
-    signal = F.signum("learned_correlation") * F.try_divide(F.col("value") - F.col("mean"), "deviation")
+    signal = F.signum("learned_correlation") * F.try_divide(
+        F.col("value") - F.col("mean"), "deviation"
+    )
     current = metrics.with_metrics(entries.where(year == current_class), inputs, candidates)
     return current.join(chosen, "metric").select(
         "entry_id",

@@ -10,9 +10,6 @@ from scoreframe.functions.arrays import bind, first_where, index_of, last_where
 from scoreframe.functions.numbers import is_digits, or_zero
 from scoreframe.markup.comments import MARKERS, comments
 from scoreframe.markup.document import (
-    BY_NAME,
-    BY_POSITION,
-    CELLS,
     HIDDEN,
     SEASON_TABLE,
     VISIBLE,
@@ -20,6 +17,7 @@ from scoreframe.markup.document import (
     find_table,
     first_table,
 )
+from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
 from scoreframe.markup.tables import (
     cell_records,
     cell_text,

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 from scoreframe.functions.arrays import index_of
 from scoreframe.functions.text import non_empty
 from scoreframe.markup.document import (
-    BY_NAME,
-    BY_POSITION,
-    CELLS,
     HIDDEN,
-    META_BOX,
     SEASON_TABLE,
     VISIBLE,
     container_table,
@@ -21,6 +17,8 @@ from scoreframe.markup.document import (
     first_table,
     origin,
 )
+from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
+from scoreframe.markup.scanner import META_BOX
 from scoreframe.markup.tables import cell_text, cell_whole, column_names, footer, repeats_header
 from scoreframe.operators.columns import named
 from scoreframe.operators.enrichment import page_result, visit_all

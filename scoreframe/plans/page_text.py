@@ -12,6 +12,7 @@ from scoreframe.functions.text import first_match, trim
 from scoreframe.markup.comments import MARKERS, comments, honours_comment
 from scoreframe.markup.document import document
 from scoreframe.markup.meta import labelled_lines, text_after_line, trimmed_text
+from scoreframe.markup.scanner import META_NODES, META_PIECES
 from scoreframe.operators.columns import stacked
 from scoreframe.operators.page_readers import meta_prose
 from scoreframe.sources.formats import TEXT
@@ -37,7 +38,9 @@ def comment_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return F.format_string(frame, index + 1, trim(text))
 
     heading = F.format_string("=== Fetch %d: %s ===", "fetch_id", "url")
-    blocks = pages.select(F.concat_ws("\n", heading, F.transform(comments(), framed)).alias("value"))
+    blocks = pages.select(
+        F.concat_ws("\n", heading, F.transform(comments(), framed)).alias("value")
+    )
     Output(spark, out_dir).table("comment_dump").publish(blocks, TEXT)
     return pages.select("fetch_id", F.posexplode(comments())).select(
         "fetch_id", (F.col("pos") + 1).alias("comment_no"), trim("col").alias("text")
@@ -84,8 +87,8 @@ def meta_label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the lines of each meta box that have a bold label into pairs of label and value."""
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(meta=True))
-        .select("fetch_id", F.posexplode(labelled_lines(F.col("doc.meta"))))
+        .withColumn("doc", document(meta=META_NODES))
+        .select("fetch_id", F.posexplode(labelled_lines(F.col("doc")[META_NODES])))
         .select("fetch_id", (F.col("pos") + 1).alias("p_no"), "col.label", "col.value")
         .dropna(subset="label")
     )
@@ -93,7 +96,7 @@ def meta_label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meta_pattern_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the free text of each meta box for ``AV:`` and ``G:``, and note why it found none."""
-    box = F.col("doc.meta")
+    box = F.col("doc")[META_NODES]
 
     def after(label: str) -> Column:
         return whole(first_match("text", rf"{label}:\p{{IsWhite_Space}}*+([0-9]+)"))
@@ -105,7 +108,7 @@ def meta_pattern_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         read_pages(spark, data_dir)
-        .withColumn("doc", document(meta=True))
+        .withColumn("doc", document(meta=META_NODES))
         .withColumn("text", trimmed_text(box, "\n"))
         .withColumns({"career_av": after("AV"), "games_played": after("G")})
         .select(
@@ -132,12 +135,17 @@ def honours_three_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = [
         reading("strict", honours.STRICT, in_comment, comment),
         reading("lower", honours.CASE_BLIND, in_comment, comment),
-        reading("loose", honours.LOOSE, in_comment.when(box.isNotNull(), "meta"), F.coalesce(comment, box)),
+        reading(
+            "loose",
+            honours.LOOSE,
+            in_comment.when(box.isNotNull(), "meta"),
+            F.coalesce(comment, box),
+        ),
     ]
     return (
         read_pages(spark, data_dir)
         .withColumn("comment", honours_comment())
-        .withColumn("doc", document(F.when(comment.isNull(), F.col("html")), meta=True))
+        .withColumn("doc", document(F.when(comment.isNull(), F.col("html")), meta=META_PIECES))
         .withColumn("box", meta_prose(F.col("doc")))
         .select("fetch_id", stacked(readings))
     )

@@ -140,7 +140,11 @@ def custom_scorecards(
         "entry_id", *[number(name).alias(name) for name in FIGURES]
     )
     terms = read_table(spark, data_dir, "score_terms").withColumns(
-        {"threshold": finite("threshold"), "cap": finite("cap"), "weight": or_zero(finite("weight"))}
+        {
+            "threshold": finite("threshold"),
+            "cap": finite("cap"),
+            "weight": or_zero(finite("weight")),
+        }
     )
     known_terms = terms.limit(max_compiled_terms + 1).collect()
     if 0 < len(known_terms) <= max_compiled_terms:
@@ -155,7 +159,9 @@ def _figure(metric: str | None) -> Column:
 def _score_by_projection(careers: DataFrame, rows: list[Row]) -> DataFrame:
     cards = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.term_id):
-        cards[row.scorecard].append(Term(row.metric, row.weight, cap=row.cap, threshold=row.threshold))
+        cards[row.scorecard].append(
+            Term(row.metric, row.weight, cap=row.cap, threshold=row.threshold)
+        )
 
     def result(name: str, terms: list[Term]) -> dict[str, Column]:
         missing = count_true(_figure(term.metric).isNull() for term in terms).cast("bigint")

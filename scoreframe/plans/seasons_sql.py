@@ -1,13 +1,6 @@
 """What the jobs of ``seasons`` return, stated in plain SQL."""
 
-from scoreframe.functions.sql_terms import (
-    number,
-    occurrences,
-    rounded_rate,
-    trim,
-    whole,
-    whole_sum,
-)
+from scoreframe.functions.sql_terms import number, occurrences, rounded_rate, trim, whole, whole_sum
 
 SHEETS = """
 WITH players AS (

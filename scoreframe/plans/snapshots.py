@@ -90,7 +90,9 @@ def status_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_share(counts, ["snapshot", "draft_year"], "entries")
 
 
-def restore_from_backup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restore_from_backup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the working table from the roster and both snapshots; write it as ``careers``.
 
     Each entry takes all its results from one row: a finished one before a pending one, and the

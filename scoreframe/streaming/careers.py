@@ -39,11 +39,15 @@ def stream_page_enrich(
         newest = responses(pages.select("url", *ARRIVAL_ORDER), players.select("url"))
         chosen = pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
         results = av_and_games_anywhere(chosen)
-        return results.join(players, "url", "left").select("player_id", *results.drop("url").columns)
+        return results.join(players, "url", "left").select(
+            "player_id", *results.drop("url").columns
+        )
 
     fetches = stream_table(spark, data_dir, "player_fetches", files_per_batch)
     table = UpsertTable(Output(spark, out_dir).table("live_careers"), ["player_id"], ARRIVAL_ORDER)
-    return table.follow(fetches.where(is_page()).select("url", *ARRIVAL_ORDER, "html"), newest_results)
+    return table.follow(
+        fetches.where(is_page()).select("url", *ARRIVAL_ORDER, "html"), newest_results
+    )
 
 
 def stream_patch_upsert(
@@ -55,7 +59,9 @@ def stream_patch_upsert(
 ) -> DataFrame:
     """Keep ``live_stats`` at the latest value that any worker has sent for each player's stat."""
     updates = stream_table(spark, data_dir, "stat_updates", files_per_batch)
-    table = UpsertTable(Output(spark, out_dir).table("live_stats"), ["player_id", "stat"], UPDATE_ORDER)
+    table = UpsertTable(
+        Output(spark, out_dir).table("live_stats"), ["player_id", "stat"], UPDATE_ORDER
+    )
     return table.follow(updates, lambda batch, _: latest_values(batch))
 
 
@@ -68,12 +74,14 @@ def stream_career_rollup(
 ) -> DataFrame:
     """Keep ``live_totals`` at the totals of each player's newest capture.
 
-    A capture may arrive in pieces, so its time and its first row per season are stored as well. Only
-    the captures that a batch touches are summed again.
+    A capture may arrive in pieces, so its time and its first row per season are stored as well.
+    Only the captures that a batch touches are summed again.
     """
     output = Output(spark, out_dir)
     captures = UpsertTable(output.table("live_captures"), CAPTURE, ["captured_at"])
-    seasons = UpsertTable(output.table("live_seasons"), [*CAPTURE, "season"], [F.bitwise_not("row_idx")])
+    seasons = UpsertTable(
+        output.table("live_seasons"), [*CAPTURE, "season"], [F.bitwise_not("row_idx")]
+    )
     totals = UpsertTable(output.table("live_totals"), ["player_id"], CAPTURE_ORDER)
 
     def new_totals(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -85,7 +93,9 @@ def stream_career_rollup(
             F.count("season").alias("season_count"),
             *career_totals("career_av", "games_played", "receiving_yards"),
         )
-        return last_per_key(sums.join(captures.read(touched), list(CAPTURE)), ["player_id"], CAPTURE_ORDER)
+        return last_per_key(
+            sums.join(captures.read(touched), list(CAPTURE)), ["player_id"], CAPTURE_ORDER
+        )
 
     feed = stream_table(spark, data_dir, "season_rows", files_per_batch)
     needed = feed.select(*CAPTURE, "captured_at", "row_idx", "season", "av", "g", "rec_yds")

@@ -54,7 +54,11 @@ def stream_crawl_sessions(
     slots = (
         stream_table(spark, data_dir, "player_fetches", files_per_batch)
         .groupBy("crawl_id", slot)
-        .agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"), *count_kinds())
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            *count_kinds(),
+        )
     )
     table = UpsertTable(Output(spark, out_dir).table("crawl_slots"), ["crawl_id", "slot_start"])
     return _sessions(table.follow(slots))

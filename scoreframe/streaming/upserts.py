@@ -20,8 +20,8 @@ class UpsertTable:
     """One row per key: the one that comes last in ``order``, and of equals that of the later batch.
 
     A batch writes only its own rows, so its cost does not grow with the table; reading merges them
-    with the earlier ones. Once ``max_layers`` such writes have piled up, the next one folds them all
-    into one.
+    with the earlier ones. Once ``max_layers`` such writes have piled up, the next one folds them
+    all into one.
     """
 
     def __init__(

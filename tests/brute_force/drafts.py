@@ -57,7 +57,10 @@ def draft_year_coverage(tables):
             outcome, found = "not fetched", []
             if latest := first(drafts[league, year]):
                 table, found = draft_table(latest), list(receivers(latest))
-                outcome = {None: "no table", "visible": "read"}.get(table and table.origin, "hidden")
+                outcome = {
+                    None: "no table",
+                    "visible": "read",
+                }.get(table and table.origin, "hidden")
                 outcome = outcome if kind(latest) == "page" else "failed"
             yield league, year, len(drafts[league, year]), outcome, len(found)
 

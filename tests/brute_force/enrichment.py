@@ -51,7 +51,9 @@ class Site:
 
 
 def in_order(rows):
-    return sorted(rows, key=lambda r: (r["draft_year"], r["pick"] is None, r["pick"], r["entry_id"]))
+    return sorted(
+        rows, key=lambda r: (r["draft_year"], r["pick"] is None, r["pick"], r["entry_id"])
+    )
 
 
 def shown(row, names):

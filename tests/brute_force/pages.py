@@ -3,15 +3,7 @@
 from fractions import Fraction
 
 from tests.brute_force.dom import SEASON_TABLE
-from tests.brute_force.values import (
-    add_up,
-    cell_number,
-    first,
-    item,
-    searched_number,
-    to_int,
-    trim,
-)
+from tests.brute_force.values import add_up, cell_number, first, item, searched_number, to_int, trim
 
 TOTALS = {
     "career_av": "AV",
@@ -192,7 +184,9 @@ def meta_pattern_facts(page):
         return
     text = "\n".join(filter(None, map(trim, page.meta.pieces())))
     av, games = (searched_number(rf"{label}:\s*([0-9]+)", text) for label in ("AV", "G"))
-    parents = [s.parent for s in page.meta.all("strong") if "G" in s.text() and "GS" not in s.text()]
+    parents = [
+        s.parent for s in page.meta.all("strong") if "G" in s.text() and "GS" not in s.text()
+    ]
     siblings = [item(p.parent.children, p.parent.children.index(p) + 1) for p in parents]
     note = "Data not found in meta" if av is None and games is None else "Success"
     yield av, games, note, piece_text(first(filter(None, siblings)))

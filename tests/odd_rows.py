@@ -176,7 +176,11 @@ BACKUP = [entry(90 + n, career_av=pick(TEXTS, n), note=pick(TEXTS, n + 1)) for n
 BACKUP += [entry(2, career_av="junk"), entry(3, career_av=" ")]
 
 PROSPECTS = [
-    {"entry_id": FIRST_ID + 100 + n, "age": pick([NAN, INFINITY, 22.0, -0.0], n), "college_games": 0}
+    {
+        "entry_id": FIRST_ID + 100 + n,
+        "age": pick([NAN, INFINITY, 22.0, -0.0], n),
+        "college_games": 0,
+    }
     for n in range(30)
 ]
 
@@ -286,8 +290,20 @@ LISTINGS = [
 
 SCORE_TERMS = [
     {"term_id": FIRST_ID, "scorecard": "", "metric": "Career_AV", "weight": 1.0},
-    {"term_id": FIRST_ID + 1, "scorecard": "it's", "metric": "pro_bowls", "weight": 2.0, "cap": NAN},
-    {"term_id": FIRST_ID + 2, "scorecard": "it's", "metric": "all_pros", "weight": 1.0, "cap": -1.0},
+    {
+        "term_id": FIRST_ID + 1,
+        "scorecard": "it's",
+        "metric": "pro_bowls",
+        "weight": 2.0,
+        "cap": NAN,
+    },
+    {
+        "term_id": FIRST_ID + 2,
+        "scorecard": "it's",
+        "metric": "all_pros",
+        "weight": 1.0,
+        "cap": -1.0,
+    },
     {"term_id": FIRST_ID + 3, "scorecard": "it's", "metric": "pick", "weight": 1.0},
 ]
 

@@ -30,7 +30,13 @@ def crawl(urls, statuses, **policy):
 
 def test_only_limits_and_missing_answers_are_retried():
     attempts, pauses = crawl("abc", [404, None, 429, 429, 200])
-    assert attempts == [("a", 1, 404), ("b", 1, "timed out"), ("b", 2, 429), ("b", 3, 429), ("c", 1, 200)]
+    assert attempts == [
+        ("a", 1, 404),
+        ("b", 1, "timed out"),
+        ("b", 2, 429),
+        ("b", 3, 429),
+        ("c", 1, 200),
+    ]
     assert pauses == [4.5, 5, 300, 900, 4.5]
 
 
@@ -60,7 +66,9 @@ def test_a_stopped_crawl_goes_on_and_its_log_feeds_enrichment(spark, tmp_path):
         def site(request):
             return (429, "") if request["url"].endswith(limited_page) else (200, GOOD)
 
-        return crawl_pages(draft_requests(roster), addresses_of(roster), log_dir, site, policy).collect()
+        return crawl_pages(
+            draft_requests(roster), addresses_of(roster), log_dir, site, policy
+        ).collect()
 
     assert [row.log for row in run("draft.htm")] == ["draft_pages"]
     assert sum(row.page_count for row in run("/c.htm")) < 5

@@ -19,7 +19,21 @@ def evaluate(spark, function, inputs, schema="value string"):
 def test_only_plain_numbers_are_numbers(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     cases = {"29.0": 29, "\xa0+7\t": 7, "1e3": 1000, "-.5": -0.5, "5.": 5, "0000000001": 1}
-    junk = [None, "", "N/A", "NaN", "Infinity", "5d", "0x1", "1,234", "1e9", "1e999", ".", "1 2", "٣"]
+    junk = [
+        None,
+        "",
+        "N/A",
+        "NaN",
+        "Infinity",
+        "5d",
+        "0x1",
+        "1,234",
+        "1e9",
+        "1e999",
+        ".",
+        "1 2",
+        "٣",
+    ]
     cases |= dict.fromkeys(junk)
     assert evaluate(spark, numbers.number, cases) == cases
     assert evaluate(spark, numbers.exact, cases) == cases
@@ -79,7 +93,9 @@ def test_keys_from_names(spark):
         "Devin Marlow Jr.": [None, "MarlDe00"],
         "Marlow": [None, None],
     }
-    assert evaluate(spark, lambda v: F.array(keys.literal_id(v), keys.guessed_id(v)), cases) == cases
+    assert evaluate(
+        spark, lambda v: F.array(keys.literal_id(v), keys.guessed_id(v)), cases
+    ) == cases
 
 
 # AV, games, receptions, yards, touchdowns, Pro Bowls and All-Pros of ten careers, then their three

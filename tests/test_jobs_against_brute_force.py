@@ -13,10 +13,12 @@ from scoreframe.plans import (
     scoring,
 )
 from scoreframe.streaming import careers
-from tests.brute_force import archives as slow_archives
-from tests.brute_force import drafts as slow_drafts
-from tests.brute_force import enrichment as slow_enrichment
-from tests.brute_force import pages as slow_pages
+from tests.brute_force import (
+    archives as slow_archives,
+    drafts as slow_drafts,
+    enrichment as slow_enrichment,
+    pages as slow_pages,
+)
 from tests.brute_force.dom import parse
 from tests.support import assert_same_rows
 

@@ -8,15 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scoreframe.markup.comments import comments
-from scoreframe.markup.document import ALL_SECTIONS, ANYWHERE, BY_POSITION, document
-from scoreframe.markup.scanner import Request, Scanner
+from scoreframe.markup.document import ANYWHERE, document
+from scoreframe.markup.grid import BY_POSITION, SECTIONS
+from scoreframe.markup.scanner import META_NODES, Scanner
 from scoreframe.operators.page_readers import av_and_games
 from tests.brute_force.dom import Page
 from tests.odd_rows import GOOD, table
 
 
 def scan(html):
-    return Scanner(Request(None, ANYWHERE, ALL_SECTIONS, BY_POSITION, True, True)).scan(html)
+    return Scanner(None, ANYWHERE, SECTIONS, BY_POSITION, True, META_NODES).scan([html])[0].as_py()
 
 
 def elements(names, content, attributes=("",), optional_end=False):
@@ -33,11 +34,13 @@ def elements(names, content, attributes=("",), optional_end=False):
 def blocks(content):
     ids = ("", " id=a", ' ID="b"', " title='>' id='c'")
     cells = elements(["td", "th"], content, ("", " colspan=2"), optional_end=True)
-    sections = elements(ALL_SECTIONS, elements(["tr"], cells, optional_end=True), optional_end=True)
+    sections = elements(SECTIONS, elements(["tr"], cells, optional_end=True), optional_end=True)
     return elements(["table"], sections, ids) | elements(["div", "span"], content, ids)
 
 
-TEXT = st.sampled_from(["", " 1,2 ", "&amp;&nbsp;", "a < b", "<br>é", "<script>'<td>'</script>"])
+TEXT = st.sampled_from(
+    ["", " 1,2 ", "&amp;&nbsp;", "a < b", "<br>é", "<Time>1</time>", "<script>'<td>'</script>"]
+)
 MARKUP = st.recursive(TEXT, blocks, max_leaves=12)
 PAGES = st.recursive(TEXT | MARKUP.map("<!-- {} -->".format), blocks, max_leaves=12)
 
@@ -47,7 +50,7 @@ PAGES = st.recursive(TEXT | MARKUP.map("<!-- {} -->".format), blocks, max_leaves
 def test_scanner_agrees_with_a_full_parser(html):
     found = [
         (*place, [(row["section"], row[BY_POSITION]) for row in rows])
-        for *place, rows in scan(html)["tables"]
+        for *place, rows in map(dict.values, scan(html)["tables"])
     ]
     assert found == [
         (t.comment_no, t.table_no, t.id, t.container_id, [(r.section, r.spread()) for r in t.rows])
@@ -57,7 +60,9 @@ def test_scanner_agrees_with_a_full_parser(html):
 
 def test_a_page_may_be_cut_off_anywhere():
     page = f'<div id="meta"><p title="a">x</div><script>1</script>{GOOD}<!--{GOOD}-->'
-    counts = [len(scan(page[:end])["tables"]) for end in range(len(page) + 1)]
+    scans = [scan(page[:end]) for end in range(len(page) + 1)]
+    assert not any(found["error"] for found in scans)
+    counts = [len(found["tables"]) for found in scans]
     assert counts == sorted(counts)
     assert counts[-1] == 2
 
@@ -73,8 +78,7 @@ def test_long_runs_of_broken_markup_take_no_quadratic_time(piece):
 
 
 def test_endlessly_nested_tables_are_refused():
-    with pytest.raises(ValueError, match="nested too deeply"):
-        scan("<table><tr><td>x" * 1000)
+    assert "nested too deeply" in scan("<table><tr><td>x" * 1000)["error"]
 
 
 def test_comments_are_numbered_alike_in_the_jvm_and_in_the_scanner(spark):

@@ -10,10 +10,10 @@ from scoreframe.learning.effects import additive_effects
 from scoreframe.learning.neighbours import nearest_neighbours
 from scoreframe.learning.success import with_probability
 from scoreframe.plans import analysis, crawl_log, models
+from scoreframe.plans.seasons_sql import SHEETS
 from scoreframe.sources.inputs import read_prospects
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import RATES, TRAITS
-from scoreframe.plans.seasons_sql import SHEETS
 from tests.brute_force.enrichment import kind
 from tests.brute_force.values import add_up, number
 from tests.odd_rows import entry, season
@@ -47,7 +47,9 @@ def test_success_model_is_calibrated_and_can_be_reloaded(spark, tables, tmp_path
     careers = careers_by_id(tables)
     rows = models.current_class_success_model(spark, tables.dir, tmp_path).collect()
     roles = {key: "current" for key, c in careers.items() if c["draft_year"] == 2025}
-    past = {k: c for k, c in careers.items() if c["draft_year"] < 2025 and c["successful"] is not None}
+    past = {
+        k: c for k, c in careers.items() if c["draft_year"] < 2025 and c["successful"] is not None
+    }
     assert_same_rows([row[:2] for row in rows], (roles | dict.fromkeys(past, "train")).items())
     assert all(0 <= row.probability <= 1 for row in rows)
     if len(past) > 300:
@@ -76,7 +78,9 @@ def test_backtest_beats_the_pick_and_learns_nothing_from_what_it_scores(spark, l
 
     flipped = {row.entry_id: {"successful": not row.successful} for row in rows}
     saved = [career | {"career_av": "1"} | flipped.get(key, {}) for key, career in careers.items()]
-    altered = Tables.write(tmp_path / "in", saved_careers=saved[::-1], prospects=large.rows("prospects"))
+    altered = Tables.write(
+        tmp_path / "in", saved_careers=saved[::-1], prospects=large.rows("prospects")
+    )
     again = models.success_model_backtest(spark, altered.dir).select("entry_id", "probability")
     assert_same_rows(again, [(row.entry_id, row.probability) for row in rows])
 
@@ -131,7 +135,9 @@ def test_archetypes_are_settled_clusters_whatever_the_row_order(spark, tables, t
     saved = tables.rows("saved_careers")
     rates = {row["entry_id"]: [number(row[name]) for name in RATES] for row in saved}
     rows = models.receiver_archetypes(spark, tables.dir).collect()
-    assert sorted(row.entry_id for row in rows) == sorted(k for k, v in rates.items() if None not in v)
+    assert sorted(row.entry_id for row in rows) == sorted(
+        k for k, v in rates.items() if None not in v
+    )
     points = [np.divide(rates[row.entry_id], (10, 100, 1)) for row in rows]
     check_clusters(points, [row.archetype for row in rows], [row.distance for row in rows])
     reordered = Tables.write(tmp_path, saved_careers=saved[::-1])
@@ -148,20 +154,26 @@ def test_archetypes_are_settled_clusters_whatever_the_row_order(spark, tables, t
     ids=["one point", "three points", "a heap and an outlier"],
 )
 def test_no_cluster_stays_empty(spark, points):
-    rows = with_clusters(spark.createDataFrame(points, "x double, y double"), "xy", 5, "y").collect()
+    rows = with_clusters(
+        spark.createDataFrame(points, "x double, y double"), "xy", 5, "y"
+    ).collect()
     check_clusters([r[:2] for r in rows], [r.cluster for r in rows], [r.distance for r in rows])
 
 
 def ridge_effects(rows):
     levels = sorted({level for *names, _ in rows for level in zip(("college", "team"), names)})
-    design = np.array([[level in zip(("college", "team"), row) for level in levels] for row in rows])
+    design = np.array(
+        [[level in zip(("college", "team"), row) for level in levels] for row in rows]
+    )
     outcome = np.array([row[2] for row in rows])
     if not rows:
         return
     penalised = np.vstack([design, np.sqrt(10) * np.eye(len(levels))])
     effects = np.linalg.lstsq(penalised, np.r_[outcome - outcome.mean(), np.zeros(len(levels))])[0]
     for level, members, effect in zip(levels, design.T, effects):
-        yield *level, int(members.sum()), float(outcome[members].mean()), float(outcome.mean() + effect)
+        yield *level, int(members.sum()), float(
+            outcome[members].mean()
+        ), float(outcome.mean() + effect)
 
 
 def test_effects_are_the_penalised_least_squares(spark, tables):
@@ -187,7 +199,9 @@ def five_nearest(seekers, candidates):
 
 def test_comparables_are_the_true_nearest(spark, tables):
     careers = careers_by_id(tables)
-    points = {k: np.array([c.get(name) for name in TRAITS], dtype=float) for k, c in careers.items()}
+    points = {
+        k: np.array([c.get(name) for name in TRAITS], dtype=float) for k, c in careers.items()
+    }
     known = [careers[key] for key, point in points.items() if np.isfinite(point).all()]
     past = [c["entry_id"] for c in known if c["draft_year"] < 2025 and c["successful"] is not None]
     spread = np.std([points[key] for key in past], axis=0) if past else 1
@@ -216,7 +230,9 @@ def test_discovery_finds_a_planted_metric_and_it_holds_up(spark, tmp_path):
         traits = dict(zip(TRAITS, random.integers(50, 100, len(TRAITS)).tolist()))
         label = traits["vertical_in"] / traits["weight_lb"] > 1
         year, pick = (2015, 2021, 2025)[n % 3], int(random.integers(1, 250))
-        saved.append(entry(n, draft_year=year, pick=pick, successful=label if year < 2025 else None))
+        saved.append(
+            entry(n, draft_year=year, pick=pick, successful=label if year < 2025 else None)
+        )
         prospects.append({"entry_id": saved[-1]["entry_id"], **traits})
     planted = Tables.write(tmp_path, saved_careers=saved, prospects=prospects)
     best = models.hidden_metric_discovery(spark, planted.dir).where("place = 1").collect()
@@ -224,7 +240,9 @@ def test_discovery_finds_a_planted_metric_and_it_holds_up(spark, tmp_path):
     assert set(best[0].metric.split(" / ")) == {"vertical_in", "weight_lb"}
     assert abs(best[0].held_out_correlation) > 0.7
     ratios = {row["entry_id"]: row["vertical_in"] / row["weight_lb"] for row in prospects}
-    assert np.corrcoef([(row.signal, ratios[row.entry_id]) for row in best], rowvar=False)[0, 1] > 0.9
+    assert np.corrcoef(
+        [(row.signal, ratios[row.entry_id]) for row in best], rowvar=False
+    )[0, 1] > 0.9
 
 
 def test_discovered_metrics_hold_up_on_later_classes(spark, large, tmp_path):
@@ -264,7 +282,9 @@ def test_coverage_estimates_are_close(spark, tables):
 @pytest.mark.parametrize("share", [0.01, 0.05])
 def test_hot_urls_are_all_found_and_cold_ones_are_not(spark, large, share):
     counts = Counter(large.arrow("player_fetches")["url"].to_pylist())
-    rows, hot = crawl_log.approx_hot_urls(spark, large.dir, min_share=share).collect(), share * counts.total()
+    rows, hot = crawl_log.approx_hot_urls(
+        spark, large.dir, min_share=share
+    ).collect(), share * counts.total()
     assert {url for url, count in counts.items() if count >= hot} <= {row.url for row in rows}
     for url, estimate, total in rows:
         assert counts[url] >= hot / 2

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_ordinal, with_previous, with_totals_before
-from scoreframe.plans import crawl_log, enrich, page_figures, page_tables, page_text, scoring, seasons
+from scoreframe.plans import (
+    crawl_log,
+    enrich,
+    page_figures,
+    page_tables,
+    page_text,
+    scoring,
+    seasons,
+)
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -39,7 +47,9 @@ def test_ordinals_run_across_partitions(skewed):
 def test_a_hot_key_is_split_for_totals_and_predecessors(skewed):
     by_key = Window.partitionBy("key").orderBy("time")
     totals = with_totals_before(skewed, ["key"], ["time"], {"before": F.col("id")})
-    assert_same_rows(totals.select("id", "before"), skewed.select("id", F.sum("id").over(by_key) - F.col("id")))
+    assert_same_rows(
+        totals.select("id", "before"), skewed.select("id", F.sum("id").over(by_key) - F.col("id"))
+    )
     assert totals.where("key = 50").select(F.spark_partition_id()).distinct().count() > 1
     previous = with_previous(skewed, ["key"], ["time"]).select("id", "previous.time")
     assert_same_rows(previous, skewed.select("id", F.lag("time").over(by_key)))
@@ -82,7 +92,9 @@ def test_projections_need_neither_python_nor_a_shuffle(spark, data_dir, job):
 
 
 def test_the_latest_fetch_is_chosen_without_reading_html(spark, data_dir):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(enrich.footer_totals_merge(spark, data_dir)))
+    scans = re.findall(
+        r"FileScan parquet \[(.*?)\]", plan_of(enrich.footer_totals_merge(spark, data_dir))
+    )
     assert [("html" in scan, "fetched_at" in scan) for scan in scans if "fetch_id" in scan] == [
         (True, False),
         (False, True),
@@ -94,6 +106,12 @@ def test_log_reports_leave_the_html_on_disk(spark, data_dir, job):
     assert "html" not in plan_of(job(spark, data_dir))
 
 
-@pytest.mark.parametrize("job", [scoring.class_leaderboard, scoring.pass_fail_criteria, seasons.sheet_tail_rows])
+@pytest.mark.parametrize("job", [scoring.class_leaderboard, scoring.pass_fail_criteria])
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, job):
     assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, data_dir)))
+
+
+def test_the_steps_on_a_sheet_reuse_the_partitioning_of_its_join(spark, data_dir):
+    above_join, _ = plan_of(seasons.sheet_tail_rows(spark, data_dir)).split("SortMergeJoin")
+    assert "WindowGroupLimit" in above_join
+    assert "Exchange" not in above_join

@@ -9,8 +9,7 @@ from scoreframe.plans import archives, drafts, enrich, page_text, resume, roster
 from scoreframe.plans.roster_sql import CHECKPOINT_BATCHES
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import SCHEMAS
-from tests.brute_force import drafts as slow_drafts
-from tests.brute_force import enrichment as slow_enrichment
+from tests.brute_force import drafts as slow_drafts, enrichment as slow_enrichment
 from tests.odd_rows import CSV_LINES, DRAFT, FIRST_ID, GOOD, LISTINGS, entry, fetch, listing
 from tests.support import Tables, assert_matches_sql, assert_same_rows
 
@@ -44,7 +43,9 @@ def csv_rows(table):
 
 def pages_read(output, reader):
     batches = output.table(f"progress/{reader}")
-    return sorted(row.fetch_id - FIRST_ID for row in batches.read(list(batches.versions())).collect())
+    return sorted(
+        row.fetch_id - FIRST_ID for row in batches.read(list(batches.versions())).collect()
+    )
 
 
 def test_a_stopped_run_is_marked_and_a_later_one_finishes_it(spark, write_inputs, output):
@@ -131,7 +132,15 @@ def test_an_older_csv_file_can_be_the_working_table(spark, write_inputs, output,
     )
     inputs = write_inputs()
     resume.fallback_table_resume(spark, inputs.dir, output.location, careers=str(older))
-    columns = ["entry_id", "player", "pick", "career_av", "rec_per_game", "pro_bowls", "scout's no."]
+    columns = [
+        "entry_id",
+        "player",
+        "pick",
+        "career_av",
+        "rec_per_game",
+        "pro_bowls",
+        "scout's no.",
+    ]
     assert sorted([row[name] for name in columns] for row in csv_rows(output.table("careers"))) == [
         ["1", "Ann Early", "9", "29.0", "2.5", "", "8"],
         ["2", "Late, Lee", "3", "7", "", "0", "7"],
@@ -164,8 +173,15 @@ def test_loading_a_year_again_replaces_only_that_year(spark, write_inputs, outpu
 def test_the_roster_build_reports_what_it_skipped_and_found(spark, write_inputs, output):
     inputs = write_inputs(draft_pages=LISTINGS[:5])
     drafts.draft_roster_build(spark, inputs.dir, output.location, last_year=2017)
-    skipped = {row["draft_year"]: row["outcome"] for row in csv_rows(output.table("skipped_drafts"))}
-    assert skipped == {"2014": "hidden", "2015": "failed", "2016": "no table", "2017": "not fetched"}
+    skipped = {
+        row["draft_year"]: row["outcome"] for row in csv_rows(output.table("skipped_drafts"))
+    }
+    assert skipped == {
+        "2014": "hidden",
+        "2015": "failed",
+        "2016": "no table",
+        "2017": "not fetched",
+    }
     assert_same_rows(output.table("receivers_per_year").read(), [("2013", 4), ("all", 4)])
     assert len(csv_rows(output.table("draft_roster"))) == 4
 

@@ -16,8 +16,18 @@ STREAMS = [
     (careers.stream_page_enrich, "player_fetches", "live_careers", None),
     (careers.stream_patch_upsert, "stat_updates", "live_stats", careers_sql.LIVE_STATS),
     (careers.stream_career_rollup, "season_rows", "live_totals", careers_sql.LIVE_TOTALS),
-    (crawl_health.stream_fetch_health, "player_fetches", "fetch_health", crawl_health_sql.FETCH_HEALTH),
-    (crawl_health.stream_crawl_sessions, "player_fetches", "crawl_slots", crawl_health_sql.CRAWL_SESSIONS),
+    (
+        crawl_health.stream_fetch_health,
+        "player_fetches",
+        "fetch_health",
+        crawl_health_sql.FETCH_HEALTH,
+    ),
+    (
+        crawl_health.stream_crawl_sessions,
+        "player_fetches",
+        "crawl_slots",
+        crawl_health_sql.CRAWL_SESSIONS,
+    ),
 ]
 
 
