@@ -59,7 +59,9 @@ def rate_metrics(values: DataFrame, learning: Column) -> DataFrame:
     value, pick, success = F.col("value"), F.col("pick"), F.col("successful").cast("int")
     beyond_pick = correlation_beyond(value, success, pick)
     halves = values.groupBy("metric", learning.alias("learning")).agg(
-        beyond_pick.alias("correlation"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("deviation")
+        beyond_pick.alias("correlation"),
+        F.avg(value).alias("mean"),
+        F.stddev_pop(value).alias("deviation"),
     )
 
     def of_half(learned: bool, name: str) -> Column:

@@ -29,10 +29,14 @@ def stacked(records: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def ensure_columns(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
-    """Add the fields that the table lacks, filled with null."""
-    known = {name.lower() for name in rows.columns}
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in fields if f.name not in known}
-    return rows.withColumns(absent) if absent else rows
+    """Give the table these fields: absent ones are added as null, and others get their type."""
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    changes = {
+        field.name: (F.col(field.name) if field.name in types else F.lit(None)).cast(field.dataType)
+        for field in fields
+        if types.get(field.name) != field.dataType
+    }
+    return rows.withColumns(changes) if changes else rows
 
 
 def clear_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -41,7 +45,7 @@ def clear_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def assign(rows: DataFrame, changes: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """For each ``column: (condition, value)``, store the value, even null, where the condition holds.
+    """For each ``column: (condition, value)``, store the value, even null, where it holds.
 
     The column keeps its type, and in all other rows it keeps its content exactly.
     """

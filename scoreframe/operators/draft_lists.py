@@ -19,6 +19,7 @@ from scoreframe.markup.tables import (
     record_named,
     repeats_header,
 )
+from scoreframe.operators.fetch_log import rows_with_ids
 from scoreframe.operators.keyed import first_per_key, last_per_key
 
 RECEIVER = "WR"
@@ -46,7 +47,7 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     def is_header(row: Column) -> Column:
         return F.array_distinct(row["classes"]) == F.lit([REPEATED_HEADER])
 
-    scanned = _with_table(in_range.join(latest.select("listing_id"), "listing_id", "left_semi"))
+    scanned = _with_table(rows_with_ids(in_range, latest, "listing_id"))
     receivers = F.when(outcome == READ, _receivers(table, is_header, ["td"]))
     return scanned.select(*DRAFT, outcome.alias("outcome"), receivers.alias("receivers"))
 

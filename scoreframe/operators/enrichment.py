@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from scoreframe.functions import status
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_broken, is_limited, is_page
-from scoreframe.operators.fetch_log import TRY_ORDER, addresses_of, is_definite, is_try, responses
+from scoreframe.operators.fetch_log import (
+    TRY_ORDER,
+    addresses_of,
+    is_definite,
+    is_try,
+    responses,
+    rows_with_ids,
+)
 from scoreframe.operators.keyed import first_per_key, lookup
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import PageReader
@@ -41,7 +48,7 @@ def was_limited() -> Column:
 
 
 def visit_note(broken_note=lambda error: error) -> Column:
-    """The reader's note for a page, ``broken_note`` of the error if no answer came, else a failure."""
+    """The reader's note for a page, ``broken_note`` of the error for no answer, else a refusal."""
     return (
         F.when(F.col("_page").isNotNull(), page_result("note"))
         .when(F.col("_response.broken"), broken_note(F.col("_response.error")))
@@ -59,7 +66,7 @@ def visit_all(
     latest = responses(
         fetches.select("url", "fetched_at", "fetch_id"), addresses_of(rows, player_id)
     )
-    answers = fetches.join(latest.select("fetch_id"), "fetch_id", "left_semi")
+    answers = rows_with_ids(fetches, latest)
     html = F.when(is_page(), F.col("html")).alias("html")
     read = reader(answers.select("url", _response(), html))
     page = F.when(F.col("_response.page"), _results(read, "url", "_response"))

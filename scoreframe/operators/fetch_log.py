@@ -1,7 +1,7 @@
 """Choosing rows from the fetch log.
 
-Nearly all bytes of the log are html. So choices are made on its narrow columns, and html is then
-looked up for the chosen fetches alone, by their unique id, which no hot address can skew.
+Nearly all bytes of the log are html. So choices are made on its narrow columns, and the chosen ids
+are then brought to the html rather than the html to them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import player_address
-from scoreframe.functions.status import is_broken, is_limited, is_page
+from scoreframe.functions.status import is_broken, is_limited, is_page, is_refused
 from scoreframe.operators.keyed import last_per_key
 
 MAX_ATTEMPTS = 3
@@ -22,6 +22,9 @@ COOLDOWNS_S = (300, 900)
 ARRIVAL_ORDER = ("fetched_at", "fetch_id")
 TRY_ORDER = ("attempt", "fetch_id")
 
+# The most 64-bit words of a bitmap of ids that are broadcast: about 128 MB as a hash table.
+MAX_BROADCAST_WORDS = 4_000_000
+
 
 def is_try() -> Column:
     """Whether a fetch is one of the attempts that the retry rule allows."""
@@ -44,9 +47,28 @@ def responses(fetches: DataFrame, addresses: DataFrame | None = None) -> DataFra
     return latest if addresses is None else latest.join(addresses, "url", "left_semi")
 
 
-def pages_of(fetches: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The whole rows of those chosen fetches that are pages."""
-    return fetches.where(is_page()).join(chosen.select("fetch_id"), "fetch_id", "left_semi")
+def rows_with_ids(
+    log: DataFrame, chosen: DataFrame, key: str = "fetch_id", at_most: int | None = None
+) -> DataFrame:
+    """The rows of a log whose unique ``key`` is among those of ``chosen``.
+
+    The chosen ids are broadcast, so that the log is filtered where it is read. They go as a plain
+    list if ``at_most`` or the size of the log proves them few. Otherwise they are packed 64 to a
+    word, which covers a log of 250 million consecutive ids. Beyond that the log is shuffled by its
+    key, which no hot url can skew.
+    """
+    ids, word, bit = chosen.select(key), F.shiftright(key, 6), F.expr(
+        f"shiftleft(1L, int({key} & 63))"
+    )
+    if at_most is None or at_most > MAX_BROADCAST_WORDS:
+        at_most, words = log.agg(F.count("*"), F.max(word) - F.min(word) + 1).first()
+    if at_most <= MAX_BROADCAST_WORDS:
+        return log.join(F.broadcast(ids), key, "left_semi")
+    if words <= MAX_BROADCAST_WORDS:
+        bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        return log.join(F.broadcast(bitmap), is_set, "left_semi")
+    return log.join(ids.distinct().hint("shuffle_hash"), key, "left_semi")
 
 
 def count_kinds() -> list[Column]:
@@ -55,6 +77,6 @@ def count_kinds() -> list[Column]:
         F.count("*").alias("fetches"),
         F.count_if(is_page()).alias("page_count"),
         F.count_if(is_limited()).alias("limited"),
-        F.count_if(is_definite() & ~is_page()).alias("refused"),
+        F.count_if(is_refused()).alias("refused"),
         F.count_if(is_broken()).alias("broken"),
     ]

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreframe.operators.fetch_log import pages_of
+from scoreframe.operators.fetch_log import rows_with_ids
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.sources.outputs import OutputTable
 from scoreframe.sources.workspace import materialize
@@ -39,15 +39,15 @@ class SavedProgress:
 
         Only pages without a saved result are read. ``at_most`` bounds the number of wanted fetches.
         """
-        to_read, ranges = wanted.select("fetch_id").distinct(), [F.lit(True)]
+        to_read, ranges = wanted.select("fetch_id"), [F.lit(True)]
         saved = self.batches.versions_with(log=self.log_name)
         if saved:
             to_read = to_read.join(self.batches.read(saved), "fetch_id", "left_anti")
         if saved or at_most > self.pages_per_batch:
-            to_read = materialize(to_read)
+            to_read = materialize(to_read.distinct())
             ranges = _id_ranges(to_read, self.pages_per_batch)
         for number, in_range in enumerate(ranges, 1):
-            pages = pages_of(fetches.where(in_range), to_read.where(in_range))
+            pages = rows_with_ids(fetches.where(in_range), to_read.where(in_range), at_most=at_most)
             self.batches.publish(self.reader(pages.select("fetch_id", "html")), log=self.log_name)
             log.info("Saved batch %d of %d", number, len(ranges))
         return self.batches.read(self.batches.versions_with(log=self.log_name))

@@ -113,7 +113,7 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break success rate and mean AV down by class, college, team and band of picks, in one pass."""
+    """Break success rate and mean AV down by class, college, team and band of picks."""
     dimensions = {
         "draft_year": F.col("draft_year"),
         "college": F.col("college"),
@@ -171,7 +171,7 @@ def value_over_draft_slot(spark: SparkSession, data_dir: str, *, reach: int = 10
 
 
 def approx_figure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the upper tail of each scored figure per class, to check the marks."""
+    """Estimate the median and the upper tail of each scored figure in each draft class."""
     figures = ["career_av", "games_played", *RATES]
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("value", list(levels.values()), QUANTILE_ACCURACY)

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from scoreframe.functions import status
 from scoreframe.functions.numbers import or_zero
 from scoreframe.functions.status import is_limited, is_page
-from scoreframe.functions.text import or_empty
+from scoreframe.functions.text import or_empty, trim
 from scoreframe.operators.fetch_log import (
     ARRIVAL_ORDER,
     COOLDOWNS_S,
     TRY_ORDER,
     is_definite,
     is_try,
+    rows_with_ids,
 )
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_totals_before
-from scoreframe.sources.inputs import read_table
+from scoreframe.sources.inputs import read_pages, read_table
 from scoreframe.sources.outputs import Output
 
+PAGE_END = "</html>"
+
 # Distinct counts use 2^14 registers, for a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -33,36 +36,54 @@ COUNTERS_PER_REPORTED_URL = 100
 def page_store_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the log to the newest good page of each url, and write it as ``page_store``.
 
-    A url is ``stale`` if a later fetch of it failed. Versions of a page are told apart by their
-    SHA-256 digests, so that only the html of the chosen pages is ever moved.
+    The result, also written as ``page_history``, describes each stored page. It is ``stale`` if a
+    later fetch failed. Versions are told apart by SHA-256 digest, so no html is shuffled for them.
     """
-    fetches = read_table(spark, data_dir, "player_fetches")
-    arrival = F.struct(*ARRIVAL_ORDER)
-    digest = F.when(is_page(), F.sha2(or_empty("html"), 256))
-    versions = fetches.groupBy("url", digest.alias("digest")).agg(
-        F.count("*").alias("rows"), F.max(arrival).alias("latest")
+    fetches = read_table(spark, data_dir, "player_fetches").withColumn("html", or_empty("html"))
+    digest, chars = F.when(is_page(), F.sha2("html", 256)), F.length("html").cast("bigint")
+    versions = (
+        fetches.groupBy("url", digest.alias("digest"), chars.alias("html_chars"))
+        .agg(F.count("*").alias("rows"), F.max(F.struct(*ARRIVAL_ORDER)).alias("latest"))
+        .withColumn("latest", F.col("latest").withField("html_chars", F.col("html_chars")))
     )
     of_page = F.isnotnull("digest")
     latest_page = F.max(F.when(of_page, F.col("latest")))
     histories = versions.groupBy("url").agg(
-        latest_page["fetch_id"].alias("fetch_id"),
+        *[latest_page[name].alias(name) for name in ("fetch_id", "fetched_at", "html_chars")],
         F.sum("rows").alias("fetches"),
         F.sum(F.when(of_page, F.col("rows"))).alias("page_count"),
         F.count("digest").alias("versions"),
         (F.max("latest") != latest_page).alias("stale"),
     )
-    store = fetches.where(is_page()).join(histories.drop("url"), "fetch_id").select(
-        "url",
-        "fetch_id",
-        "fetched_at",
-        F.length(or_empty("html")).cast("bigint").alias("html_chars"),
-        "fetches",
-        "page_count",
-        "versions",
-        "stale",
-        or_empty("html").alias("html"),
+    output = Output(spark, out_dir)
+    histories = output.table("page_history").publish(histories.where(F.col("versions") > 0))
+    store = rows_with_ids(fetches, histories).select("url", *ARRIVAL_ORDER, "html")
+    output.table("page_store").publish(store)
+    return histories
+
+
+def damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the urls whose newest page is empty or cut off, with their newest intact one, if any.
+
+    A page that is cut off inside its season table still parses, to totals that are too low, so it
+    should be fetched again.
+    """
+    ending = F.right(trim(or_empty("html")), F.lit(len(PAGE_END)))
+    damage = F.when(ending.rlike(f"(?i){PAGE_END}"), None).when(ending == "", "empty")
+    damage = damage.otherwise("cut off")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    states = read_pages(spark, data_dir).groupBy("url", damage.alias("damage"))
+    latest = F.col("latest")
+    return (
+        states.agg(F.max(arrival).alias("latest"))
+        .groupBy("url")
+        .agg(
+            F.max(latest)["fetch_id"].alias("fetch_id"),
+            F.max_by("damage", latest).alias("damage"),
+            F.max(F.when(F.isnull("damage"), latest))["fetch_id"].alias("intact_fetch_id"),
+        )
+        .where(F.isnotnull("damage"))
     )
-    return Output(spark, out_dir).table("page_store").publish(store).drop("html")
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the exact jobs of ``crawl_log`` return, stated in plain SQL."""
 
+from scoreframe.functions.sql_terms import trim
+
 PAGE_STORE_COMPACT = """
 WITH histories AS (
     SELECT url, count(*) AS fetches, count(*) FILTER (status < 400) AS page_count,
@@ -12,6 +14,17 @@ FROM player_fetches JOIN histories USING (url) WHERE status < 400
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+DAMAGED_PAGES = f"""
+WITH judged AS (
+    SELECT url, fetch_id, fetched_at, lower({trim("coalesce(html, '')")}) AS text,
+        CASE WHEN text = '' THEN 'empty' WHEN text NOT LIKE '%</html>' THEN 'cut off' END AS damage,
+        row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS age
+    FROM player_fetches WHERE status < 400)
+SELECT url, fetch_id, damage,
+    arg_min(fetch_id, age) FILTER (damage IS NULL) OVER (PARTITION BY url) AS intact_fetch_id
+FROM judged QUALIFY age = 1 AND damage IS NOT NULL
+"""
+
 RETRY_OUTCOMES = """
 WITH visits AS (
     SELECT crawl_id, url, count(*) FILTER (attempt BETWEEN 1 AND 3) AS try_count

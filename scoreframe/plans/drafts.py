@@ -17,6 +17,7 @@ from scoreframe.operators.enrichment import (
     visit_note,
     was_limited,
 )
+from scoreframe.operators.ordering import with_ordinal
 from scoreframe.operators.page_readers import career_summary, request_error
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
@@ -91,6 +92,30 @@ def draft_roster_recover_hidden(
     )
 
 
+def roster_extend(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
+    """Add to the roster the receivers of the drafts that it does not have yet.
+
+    They get the next entry ids in order of league, year and row. Writes ``roster``, which the
+    enrichment jobs can take as theirs; a later run extends that table, so ids never change.
+    """
+    table = Output(spark, out_dir).table("roster")
+    roster = table.read() if table.newest() else read_table(spark, data_dir, "roster")
+    listings = read_table(spark, data_dir, "draft_pages")
+    lists = draft_lists.latest_lists(listings, first_year, last_year)
+    unknown = lists.join(roster.select(*DRAFT).distinct(), list(DRAFT), "left_anti")
+    newcomers, _ = with_ordinal(materialize(draft_lists.receiver_rows(unknown)), [*DRAFT, "row_no"])
+    last_id = roster.agg(F.max("entry_id")).first()[0] or 0
+    newcomers = newcomers.withColumn("entry_id", F.col("ordinal") + last_id + 1)
+    return table.publish(roster.unionByName(newcomers.select(roster.columns)))
+
+
 def draft_to_scores(
     spark: SparkSession,
     data_dir: str,

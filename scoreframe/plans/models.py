@@ -166,7 +166,7 @@ def hidden_metric_discovery(
     best: int = 5,
     current_class: int = CURRENT_CLASS,
 ) -> DataFrame:
-    """Search for metrics that foretell success beyond the pick, and apply them to the current class.
+    """Find metrics that foretell success beyond the pick, and apply them to the current class.
 
     Candidates are the traits and first-season figures and all their products and quotients. They
     are ranked on the older classes alone, apart for those ``known_at`` draft day and after the

@@ -19,7 +19,14 @@ from scoreframe.markup.document import (
 )
 from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
 from scoreframe.markup.scanner import META_BOX
-from scoreframe.markup.tables import cell_text, cell_whole, column_names, footer, repeats_header
+from scoreframe.markup.tables import (
+    cell_text,
+    cell_whole,
+    column_names,
+    data_rows,
+    footer,
+    repeats_header,
+)
 from scoreframe.operators.columns import named
 from scoreframe.operators.enrichment import page_result, visit_all
 from scoreframe.operators.keyed import lookup, with_share
@@ -125,6 +132,26 @@ def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_table_preview(
+    spark: SparkSession, data_dir: str, *, head: int = 5, tail: int = 3
+) -> DataFrame:
+    """Show each page's season table as parsed: its columns, its size, its first and last rows."""
+    table = first_table(F.col("doc"))
+    return (
+        read_pages(spark, data_dir)
+        .withColumn("doc", document(tables=[SEASON_TABLE], view=BY_POSITION))
+        .where(table.isNotNull())
+        .withColumn("rows", data_rows(table))
+        .select(
+            "fetch_id",
+            column_names(table).alias("columns"),
+            F.size("rows").alias("row_count"),
+            F.slice("rows", 1, head).alias("first_rows"),
+            F.reverse(F.slice(F.reverse("rows"), 1, tail)).alias("last_rows"),
+        )
+    )
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the season-table headers seen each week and flag new ones, to catch site changes."""
     header = F.array_join("names", "|")

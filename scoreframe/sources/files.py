@@ -44,7 +44,7 @@ class Folder:
         if not self._fs.rename(draft, self._path(name)):
             raise OSError(f"Cannot create {self._path(name).toString()}")
 
-    def make_temporary(self, name: str) -> None:
+    def reserve_temporary(self, name: str) -> None:
         """Create a new subfolder that is removed again when the application ends."""
         if self.has(name):
             raise FileExistsError(self._path(name).toString())

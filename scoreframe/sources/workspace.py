@@ -11,8 +11,6 @@ from scoreframe.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_SCRATCH = f"scratch-{uuid4().hex}"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach.
@@ -41,10 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     spark = rows.sparkSession
-    shared = shared_folder(spark)
-    folder = Folder(spark, shared)
-    if not folder.has(_SCRATCH):
-        folder.make_temporary(_SCRATCH)
-    path = f"{shared}/{_SCRATCH}/{uuid4().hex}"
-    rows.write.parquet(path)
+    shared, name = shared_folder(spark), f"scratch-{uuid4().hex}"
+    Folder(spark, shared).reserve_temporary(name)
+    path = f"{shared}/{name}"
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

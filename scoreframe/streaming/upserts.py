@@ -33,7 +33,7 @@ class UpsertTable:
         self.max_layers = max_layers
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch with one row per key. A batch that is replayed after a restart is ignored."""
+        """Store a batch with one row per key, unless it is a replay of one that is stored."""
         layers = self._layers()
         if layers and layers[0].facts["batch_id"] >= batch_id:
             return

@@ -50,6 +50,13 @@ def draft_roster_build(tables):
             yield *draft, *receiver
 
 
+def roster_extend(tables):
+    roster = [tuple(row.values()) for row in tables.rows("roster")]
+    known, next_id = {row[1:3] for row in roster}, max(roster, default=[0])[0] + 1
+    newcomers = sorted(row for row in draft_roster_build(tables) if row[:2] not in known)
+    return roster + [(n, *row[:2], *row[3:]) for n, row in enumerate(newcomers, next_id)]
+
+
 def draft_year_coverage(tables):
     drafts = newest_first(tables)
     for league in {listing["league_id"] for listing in tables.rows("draft_pages")}:

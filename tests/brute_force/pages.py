@@ -92,6 +92,12 @@ def season_table_extract(page):
             yield row_no, table.origin, season, row.text("team"), *numbers, row.text("awards")
 
 
+def season_table_preview(page):
+    if table := page.table():
+        rows = table.data
+        yield table.columns if table.head else None, len(rows), rows[:5], rows[-3:]
+
+
 def table_headers_flatten(page):
     table, seen = page.table(), set()
     for position, label in enumerate(table.columns if table else []):

@@ -48,7 +48,7 @@ class Tables:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Compare two bags of rows, floats up to rounding noise and all else exactly, types included."""
+    """Compare two bags of rows, floats up to noise and all else exactly, types included."""
     actual, expected = _in_order(actual), _in_order(expected)
     wrong = [(got, wanted) for got, wanted in zip(actual, expected) if not _same(got, wanted)]
     assert not wrong, f"{len(wrong)} rows differ, first (got, wanted): {wrong[:3]}"

@@ -31,6 +31,7 @@ PAGE_JOBS = [
     page_figures.value_table_and_last_row,
     page_tables.page_cells,
     page_tables.season_table_extract,
+    page_tables.season_table_preview,
     page_tables.table_headers_flatten,
     page_tables.table_inventory,
     page_text.comment_dump,
@@ -48,6 +49,7 @@ TABLE_JOBS = {
     drafts.draft_roster_recover_hidden: slow_drafts,
     drafts.draft_to_scores: slow_drafts,
     drafts.draft_year_coverage: slow_drafts,
+    drafts.roster_extend: slow_drafts,
     enrich.career_enrich_batch: slow_enrichment,
     enrich.footer_meta_merge: slow_enrichment,
     enrich.footer_snap_merge: slow_enrichment,

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scoreframe.operators import fetch_log
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_ordinal, with_previous, with_totals_before
 from scoreframe.plans import (
@@ -55,6 +56,19 @@ def test_a_hot_key_is_split_for_totals_and_predecessors(skewed):
     assert_same_rows(previous, skewed.select("id", F.lag("time").over(by_key)))
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [(6000, "Broadcast"), (100, "Broadcast"), (9, "Shuffled")]
+)
+def test_chosen_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", limit)
+    log = spark.range(-3000, 3000).toDF("fetch_id")
+    chosen = log.where("fetch_id % 7 = 0")
+    found = fetch_log.rows_with_ids(log, chosen.union(chosen))
+    assert_same_rows(found, chosen)
+    assert f"{join}HashJoin" in plan_of(found)
+    assert ("bit_or" in plan_of(found)) == (limit == 100)
+
+
 def test_a_lookup_in_a_grouped_table_splits_its_hot_key(skewed, settings):
     settings(
         {

@@ -124,6 +124,17 @@ def test_jobs_hand_the_working_table_on(spark, write_inputs, output):
     assert len(csv_rows(output.table("performance_scores"))) == 6
 
 
+def test_a_new_league_goes_from_draft_pages_to_the_working_table(spark, write_inputs, output):
+    inputs = write_inputs(draft_pages=LISTINGS, player_fetches=[fetch(1, "tenths", GOOD)])
+    extended = drafts.roster_extend(spark, inputs.dir, output.location)
+    assert_same_rows(drafts.roster_extend(spark, inputs.dir, output.location), extended)
+    written = output.table("roster").location
+    enrich.career_enrich_batch(spark, inputs.dir, output.location, roster=written)
+    resumed = resume.career_resume_skip_limited(spark, inputs.dir, output.location)
+    counts = resumed.groupBy("action", "career_av").count()
+    assert_same_rows(counts, [("done", 7, 3), ("updated", None, 7)])
+
+
 def test_an_older_csv_file_can_be_the_working_table(spark, write_inputs, output, tmp_path):
     older = tmp_path / "older.csv"
     older.write_text(
