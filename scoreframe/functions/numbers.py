@@ -21,9 +21,9 @@ _NUMBER = (
     r"\p{IsWhite_Space}*+\z"
 )
 
-# Nearly all values have one of these shapes, which need neither trimming nor a check of their size.
-_PLAIN_INTEGER = r"\A[0-9]{1,9}+\z"
-_PLAIN_DECIMAL = r"\A[0-9]{1,9}+(?:\z|\.[0-9]*+\z)"
+# Nearly all values are a few digits and a point, which need no trimming and no check of size.
+_PLAIN = r"\A[0-9.]+\z"
+_PLAIN_LENGTH = 9
 
 # No career figure comes near this size, so anything from here up is junk.
 NUMBER_LIMIT = 1e9
@@ -36,15 +36,17 @@ def number(text: Column | str) -> Column:
     """The number that the text spells (``29.0``, ``+7``, ``1e3``) as a double, else null."""
     text = as_column(text)
     value = trim(text).try_cast("double")
-    plain = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    is_plain = (F.octet_length(text) <= _PLAIN_LENGTH) & text.rlike(_PLAIN)
+    plain = F.when(is_plain, text.try_cast("double"))
     return plain.when(text.rlike(_NUMBER) & (F.abs(value) < NUMBER_LIMIT), value)
 
 
-def exact(text: Column | str) -> Column:
-    """The number as a decimal, for sums."""
-    text = as_column(text)
-    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("int").cast(EXACT))
-    return plain.otherwise(number(text).cast(EXACT))
+def exact(value: Column | str) -> Column:
+    """A number as a decimal, for sums."""
+    value = as_column(value)
+    # A double becomes a decimal by way of its text, which whole numbers can do without.
+    integer = value.cast("bigint")
+    return F.when(value == integer, integer.cast(EXACT)).otherwise(value.cast(EXACT))
 
 
 def whole(text: Column | str) -> Column:
@@ -63,9 +65,9 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def whole_sum(text: Column | str) -> Column:
-    """Aggregate: the exact sum of the numbers, cut toward zero; null if there is no number."""
-    return F.sum(exact(text)).cast("bigint")
+def whole_sum(value: Column | str) -> Column:
+    """Aggregate: the exact sum of the numbers, cut toward zero; null if there is none."""
+    return F.sum(exact(value)).cast("bigint")
 
 
 def total(values: Iterable[Column]) -> Column:

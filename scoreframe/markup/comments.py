@@ -27,7 +27,8 @@ MARKERS = {
 # Each match resumes where the last one ended and steps over whole scripts on its way.
 _SCRIPT = r"(?is:<script[\s/>].*?(?:</script\s*>|\z))"
 _NEXT_COMMENT = (
-    rf"\G[^<]*+(?:(?:<[^<!sS]|{_SCRIPT}|<(?!!--))[^<]*+)*+<!--([^-]*+(?:-(?!->)[^-]*+)*+)-->"
+    rf"\G(?>[^<]*)(?:(?:<[^<!sS]|{_SCRIPT}|<(?!!--))[^<]*)*+"
+    r"<!--((?>[^-]*)(?:-(?!->)[^-]*)*+)-->"
 )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scoreframe.functions.arrays import bind, index_of
-from scoreframe.functions.numbers import EXACT, exact, is_year, number, whole
+from scoreframe.functions.numbers import EXACT, exact, is_year, number, or_zero
 from scoreframe.functions.text import non_empty
 from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
 
@@ -62,9 +62,14 @@ def record_named(records: Column, stat: str) -> Column:
     return F.get(records, index_of(records["stat"], stat))
 
 
+def printed_number(text: Column) -> Column:
+    """A cell's text as a number; unlike files and feeds, pages print ``1,234``."""
+    return number(F.replace(text, F.lit(",")))
+
+
 def printed_whole(text: Column) -> Column:
-    """A cell's text as a whole number; unlike files and feeds, pages print ``1,234``."""
-    return whole(_without_commas(text))
+    """A cell's number cut toward zero."""
+    return printed_number(text).cast("bigint")
 
 
 def column_names(table: Column) -> Column:
@@ -93,11 +98,11 @@ def first_per_season(rows: Column, season_at: Column) -> Column:
 
 def column_sum(rows: Column, position: Column) -> Column:
     """The exact sum of the numbers at a position, cut toward zero; null if there is none."""
-    numbers = F.transform(rows, lambda row: exact(_without_commas(F.get(row, position))))
+    numbers = F.transform(rows, lambda row: printed_number(F.get(row, position)))
     return F.aggregate(
-        numbers,
+        F.array_compact(numbers),
         F.lit(None).cast(EXACT),
-        lambda so_far, value: F.coalesce((so_far + value).cast(EXACT), so_far, value),
+        lambda so_far, value: (or_zero(so_far) + exact(value)).cast(EXACT),
     ).cast("bigint")
 
 
@@ -153,13 +158,9 @@ def seasons_reaching(table: Column, column: str, level: float) -> Column:
 
     def count(found: Column, names: Column) -> Column:
         def reaches(row: Column) -> Column:
-            return number(_without_commas(F.get(row, index_of(names, column)))) >= level
+            return printed_number(F.get(row, index_of(names, column))) >= level
 
         years = year_rows(data_rows(found), index_of(names, SEASON_COLUMN))
         return F.array_size(F.filter(years, reaches)).cast("bigint")
 
     return bind(table, lambda found: bind(column_names(found), lambda names: count(found, names)))
-
-
-def _without_commas(text: Column) -> Column:
-    return F.replace(text, F.lit(","))

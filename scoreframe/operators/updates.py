@@ -52,16 +52,16 @@ def patch(careers: DataFrame, updates: DataFrame) -> DataFrame:
     ``updates`` is added: the number of the player's distinct usable updates.
     """
     columns = (*RESULTS, "awards")
-    distinct = usable(updates).dropDuplicates(["update_id"]).withColumn("stats", F.reverse("stats"))
-    entries = distinct.withColumns({name: _entry("stats", name) for name in columns})
+    entries = usable(updates).withColumn("stats", F.reverse("stats"))
+    entries = entries.withColumns({name: _entry("stats", name) for name in columns})
 
     def latest(name: str) -> Column:
-        when_named = F.when(F.col(name).isNotNull(), F.struct(*UPDATE_ORDER))
-        return F.max_by(name, when_named).alias(name)
+        stamped = F.struct(*UPDATE_ORDER, F.col(name)["val"].alias("val"))
+        return F.max(F.when(F.isnotnull(name), stamped)).alias(name)
 
-    patches = entries.groupBy("player_id").agg(
-        F.count("*").alias("updates"), F.struct(*map(latest, columns)).alias("_patch")
-    )
+    values = entries.groupBy("player_id").agg(F.struct(*map(latest, columns)).alias("_patch"))
+    counts = entries.groupBy("player_id").agg(F.count_distinct("update_id").alias("updates"))
+    patches = values.join(counts, "player_id")
     merged = lookup(careers.drop("updates"), patches, ["player_id"])
     entry = F.col("_patch")
     changes = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreframe.functions.numbers import exact, number, or_zero
@@ -16,7 +16,7 @@ from scoreframe.learning.neighbours import nearest_neighbours
 from scoreframe.learning.success import area_under_roc, fit_success_model, with_probability
 from scoreframe.operators.columns import named
 from scoreframe.operators.keyed import lookup, top_per_key
-from scoreframe.operators.sheets import kept_rows, sheet_rows, with_first_season
+from scoreframe.operators.sheets import CAPTURE, kept_rows, numbers, only_sheets, per_player
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_prospects, read_table
 from scoreframe.sources.outputs import Output
@@ -83,12 +83,13 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "season_rows")
     season, debut = F.col("season"), F.col("first_season")
     following = F.when(season.between(debut + 1, debut + FORECAST_SEASONS), exact("av"))
-    firsts = {n: or_zero(F.max(F.when(season == debut, number(n)))) for n in FIRST_SEASON_FIGURES}
+    firsts = {n: or_zero(F.max(F.when(season == debut, F.col(n)))) for n in FIRST_SEASON_FIGURES}
     role = F.when(debut <= LAST_LEARNING_DEBUT, "train").when(debut <= LAST_JUDGED_DEBUT, "test")
     actual = F.when(debut <= LAST_JUDGED_DEBUT, or_zero(F.sum(following).cast("bigint")))
     players = materialize(
-        with_first_season(kept_rows(sheet_rows(feed, *FIRST_SEASON_FIGURES)))
-        .groupBy("player_id", "first_season")
+        only_sheets(kept_rows(feed, numbers(*FIRST_SEASON_FIGURES)), feed)
+        .withColumn("first_season", F.min("season").over(Window.partitionBy(*CAPTURE)))
+        .groupBy(*CAPTURE, "first_season")
         .agg(role.otherwise("open").alias("role"), actual.alias("actual_av"), *named(firsts))
     )
     players = VectorAssembler(inputCols=list(firsts), outputCol="features").transform(players)
@@ -175,10 +176,8 @@ def hidden_metric_discovery(
     deviations, turned so that higher means more promising.
     """
     feed = read_table(spark, data_dir, "season_rows")
-    early = {f"first_{name}": F.min_by(number(name), "season") for name in FIRST_SEASON_FIGURES}
-    debuts = kept_rows(
-        sheet_rows(feed, *FIRST_SEASON_FIGURES)
-    ).groupBy("player_id").agg(*named(early))
+    early = {f"first_{name}": F.min_by(name, "season") for name in FIRST_SEASON_FIGURES}
+    debuts = per_player(kept_rows(feed, numbers(*FIRST_SEASON_FIGURES)), feed, *named(early))
     entries = materialize(lookup(read_prospects(spark, data_dir), debuts, ["player_id"]))
 
     year, inputs = F.col("draft_year"), [*TRAITS, *early]

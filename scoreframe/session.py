@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from py4j.java_gateway import java_import
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -16,8 +16,9 @@ DEFAULTS = {
     # A row may hold a whole page, so batches of rows are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
-    # Pages compress about tenfold: a small file is still worth spreading over all cores.
+    # Pages compress about tenfold: a small file or shuffle is still worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,12 +39,12 @@ def get_session(
     ``settings`` win over what ``spark-submit`` configured, which wins over ``DEFAULTS``. No result
     depends on these defaults; they only affect speed and memory.
     """
-    conf = SparkConf().setIfMissing("spark.app.name", "scoreframe")
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # A SparkConf sees what spark-submit configured only once the JVM is connected.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((settings or {}).items()))
-    if master:
-        conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     for name in _BRIDGE_CLASSES:
         java_import(spark._jvm, name)

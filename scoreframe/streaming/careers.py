@@ -14,7 +14,13 @@ from scoreframe.functions.status import is_page
 from scoreframe.operators.fetch_log import ARRIVAL_ORDER, responses
 from scoreframe.operators.keyed import last_per_key
 from scoreframe.operators.page_readers import av_and_games_anywhere
-from scoreframe.operators.sheets import CAPTURE, CAPTURE_ORDER, career_totals, one_row_per_season
+from scoreframe.operators.sheets import (
+    CAPTURE,
+    CAPTURE_ORDER,
+    career_totals,
+    numbers,
+    one_row_per_season,
+)
 from scoreframe.operators.updates import UPDATE_ORDER, latest_values
 from scoreframe.sources.inputs import read_table, stream_table
 from scoreframe.sources.outputs import Output
@@ -87,7 +93,7 @@ def stream_career_rollup(
     def new_totals(rows: DataFrame, batch_id: int) -> DataFrame:
         times = rows.groupBy(*CAPTURE).agg(F.max("captured_at").alias("captured_at"))
         captures.upsert(times, batch_id)
-        seasons.upsert(one_row_per_season(rows.drop("captured_at")), batch_id)
+        seasons.upsert(one_row_per_season(rows, numbers("av", "g", "rec_yds")), batch_id)
         touched = times.select(*CAPTURE)
         sums = seasons.read(touched).groupBy(*CAPTURE).agg(
             F.count("season").alias("season_count"),

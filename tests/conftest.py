@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -36,7 +36,7 @@ def test_only_plain_numbers_are_numbers(spark, settings, ansi):
     ]
     cases |= dict.fromkeys(junk)
     assert evaluate(spark, numbers.number, cases) == cases
-    assert evaluate(spark, numbers.exact, cases) == cases
+    assert evaluate(spark, lambda value: numbers.exact(numbers.number(value)), cases) == cases
 
 
 def test_whole_numbers_are_cut_toward_zero(spark):

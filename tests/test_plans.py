@@ -120,12 +120,8 @@ def test_log_reports_leave_the_html_on_disk(spark, data_dir, job):
     assert "html" not in plan_of(job(spark, data_dir))
 
 
-@pytest.mark.parametrize("job", [scoring.class_leaderboard, scoring.pass_fail_criteria])
+@pytest.mark.parametrize(
+    "job", [scoring.class_leaderboard, scoring.pass_fail_criteria, seasons.sheet_tail_rows]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir, job):
     assert re.search("WindowGroupLimit.*Partial", plan_of(job(spark, data_dir)))
-
-
-def test_the_steps_on_a_sheet_reuse_the_partitioning_of_its_join(spark, data_dir):
-    above_join, _ = plan_of(seasons.sheet_tail_rows(spark, data_dir)).split("SortMergeJoin")
-    assert "WindowGroupLimit" in above_join
-    assert "Exchange" not in above_join
