@@ -21,6 +21,12 @@ def player_address(player_id: Column | str = "player_id") -> Column:
     return F.concat(F.lit(f"{SITE}/players/"), initial, F.lit("/"), player_id, F.lit(".htm"))
 
 
+def player_of(url: Column | str = "url") -> Column:
+    """The player whose address a url is; null for any other url."""
+    player_id = F.regexp_extract(url, r"/([^/]*)\.htm\z", 1)
+    return F.when(player_address(player_id) == as_column(url), player_id)
+
+
 def draft_address(league_id: Column | str, draft_year: Column | str) -> Column:
     """The url of one league's draft list of one year."""
     return F.format_string(f"{SITE}/leagues/%d/years/%d/draft.htm", league_id, draft_year)

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 FIRST_ERROR_STATUS = 400
 RATE_LIMIT_STATUS = 429
+MAX_ATTEMPTS = 3
+
+# The seconds to wait after a rate limit, and after each further one in a row.
+COOLDOWNS_S = (300, 900)
 
 # The wording of the notes in stored tables; reports group by these exact texts.
 SUCCESS = "Success"

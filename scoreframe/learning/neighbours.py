@@ -7,14 +7,14 @@ region, which bounds how far its neighbours can be, and then only the regions wi
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.learning import regions
+from scoreframe.learning.regions import Regions, points_of, search_tile
 from scoreframe.operators.keyed import lookup, top_per_key
 from scoreframe.sources.workspace import materialize
 
@@ -23,12 +23,15 @@ cloudpickle.register_pickle_by_value(regions)
 
 REGION_SIZE = 2048
 
-# At most 2^16 regions are drawn from a sample of at most 2^20 points.
+# A crowded region is searched in tiles of about this many seekers and as many candidates.
+TILE_SIZE = 100_000
+
+# At most 2^16 regions are drawn, from a sample of at most 2^20 points.
 _MAX_DEPTH = 16
 _SAMPLE_PER_REGION = 16
 
-# A crowded region is searched in tiles of about this many seekers and as many candidates.
-TILE_SIZE = 100_000
+_PLACED = "region bigint, id bigint, point array<double>"
+_MATCHES = "id bigint, match_id bigint, distance double"
 
 
 def nearest_neighbours(
@@ -45,98 +48,53 @@ def nearest_neighbours(
     """
     # Of the candidates at one point only the k lowest ids can ever be chosen.
     candidates = materialize(top_per_key(candidates, ["point"], ["id"], k).drop("place"))
-    count, width = candidates.agg(F.count("*"), F.max(F.size("point"))).first()
+    count = candidates.count()
     if not count:
         return seekers.sparkSession.createDataFrame([], f"{_MATCHES}, place int")
-    search = _Search(_draw_regions(candidates, count, width, region_size), width, k, tile_size)
-    candidates = search.at_home(candidates)
+    tree = _draw_regions(candidates, count, region_size)
+    offered = _placed(candidates, tree.at_home)
 
-    near = materialize(search.matches(search.at_home(seekers), candidates))
-    radius = F.when(F.count("*") >= k, F.max("distance")).alias("radius")
-    bounded = seekers.join(near.groupBy("id").agg(radius), "id", "left")
-    far = search.matches(search.abroad(bounded.fillna({"radius": math.inf})), candidates)
+    near = materialize(_matches(_placed(seekers, tree.at_home), offered, k, tile_size))
+    radii = near.groupBy("id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("radius"))
+    bounded = seekers.join(radii, "id", "left").fillna({"radius": math.inf})
+    far = _matches(_placed(bounded, tree.abroad), offered, k, tile_size)
     return top_per_key(near.unionByName(far), ["id"], ["distance", "match_id"], k)
 
 
-_PLACED = "region bigint, id bigint, point array<double>"
-_MATCHES = "id bigint, match_id bigint, distance double"
-
-
-def _draw_regions(candidates: DataFrame, count: int, width: int, size: int) -> regions.Regions:
+def _draw_regions(candidates: DataFrame, count: int, size: int) -> Regions:
     depth = min(math.ceil(math.log2(max(count / size, 1))), _MAX_DEPTH)
     wanted = max(_SAMPLE_PER_REGION * 2**depth, size)
-    sample = candidates.sample(min(wanted / count, 1.0), seed=0).select("point").limit(wanted)
-    points = sample.toArrow()["point"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return regions.Regions.balanced_on(points, depth)
-
-
-class _Search:
-    def __init__(self, tree: regions.Regions, width: int, k: int, tile_size: int):
-        self.tree, self.k, self.tile_size = tree, k, tile_size
-        self.matrix = lambda rows: np.asarray(
-            pa.compute.list_flatten(rows["point"])
-        ).reshape(-1, width)
-
-    def at_home(self, rows: DataFrame) -> DataFrame:
-        """Each row with the region that it lies in."""
-        tree, matrix = self.tree, self.matrix
-
-        def place(batches):
-            for batch in batches:
-                yield batch.add_column(0, "region", pa.array(tree.home(matrix(batch))))
-
-        return rows.select("id", "point").mapInArrow(place, _PLACED)
-
-    def abroad(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every other region within its ``radius``."""
-        tree, matrix = self.tree, self.matrix
-
-        def spread(batches):
-            for batch in batches:
-                indices, others = tree.others_within(matrix(batch), batch["radius"].to_numpy())
-                yield batch.drop_columns("radius").take(indices).add_column(
-                    0, "region", pa.array(others)
-                )
-
-        return rows.select("id", "point", "radius").mapInArrow(spread, _PLACED)
-
-    def matches(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-        """For each seeker the k nearest candidates in each tile of the region it was sent to."""
-        k, matrix = self.k, self.matrix
-
-        def search(tile: pa.Table) -> pa.Table:
-            is_seeker = tile["is_seeker"]
-            asking, offered = tile.filter(is_seeker), tile.filter(
-                pa.compute.invert(is_seeker)
-            ).sort_by("id")
-            if not (len(asking) and len(offered)):
-                return pa.table(
-                    {"id": tile["id"][:0], "match_id": tile["id"][:0], "distance": np.zeros(0)}
-                )
-            who, whom, distances = regions.closest(matrix(asking), matrix(offered), k)
-            pairs = {"id": asking["id"].take(who), "match_id": offered["id"].take(whom)}
-            return pa.table({**pairs, "distance": distances})
-
-        is_seeker = F.col("is_seeker")
-        both = seekers.withColumn("is_seeker", F.lit(True)).unionByName(
-            candidates.withColumn("is_seeker", F.lit(False))
-        )
-        grid = both.groupBy("region").agg(
-            F.ceil(F.count_if(is_seeker) / self.tile_size).alias("tile_rows"),
-            F.ceil(F.count_if(~is_seeker) / self.tile_size).alias("tile_columns"),
-        )
-
-        def strips(own_side, count: str):
-            own = F.array(F.pmod(F.xxhash64("id"), F.col(count)))
-            return F.explode(
-                F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1))
-            )
-
-        return (
-            lookup(both, grid, ["region"])
-            .where(F.col("tile_rows") * F.col("tile_columns") > 0)
-            .withColumn("tile_row", strips(is_seeker, "tile_rows"))
-            .withColumn("tile_column", strips(~is_seeker, "tile_columns"))
-            .groupBy("region", "tile_row", "tile_column")
-            .applyInArrow(search, _MATCHES)
-        )
+    sample = candidates.sample(min(wanted / count, 1.0), seed=0).limit(wanted)
+    return Regions.balanced_on(points_of(sample.toArrow()), depth)
+
+
+def _placed(rows: DataFrame, place: Callable) -> DataFrame:
+    return rows.mapInArrow(lambda batches: map(place, batches), _PLACED)
+
+
+def _matches(seekers: DataFrame, candidates: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """For each seeker the k nearest candidates in each tile of the region it was sent to.
+
+    A region's tiles form a grid: a seeker goes to all tiles of one row, a candidate to all of one
+    column. Nearly always the grid is a single tile.
+    """
+    is_seeker = F.col("is_seeker")
+    both = seekers.withColumn("is_seeker", F.lit(True))
+    both = both.unionByName(candidates.withColumn("is_seeker", F.lit(False)))
+    grids = both.groupBy("region").agg(
+        F.ceil(F.count_if(is_seeker) / tile_size).alias("tile_rows"),
+        F.ceil(F.count_if(~is_seeker) / tile_size).alias("tile_columns"),
+    )
+
+    def strips(takes_one: Column, count: Column) -> Column:
+        one, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
+        return F.explode(F.when(takes_one, one).otherwise(every))
+
+    return (
+        lookup(both, grids, ["region"])
+        .where(F.col("tile_rows") * F.col("tile_columns") > 0)
+        .withColumn("tile_row", strips(is_seeker, F.col("tile_rows")))
+        .withColumn("tile_column", strips(~is_seeker, F.col("tile_columns")))
+        .groupBy("region", "tile_row", "tile_column")
+        .applyInArrow(lambda tile: search_tile(tile, k), _MATCHES)
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The most distances that are held in memory at once.
 _DISTANCES_PER_STEP = 2_000_000
@@ -34,15 +36,17 @@ class Regions:
             parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
         return cls(depth, axes, cuts)
 
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The region of each point."""
-        nodes, rows = np.ones(len(points), dtype=int), np.arange(len(points))
+    def at_home(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each ``id`` and ``point`` with the region that it lies in."""
+        points = points_of(batch)
+        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
-        return nodes
+        return _sent_to(nodes, batch)
 
-    def others_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a region, not its own, that comes within its radius."""
+    def abroad(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Each ``id`` and ``point`` once for every other region within its ``radius``."""
+        points, radii = points_of(batch), batch["radius"].to_numpy()
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
         gaps = np.zeros_like(points)
         # The slack keeps a region in which a tie could lie, whatever the rounding.
@@ -56,10 +60,31 @@ class Regions:
             rows = np.concatenate([rows, rows[far]])
             nodes = np.concatenate([near_nodes, near_nodes[far] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[far]])
-        return rows[len(points) :], nodes[len(points) :]
+        # The first entries are those that never crossed a cut.
+        return _sent_to(nodes, batch.take(rows))[len(points) :]
+
+
+def points_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The column ``point`` as a matrix."""
+    return np.asarray(pc.list_flatten(rows["point"])).reshape(len(rows), -1)
+
+
+def search_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Match each row that ``is_seeker`` with the k nearest of the others, lower ids first."""
+    asking = tile.filter(tile["is_seeker"])
+    offered = tile.filter(pc.invert(tile["is_seeker"])).sort_by("id")
+    who, whom, distances = np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+    if len(asking) and len(offered):
+        who, whom, distances = _closest(points_of(asking), points_of(offered), k)
+    ids, match_ids = asking["id"].take(who), offered["id"].take(whom)
+    return pa.table({"id": ids, "match_id": match_ids, "distance": distances})
+
+
+def _sent_to(regions: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch({"region": regions, "id": batch["id"], "point": batch["point"]})
 
 
-def closest(seekers: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _closest(seekers: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """For each seeker its k nearest candidates, the earlier of equals first.
 
     Returns the indices of the seekers, those of their candidates, and the distances.

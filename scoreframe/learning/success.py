@@ -7,6 +7,8 @@ eye, stored like any other table, and applied to later classes with ``with_proba
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,9 +23,9 @@ INTERCEPT = "intercept"
 FEATURE = "feature"
 ORIGINS = ("college", "team")
 
-_PICK_FEATURES = {"pick": "pick", "log_pick": "ln(CASE WHEN pick < 1 THEN 1 ELSE pick END)"}
 _FEATURES = {
-    **_PICK_FEATURES,
+    "pick": "pick",
+    "log_pick": "ln(CASE WHEN pick < 1 THEN 1 ELSE pick END)",
     **{name: name for name in TRAITS},
     "college_rec_per_game": "try_divide(college_rec, college_games)",
     "college_yds_per_game": "try_divide(college_yds, college_games)",
@@ -33,42 +35,48 @@ _FEATURES = {
 # The effect on the log-odds that is plausible, before seeing data, for one college or team or for
 # one standard deviation of a trait. The pick is allowed several times as much.
 _PRIOR_EFFECT = 0.3
-_PICK_LEEWAY = 4
+_LEEWAY = {"pick": 4, "log_pick": 4}
 
 # Weights and probabilities are rounded, which hides the order of floating-point sums.
 _WEIGHT_DECIMALS = 9
 _PROBABILITY_DECIMALS = 6
 
 
+class _Weight(NamedTuple):
+    kind: str
+    name: str
+    centre: float
+    weight: float
+
+
 def fit_success_model(labelled: DataFrame) -> DataFrame:
     """Fit a ridge logistic regression on pick and traits, then add colleges and teams.
 
     Each of these gets what its players achieved beyond the regression, shrunk toward nothing if
     they are few.
     """
-    rows = labelled.select(
-        "pick", *TRAITS, *ORIGINS, F.col("successful").cast("long").alias("label")
-    )
+    rows = labelled.withColumn("label", F.col("successful").cast("bigint"))
     terms = _fit_features(rows)
     expected = F.col("expected")
-    surplus = F.sum(F.col("label") - expected) / (
-        F.sum(expected * (1 - expected)) + _PRIOR_EFFECT**-2
-    )
+    evidence = F.sum(expected * (1 - expected))
+    surplus = F.sum(F.col("label") - expected) / (evidence + _PRIOR_EFFECT**-2)
     origins = (
-        rows.withColumn("expected", _chance(_log_odds(terms)))
+        rows.withColumn("expected", _chance(total(map(_weighted, terms))))
         .unpivot(["label", "expected"], list(ORIGINS), "kind", "name")
         .dropna()
         .groupBy("kind", "name")
         .agg(F.round(surplus, _WEIGHT_DECIMALS).alias("weight"))
     )
-    features = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(terms)).coalesce(1)
+    records = pa.Table.from_pylist([term._asdict() for term in terms])
+    features = labelled.sparkSession.createDataFrame(records).coalesce(1)
     return features.unionByName(origins, allowMissingColumns=True)
 
 
 def with_probability(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``probability``, the chance of success. What is not known of a row counts as average."""
+    # One row per entry of _FEATURES, and the intercept.
     terms = model.where(F.col("kind").isin(INTERCEPT, FEATURE)).collect()
-    log_odds, scored = _log_odds(sorted(terms)), rows
+    log_odds, scored = total(map(_weighted, sorted(terms))), rows
     for kind in ORIGINS:
         weights = model.where(F.col("kind") == kind)
         weights = weights.select(F.col("name").alias(kind), F.col("weight").alias(f"_{kind}"))
@@ -84,48 +92,35 @@ def _fit_features(rows: DataFrame) -> list[dict]:
     features = [F.expr(sql).alias(name) for name, sql in _FEATURES.items()]
     rows = rows.select("label", *features).unionByName(blanks, allowMissingColumns=True).persist()
     try:
-        moments = [F.struct(or_zero(F.avg(name)), F.stddev_pop(name)) for name in _FEATURES]
-        evidence, *spreads = rows.agg(F.count("*") * F.var_pop("label"), *moments).first()
-        scales = {
-            name: (
-                round(mean, _WEIGHT_DECIMALS),
-                (_PICK_LEEWAY if name in _PICK_FEATURES else 1) / (deviation or 1),
-            )
-            for name, (mean, deviation) in zip(_FEATURES, spreads)
-        }
-        scaled = [
-            or_zero((F.col(name) - centre) * factor) for name, (centre, factor) in scales.items()
+        evidence, centres, deviations = rows.agg(
+            F.count("*") * F.var_pop("label"),
+            F.array(*[F.round(or_zero(F.avg(name)), _WEIGHT_DECIMALS) for name in _FEATURES]),
+            F.array(*map(F.stddev_pop, _FEATURES)),
+        ).first()
+        scales = [
+            _Weight(FEATURE, name, centre, _LEEWAY.get(name, 1) / (deviation or 1))
+            for name, centre, deviation in zip(_FEATURES, centres, deviations)
         ]
+        vector = array_to_vector(F.array(*map(_weighted, scales)))
         regression = GeneralizedLinearRegression(
             family="binomial", regParam=_PRIOR_EFFECT**-2 / evidence, tol=1e-3
         )
-        fit = regression.fit(
-            rows.select("label", array_to_vector(F.array(*scaled)).alias("features"))
-        )
+        fit = regression.fit(rows.select("label", vector.alias("features")))
     finally:
         rows.unpersist()
-
-    def term(kind: str, name: str, centre: float, weight: float) -> dict:
-        return {
-            "kind": kind,
-            "name": name,
-            "centre": centre,
-            "weight": round(weight, _WEIGHT_DECIMALS),
-        }
-
-    return [term(INTERCEPT, INTERCEPT, 0.0, fit.intercept)] + [
-        term(FEATURE, name, centre, coefficient * factor)
-        for (name, (centre, factor)), coefficient in zip(scales.items(), fit.coefficients.tolist())
+    return [
+        scale._replace(weight=round(scale.weight * coefficient, _WEIGHT_DECIMALS))
+        for scale, coefficient in zip(
+            [_Weight(INTERCEPT, INTERCEPT, 0.0, 1.0), *scales],
+            [fit.intercept, *fit.coefficients.tolist()],
+        )
     ]
 
 
-def _log_odds(terms: list) -> Column:
-    def value(term) -> Column:
-        if term["kind"] == INTERCEPT:
-            return F.lit(1)
-        return or_zero(F.expr(_FEATURES[term["name"]]) - term["centre"])
-
-    return total(value(term) * term["weight"] for term in terms)
+def _weighted(term: _Weight) -> Column:
+    if term.kind == INTERCEPT:
+        return F.lit(term.weight)
+    return or_zero(F.expr(_FEATURES[term.name]) - term.centre) * term.weight
 
 
 def _chance(log_odds: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from scoreframe.functions.arrays import bind, first_where
+from scoreframe.functions.arrays import first_where, index_of
 from scoreframe.functions.text import as_column
 from scoreframe.markup import grid, outline, scanner, tags
 
@@ -75,14 +75,9 @@ def find_table(doc: Column, table_id: str, origins: Collection[str] = ANYWHERE)
     )
 
 
-def table_in_comment(doc: Column, comment_no: Column, table_id: str | None = None) -> Column:
-    """The first table that this comment hides, of any id unless one is given."""
-
-    def fits(table: Column, wanted: Column) -> Column:
-        inside = table["comment_no"] == wanted
-        return inside if table_id is None else inside & (table["table_id"] == table_id)
-
-    return bind(comment_no, lambda no: first_where(doc["tables"], lambda table: fits(table, no)))
+def table_in_comment(doc: Column, comment_no: Column) -> Column:
+    """The first of the tables that were asked for which this comment hides."""
+    return F.get(doc["tables"], index_of(doc["tables"]["comment_no"], comment_no))
 
 
 def container_table(doc: Column, div_id: str = SEASON_CONTAINER) -> Column:

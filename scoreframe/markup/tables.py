@@ -77,23 +77,43 @@ def column_names(table: Column) -> Column:
     return F.try_element_at(section_rows(table, "thead"), F.lit(-1))[BY_POSITION]
 
 
+def positions(table: Column, columns: Sequence[str | int], ignore_case: bool = False) -> Column:
+    """Where each column, given by name or by position, is; -1 for one that the table lacks.
+
+    A doubled name means its first column.
+    """
+
+    def locate(names: Column, column: str | int) -> Column:
+        if isinstance(column, int):
+            return F.when(F.size(names) > column, column).otherwise(-1)
+        return index_of(names, column.lower() if ignore_case else column)
+
+    names = F.coalesce(column_names(table), F.array())
+    if ignore_case:
+        names = F.transform(names, lambda name: F.lower(name))
+    return bind(names, lambda known: F.array(*[locate(known, column) for column in columns]))
+
+
 def data_rows(table: Column) -> Column:
     """The texts of the body and footer rows, each by position."""
     return F.filter(table["rows"], lambda row: row["section"] != "thead")[BY_POSITION]
 
 
-def year_rows(rows: Column, season_at: Column) -> Column:
+def year_rows(table: Column, season_at: Column) -> Column:
     """The data rows whose season is a plain year."""
-    return F.filter(rows, lambda row: is_year(F.get(row, season_at)))
+    return F.filter(data_rows(table), lambda row: is_year(F.get(row, season_at)))
 
 
-def first_per_season(rows: Column, season_at: Column) -> Column:
-    """The first row of each season: a player's total comes before the rows of single teams."""
+def kept_rows(table: Column, season_at: Column) -> Column:
+    """The first year row of each season: a traded player's total comes before the teams' rows."""
 
-    def firsts(seasons: Column) -> Column:
-        return F.transform(F.array_distinct(seasons), lambda year: rows[index_of(seasons, year)])
+    def first_of_each(rows: Column) -> Column:
+        return bind(
+            F.transform(rows, lambda row: row[season_at]),
+            lambda years: F.transform(F.array_distinct(years), lambda y: rows[index_of(years, y)]),
+        )
 
-    return bind(F.transform(rows, lambda row: F.get(row, season_at)), firsts)
+    return bind(year_rows(table, season_at), first_of_each)
 
 
 def column_sum(rows: Column, position: Column) -> Column:
@@ -115,52 +135,33 @@ def season_totals(
 ) -> Column:
     """Sum columns of a season table over the first row of each season.
 
-    ``columns`` maps each result to the name or the position of its column; a doubled name means its
-    first column. The struct is null for no table. It has ``has_seasons`` and one field per result,
-    which is null without that column or a Season column, and ``no_numbers`` if the column is there
-    but holds no number.
+    ``columns`` maps each result to the name or the position of its column. The struct is null for
+    no table. It has ``has_seasons`` and one field per result, which is null without that column or
+    a Season column, and ``no_numbers`` if the column is there but holds no number.
     """
 
-    def locate(names: Column, column: str | int) -> Column:
-        if isinstance(column, int):
-            return F.when(F.size(names) > column, column).otherwise(-1)
-        return index_of(names, column.lower() if ignore_case else column)
+    def add_up(rows: Column, at: Column) -> Column:
+        return F.when(at >= 0, F.coalesce(column_sum(rows, at), F.lit(no_numbers)))
 
-    def totals(found: Column, names: Column) -> Column:
-        season_at = locate(names, SEASON_COLUMN)
-        positions = F.array(*[locate(names, column) for column in columns.values()])
-        years = year_rows(data_rows(found), season_at)
-        kept = bind(years, lambda rows: first_per_season(rows, season_at))
+    def all_sums(places: Column) -> Column:
+        season_at, summed = places[0], F.slice(places, 2, len(columns))
+        kept = kept_rows(table, season_at)
+        sums = bind(kept, lambda rows: F.transform(summed, lambda at: add_up(rows, at)))
+        return F.when(season_at >= 0, sums)
 
-        def add_up(rows: Column, at: Column) -> Column:
-            value = F.coalesce(column_sum(rows, at), F.lit(no_numbers))
-            return F.when((at >= 0) & (season_at >= 0), value)
+    def record(sums: Column) -> Column:
+        fields = [sums[index].alias(name) for index, name in enumerate(columns)]
+        return F.struct(sums.isNotNull().alias("has_seasons"), *fields)
 
-        def record(sums: Column) -> Column:
-            fields = [sums[i].alias(name) for i, name in enumerate(columns)]
-            return F.struct(F.coalesce(season_at >= 0, F.lit(False)).alias("has_seasons"), *fields)
-
-        return bind(
-            bind(kept, lambda rows: F.transform(positions, lambda at: add_up(rows, at))), record
-        )
-
-    def of_table(found: Column) -> Column:
-        names = column_names(found)
-        if ignore_case:
-            names = F.transform(names, lambda name: F.lower(name))
-        return F.when(found.isNotNull(), bind(names, lambda known: totals(found, known)))
-
-    return bind(table, of_table)
+    sums = bind(positions(table, [SEASON_COLUMN, *columns.values()], ignore_case), all_sums)
+    return F.when(table.isNotNull(), bind(sums, record))
 
 
 def seasons_reaching(table: Column, column: str, level: float) -> Column:
     """How many year rows, repeated seasons included, hold at least ``level`` in this column."""
 
-    def count(found: Column, names: Column) -> Column:
-        def reaches(row: Column) -> Column:
-            return printed_number(F.get(row, index_of(names, column))) >= level
-
-        years = year_rows(data_rows(found), index_of(names, SEASON_COLUMN))
-        return F.array_size(F.filter(years, reaches)).cast("bigint")
+    def reaching(places: Column) -> Column:
+        years = year_rows(table, places[0])
+        return F.filter(years, lambda row: printed_number(F.get(row, places[1])) >= level)
 
-    return bind(table, lambda found: bind(column_names(found), lambda names: count(found, names)))
+    return F.array_size(bind(positions(table, [SEASON_COLUMN, column]), reaching)).cast("bigint")

@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from scoreframe.functions.numbers import number
-from scoreframe.functions.text import is_missing
-from scoreframe.sources.schemas import FIGURES, RATES
-
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if the name has dots or backticks in it."""
@@ -55,26 +51,3 @@ def assign(rows: DataFrame, changes: Mapping[str, tuple[Column, Column]]) -> Dat
             for name, (condition, value) in changes.items()
         }
     )
-
-
-def typed(*names: str, computed: Column | None = None) -> list[Column]:
-    """Columns of the working table, with its figures read as numbers.
-
-    In the rows where a job has just ``computed`` the figures, no size limit marks them as junk.
-    """
-
-    def read(name: str) -> Column:
-        value = number(name)
-        if computed is not None:
-            value = F.when(computed, F.col(name).cast("double")).otherwise(value)
-        return (value if name in RATES else value.cast("bigint")).alias(name)
-
-    return [read(name) if name in FIGURES else F.col(name) for name in names]
-
-
-def is_pending(required: Sequence[str] = ("career_av",)) -> Column:
-    """Whether a row of the working table still lacks any of the required figures."""
-    pending = is_missing(required[0])
-    for name in required[1:]:
-        pending |= is_missing(name)
-    return pending

@@ -1,9 +1,11 @@
-"""Fetching a table of urls into a log, in waves that are saved one by one."""
+"""Fetching tables of urls into the logs, in waves that are saved one by one."""
 
 from __future__ import annotations
 
 import logging
 import math
+import time
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from scoreframe.functions.numbers import or_zero
-from scoreframe.operators.fetch_log import is_definite
+from scoreframe.operators.fetch_log import count_kinds, is_definite
 from scoreframe.sources import crawler
 from scoreframe.sources.crawler import CrawlPolicy, Transport
-from scoreframe.sources.inputs import read_table, table_path
-from scoreframe.sources.schemas import BOOLEAN, SCHEMAS, schema
+from scoreframe.sources.inputs import no_rows, read_table, table_path
+from scoreframe.sources.outputs import Output
+from scoreframe.sources.schemas import BIGINT, BOOLEAN, SCHEMAS, schema
 from scoreframe.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -24,52 +26,77 @@ log = logging.getLogger(__name__)
 # The fetching travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(crawler)
 
+# The two logs and the columns that number their rows.
+LOG_IDS = {"draft_pages": "listing_id", "player_fetches": "fetch_id"}
 
-def crawl_into(
-    requests: DataFrame, log_dir: str, table: str, transport: Transport, policy: CrawlPolicy
-) -> bool:
-    """Fetch each request's ``url`` and append the attempts to the log ``table`` in ``log_dir``.
+_PAGES_IN_MEMORY = 512
 
-    Urls that have a definite answer in that log are left out, so a crawl that was stopped or lost
-    goes on where it was. Other columns of the log are copied from the request. Returns whether all
-    urls were tried, which is not so if a lane gave up over rate limits.
+
+class Crawl:
+    """One run of the crawler. It appends to the logs in the output folder, or starts them.
+
+    ``stopped`` is set once a lane has given up over rate limits; nothing more is fetched after it.
     """
-    spark, path = requests.sparkSession, table_path(log_dir, table)
-    id_column = SCHEMAS[table].names[0]
-    spark.createDataFrame([], SCHEMAS[table]).limit(0).write.mode("ignore").parquet(path)
-    logged = read_table(spark, log_dir, table)
-    last_id = logged.agg(or_zero(F.max(id_column))).first()[0]
-    pending = materialize(
-        requests.join(logged.where(is_definite()).select("url"), "url", "left_anti")
-    )
-
-    waves = math.ceil(pending.count() / (policy.lanes * policy.urls_per_save))
-    for wave in range(waves):
-        share = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
-        attempts = _fetch(share.repartition(policy.lanes, "url"), table, transport, policy)
-        # Stored first, so that neither the append nor the summary asks the site a second time.
-        attempts = materialize(
-            attempts.withColumn(id_column, F.monotonically_increasing_id() + last_id + 1)
-        )
-        attempts.drop("gave_up").write.mode("append").parquet(path)
-        greatest_id, gave_up = attempts.agg(F.max(id_column), F.bool_or("gave_up")).first()
-        last_id = greatest_id or last_id
-        if gave_up:
-            log.warning(
-                "Rate limits stopped the crawl of %s in wave %d of %d", table, wave + 1, waves
-            )
-            return False
-    return True
-
-
-def _fetch(requests: DataFrame, table: str, transport: Transport, policy: CrawlPolicy) -> DataFrame:
-    result = schema(**{field.name: field.dataType for field in SCHEMAS[table]}, gave_up=BOOLEAN)
-    arrow_schema = to_arrow_schema(result)
-
-    def lane(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        yield pa.RecordBatch.from_pylist(
-            list(crawler.fetch_all(rows, transport, policy)), arrow_schema
+
+    def __init__(self, output: Output, transport: Transport, policy: CrawlPolicy):
+        self.output, self.transport, self.policy = output, transport, policy
+        self.crawl_id = time.time_ns() // 1_000_000
+        self.stopped = False
+        for table in LOG_IDS:
+            path = table_path(output.location, table)
+            no_rows(output.spark, table).write.mode("ignore").parquet(path)
+
+    def read(self, table: str) -> DataFrame:
+        """One of the logs as it stands."""
+        return read_table(self.output.spark, self.output.location, table)
+
+    def fetch(self, requests: DataFrame, table: str) -> None:
+        """Fetch each request's ``url`` and log every attempt, with the request's other columns.
+
+        Urls that have a definite answer in the log are left out, so a crawl that was stopped or
+        lost goes on where it was.
+        """
+        settled = self.read(table).where(is_definite()).select("url").distinct()
+        pending = materialize(requests.join(settled, "url", "left_anti"))
+        waves = math.ceil(pending.count() / (self.policy.lanes * self.policy.urls_per_save))
+        last_id = self.read(table).agg(F.max(LOG_IDS[table])).first()[0] or 0
+        for wave in range(waves):
+            if self.stopped:
+                break
+            share = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
+            # Stored first, so that neither of its two uses asks the site a second time.
+            attempts = materialize(self._attempts(share, table, last_id))
+            path = table_path(self.output.location, table)
+            attempts.select(SCHEMAS[table].names).write.mode("append").parquet(path)
+            newest, gave_up = attempts.agg(F.max(LOG_IDS[table]), F.bool_or("gave_up")).first()
+            last_id, self.stopped = newest or last_id, bool(gave_up)
+            if gave_up:
+                log.warning("Rate limits stopped the crawl in wave %d of %d", wave + 1, waves)
+
+    def summary(self) -> DataFrame:
+        """For each ``log`` and url its attempts so far, by kind."""
+        listings, fetches = (
+            self.read(table).select(F.lit(table).alias("log"), "url", "status") for table in LOG_IDS
         )
+        return listings.unionByName(fetches).groupBy("log", "url").agg(*count_kinds())
+
+    def _attempts(self, requests: DataFrame, table: str, last_id: int) -> DataFrame:
+        transport, policy = self.transport, self.policy
+        logged = {field.name: field.dataType for field in SCHEMAS[table]}
+        result = schema(**logged, request_no=BIGINT, gave_up=BOOLEAN)
+        arrow_schema = to_arrow_schema(result)
 
-    return requests.mapInArrow(lane, result)
+        def lane(batches):
+            rows = (row for batch in batches for row in batch.to_pylist())
+            records = crawler.fetch_all(rows, transport, policy)
+            while some := list(islice(records, _PAGES_IN_MEMORY)):
+                yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+        # The lanes take ids in turn, which keeps them dense and roughly in order of time.
+        new_id = last_id + 1 + F.col("request_no") * policy.lanes + F.spark_partition_id()
+        return (
+            requests.withColumn("crawl_id", F.lit(self.crawl_id))
+            .repartition(policy.lanes, "url")
+            .mapInArrow(lane, result)
+            .withColumn(LOG_IDS[table], new_id)
+        )

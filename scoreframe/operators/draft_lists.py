@@ -22,6 +22,10 @@ from scoreframe.markup.tables import (
 from scoreframe.operators.fetch_log import rows_with_ids
 from scoreframe.operators.keyed import first_per_key, last_per_key
 
+# The classes whose careers have run long enough to be judged.
+FIRST_YEAR = 2013
+LAST_YEAR = 2022
+
 RECEIVER = "WR"
 DRAFT = ("league_id", "draft_year")
 READ = "read"
@@ -52,10 +56,15 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     return scanned.select(*DRAFT, outcome.alias("outcome"), receivers.alias("receivers"))
 
 
+def drafts_of(rows: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """One row for each league of a table and each year of the range."""
+    years = F.lit(list(range(first_year, last_year + 1))).cast("array<int>")
+    return rows.select("league_id").distinct().withColumn("draft_year", F.explode(years))
+
+
 def coverage(listings: DataFrame, lists: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One row per known league and year, fetched or not, given the result of ``latest_lists``."""
-    years = F.explode(F.lit(list(range(first_year, last_year + 1))).cast("array<int>"))
-    expected = listings.select("league_id").distinct().withColumn("draft_year", years)
+    expected = drafts_of(listings, first_year, last_year)
     fetched = listings.where(F.col("draft_year").between(first_year, last_year))
     outcomes = lists.select(*DRAFT, "outcome", F.array_size("receivers").alias("receivers"))
     facts = expected.unionByName(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from scoreframe.functions import status
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_broken, is_limited, is_page
 from scoreframe.operators.fetch_log import (
+    ARRIVAL_ORDER,
     TRY_ORDER,
     addresses_of,
     is_definite,
@@ -47,7 +49,7 @@ def was_limited() -> Column:
     return F.col("_response.limited").eqNullSafe(True)
 
 
-def visit_note(broken_note=lambda error: error) -> Column:
+def visit_note(broken_note: Callable[[Column], Column] = lambda error: error) -> Column:
     """The reader's note for a page, ``broken_note`` of the error for no answer, else a refusal."""
     return (
         F.when(F.col("_page").isNotNull(), page_result("note"))
@@ -63,10 +65,8 @@ def visit_all(
 
     A page is read once however many rows share it, and pages of other players are not read at all.
     """
-    latest = responses(
-        fetches.select("url", "fetched_at", "fetch_id"), addresses_of(rows, player_id)
-    )
-    answers = rows_with_ids(fetches, latest)
+    arrivals = fetches.select("url", *ARRIVAL_ORDER)
+    answers = rows_with_ids(fetches, responses(arrivals, addresses_of(rows, player_id)))
     html = F.when(is_page(), F.col("html")).alias("html")
     read = reader(answers.select("url", _response(), html))
     page = F.when(F.col("_response.page"), _results(read, "url", "_response"))
@@ -93,7 +93,7 @@ def visit_due(
     ends the run, and it and all due rows after it are ``waiting``. Only pages of updated rows are
     read.
     """
-    latest = responses(fetches.select("url", "fetched_at", "fetch_id", "status", "error"))
+    latest = responses(fetches.select("url", *ARRIVAL_ORDER, "status", "error"))
     answers = latest.select(F.col("url").alias("_url"), _response())
     asking = rows.withColumns({"_due": due, "_url": F.when(due, player_address())})
     worklist = materialize(lookup(asking, answers, ["_url"]).drop("_url"))
@@ -117,9 +117,7 @@ def visit_due(
     planned = worklist.withColumn("action", action)
     planned = planned.withColumn("_fetch_id", F.when(has_page, F.col("_response.fetch_id")))
     read = progress.read(fetches, planned.where(has_page).select("_response.fetch_id"), page_count)
-    pages = read.select(
-        F.col("fetch_id").alias("_fetch_id"), _results(read, "fetch_id").alias("_page")
-    )
+    pages = _packed(read).withColumnRenamed("fetch_id", "_fetch_id")
     visited = lookup(planned, pages, ["_fetch_id"]).drop("_fetch_id", "_due")
     return Visited(visited, complete=first_limit is None, any_updated=any_updated)
 
@@ -133,16 +131,13 @@ def visit_with_retries(
     over. ``attempt`` is added: that of the deciding try. If a player was fetched but no try
     decides, the response reads as broken with the error ``Max retries failed``.
     """
-    narrow = fetches.select("url", "crawl_id", "attempt", "fetched_at", "fetch_id", "status")
+    narrow = fetches.select("url", "crawl_id", "attempt", *ARRIVAL_ORDER, "status")
     last_crawls = responses(narrow, addresses_of(rows.where(due))).select("url", "crawl_id")
-    visits = lookup(narrow, last_crawls.withColumn("_last", F.lit(True)), ["url", "crawl_id"])
-    visits = materialize(visits.where("_last"))
+    visits = materialize(narrow.join(last_crawls, ["url", "crawl_id"], "left_semi"))
 
     page_tries = visits.where(is_try() & is_page())
     read = progress.read(fetches, page_tries, page_tries.count())
-    tries = visits.join(
-        read.select("fetch_id", _results(read, "fetch_id").alias("_page")), "fetch_id", "left"
-    )
+    tries = visits.join(_packed(read), "fetch_id", "left")
     decides = is_try() & is_definite() & ~page_result("note").eqNullSafe(status.NO_SEASON_COLUMN)
     best = first_per_key(tries.withColumn("failed", ~decides), ["url"], ["failed", *TRY_ORDER])
 
@@ -163,5 +158,9 @@ def _response() -> Column:
     return F.struct("fetch_id", "error", *kinds).alias("_response")
 
 
+def _packed(read: DataFrame) -> DataFrame:
+    return read.select("fetch_id", _results(read, "fetch_id").alias("_page"))
+
+
 def _results(read: DataFrame, *passed: str) -> Column:
     return F.struct(*[name for name in read.columns if name not in passed])

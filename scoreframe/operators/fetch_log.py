@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import player_address
-from scoreframe.functions.status import is_broken, is_limited, is_page, is_refused
+from scoreframe.functions.status import MAX_ATTEMPTS, is_broken, is_limited, is_page, is_refused
 from scoreframe.operators.keyed import last_per_key
 
-MAX_ATTEMPTS = 3
-
-# The seconds to wait after a rate limit, and after each further one in a row.
-COOLDOWNS_S = (300, 900)
-
 # The latest fetch is the last in ARRIVAL order; retries are judged in TRY order.
 ARRIVAL_ORDER = ("fetched_at", "fetch_id")
 TRY_ORDER = ("attempt", "fetch_id")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreframe.operators.columns import quoted
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row of each key that comes first in ``order``.
@@ -44,11 +48,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adaptive execution splits a hot key of ``rows`` only if both sides of the join come straight
     from a shuffle, which a table that was just grouped by the same keys does not. Joining on the
-    keys wrapped in a struct gives both sides a shuffle of their own.
+    keys wrapped in a struct gives both sides a shuffle of their own. Null, often the hottest key of
+    all, is salted outright.
     """
-    values = [name for name in table.columns if name not in keys]
-    keyed = table.dropna(subset=list(keys)).select(F.struct(*keys).alias("_key"), *values)
-    return rows.join(keyed, F.struct(*keys) == F.col("_key"), "left").drop("_key")
+    has_key = reduce(and_, map(F.isnotnull, keys))
+    salt = F.when(~has_key, F.hash(*map(quoted, rows.columns)))
+    asking = rows.withColumn("_wanted", F.struct(*keys, salt.alias("_salt")))
+    offered = F.struct(*keys, F.lit(None).cast("int").alias("_salt"))
+    offering = table.where(has_key).withColumn("_offered", offered).drop(*keys)
+    joined = asking.join(offering, F.col("_wanted") == F.col("_offered"), "left")
+    return joined.drop("_wanted", "_offered")
 
 
 def with_share(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:

@@ -153,9 +153,11 @@ def strict_summary(pages: DataFrame) -> DataFrame:
 def yard_seasons(pages: DataFrame) -> DataFrame:
     """The 1000-yard seasons in the first comment that mentions the season table."""
     doc = document(tables=[SEASON_TABLE], origins=HIDDEN, view=BY_POSITION)
-    table = table_in_comment(F.col("doc"), first_comment_no("season"), SEASON_TABLE)
-    count = or_zero(seasons_reaching(table, "Yds", BIG_SEASON_YARDS))
-    return pages.withColumn("doc", doc).select(*_passed(pages), count.alias("yard_seasons"))
+    comment_no = F.when(F.size("doc.tables") > 0, first_comment_no("season"))
+    table = table_in_comment(F.col("doc"), comment_no)
+    count = or_zero(seasons_reaching(F.col("table"), "Yds", BIG_SEASON_YARDS))
+    found = pages.withColumn("doc", doc).withColumn("table", table)
+    return found.select(*_passed(pages), count.alias("yard_seasons"))
 
 
 def footer_totals(pages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading a roster or a working table of careers, wherever and however it is stored."""
+"""The working table of careers: finding it, reading it in any form, and interpreting it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from scoreframe.functions.numbers import whole
+from scoreframe.functions.numbers import number, whole
+from scoreframe.functions.text import is_missing
 from scoreframe.operators.columns import ensure_columns, quoted
 from scoreframe.operators.ordering import with_ordinal
-from scoreframe.sources.inputs import table_path
+from scoreframe.sources.inputs import locate
 from scoreframe.sources.outputs import Output, OutputTable
-from scoreframe.sources.schemas import INT, LEGACY_HEADERS, SCHEMAS, TEXT
+from scoreframe.sources.schemas import FIGURES, INT, LEGACY_HEADERS, RATES, SCHEMAS, TEXT
 
 # The output table that every enrichment job writes and the next one goes on from.
 CAREERS = "careers"
@@ -23,13 +24,13 @@ ONLY_LEAGUE = 1
 def read_entries(
     spark: SparkSession, data_dir: str, table: str, location: str | None = None
 ) -> DataFrame:
-    """A table of roster entries with all the columns it has, plus the declared ones it lacks.
+    """A table of roster entries under its declared schema, plus any further columns it has.
 
     It is the input table of this name, unless ``location`` points to another: a table that a job
     has written, a CSV file, or Parquet.
     """
     if location is None:
-        rows = spark.read.parquet(table_path(data_dir, table))
+        rows = spark.read.parquet(locate(spark, data_dir, table))
     elif str(location).lower().endswith(".csv"):
         rows = read_careers_csv(spark, str(location))
     else:
@@ -70,6 +71,29 @@ def read_careers_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows
 
 
+def typed(*names: str, computed: Column | None = None) -> list[Column]:
+    """Columns of the working table, with its figures read as numbers.
+
+    In the rows where a job has just ``computed`` the figures, no size limit marks them as junk.
+    """
+
+    def read(name: str) -> Column:
+        value = number(name)
+        if computed is not None:
+            value = F.when(computed, F.col(name).cast("double")).otherwise(value)
+        return (value if name in RATES else value.cast("bigint")).alias(name)
+
+    return [read(name) if name in FIGURES else F.col(name) for name in names]
+
+
+def is_pending(required: Sequence[str] = ("career_av",)) -> Column:
+    """Whether a row of the working table still lacks any of the required figures."""
+    pending = is_missing(required[0])
+    for name in required[1:]:
+        pending |= is_missing(name)
+    return pending
+
+
 def _parse(column: str, kind: DataType) -> Column:
     """Years and picks may be spelled ``29.0``, which a plain cast rejects."""
     return whole(column).cast(kind) if kind == INT else F.col(column).try_cast(kind)

@@ -10,8 +10,8 @@ from scoreframe.functions.arrays import index_of
 from scoreframe.functions.csv_fields import raw_fields, unquote, without_byte_order_mark
 from scoreframe.functions.numbers import number
 from scoreframe.functions.text import flag, present, trim
-from scoreframe.operators.columns import typed
 from scoreframe.operators.keyed import lookup
+from scoreframe.operators.working_table import typed
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output

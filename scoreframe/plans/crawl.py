@@ -2,64 +2,63 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import draft_address
-from scoreframe.operators.crawl import crawl_into
-from scoreframe.operators.draft_lists import DRAFT
-from scoreframe.operators.fetch_log import addresses_of, count_kinds
-from scoreframe.sources.crawler import CrawlPolicy, Transport, http_get
+from scoreframe.operators.crawl import Crawl
+from scoreframe.operators.draft_lists import (
+    DRAFT,
+    FIRST_YEAR,
+    LAST_YEAR,
+    drafts_of,
+    latest_lists,
+    receiver_rows,
+)
+from scoreframe.operators.fetch_log import addresses_of
+from scoreframe.sources.crawler import CrawlPolicy, http_get
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
 
-GENTLE = CrawlPolicy()
-
 
 def live_page_crawl(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    lanes: int = GENTLE.lanes,
-    pause_s: float = GENTLE.pause_s,
-    limits_to_stop: int = GENTLE.limits_to_stop,
+    leagues: Sequence[int] = (),
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    lanes: int = CrawlPolicy.lanes,
+    pause_s: float = CrawlPolicy.pause_s,
+    limits_to_stop: int = CrawlPolicy.limits_to_stop,
 ) -> DataFrame:
-    """Fetch the draft pages and player pages of the roster from the live site.
+    """Fetch the draft pages of the roster's leagues, then the pages of its and their receivers.
 
-    They go to the logs ``draft_pages`` and ``player_fetches`` in ``out_dir``, which other jobs can
-    then take as their input folder. Run it again to go on after a stop.
+    With ``leagues`` it starts from those leagues and needs no roster. Pages go to the logs
+    ``draft_pages`` and ``player_fetches`` in ``out_dir``, which other jobs can then take as their
+    input folder. Run it again to go on after a stop.
     """
-    roster = read_table(spark, data_dir, "roster")
+    if leagues:
+        known = spark.createDataFrame(list(leagues), "bigint").toDF("league_id")
+        known = known.withColumn("player_id", F.lit(None).cast("string"))
+    else:
+        known = read_table(spark, data_dir, "roster")
     policy = CrawlPolicy(lanes=lanes, pause_s=pause_s, limits_to_stop=limits_to_stop)
-    return crawl_pages(draft_requests(roster), addresses_of(roster), out_dir, http_get, policy)
-
+    crawl = Crawl(Output(spark, out_dir), http_get, policy)
+    crawl.fetch(draft_requests(known, first_year, last_year), "draft_pages")
+    crawl.fetch(player_requests(known, crawl, first_year, last_year), "player_fetches")
+    return crawl.summary()
 
-def draft_requests(drafts: DataFrame) -> DataFrame:
-    """The url of each distinct league and year in a table."""
-    return drafts.select(*DRAFT).distinct().withColumn("url", draft_address(*DRAFT))
 
+def draft_requests(known: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The url of each year's draft in each league of a table."""
+    return drafts_of(known, first_year, last_year).withColumn("url", draft_address(*DRAFT))
 
-def crawl_pages(
-    drafts: DataFrame,
-    players: DataFrame,
-    out_dir: str | None,
-    transport: Transport,
-    policy: CrawlPolicy,
-) -> DataFrame:
-    """Fetch the draft urls and then the player urls; a stop in the first skips the second.
 
-    Returns for each url in the logs its attempts by kind.
-    """
-    spark = players.sparkSession
-    log_dir = Output(spark, out_dir).location
-    players = players.withColumn("crawl_id", F.lit(time.time_ns() // 1_000_000))
-    complete = crawl_into(drafts, log_dir, "draft_pages", transport, policy)
-    crawl_into(players.where(F.lit(complete)), log_dir, "player_fetches", transport, policy)
-    listings, fetches = (
-        read_table(spark, log_dir, table).select(F.lit(table).alias("log"), "url", "status")
-        for table in ("draft_pages", "player_fetches")
-    )
-    return listings.unionByName(fetches).groupBy("log", "url").agg(*count_kinds())
+def player_requests(known: DataFrame, crawl: Crawl, first_year: int, last_year: int) -> DataFrame:
+    """The urls of a table's players and of the receivers on the draft pages fetched so far."""
+    drafted = receiver_rows(latest_lists(crawl.read("draft_pages"), first_year, last_year))
+    return addresses_of(known.select("player_id").unionByName(drafted.select("player_id")))

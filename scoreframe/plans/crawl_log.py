@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions import status
 from scoreframe.functions.numbers import or_zero
-from scoreframe.functions.status import is_limited, is_page
+from scoreframe.functions.status import COOLDOWNS_S, is_limited, is_page
 from scoreframe.functions.text import or_empty, trim
 from scoreframe.operators.fetch_log import (
     ARRIVAL_ORDER,
-    COOLDOWNS_S,
     TRY_ORDER,
     is_definite,
     is_try,

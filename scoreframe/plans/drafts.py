@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.scorecards import performance_score
 from scoreframe.operators import draft_lists
-from scoreframe.operators.draft_lists import DRAFT
+from scoreframe.operators.draft_lists import DRAFT, FIRST_YEAR, LAST_YEAR
 from scoreframe.operators.enrichment import (
     VISIT_COLUMNS,
     page_result,
@@ -20,17 +18,11 @@ from scoreframe.operators.enrichment import (
 from scoreframe.operators.ordering import with_ordinal
 from scoreframe.operators.page_readers import career_summary, request_error
 from scoreframe.sources.formats import CSV
-from scoreframe.sources.inputs import read_table
+from scoreframe.sources.inputs import read_table, read_table_or_nothing
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import RESULTS
 from scoreframe.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# The classes whose careers have run long enough to be judged.
-FIRST_YEAR = 2013
-LAST_YEAR = 2022
-
 
 def draft_roster_build(
     spark: SparkSession,
@@ -106,7 +98,7 @@ def roster_extend(
     enrichment jobs can take as theirs; a later run extends that table, so ids never change.
     """
     table = Output(spark, out_dir).table("roster")
-    roster = table.read() if table.newest() else read_table(spark, data_dir, "roster")
+    roster = table.read() if table.newest() else read_table_or_nothing(spark, data_dir, "roster")
     listings = read_table(spark, data_dir, "draft_pages")
     lists = draft_lists.latest_lists(listings, first_year, last_year)
     unknown = lists.join(roster.select(*DRAFT).distinct(), list(DRAFT), "left_anti")

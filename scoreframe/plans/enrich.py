@@ -16,7 +16,7 @@ from scoreframe.functions.keys import guessed_id
 from scoreframe.operators import page_readers
 from scoreframe.operators.enrichment import VISIT_COLUMNS, page_result, visit_all, visit_note
 from scoreframe.operators.page_readers import AV_AND_GAMES, PageReader
-from scoreframe.sources.careers import CAREERS, read_entries
+from scoreframe.operators.working_table import CAREERS, read_entries
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output

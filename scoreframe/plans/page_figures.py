@@ -26,6 +26,7 @@ from scoreframe.markup.tables import (
     column_sum,
     data_rows,
     footer,
+    positions,
     printed_whole,
     record_named,
     repeats_header,
@@ -162,16 +163,16 @@ def _year_table_sum(doc: Column, table_id: str, column: str) -> Column:
 
     def last_usable(tables: Column) -> Column:
         offers = F.filter(tables, lambda t, i: index_of(tables["comment_no"], t["comment_no"]) == i)
-        needed = F.lit(["Year", column])
-        return last_where(offers, lambda t: F.size(F.array_except(needed, column_names(t))) == 0)
+        return last_where(offers, lambda t: F.array_min(positions(t, ["Year", column])) >= 0)
 
-    def add_up(table: Column, names: Column) -> Column:
-        year_at = index_of(names, "Year")
-        rows = F.filter(data_rows(table), lambda row: ~F.get(row, year_at).eqNullSafe(CAREER_ROW))
-        return F.when(table.isNotNull(), or_zero(column_sum(rows, index_of(names, column))))
+    def add_up(table: Column) -> Column:
+        def without_total(at: Column) -> Column:
+            rows = F.filter(data_rows(table), lambda row: ~F.get(row, at[0]).eqNullSafe(CAREER_ROW))
+            return or_zero(column_sum(rows, at[1]))
 
-    chosen = bind(with_id, last_usable)
-    return bind(chosen, lambda table: bind(column_names(table), lambda names: add_up(table, names)))
+        return F.when(table.isNotNull(), bind(positions(table, ["Year", column]), without_total))
+
+    return bind(bind(with_id, last_usable), add_up)
 
 
 def footer_vs_season_sum(spark: SparkSession, data_dir: str) -> DataFrame:

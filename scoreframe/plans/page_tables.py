@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions.arrays import index_of
+from scoreframe.functions.keys import player_of
 from scoreframe.functions.text import non_empty
 from scoreframe.markup.document import (
     HIDDEN,
@@ -32,6 +33,7 @@ from scoreframe.operators.enrichment import page_result, visit_all
 from scoreframe.operators.keyed import lookup, with_share
 from scoreframe.sources.inputs import read_pages, read_table
 from scoreframe.sources.outputs import Output
+from scoreframe.sources.schemas import SEASON_NUMBERS, SEASON_TEXTS
 from scoreframe.sources.workspace import materialize
 
 
@@ -104,6 +106,29 @@ def season_table_extract(
     return Output(spark, out_dir).table("page_seasons").publish(seasons)
 
 
+def season_feed_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make a season feed from the stored pages, so that the feed's jobs can run on a crawl.
+
+    Every page with a season table becomes one capture, with its body and footer rows as printed.
+    Only thousands commas go, which the feed does not have. Writes ``season_rows``.
+    """
+    row = F.col("row")
+    doc = document(tables=[SEASON_TABLE], sections=["tbody", "tfoot"], view=BY_NAME)
+    cells = {name: cell_text(row, name) for name in SEASON_TEXTS}
+    cells |= {name: F.replace(cells[name], F.lit(",")) for name in SEASON_NUMBERS}
+    cells["season"] = cell_text(row, "year_id", "th")
+    feed = (
+        read_pages(spark, data_dir)
+        .withColumn("player_id", player_of())
+        .where(F.isnotnull("player_id"))
+        .withColumn("doc", doc)
+        .select("*", F.posexplode(first_table(F.col("doc"))["rows"]).alias("row_idx", "row"))
+        .withColumnsRenamed({"fetch_id": "capture_id", "fetched_at": "captured_at"})
+        .select("capture_id", "row_idx", "player_id", "captured_at", *named(cells))
+    )
+    return Output(spark, out_dir).table("season_rows").publish(feed)
+
+
 def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the header of each page's season table into lower-case names.
 

@@ -12,16 +12,16 @@ import dataclasses
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions import status
 from scoreframe.functions.honours import HONOURS
 from scoreframe.operators import page_readers
-from scoreframe.operators.columns import assign, clear_columns, is_pending, typed
+from scoreframe.operators.columns import assign, clear_columns
 from scoreframe.operators.enrichment import (
     UPDATED,
-    VISIT_COLUMNS,
     WAITING,
     Visited,
     page_result,
@@ -29,13 +29,12 @@ from scoreframe.operators.enrichment import (
     visit_note,
     visit_with_retries,
 )
+from scoreframe.operators.enrichment_run import EnrichmentRun
 from scoreframe.operators.ordering import roster_order
-from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS, PageReader
-from scoreframe.operators.progress import PAGES_PER_BATCH, SavedProgress
-from scoreframe.sources.careers import CAREERS, working_table
+from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS
+from scoreframe.operators.progress import PAGES_PER_BATCH
+from scoreframe.operators.working_table import CAREERS, is_pending, typed
 from scoreframe.sources.formats import CSV
-from scoreframe.sources.inputs import read_table, table_path
-from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import RESULTS
 
 log = logging.getLogger(__name__)
@@ -44,39 +43,6 @@ log = logging.getLogger(__name__)
 CRAWL_ENDS = ("2025-05-21 00:00:00", "2025-06-10 00:00:00")
 
 
-class EnrichmentRun:
-    """The fetch log and the output folder that one run works with."""
-
-    def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str | None, pages_per_batch: int
-    ):
-        self.output = Output(spark, out_dir)
-        self.fetches = read_table(spark, data_dir, "player_fetches")
-        self._data_dir = data_dir
-        self._pages_per_batch = pages_per_batch
-
-    def start(self, careers: str | None) -> DataFrame:
-        """The working table as the run finds it."""
-        return working_table(self.output, self._data_dir, careers)
-
-    def progress(self, reader: PageReader) -> SavedProgress:
-        """What this reader has read so far, in this run and earlier ones."""
-        batches = self.output.table(f"progress/{reader.__name__}")
-        log_name = table_path(self._data_dir, "player_fetches")
-        return SavedProgress(batches, reader, log_name, self._pages_per_batch)
-
-    def until_limit(self, rows: DataFrame, reader: PageReader, due: Column) -> Visited:
-        """Visit the due rows in roster order, up to the first rate limit."""
-        return visit_due(rows, self.fetches, self.progress(reader), due, stop_on_limit=True)
-
-    def save(self, rows: DataFrame, complete: bool, table: str = CAREERS, **facts) -> DataFrame:
-        """Write the rows as CSV and return them as the next run will read them."""
-        if not complete:
-            log.warning("Rate limits left rows unfinished: %s is marked as incomplete", table)
-        rows = rows.drop(*VISIT_COLUMNS)
-        return self.output.table(table).publish(rows, CSV, complete=complete, **facts)
-
-
 def career_resume_retry(
     spark: SparkSession,
     data_dir: str,
@@ -210,11 +176,11 @@ def resume_across_crawls(
 
     There is one run per moment in ``crawl_ends``, which sees only the fetches before it, and a last
     one that sees all. Run n writes ``careers_run_n`` and run n + 1 reads it. A restart keeps the
-    snapshots that are finished.
+    snapshots that are finished. ``pending_after_run`` reports how many rows each run left.
     """
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
     rows = run.start(careers).withColumn("done_in", F.when(~is_pending(), 0))
-    ends = [*crawl_ends, None]
+    ends, pending = [*crawl_ends, None], []
     for run_no, end in enumerate(ends, 1):
         name = f"careers_run_{run_no}"
         arguments = {"data_dir": str(data_dir), "careers": careers, "ends": ends[:run_no]}
@@ -227,7 +193,10 @@ def resume_across_crawls(
             done_in = F.coalesce("done_in", F.when(~is_pending(), run_no))
             rows = filled.rows.withColumn("done_in", done_in)
             rows = run.save(rows, filled.complete, name, arguments=arguments)
-        log.info("%d rows are pending after run %d", rows.where(is_pending()).count(), run_no)
+        pending.append(rows.where(is_pending()).count())
+        log.info("%d rows are pending after run %d", pending[-1], run_no)
+    report = pa.table({"run_no": range(1, len(ends) + 1), "pending": pending})
+    run.output.table("pending_after_run").publish(spark.createDataFrame(report).coalesce(1), CSV)
     figures = typed(*AV_AND_GAMES, computed=F.col("done_in") > 0)
     return rows.select("entry_id", *figures, "note", "done_in")
 

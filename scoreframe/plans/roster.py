@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from scoreframe.functions.keys import guessed_id, literal_id, player_address
 from scoreframe.functions.numbers import or_zero
 from scoreframe.functions.text import is_missing
-from scoreframe.operators.columns import is_pending
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import roster_order, with_ordinal
+from scoreframe.operators.working_table import is_pending
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
 

@@ -15,10 +15,10 @@ from scoreframe.functions.scorecards import Term, performance_score, score
 from scoreframe.operators import fantasy, page_readers
 from scoreframe.operators.columns import named, stacked
 from scoreframe.operators.enrichment import UPDATED, page_result
+from scoreframe.operators.enrichment_run import EnrichmentRun
 from scoreframe.operators.keyed import first_per_key, lookup, top_per_key
 from scoreframe.operators.progress import PAGES_PER_BATCH
-from scoreframe.plans.resume import EnrichmentRun
-from scoreframe.sources.careers import working_table
+from scoreframe.operators.working_table import working_table
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output

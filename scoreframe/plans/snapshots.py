@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from scoreframe.functions.numbers import number, whole
 from scoreframe.functions.text import present
 from scoreframe.operators import updates
-from scoreframe.operators.columns import is_pending, typed
 from scoreframe.operators.keyed import first_per_key, with_share
-from scoreframe.sources.careers import CAREERS, working_table
+from scoreframe.operators.working_table import CAREERS, is_pending, typed, working_table
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
 

@@ -12,8 +12,7 @@ from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 from scoreframe import __version__
-from scoreframe.functions.status import RATE_LIMIT_STATUS
-from scoreframe.operators.fetch_log import COOLDOWNS_S, MAX_ATTEMPTS
+from scoreframe.functions.status import COOLDOWNS_S, MAX_ATTEMPTS, RATE_LIMIT_STATUS
 
 USER_AGENT = f"scoreframe/{__version__}"
 TIMEOUT_S = 10
@@ -61,10 +60,10 @@ def fetch_all(
     for request in requests:
         for attempt in range(1, policy.attempts + 1):
             record = _attempt({**request, "attempt": attempt}, transport)
-            made += 1
             limits_in_a_row = limits_in_a_row + 1 if record["status"] == RATE_LIMIT_STATUS else 0
             gave_up = limits_in_a_row >= policy.limits_to_stop
-            yield {**record, "gave_up": gave_up}
+            yield {**record, "request_no": made, "gave_up": gave_up}
+            made += 1
             if gave_up:
                 return
             pause = policy.pause_s if made % policy.requests_per_break else policy.break_s

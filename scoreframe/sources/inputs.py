@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoreframe.functions.numbers import finite
 from scoreframe.functions.status import is_page
+from scoreframe.sources.files import Folder
+from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import SCHEMAS, TRAITS
 
 
@@ -14,9 +16,27 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The files of an input table. A version of it that a job wrote to the same folder wins."""
+    written = Output(spark, data_dir).table(table).newest()
+    return written.path if written else table_path(data_dir, table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of an input table; one that the files lack is null."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(locate(spark, data_dir, table))
+
+
+def read_table_or_nothing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like ``read_table``, but a table that does not exist yet reads as empty."""
+    if Folder(spark, locate(spark, data_dir, table)).has("."):
+        return read_table(spark, data_dir, table)
+    return no_rows(spark, table)
+
+
+def no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """An empty table of a declared schema."""
+    return spark.createDataFrame([], SCHEMAS[table]).limit(0)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ TRAITS = tuple(_TRAITS)
 # The class whose careers have yet to be played.
 CURRENT_CLASS = 2025
 
-_SEASON_TEXTS = "season age team pos g rec rec_yds rec_td rush_yds rush_td av awards".split()
+SEASON_NUMBERS = ("g", "rec", "rec_yds", "rec_td", "rush_yds", "rush_td", "av")
+SEASON_TEXTS = ("season", "age", "team", "pos", *SEASON_NUMBERS, "awards")
 
 SCHEMAS = {
     "player_fetches": schema(
@@ -91,7 +92,7 @@ SCHEMAS = {
         row_idx=INT,
         player_id=TEXT,
         captured_at=TIME,
-        **dict.fromkeys(_SEASON_TEXTS, TEXT),
+        **dict.fromkeys(SEASON_TEXTS, TEXT),
     ),
     "stat_updates": schema(
         update_id=BIGINT,

@@ -185,6 +185,20 @@ def extraction_source_yield(tables):
         yield year, *map(sum, zip(*flags))
 
 
+def season_feed_build(tables):
+    for fetch in tables.rows("player_fetches"):
+        url = re.fullmatch(r"https://stats\.example/players/(.?)/([^/]*)\.htm", fetch["url"])
+        is_player_page = url and url[1] == url[2][:1] and kind(fetch) == "page"
+        table = is_player_page and parse(fetch["html"]).table()
+        rows = [row for row in table.rows if row.section != "thead"] if table else []
+        for row_idx, row in enumerate(rows):
+            about = row.text("year_id", ["th"]), *map(row.text, ("age", "team", "pos"))
+            printed = map(row.text, "g rec rec_yds rec_td rush_yds rush_td av".split())
+            figures = [text and text.replace(",", "") for text in printed]
+            capture = fetch["fetch_id"], row_idx, url[2], fetch["fetched_at"]
+            yield *capture, *about, *figures, row.text("awards")
+
+
 def layout_drift(tables):
     urls, weeks = defaultdict(list), Counter()
     for fetch in tables.rows("player_fetches"):

@@ -3,14 +3,14 @@
 import io
 from urllib.error import HTTPError
 
-from scoreframe.operators.fetch_log import addresses_of
-from scoreframe.plans.crawl import crawl_pages, draft_requests
-from scoreframe.plans.enrich import career_enrich_batch
+from scoreframe.operators.crawl import Crawl
+from scoreframe.plans import drafts, enrich, page_tables, seasons
+from scoreframe.plans import crawl as crawl_job
 from scoreframe.sources import crawler
 from scoreframe.sources.crawler import CrawlPolicy, fetch_all
-from scoreframe.sources.inputs import read_table, table_path
-from tests.odd_rows import GOOD, entry
-from tests.support import Tables
+from scoreframe.sources.outputs import Output
+from tests.odd_rows import DRAFT, PAGES
+from tests.support import assert_same_rows
 
 NO_WAITING = {"pause_s": 0, "break_s": 0, "retry_pause_s": 0, "cooldowns_s": (0,)}
 
@@ -57,23 +57,37 @@ def test_an_http_error_is_an_answer(monkeypatch):
     assert crawler.http_get({"url": "https://stats.example/é b"}) == (429, "slow down")
 
 
-def test_a_stopped_crawl_goes_on_and_its_log_feeds_enrichment(spark, tmp_path):
-    inputs = Tables.write(tmp_path / "in", roster=[entry(n, key) for n, key in enumerate("abcda")])
-    roster, log_dir = read_table(spark, inputs.dir, "roster"), str(tmp_path / "log")
+def test_a_stopped_crawl_goes_on_where_it_was(spark, tmp_path):
+    requests = spark.createDataFrame([(url,) for url in "abcde"], "url string")
     policy = CrawlPolicy(lanes=2, limits_to_stop=1, urls_per_save=1, **NO_WAITING)
 
-    def run(limited_page):
+    def run(limited_urls):
         def site(request):
-            return (429, "") if request["url"].endswith(limited_page) else (200, GOOD)
-
-        return crawl_pages(
-            draft_requests(roster), addresses_of(roster), log_dir, site, policy
-        ).collect()
-
-    assert [row.log for row in run("draft.htm")] == ["draft_pages"]
-    assert sum(row.page_count for row in run("/c.htm")) < 5
-    assert [row.page_count for row in run("no such page")] == [1] * 5
-    ids = [row.fetch_id for row in read_table(spark, log_dir, "player_fetches").collect()]
-    assert len(ids) == len(set(ids)) == 5
-    enriched = career_enrich_batch(spark, log_dir, roster=table_path(inputs.dir, "roster"))
-    assert [row.career_av for row in enriched.collect()] == [7] * 5
+            return 429 if request["url"] in limited_urls else 200, ""
+
+        attempt = Crawl(Output(spark, tmp_path), site, policy)
+        attempt.fetch(requests, "player_fetches")
+        return attempt
+
+    assert run(limited_urls="c").stopped
+    second = run(limited_urls="")
+    assert not second.stopped
+    expected = [(url, 1, int(url == "c")) for url in "abcde"]
+    assert_same_rows(second.summary().select("url", "page_count", "limited"), expected)
+    assert second.read("player_fetches").select("fetch_id").distinct().count() == 6
+
+
+def test_a_league_goes_from_nothing_to_careers_in_one_folder(spark, tmp_path, monkeypatch):
+    draft_page, player_page, folder = DRAFT, PAGES["unclosed"], str(tmp_path)
+
+    def site(request):
+        return 200, draft_page if request["url"].endswith("draft.htm") else player_page
+
+    monkeypatch.setattr(crawl_job, "http_get", site)
+    crawl_job.live_page_crawl(spark, folder, folder, leagues=[7], last_year=2013, pause_s=0)
+    drafts.roster_extend(spark, folder, folder)
+    enriched = enrich.career_enrich_batch(spark, folder, folder)
+    assert_same_rows(enriched.groupBy("career_av").count(), [(6, 3), (None, 1)])
+    page_tables.season_feed_build(spark, folder, folder)
+    careers = seasons.career_rollup(spark, folder)
+    assert_same_rows(careers.select("player_id", "games_played"), [("tenths", 4)])

@@ -58,6 +58,7 @@ TABLE_JOBS = {
     enrich.strict_label_from_pages: slow_enrichment,
     page_tables.extraction_source_yield: slow_enrichment,
     page_tables.layout_drift: slow_enrichment,
+    page_tables.season_feed_build: slow_enrichment,
     resume.career_resume_retry: slow_enrichment,
     resume.career_resume_skip_limited: slow_enrichment,
     resume.career_resume_stop_on_limit: slow_enrichment,
