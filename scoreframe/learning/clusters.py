@@ -36,7 +36,7 @@ def with_clusters(
 
     There are ``k`` clusters unless there are fewer distinct points; they are numbered from 1 by
     their mean of the axis ``order_by``. At most ``unsettled_share`` of the rows lie nearer to the
-    mean of another cluster.
+    mean of another cluster. The grid suits up to three or four axes.
     """
     points = rows.select(*axes).persist()
     try:
@@ -59,13 +59,12 @@ def _settle(
     points: DataFrame, axes: Sequence[str], k: int, unsettled_share: float
 ) -> tuple[Centres, Centres]:
     """Centres that divide the points, and the means of the groups into which they divide them."""
-    mean_point = F.array(*map(F.avg, axes))
     size, centres = _start(points, axes, k)
     if not size:
         return [], []
     point = F.array(*axes)
     summary = [
-        mean_point.alias("mean"),
+        F.array(*map(F.avg, axes)).alias("mean"),
         F.count_if(F.col("index") != F.col("before")).alias("moved"),
         F.max(F.struct("gap", point.alias("point"))).alias("worst"),
         (F.min(point) != F.max(point)).alias("divisible"),
@@ -73,9 +72,8 @@ def _settle(
     divided_by = None
     for _ in range(_MAX_STEPS):
         before = _nearest(axes, divided_by or centres)["index"].alias("before")
-        assigned = points.select(
-            "*", _nearest(axes, centres).alias("now"), before
-        ).select("*", "now.*")
+        now = _nearest(axes, centres).alias("now")
+        assigned = points.select("*", before, now).select("*", "now.*")
         groups = sorted(assigned.groupBy("index").agg(*summary).collect())
         if divided_by and sum(group.moved for group in groups) <= unsettled_share * size:
             return divided_by, centres

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe.functions.numbers import or_zero
 from scoreframe.operators.columns import stacked
 from scoreframe.operators.keyed import lookup
 from scoreframe.sources.workspace import materialize
@@ -37,17 +38,16 @@ def additive_effects(
     both = stacked({"kind": F.lit(factor), "name": F.col(factor)} for factor in factors)
     levels = cells.select("entries", "total", both).groupBy("kind", "name").agg(*sums)
 
-    level_count, mean = levels.agg(
-        F.count("*"), F.try_divide(F.sum("total"), F.sum("entries"))
-    ).first()
-    centred = cells.withColumn("total", F.col("total") - F.col("entries") * (mean or 0))
+    overall_mean = or_zero(F.try_divide(F.sum("total"), F.sum("entries")))
+    level_count, mean = levels.agg(F.count("*"), overall_mean).first()
+    centred = cells.withColumn("total", F.col("total") - F.col("entries") * mean)
     solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
     return levels.join(solve(centred, factors, penalty), ["kind", "name"]).select(
         "kind",
         "name",
         "entries",
         (F.col("total") / F.col("entries")).alias("raw"),
-        (F.col("effect") + (mean or 0)).alias("adjusted"),
+        (F.col("effect") + mean).alias("adjusted"),
     )
 
 

@@ -38,9 +38,8 @@ def with_metrics(rows: DataFrame, inputs: Sequence[str], chosen: Sequence[Formul
         F.lit(json.dumps([formula._asdict() for formula in chosen])),
         "array<struct<metric string, left int, operator string, right int>>",
     )
-    left, right, operator = F.col("_inputs")[F.col("left")], F.col("_inputs")[
-        F.col("right")
-    ], F.col("operator")
+    left, right = F.get("_inputs", F.col("left")), F.get("_inputs", F.col("right"))
+    operator = F.col("operator")
     value = F.when(operator == "*", left * right).when(operator == "/", F.try_divide(left, right))
     return (
         rows.withColumn("_inputs", F.array(*inputs))

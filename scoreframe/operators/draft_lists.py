@@ -67,9 +67,8 @@ def coverage(listings: DataFrame, lists: DataFrame, first_year: int, last_year:
     expected = drafts_of(listings, first_year, last_year)
     fetched = listings.where(F.col("draft_year").between(first_year, last_year))
     outcomes = lists.select(*DRAFT, "outcome", F.array_size("receivers").alias("receivers"))
-    facts = expected.unionByName(
-        fetched.select(*DRAFT, "listing_id"), allowMissingColumns=True
-    ).unionByName(outcomes, allowMissingColumns=True)
+    facts = expected.unionByName(fetched.select(*DRAFT, "listing_id"), allowMissingColumns=True)
+    facts = facts.unionByName(outcomes, allowMissingColumns=True)
     return facts.groupBy(*DRAFT).agg(
         F.count("listing_id").alias("fetches"),
         F.coalesce(F.max("outcome"), F.lit("not fetched")).alias("outcome"),

@@ -17,7 +17,7 @@ from scoreframe.operators.keyed import last_per_key
 ARRIVAL_ORDER = ("fetched_at", "fetch_id")
 TRY_ORDER = ("attempt", "fetch_id")
 
-# The most 64-bit words of a bitmap of ids that are broadcast: about 128 MB as a hash table.
+# The most 64-bit words of a bitmap of ids that are broadcast: some 200 MB as a hash table.
 MAX_BROADCAST_WORDS = 4_000_000
 
 
@@ -47,23 +47,18 @@ def rows_with_ids(
 ) -> DataFrame:
     """The rows of a log whose unique ``key`` is among those of ``chosen``.
 
-    The chosen ids are broadcast, so that the log is filtered where it is read. They go as a plain
-    list if ``at_most`` or the size of the log proves them few. Otherwise they are packed 64 to a
-    word, which covers a log of 250 million consecutive ids. Beyond that the log is shuffled by its
-    key, which no hot url can skew.
+    The chosen ids are packed 64 to a word and broadcast, so that the log is filtered where it is
+    read. That needs a bound on the words: ``at_most`` chosen rows, or else the log's span of ids,
+    which may reach 250 million. Beyond it the log is shuffled by its key, which cannot be skewed.
     """
-    ids, word, bit = chosen.select(key), F.shiftright(key, 6), F.expr(
-        f"shiftleft(1L, int({key} & 63))"
-    )
+    word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
     if at_most is None or at_most > MAX_BROADCAST_WORDS:
-        at_most, words = log.agg(F.count("*"), F.max(word) - F.min(word) + 1).first()
-    if at_most <= MAX_BROADCAST_WORDS:
-        return log.join(F.broadcast(ids), key, "left_semi")
-    if words <= MAX_BROADCAST_WORDS:
-        bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        return log.join(F.broadcast(bitmap), is_set, "left_semi")
-    return log.join(ids.distinct().hint("shuffle_hash"), key, "left_semi")
+        at_most = log.agg(F.least(F.count("*"), F.max(word) - F.min(word) + 1)).first()[0]
+    if at_most > MAX_BROADCAST_WORDS:
+        return log.join(chosen.select(key).distinct(), key, "left_semi")
+    bitmap = chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return log.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def count_kinds() -> list[Column]:

@@ -49,10 +49,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution splits a hot key of ``rows`` only if both sides of the join come straight
     from a shuffle, which a table that was just grouped by the same keys does not. Joining on the
     keys wrapped in a struct gives both sides a shuffle of their own. Null, often the hottest key of
-    all, is salted outright.
+    all, is salted outright with the first column of ``rows``.
     """
     has_key = reduce(and_, map(F.isnotnull, keys))
-    salt = F.when(~has_key, F.hash(*map(quoted, rows.columns)))
+    salt = F.when(~has_key, F.hash(quoted(rows.columns[0])))
     asking = rows.withColumn("_wanted", F.struct(*keys, salt.alias("_salt")))
     offered = F.struct(*keys, F.lit(None).cast("int").alias("_salt"))
     offering = table.where(has_key).withColumn("_offered", offered).drop(*keys)

@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe import __version__
 from scoreframe.operators.fetch_log import rows_with_ids
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.sources.outputs import OutputTable
@@ -25,8 +26,8 @@ PAGES_PER_BATCH = 100_000_000
 class SavedProgress:
     """What one reader has found in the pages of one fetch log, saved batch by batch.
 
-    A stored fetch never changes, so its result stays valid for every later run, whichever rows that
-    run is working on. ``log_name`` keeps the batches of different fetch logs apart.
+    A stored fetch never changes, so its result stays valid for every later run of the same release,
+    whichever rows it works on. ``log_name`` keeps the batches of different fetch logs apart.
     """
 
     batches: OutputTable
@@ -40,7 +41,8 @@ class SavedProgress:
         Only pages without a saved result are read. ``at_most`` bounds the number of wanted fetches.
         """
         to_read, ranges = wanted.select("fetch_id"), [F.lit(True)]
-        saved = self.batches.versions_with(log=self.log_name)
+        facts = {"log": self.log_name, "release": __version__}
+        saved = self.batches.versions_with(**facts)
         if saved:
             to_read = to_read.join(self.batches.read(saved), "fetch_id", "left_anti")
         if saved or at_most > self.pages_per_batch:
@@ -48,9 +50,9 @@ class SavedProgress:
             ranges = _id_ranges(to_read, self.pages_per_batch)
         for number, in_range in enumerate(ranges, 1):
             pages = rows_with_ids(fetches.where(in_range), to_read.where(in_range), at_most=at_most)
-            self.batches.publish(self.reader(pages.select("fetch_id", "html")), log=self.log_name)
+            self.batches.publish(self.reader(pages.select("fetch_id", "html")), **facts)
             log.info("Saved batch %d of %d", number, len(ranges))
-        return self.batches.read(self.batches.versions_with(log=self.log_name))
+        return self.batches.read(self.batches.versions_with(**facts))
 
 
 def _id_ranges(fetches: DataFrame, size: int) -> list[Column]:

@@ -39,15 +39,23 @@ def read_entries(
     return ensure_columns(rows, SCHEMAS[table])
 
 
-def working_table(output: Output, data_dir: str, location: str | None = None) -> DataFrame:
-    """The careers that a job starts from.
+def working_location(output: Output, data_dir: str, location: str | None = None) -> str:
+    """Where the careers are that a job starts from.
 
-    They are those at ``location``, else those that the last job left in the output folder, else the
-    input table ``saved_careers``.
+    That is ``location``, else the table that the last job left in the output folder, else the input
+    table ``saved_careers``.
     """
+    if location is not None:
+        return str(location)
     left_behind = output.table(CAREERS)
-    if location is None and left_behind.newest():
-        location = left_behind.location
+    if left_behind.newest():
+        return left_behind.location
+    return locate(output.spark, data_dir, "saved_careers")
+
+
+def working_table(output: Output, data_dir: str, location: str | None = None) -> DataFrame:
+    """The careers at the ``working_location``."""
+    location = working_location(output, data_dir, location)
     return read_entries(output.spark, data_dir, "saved_careers", location)
 
 

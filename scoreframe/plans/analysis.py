@@ -98,7 +98,7 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         hits = count_true(kind[rate] >= F.col(mark) for rate, mark in zip(RATES, mark_names))
         return hits >= F.col("min_hits")
 
-    passed = careers_where(passes)
+    passed, proven = careers_where(passes), careers_where(lambda kind: kind["proven"])
     passed_proven = careers_where(lambda kind: passes(kind) & kind["proven"])
     return summary.select("kinds", stacked(rules)).select(
         *mark_names,
@@ -106,9 +106,7 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         passed.alias("passed"),
         passed_proven.alias("passed_proven"),
         F.try_divide(passed_proven, passed).alias("rule_precision"),
-        F.try_divide(
-            passed_proven, careers_where(lambda kind: kind["proven"])
-        ).alias("rule_recall"),
+        F.try_divide(passed_proven, proven).alias("rule_recall"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from scoreframe.operators.enrichment import (
 from scoreframe.operators.ordering import with_ordinal
 from scoreframe.operators.page_readers import career_summary, request_error
 from scoreframe.sources.formats import CSV
-from scoreframe.sources.inputs import read_table, read_table_or_nothing
+from scoreframe.sources.inputs import fingerprints, read_table, read_table_or_nothing
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import RESULTS
 from scoreframe.sources.workspace import materialize
@@ -119,13 +121,15 @@ def draft_to_scores(
     """Run the whole chain: draft pages to roster, player pages to careers, careers to scores.
 
     Each stage writes a table (``stage_roster``, ``stage_careers``, ``stage_scores``) that the next
-    one reads. A restart in the same ``out_dir`` with the same arguments skips finished stages.
+    one reads. A restart in the same ``out_dir`` skips the finished stages whose inputs are the
+    same.
     """
     output = Output(spark, out_dir)
-    arguments = {"data_dir": str(data_dir), "years": [first_year, last_year]}
+    years = [first_year, last_year]
+    inputs = fingerprints(spark, data_dir, "draft_pages", "player_fetches")
 
-    def stage(name: str, build) -> DataFrame:
-        return output.table(name).publish_once(build, **arguments)
+    def stage(name: str, build: Callable[[], DataFrame], made_from: list[str]) -> DataFrame:
+        return output.table(name).publish_once(build, inputs=made_from, years=years)
 
     def roster() -> DataFrame:
         listings = read_table(spark, data_dir, "draft_pages")
@@ -133,15 +137,16 @@ def draft_to_scores(
 
     def careers() -> DataFrame:
         fetches = read_table(spark, data_dir, "player_fetches")
-        visited = visit_all(stage("stage_roster", roster), fetches, career_summary)
+        visited = visit_all(stage("stage_roster", roster, inputs[:1]), fetches, career_summary)
         results = {name: page_result(name) for name in RESULTS}
         results["note"] = F.when(~was_limited(), visit_note(request_error))
         return visited.withColumns(results).drop(*VISIT_COLUMNS)
 
     def scores() -> DataFrame:
-        return stage("stage_careers", careers).withColumn("performance_score", performance_score())
+        enriched = stage("stage_careers", careers, inputs)
+        return enriched.withColumn("performance_score", performance_score())
 
-    return stage("stage_scores", scores).select(
+    return stage("stage_scores", scores, inputs).select(
         *DRAFT,
         "row_no",
         "player_id",

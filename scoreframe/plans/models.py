@@ -100,11 +100,8 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         regression = LinearRegression(labelCol="actual_av", solver="normal", regParam=0.1)
         predicted = regression.fit(learning).transform(players)
-    return predicted.select(
-        "player_id", "first_season", "role", "actual_av", F.round(
-            "prediction", 6
-        ).alias("predicted_av")
-    )
+    forecast = F.round("prediction", 6).alias("predicted_av")
+    return predicted.select("player_id", "first_season", "role", "actual_av", forecast)
 
 
 def receiver_archetypes(spark: SparkSession, data_dir: str, *, types: int = 5) -> DataFrame:
@@ -192,13 +189,14 @@ def hidden_metric_discovery(
     ranking = top_per_key(rated, ["known_at"], strongest, len(candidates))
     ranking = Output(spark, out_dir).table("metric_ranking").publish(ranking, CSV)
 
-    # The ranking has one row per formula, however many careers there are.
-    chosen = F.broadcast(ranking.where(F.col("place") <= best))
-    signal = F.signum("learned_correlation") * F.try_divide(
-        F.col("value") - F.col("mean"), "deviation"
-    )
-    current = metrics.with_metrics(entries.where(year == current_class), inputs, candidates)
-    return current.join(chosen, "metric").select(
+    chosen = ranking.where(F.col("place") <= best)
+    # These are the best of each of the two stages, however many careers there are.
+    names = {row.metric for row in chosen.collect()}
+    applied = [formula for formula in candidates if formula.metric in names]
+    deviations = F.try_divide(F.col("value") - F.col("mean"), "deviation")
+    signal = F.signum("learned_correlation") * deviations
+    current = metrics.with_metrics(entries.where(year == current_class), inputs, applied)
+    return current.join(F.broadcast(chosen), "metric").select(
         "entry_id",
         "known_at",
         "place",

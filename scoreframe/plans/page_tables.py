@@ -214,7 +214,7 @@ def extraction_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
         outline = document(tables=None, sections=["tfoot"], containers=True)
         return pages.withColumn("doc", outline).withColumns(sources).drop("html", "doc")
 
-    roster = read_table(spark, data_dir, "roster").select("draft_year", "player_id")
+    roster = read_table(spark, data_dir, "roster").select("entry_id", "draft_year", "player_id")
     visited = visit_all(roster, read_table(spark, data_dir, "player_fetches"), offered_sources)
     return visited.groupBy("draft_year").agg(
         F.count("*").alias("entries"),

@@ -33,8 +33,10 @@ from scoreframe.operators.enrichment_run import EnrichmentRun
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS
 from scoreframe.operators.progress import PAGES_PER_BATCH
-from scoreframe.operators.working_table import CAREERS, is_pending, typed
+from scoreframe.operators.working_table import CAREERS, is_pending, typed, working_location
+from scoreframe.sources.files import Folder
 from scoreframe.sources.formats import CSV
+from scoreframe.sources.inputs import fingerprints
 from scoreframe.sources.schemas import RESULTS
 
 log = logging.getLogger(__name__)
@@ -180,10 +182,12 @@ def resume_across_crawls(
     """
     run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
     rows = run.start(careers).withColumn("done_in", F.when(~is_pending(), 0))
+    start = Folder(spark, working_location(run.output, data_dir, careers))
+    inputs = [start.fingerprint(), *fingerprints(spark, data_dir, "player_fetches")]
     ends, pending = [*crawl_ends, None], []
     for run_no, end in enumerate(ends, 1):
         name = f"careers_run_{run_no}"
-        arguments = {"data_dir": str(data_dir), "careers": careers, "ends": ends[:run_no]}
+        arguments = {"inputs": inputs, "ends": ends[:run_no]}
         snapshot = run.output.table(name).newest()
         if snapshot and snapshot.facts["arguments"] == arguments:
             rows = run.output.table(name).read([snapshot])

@@ -13,7 +13,7 @@ from scoreframe.functions.text import is_missing
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import roster_order, with_ordinal
 from scoreframe.operators.working_table import is_pending
-from scoreframe.sources.inputs import read_table
+from scoreframe.sources.inputs import fingerprints, read_table
 from scoreframe.sources.outputs import Output
 
 # The figures that a finished row of the working table must have to need no further fetch.
@@ -100,7 +100,7 @@ def checkpoint_batches(
     writes together. A restart goes on after the last batch that was written.
     """
     table = Output(spark, out_dir).table("roster_batches")
-    arguments = {"data_dir": str(data_dir), "batch_size": batch_size}
+    arguments = {"inputs": fingerprints(spark, data_dir, "roster"), "batch_size": batch_size}
     numbered, row_count = with_ordinal(read_table(spark, data_dir, "roster"), [roster_order()])
     ordinal, batch_no = F.col("ordinal"), F.col("batch_no")
     batches = numbered.withColumns(

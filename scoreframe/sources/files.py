@@ -25,6 +25,11 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._fs.exists(self._path(name))
 
+    def fingerprint(self) -> str:
+        """The path with its number of files and bytes, which tells when data has been added."""
+        content = self._fs.getContentSummary(self._root)
+        return f"{self._root.toString()}: {content.getFileCount()} files, {content.getLength()} B"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(name))

@@ -22,6 +22,11 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
     return written.path if written else table_path(data_dir, table)
 
 
+def fingerprints(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
+    """Facts to store with a result, by which a restart knows whether its inputs are the same."""
+    return [Folder(spark, locate(spark, data_dir, table)).fingerprint() for table in tables]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The declared columns of an input table; one that the files lack is null."""
     return spark.read.schema(SCHEMAS[table]).parquet(locate(spark, data_dir, table))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_page
-from scoreframe.operators.fetch_log import ARRIVAL_ORDER, responses
+from scoreframe.operators.fetch_log import ARRIVAL_ORDER, responses, rows_with_ids
 from scoreframe.operators.keyed import last_per_key
 from scoreframe.operators.page_readers import av_and_games_anywhere
 from scoreframe.operators.sheets import (
@@ -43,17 +43,14 @@ def stream_page_enrich(
         roster = read_table(pages.sparkSession, data_dir, "roster")
         players = roster.select("player_id").distinct().withColumn("url", player_address())
         newest = responses(pages.select("url", *ARRIVAL_ORDER), players.select("url"))
-        chosen = pages.join(newest.select("fetch_id"), "fetch_id", "left_semi")
-        results = av_and_games_anywhere(chosen)
-        return results.join(players, "url", "left").select(
-            "player_id", *results.drop("url").columns
-        )
+        results = av_and_games_anywhere(rows_with_ids(pages, newest))
+        identified = results.join(players, "url", "left")
+        return identified.select("player_id", *results.drop("url").columns)
 
     fetches = stream_table(spark, data_dir, "player_fetches", files_per_batch)
     table = UpsertTable(Output(spark, out_dir).table("live_careers"), ["player_id"], ARRIVAL_ORDER)
-    return table.follow(
-        fetches.where(is_page()).select("url", *ARRIVAL_ORDER, "html"), newest_results
-    )
+    arriving = fetches.where(is_page()).select("url", "fetch_id", "fetched_at", "html")
+    return table.follow(arriving, newest_results)
 
 
 def stream_patch_upsert(
@@ -85,9 +82,8 @@ def stream_career_rollup(
     """
     output = Output(spark, out_dir)
     captures = UpsertTable(output.table("live_captures"), CAPTURE, ["captured_at"])
-    seasons = UpsertTable(
-        output.table("live_seasons"), [*CAPTURE, "season"], [F.bitwise_not("row_idx")]
-    )
+    top_row_last = [-F.col("row_idx").cast("bigint")]
+    seasons = UpsertTable(output.table("live_seasons"), [*CAPTURE, "season"], top_row_last)
     totals = UpsertTable(output.table("live_totals"), ["player_id"], CAPTURE_ORDER)
 
     def new_totals(rows: DataFrame, batch_id: int) -> DataFrame:

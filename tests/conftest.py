@@ -2,12 +2,14 @@
 
 import os
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from scoreframe.session import get_session
 from scoreframe.sources.formats import Format
 from tests.odd_rows import ODD_ROWS
+from tests.scramble import scramble
 from tests.support import Tables
 
 
@@ -16,7 +18,7 @@ def pytest_addoption(parser):
         "--tables",
         default="mixed",
         help="comma-separated inputs to compare the jobs on: mixed (sf0.01 plus odd rows), empty, "
-        "or the name of a folder in TEST_DATA_DIR",
+        "scrambled (with any suffix as a seed), or the name of a folder in TEST_DATA_DIR",
     )
 
 
@@ -54,6 +56,10 @@ def tables(request, data_root, tmp_path_factory):
         generated = Tables(data_root / "sf0.01")
         rows = {table: generated.rows(table) + odd for table, odd in ODD_ROWS.items()}
         return Tables.write(tmp_path_factory.mktemp("mixed"), **rows)
+    if request.param.startswith("scrambled"):
+        generated, random = Tables(data_root / "sf0.01"), Random(request.param)
+        rows = {table: scramble(table, generated.rows(table), random) for table in ODD_ROWS}
+        return Tables.write(tmp_path_factory.mktemp("scrambled"), **rows)
     return Tables(data_root / request.param)
 
 

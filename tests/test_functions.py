@@ -93,9 +93,8 @@ def test_keys_from_names(spark):
         "Devin Marlow Jr.": [None, "MarlDe00"],
         "Marlow": [None, None],
     }
-    assert evaluate(
-        spark, lambda v: F.array(keys.literal_id(v), keys.guessed_id(v)), cases
-    ) == cases
+    found = evaluate(spark, lambda v: F.array(keys.literal_id(v), keys.guessed_id(v)), cases)
+    assert found == cases
 
 
 # AV, games, receptions, yards, touchdowns, Pro Bowls and All-Pros of ten careers, then their three

@@ -103,9 +103,8 @@ def test_an_unreadable_page_affects_only_its_own_row(spark):
     endless_entity = table((2015, "&#" + "9" * 5000 + ";", 1))
     raw = [(1, GOOD.encode()), (2, endless_entity.encode()), (3, b"\xff\xfe" + GOOD.encode())]
     pages = spark.createDataFrame(raw, "id int, html binary").coalesce(1)
-    good, unreadable, bad_bytes = av_and_games(
-        pages.withColumn("html", F.col("html").cast("string"))
-    ).collect()
+    pages = pages.withColumn("html", F.col("html").cast("string"))
+    good, unreadable, bad_bytes = av_and_games(pages).collect()
     assert good[1:] == bad_bytes[1:] == (7, 16, "Success")
     assert unreadable.career_av is None
     assert unreadable.note.startswith("Unreadable page")

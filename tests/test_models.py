@@ -154,9 +154,8 @@ def test_archetypes_are_settled_clusters_whatever_the_row_order(spark, tables, t
     ids=["one point", "three points", "a heap and an outlier"],
 )
 def test_no_cluster_stays_empty(spark, points):
-    rows = with_clusters(
-        spark.createDataFrame(points, "x double, y double"), "xy", 5, "y"
-    ).collect()
+    frame = spark.createDataFrame(points, "x double, y double")
+    rows = with_clusters(frame, ["x", "y"], 5, order_by="y").collect()
     check_clusters([r[:2] for r in rows], [r.cluster for r in rows], [r.distance for r in rows])
 
 
@@ -171,9 +170,8 @@ def ridge_effects(rows):
     penalised = np.vstack([design, np.sqrt(10) * np.eye(len(levels))])
     effects = np.linalg.lstsq(penalised, np.r_[outcome - outcome.mean(), np.zeros(len(levels))])[0]
     for level, members, effect in zip(levels, design.T, effects):
-        yield *level, int(members.sum()), float(
-            outcome[members].mean()
-        ), float(outcome.mean() + effect)
+        raw, adjusted = outcome[members].mean(), outcome.mean() + effect
+        yield *level, int(members.sum()), float(raw), float(adjusted)
 
 
 def test_effects_are_the_penalised_least_squares(spark, tables):
@@ -240,9 +238,8 @@ def test_discovery_finds_a_planted_metric_and_it_holds_up(spark, tmp_path):
     assert set(best[0].metric.split(" / ")) == {"vertical_in", "weight_lb"}
     assert abs(best[0].held_out_correlation) > 0.7
     ratios = {row["entry_id"]: row["vertical_in"] / row["weight_lb"] for row in prospects}
-    assert np.corrcoef(
-        [(row.signal, ratios[row.entry_id]) for row in best], rowvar=False
-    )[0, 1] > 0.9
+    pairs = [(row.signal, ratios[row.entry_id]) for row in best]
+    assert np.corrcoef(pairs, rowvar=False)[0, 1] > 0.9
 
 
 def test_discovered_metrics_hold_up_on_later_classes(spark, large, tmp_path):
@@ -282,9 +279,8 @@ def test_coverage_estimates_are_close(spark, tables):
 @pytest.mark.parametrize("share", [0.01, 0.05])
 def test_hot_urls_are_all_found_and_cold_ones_are_not(spark, large, share):
     counts = Counter(large.arrow("player_fetches")["url"].to_pylist())
-    rows, hot = crawl_log.approx_hot_urls(
-        spark, large.dir, min_share=share
-    ).collect(), share * counts.total()
+    rows = crawl_log.approx_hot_urls(spark, large.dir, min_share=share).collect()
+    hot = share * counts.total()
     assert {url for url, count in counts.items() if count >= hot} <= {row.url for row in rows}
     for url, estimate, total in rows:
         assert counts[url] >= hot / 2

@@ -56,16 +56,14 @@ def test_a_hot_key_is_split_for_totals_and_predecessors(skewed):
     assert_same_rows(previous, skewed.select("id", F.lag("time").over(by_key)))
 
 
-@pytest.mark.parametrize(
-    ("limit", "join"), [(6000, "Broadcast"), (100, "Broadcast"), (9, "Shuffled")]
-)
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_chosen_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, join):
     monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", limit)
     log = spark.range(-3000, 3000).toDF("fetch_id")
     chosen = log.where("fetch_id % 7 = 0")
     found = fetch_log.rows_with_ids(log, chosen.union(chosen))
     assert_same_rows(found, chosen)
-    assert f"{join}HashJoin" in plan_of(found)
+    assert join in plan_of(found)
     assert ("bit_or" in plan_of(found)) == (limit == 100)
 
 

@@ -94,7 +94,7 @@ def test_a_half_written_snapshot_is_never_read(spark, write_inputs, output, cras
     assert len(list(output.table("careers_run_1").versions())) == 1
 
 
-def test_a_restart_skips_the_finished_stages(spark, write_inputs, output, crash_at):
+def test_a_restart_skips_the_stages_that_still_hold(spark, write_inputs, output, crash_at):
     inputs = write_inputs(draft_pages=LISTINGS, player_fetches=[fetch(1, "tenths", GOOD)])
     crash_at("stage_scores")
     with pytest.raises(RuntimeError):
@@ -104,6 +104,12 @@ def test_a_restart_skips_the_finished_stages(spark, write_inputs, output, crash_
     for stage in ("stage_roster", "stage_careers", "stage_scores"):
         assert len(list(output.table(stage).versions())) == 1
 
+    refetched = [fetch(1, "tenths", GOOD), fetch(2, "tenths", status=404)]
+    inputs = write_inputs(draft_pages=LISTINGS, player_fetches=refetched)
+    result = drafts.draft_to_scores(spark, inputs.dir, output.location)
+    assert_same_rows(result, slow_drafts.draft_to_scores(inputs))
+    assert len(list(output.table("stage_roster").versions())) == 1
+
 
 def test_batches_are_neither_lost_nor_repeated(spark, write_inputs, output, crash_at):
     inputs = write_inputs(roster=[entry(number) for number in range(90)])
