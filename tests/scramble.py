@@ -43,7 +43,9 @@ def scramble(table: str, rows: list[dict], random: Random) -> list[dict]:
             return value[: random.randrange(len(value))]
         return random.choice(donors)[name]
 
-    rows = [{name: changed(name, value) for name, value in row.items()} for row in rows]
+    # Rows with the same key have to stay copies of each other, so each is damaged only once.
+    originals = {tuple(row[key] for key in keys): row for row in rows}.values()
+    rows = [{name: changed(name, value) for name, value in row.items()} for row in originals]
     if table in MAY_HAVE_COPIES:
         rows += random.choices(rows[:50], k=len(rows) // 2)
     random.shuffle(rows)
