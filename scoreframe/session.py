@@ -19,6 +19,9 @@ DEFAULTS = {
     # Pages compress about tenfold: a small file or shuffle is still worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The JVM never compiles a longer method, and reading many dirty columns at once generates some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
