@@ -17,7 +17,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 def without_byte_order_mark(line: Column | str) -> Column:
     """The line without the mark that some tools put in front of a file."""
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\ufeff", "")
 
 
 def raw_fields(line: Column | str) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from html import unescape
+from operator import itemgetter
 
 from scoreframe.markup.tags import ANY_TAG, FLAGS, tag_pattern
 
@@ -97,8 +98,14 @@ class Outline:
         return list(self._blocks(_DIV))
 
     @cached_property
-    def _outermost_divs(self) -> list[Block]:
-        return [div for div in self.divs if not div.depth]
+    def _container_changes(self) -> list[tuple[int, str | None]]:
+        """Each place at which another id becomes that of the innermost named div, in order."""
+        changes, ids = [(0, None)], [None]
+        for div in self.divs:
+            outer = ids[div.depth]
+            ids[div.depth + 1 :] = [outer if div.id is None else div.id]
+            changes += (div.start, ids[-1]), (div.end + 1, outer)
+        return sorted(changes, key=itemgetter(0))
 
     @cached_property
     def comment_places(self) -> list[int]:
@@ -107,13 +114,8 @@ class Outline:
 
     def container_id(self, place: int) -> str | None:
         """The id of the innermost div around a place that has one."""
-        divs, nearest = self._outermost_divs, None
-        while started := bisect_right(divs, place, key=lambda div: div.start):
-            div = divs[started - 1]
-            if div.end < place:
-                break
-            divs, nearest = div.inner, nearest if div.id is None else div.id
-        return nearest
+        changes = self._container_changes
+        return changes[bisect_right(changes, place, key=itemgetter(0)) - 1][1]
 
     def first_comment_no(self, div: Block) -> int | None:
         """The number, from 1, of the first comment in a div."""

@@ -70,9 +70,8 @@ def checked_av_and_games(pages: DataFrame) -> DataFrame:
     """AV and games from the visible season table, telling a career without numbers from zero."""
     summed = _with_totals(pages, AV_AND_GAMES, VISIBLE)
     note = _table_fault().when(_no_numbers(), status.NO_VALID_DATA_EXAMPLES)
-    return summed.select(
-        *_passed(pages), *AV_AND_GAMES, note.otherwise(status.SUCCESS).alias("note")
-    )
+    note = note.otherwise(status.SUCCESS)
+    return summed.select(*_passed(pages), *AV_AND_GAMES, note.alias("note"))
 
 
 def av_and_games_anywhere(pages: DataFrame) -> DataFrame:
@@ -184,17 +183,16 @@ def footer_av_and_snap_games(pages: DataFrame) -> DataFrame:
     ``gaps`` lists which of the two tables or footers are absent.
     """
     tables = {name: find_table(F.col("doc"), name, VISIBLE) for name in (SEASON_TABLE, SNAP_TABLE)}
-    gaps = [
-        F.when(table.isNull(), f"no table {name}").when(
-            footer(table).isNull(), f"no footer in {name}"
-        )
-        for name, table in tables.items()
-    ]
+
+    def gap(name: str) -> Column:
+        no_table = F.when(tables[name].isNull(), f"no table {name}")
+        return no_table.when(footer(tables[name]).isNull(), f"no footer in {name}")
+
     return _with_footer(pages, tables=list(tables)).select(
         *_passed(pages),
         cell_whole(F.col("footer"), "av").alias("career_av"),
         cell_whole(footer(tables[SNAP_TABLE]), "g").alias("games_played"),
-        F.array_compact(F.array(*gaps)).alias("gaps"),
+        F.array_compact(F.array(*map(gap, tables))).alias("gaps"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreframe.functions.arrays import index_of
 from scoreframe.functions.numbers import or_zero
 from scoreframe.functions.text import flag, present
 from scoreframe.operators.columns import assign
@@ -72,7 +73,7 @@ def patch(careers: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _entry(stats: str, name: str) -> Column:
     """The first entry of a list of stats that has this name, else null."""
-    return F.get(stats, (F.array_position(F.col(stats)["stat"], name) - 1).cast("int"))
+    return F.get(stats, index_of(F.col(stats)["stat"], name))
 
 
 def _stored(name: str, text: Column) -> Column:

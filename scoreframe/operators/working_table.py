@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -12,7 +16,7 @@ from scoreframe.operators.columns import ensure_columns, quoted
 from scoreframe.operators.ordering import with_ordinal
 from scoreframe.sources.inputs import locate
 from scoreframe.sources.outputs import Output, OutputTable
-from scoreframe.sources.schemas import FIGURES, INT, LEGACY_HEADERS, RATES, SCHEMAS, TEXT
+from scoreframe.sources.schemas import FIGURES, INT, LEGACY_HEADERS, RATES, SCHEMAS
 
 # The output table that every enrichment job writes and the next one goes on from.
 CAREERS = "careers"
@@ -65,10 +69,11 @@ def read_careers_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are found by header name. A file without entry ids is numbered by year and pick.
     """
     rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
-    headers = [name.removeprefix("﻿").lower() for name in rows.columns]
-    rows = rows.toDF(*[LEGACY_HEADERS.get(name, name) for name in headers])
-    typed = [f for f in SCHEMAS["saved_careers"] if f.name in rows.columns and f.dataType != TEXT]
-    rows = rows.withColumns({field.name: _parse(field.name, field.dataType) for field in typed})
+    headers = [name.removeprefix("\ufeff").lower() for name in rows.columns]
+    renames = {old: new for old, new in LEGACY_HEADERS.items() if new not in headers}
+    rows = rows.toDF(*[renames.get(name, name) for name in headers])
+    kinds = {field.name: field.dataType for field in SCHEMAS["saved_careers"]}
+    rows = rows.withColumns({n: _parse(n, kinds[n]) for n in rows.columns if n in kinds})
     if "entry_id" not in rows.columns:
         slot = [name for name in ("draft_year", "pick") if name in rows.columns]
         order = [quoted(name).asc_nulls_last() for name in dict.fromkeys(slot + rows.columns)]
@@ -96,10 +101,7 @@ def typed(*names: str, computed: Column | None = None) -> list[Column]:
 
 def is_pending(required: Sequence[str] = ("career_av",)) -> Column:
     """Whether a row of the working table still lacks any of the required figures."""
-    pending = is_missing(required[0])
-    for name in required[1:]:
-        pending |= is_missing(name)
-    return pending
+    return reduce(or_, map(is_missing, required))
 
 
 def _parse(column: str, kind: DataType) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,32 +119,28 @@ def draft_to_scores(
     """Run the whole chain: draft pages to roster, player pages to careers, careers to scores.
 
     Each stage writes a table (``stage_roster``, ``stage_careers``, ``stage_scores``) that the next
-    one reads. A restart in the same ``out_dir`` skips the finished stages whose inputs are the
-    same.
+    one reads. A restart in the same ``out_dir`` skips a finished stage unless its input changed.
     """
     output = Output(spark, out_dir)
+    listings = read_table(spark, data_dir, "draft_pages")
+    fetches = read_table(spark, data_dir, "player_fetches")
     years = [first_year, last_year]
     inputs = fingerprints(spark, data_dir, "draft_pages", "player_fetches")
 
-    def stage(name: str, build: Callable[[], DataFrame], made_from: list[str]) -> DataFrame:
-        return output.table(name).publish_once(build, inputs=made_from, years=years)
-
-    def roster() -> DataFrame:
-        listings = read_table(spark, data_dir, "draft_pages")
-        return draft_lists.receiver_rows(draft_lists.latest_lists(listings, first_year, last_year))
-
-    def careers() -> DataFrame:
-        fetches = read_table(spark, data_dir, "player_fetches")
-        visited = visit_all(stage("stage_roster", roster, inputs[:1]), fetches, career_summary)
-        results = {name: page_result(name) for name in RESULTS}
-        results["note"] = F.when(~was_limited(), visit_note(request_error))
-        return visited.withColumns(results).drop(*VISIT_COLUMNS)
-
-    def scores() -> DataFrame:
-        enriched = stage("stage_careers", careers, inputs)
-        return enriched.withColumn("performance_score", performance_score())
-
-    return stage("stage_scores", scores, inputs).select(
+    roster = output.table("stage_roster").publish_once(
+        lambda: draft_lists.receiver_rows(draft_lists.latest_lists(listings, *years)),
+        inputs=inputs[:1],
+        years=years,
+    )
+    careers = output.table("stage_careers").publish_once(
+        lambda: _with_careers(roster, fetches), inputs=inputs, years=years
+    )
+    scores = output.table("stage_scores").publish_once(
+        lambda: careers.withColumn("performance_score", performance_score()),
+        inputs=inputs,
+        years=years,
+    )
+    return scores.select(
         *DRAFT,
         "row_no",
         "player_id",
@@ -157,3 +151,10 @@ def draft_to_scores(
         "note",
         "performance_score",
     )
+
+
+def _with_careers(roster: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add each player's full record. A rate limit leaves the row blank and holds up no other."""
+    results = {name: page_result(name) for name in RESULTS}
+    results["note"] = F.when(~was_limited(), visit_note(request_error))
+    return visit_all(roster, fetches, career_summary).withColumns(results).drop(*VISIT_COLUMNS)

@@ -23,16 +23,15 @@ from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 from scoreframe.sources.workspace import materialize
 
-# Studies learn on the classes up to the first of these years and are judged on those up to the
-# second.
+# Studies learn on the classes up to the first of these years and are tested up to the second.
 LAST_LEARNING_CLASS = 2019
-LAST_JUDGED_CLASS = 2022
+LAST_TESTED_CLASS = 2022
 
-# The forecast looks this many seasons ahead, learns from debuts up to the first year and is judged
+# The forecast looks this many seasons ahead, learns from debuts up to the first year and is tested
 # on those up to the second.
 FORECAST_SEASONS = 3
 LAST_LEARNING_DEBUT = 2018
-LAST_JUDGED_DEBUT = 2021
+LAST_TESTED_DEBUT = 2021
 
 FIRST_SEASON_FIGURES = ("g", "rec", "rec_yds", "rec_td", "av")
 
@@ -71,7 +70,7 @@ def success_model_backtest(
     year = F.col("draft_year")
     labelled = read_prospects(spark, data_dir).dropna(subset="successful")
     model = materialize(fit_success_model(labelled.where(year <= LAST_LEARNING_CLASS)))
-    newer = labelled.where(year.between(LAST_LEARNING_CLASS + 1, LAST_JUDGED_CLASS))
+    newer = labelled.where(year.between(LAST_LEARNING_CLASS + 1, LAST_TESTED_CLASS))
     scored = with_probability(newer, model)
     rankings = {"model": F.col("probability"), "pick": -F.col("pick").cast("bigint")}
     Output(spark, out_dir).table("backtest_quality").publish(area_under_roc(scored, rankings), CSV)
@@ -84,8 +83,8 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     season, debut = F.col("season"), F.col("first_season")
     following = F.when(season.between(debut + 1, debut + FORECAST_SEASONS), exact("av"))
     firsts = {n: or_zero(F.max(F.when(season == debut, F.col(n)))) for n in FIRST_SEASON_FIGURES}
-    role = F.when(debut <= LAST_LEARNING_DEBUT, "train").when(debut <= LAST_JUDGED_DEBUT, "test")
-    actual = F.when(debut <= LAST_JUDGED_DEBUT, or_zero(F.sum(following).cast("bigint")))
+    role = F.when(debut <= LAST_LEARNING_DEBUT, "train").when(debut <= LAST_TESTED_DEBUT, "test")
+    actual = F.when(debut <= LAST_TESTED_DEBUT, or_zero(F.sum(following).cast("bigint")))
     players = materialize(
         only_sheets(kept_rows(feed, numbers(*FIRST_SEASON_FIGURES)), feed)
         .withColumn("first_season", F.min("season").over(Window.partitionBy(*CAPTURE)))

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the other side of a join turns out small per task, hash it rather than sort pages.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A row may hold a whole page, so batches of rows are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
@@ -26,6 +28,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One per core on a single machine; a cluster has to choose them for its size.
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # PySpark looks these up by their short names for every lambda and list of columns, which searches
 # all jars several times over unless they are imported by name.
 _BRIDGE_CLASSES = (
@@ -49,6 +54,9 @@ def get_session(
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not conf.contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
     for name in _BRIDGE_CLASSES:
         java_import(spark._jvm, name)
     return spark

@@ -35,7 +35,7 @@ _CSV_READ = {**_CSV, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEs
 
 # Spark also reads a quoted empty string as null unless null has a spelling of its own, so it is
 # given one that Unicode rules out for text. An empty field without quotes is null in any case.
-_NEVER_WRITTEN = "￿"
+_NEVER_WRITTEN = "\uffff"
 
 PARQUET = Format("parquet", "parquet")
 TEXT = Format("text", "text")

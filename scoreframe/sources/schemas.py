@@ -115,6 +115,8 @@ SCHEMAS = {
 LEGACY_HEADERS = {
     "year": "draft_year",
     "round": "draft_round",
+    "career_yards": "receiving_yards",
+    "career_tds": "receiving_tds",
     "rec/game": "rec_per_game",
     "yards/game": "yards_per_game",
     "td/game": "td_per_game",

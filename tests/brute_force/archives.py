@@ -45,7 +45,7 @@ def files(tables):
     """Each file's id, its header, and its later lines with their numbers and verdicts."""
     by_file = defaultdict(dict)
     for row in tables.rows("csv_lines"):
-        by_file[row["file_id"]][row["line_no"]] = row["line"].removeprefix("﻿")
+        by_file[row["file_id"]][row["line_no"]] = row["line"].removeprefix("\ufeff")
     for file_id, lines in by_file.items():
         header, judged = split(lines[1]) if 1 in lines else None, []
         for line_no, line in lines.items():

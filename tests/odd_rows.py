@@ -245,11 +245,11 @@ FANTASY = [
 ]
 
 CSV_FILES = [
-    ['﻿NOTE,"Year",note', '"a ""b"", c",2010.0,x', 'a"b,1e3,', '"a"b,1,2', '"a,1,2', ",,"],
+    ['\ufeffNOTE,"Year",note', '"a ""b"", c",2010.0,x', 'a"b,1e3,', '"a"b,1,2', '"a,1,2', ",,"],
     ['"Year,Pick', "2010,1", '"Year,Pick', " "],
     [None, "2010,1"],
     ["", "x", "x", "x,y", ""],
-    ["Note,OPOY", "﻿Note,OPOY", '"' + 'x"",' * 50_000 + '",True', ' "x",true', '"",False'],
+    ["Note,OPOY", "\ufeffNote,OPOY", '"' + 'x"",' * 50_000 + '",True', ' "x",true', '"",False'],
     ["Year"],
 ]
 CSV_LINES = [

@@ -50,7 +50,7 @@ def test_a_year_is_exactly_four_digits(spark):
 
 
 def test_missing_marks_are_case_sensitive(spark):
-    cases = {None: True, "　": True, " N/A ": True, "NaN": True, "n/a": False, "0": False}
+    cases = {None: True, "\u3000": True, " N/A ": True, "NaN": True, "n/a": False, "0": False}
     assert evaluate(spark, text.is_missing, cases) == cases
 
 

@@ -1,6 +1,7 @@
 """The page scanner, on random and on damaged markup. All pages here are made up."""
 
 import time
+import timeit
 
 import pytest
 from hypothesis import given, settings
@@ -16,8 +17,12 @@ from tests.brute_force.dom import Page
 from tests.odd_rows import GOOD, table
 
 
+def scanner():
+    return Scanner(None, ANYWHERE, SECTIONS, BY_POSITION, True, META_NODES)
+
+
 def scan(html):
-    return Scanner(None, ANYWHERE, SECTIONS, BY_POSITION, True, META_NODES).scan([html])[0].as_py()
+    return scanner().scan([html])[0].as_py()
 
 
 def elements(names, content, attributes=("",), optional_end=False):
@@ -67,14 +72,18 @@ def test_a_page_may_be_cut_off_anywhere():
     assert counts[-1] == 2
 
 
-@pytest.mark.parametrize(
-    "piece",
-    ["<!--", "<a ", '<td a="', "<script ", "<tr><td>", "<b></i>", "<div id=a></div><!--<b>-->"],
-)
+BROKEN_PIECES = ["<!--", "<a ", '<td a="', "<script ", "<tr><td>", "<b></i>"]
+BROKEN_PIECES += ["<div id=a></div><!--<b>-->", "<div id=a><!--<table>-->"]
+
+
+@pytest.mark.parametrize("piece", BROKEN_PIECES)
 def test_long_runs_of_broken_markup_take_no_quadratic_time(piece):
-    started = time.process_time()
-    scan('<div id="meta"><table><tr><td>' + piece * 50_000)
-    assert time.process_time() - started < 5
+    def seconds_per_piece(count):
+        page = '<div id="meta"><table><tr><td>' + piece * count
+        runs = timeit.repeat(lambda: scanner().scan([page]), timer=time.thread_time, number=1)
+        return min(runs) / count
+
+    assert seconds_per_piece(10_000) < 5 * seconds_per_piece(500)
 
 
 def test_endlessly_nested_tables_are_refused():

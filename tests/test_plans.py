@@ -56,7 +56,7 @@ def test_a_hot_key_is_split_for_totals_and_predecessors(skewed):
     assert_same_rows(previous, skewed.select("id", F.lag("time").over(by_key)))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
 def test_chosen_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, join):
     monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", limit)
     log = spark.range(-3000, 3000).toDF("fetch_id")

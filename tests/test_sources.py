@@ -14,7 +14,7 @@ from tests.support import Tables, assert_same_rows
 
 
 def test_csv_gives_back_any_text_exactly(spark, tmp_path):
-    awkward = ["", "a", " ", ",", '"', "\\", "\n", "\r", "#", "\0", "﻿", "🏈"]
+    awkward = ["", "a", " ", ",", '"', "\\", "\n", "\r", "#", "\0", "\ufeff", "🏈"]
     texts = [None, "N/A", "null", *{"".join(parts) for parts in product(awkward, repeat=3)}]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, number int, last string")
