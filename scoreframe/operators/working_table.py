@@ -93,7 +93,7 @@ def typed(*names: str, computed: Column | None = None) -> list[Column]:
     def read(name: str) -> Column:
         value = number(name)
         if computed is not None:
-            value = F.when(computed, F.col(name).cast("double")).otherwise(value)
+            value = F.when(computed, F.col(name).try_cast("double")).otherwise(value)
         return (value if name in RATES else value.cast("bigint")).alias(name)
 
     return [read(name) if name in FIGURES else F.col(name) for name in names]

@@ -18,6 +18,7 @@ from scoreframe.operators.page_readers import meta_prose
 from scoreframe.sources.formats import TEXT
 from scoreframe.sources.inputs import read_pages
 from scoreframe.sources.outputs import Output
+from scoreframe.sources.workspace import materialize
 
 PREVIEW_CHARS = 1500
 PREVIEW_COMMENTS = 5
@@ -31,20 +32,17 @@ def comment_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``comment_dump``, text files with one block per page, for reading by eye.
     """
-    pages = read_pages(spark, data_dir)
+    texts = F.transform(comments(), trim).alias("texts")
+    pages = materialize(read_pages(spark, data_dir).select("fetch_id", "url", texts))
 
     def framed(text: Column, index: Column) -> Column:
-        frame = "--- Comment %d ---\n%s\n--- End Comment ---"
-        return F.format_string(frame, index + 1, trim(text))
+        return F.format_string("--- Comment %d ---\n%s\n--- End Comment ---", index + 1, text)
 
     heading = F.format_string("=== Fetch %d: %s ===", "fetch_id", "url")
-    blocks = pages.select(
-        F.concat_ws("\n", heading, F.transform(comments(), framed)).alias("value")
-    )
-    Output(spark, out_dir).table("comment_dump").publish(blocks, TEXT)
-    return pages.select("fetch_id", F.posexplode(comments())).select(
-        "fetch_id", (F.col("pos") + 1).alias("comment_no"), trim("col").alias("text")
-    )
+    block = F.concat_ws("\n", heading, F.transform("texts", framed))
+    Output(spark, out_dir).table("comment_dump").publish(pages.select(block.alias("value")), TEXT)
+    listed = pages.select("fetch_id", F.posexplode("texts").alias("index", "text"))
+    return listed.select("fetch_id", (F.col("index") + 1).alias("comment_no"), "text")
 
 
 def comment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

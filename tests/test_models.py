@@ -119,6 +119,11 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path):
     assert models.career_value_forecast(spark, few.dir).first().predicted_av == 0
 
 
+@pytest.mark.parametrize("job", [models.hidden_metric_discovery, crawl_log.approx_hot_urls])
+def test_searches_find_nothing_in_empty_tables(spark, tmp_path, job):
+    assert job(spark, Tables.write(tmp_path).dir).isEmpty()
+
+
 def check_clusters(points, groups, distances):
     points, groups = np.array(points, dtype=float), np.array(groups)
     assert sorted(set(groups)) == list(range(1, min(5, len(np.unique(points, axis=0))) + 1))

@@ -15,10 +15,12 @@ from scoreframe.plans import (
     page_figures,
     page_tables,
     page_text,
+    resume,
     scoring,
     seasons,
 )
-from tests.support import assert_same_rows
+from tests.brute_force import enrichment as slow_enrichment
+from tests.support import Tables, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -67,6 +69,24 @@ def test_chosen_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limi
     assert ("bit_or" in plan_of(found)) == (limit == 100)
 
 
+def test_enrichment_is_the_same_on_a_log_too_large_for_the_bitmap(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", 0)
+    for job in (enrich.career_enrich_batch, resume.career_resume_retry):
+        expected = getattr(slow_enrichment, job.__name__)(Tables(data_dir))
+        assert_same_rows(job(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [crawl_log.rate_limit_streaks, scoring.fantasy_season_ranks, enrich.footer_totals_merge]
+)
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, data_dir, job):
+    result = job(spark, data_dir)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
+
+
 def test_a_lookup_in_a_grouped_table_splits_its_hot_key(skewed, settings):
     settings(
         {
