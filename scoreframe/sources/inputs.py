@@ -64,5 +64,7 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of its files."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is passed over if it is a week older than the newest one seen.
+    reader = reader.option("maxFileAge", "36500d")
     # The file source rejects the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))

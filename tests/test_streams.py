@@ -1,5 +1,8 @@
 """The streams end up the same however their rows arrive and wherever they are interrupted."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +44,11 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, tables, tmp_path, cras
 
     def deliver_and_run(*numbers):
         for number in numbers:
-            pq.write_table(rows.take(parts[number]), folder / f"{number}.parquet")
+            file = folder / f"{number}.parquet"
+            pq.write_table(rows.take(parts[number]), file)
+            # Each file looks a month older than the one before, as if copied in from an archive.
+            written_at = time.time() - number * 30 * 86400
+            os.utime(file, (written_at, written_at))
         return job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1)
 
     crash_at(stored, write_no=2)
