@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreframe.operators.columns import quoted
+from scoreframe.session import shuffle_partitions
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -60,6 +61,45 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return joined.drop("_wanted", "_offered")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """``lookup`` for keys that may hold much of ``rows``, whatever adaptive execution decides.
+
+    The rows of a key are dealt over all partitions by the column ``spread_by``, and the table's row
+    is copied to just those partitions that ask for it. This reads the keys of ``rows`` twice.
+    """
+    salted = _with_salt(rows, spread_by)
+    asked = salted.select(*keys, "_salt").distinct()
+    return salted.join(asked.join(table, list(keys)), [*keys, "_salt"], "left").select(
+        *map(quoted, rows.columns), *[quoted(name) for name in table.columns if name not in keys]
+    )
+
+
+def with_key_facts(
+    rows: DataFrame,
+    key: str,
+    facts: Mapping[str, Column],
+    spread_by: str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates over each row's key, as a window would, without gathering a key in one task.
+
+    The facts are combined before the shuffle and joined back as in ``salted_lookup``. Rows whose
+    key is null, or whose facts fail ``having``, are left out.
+    """
+    salted = _with_salt(rows, spread_by)
+    named = [fact.alias(name) for name, fact in facts.items()]
+    known = salted.groupBy(key).agg(*named, F.collect_set("_salt").alias("_salt"))
+    known = known if having is None else known.where(having)
+    return salted.join(known.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    salts = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+
+
 def with_share(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Add ``share``: each row's ``count`` over the total of the rows with the same keys."""
     totals = counts.groupBy(*keys).agg(F.sum(count).alias("_total"))

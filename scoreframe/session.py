@@ -60,3 +60,8 @@ def get_session(
     for name in _BRIDGE_CLASSES:
         java_import(spark._jvm, name)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, which says how wide the cluster is."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))

@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of this relative name exists."""
         return self._fs.exists(self._path(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def fingerprint(self) -> str:
         """The path with its number of files and bytes, which tells when data has been added."""
         content = self._fs.getContentSummary(self._root)

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreframe.session import shuffle_partitions
 from scoreframe.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,8 +40,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     when the application ends.
     """
     spark = rows.sparkSession
+    path = _new_scratch_folder(spark)
+    rows.write.mode("append").option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but bucketed, so that a later join on ``key`` does not move the rows."""
+    spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+    writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
+    writer.option("path", _new_scratch_folder(spark)).saveAsTable(name)
+    stored = spark.table(name)
+    # The DataFrame keeps the bucketing, and dropping an external table keeps its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
     shared, name = shared_folder(spark), f"scratch-{uuid4().hex}"
     Folder(spark, shared).reserve_temporary(name)
-    path = f"{shared}/{name}"
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return f"{shared}/{name}"
