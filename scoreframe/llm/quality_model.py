@@ -7,6 +7,7 @@ probabilities. See Joulin et al., "Bag of Tricks for Efficient Text Classificati
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,16 +132,17 @@ def fit_quality_model(
     max_bytes: int = 32 << 20,
     subwords: Subwords = Subwords(),
     dimensions: int = 8,
-    epochs: int = 4,
-    learning_rate: float = 0.1,
+    steps: int = 10_000,
+    learning_rate: float = 0.3,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from ``text`` by stochastic gradient descent.
 
-    The model is fitted on a random sample of whole labelled texts: at most ``max_rows`` of them, with
-    at most ``max_bytes`` in all. Other labels and null ids are ignored, a document counts once
-    however often it is listed, and of conflicting labels 1 wins. Without any labelled text every
-    score is 0.5. The same input and ``seed`` give the same model.
+    The model is fitted on a random sample of whole labelled texts: at most ``max_rows`` of them,
+    with at most ``max_bytes`` in all. It makes as many passes over them as ``steps`` updates take.
+    Other labels and null ids are ignored, a document counts once however often it is listed, and of
+    conflicting labels 1 wins. Without any labelled text every score is 0.5. The same input and
+    ``seed`` give the same model.
     """
     texts, classes = _sample(docs, labels, max_rows, max_bytes, seed)
     examples = [subwords.features(texts[i : i + 1]).shares() for i in range(len(texts))]
@@ -149,6 +151,7 @@ def fit_quality_model(
     embeddings = np.zeros((subwords.n_rows, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, _CLASSES)).astype(np.float32)
     bias = np.zeros(_CLASSES, np.float32)
+    epochs = math.ceil(steps / max(len(examples), 1))
     visits = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for step, index in enumerate(visits):
         rate = learning_rate * (1 - step / len(visits))
