@@ -27,11 +27,6 @@ def player_of(url: Column | str = "url") -> Column:
     return F.when(player_address(player_id) == as_column(url), player_id)
 
 
-def draft_address(league_id: Column | str, draft_year: Column | str) -> Column:
-    """The url of one league's draft list of one year."""
-    return F.format_string(f"{SITE}/leagues/%d/years/%d/draft.htm", league_id, draft_year)
-
-
 def literal_id(name: Column | str) -> Column:
     """The key by the title-case rule, which only reads ``Last,First``; null for other names.
 
