@@ -34,7 +34,7 @@ def document(
     tables: Collection[str] | None = (),
     origins: Collection[str] = ANYWHERE,
     sections: Collection[str] = grid.SECTIONS,
-    view: str | None = None,
+    view: grid.View = None,
     containers: bool = False,
     meta: str | None = None,
 ) -> Column:
@@ -44,7 +44,7 @@ def document(
 
     - ``tables``, ``origins``: the ids (None for any) and the places of the tables to list;
     - ``sections``: the parts of those tables whose rows to list;
-    - ``view``: the form in which to read those rows' cells, if at all;
+    - ``view``: the form or forms in which to read those rows' cells, if at all;
     - ``containers``: whether to fill in ``divs`` and each table's ``container_id``;
     - ``meta``: the form in which to read the meta box, if at all.
 

@@ -19,19 +19,30 @@ from scoreframe.markup.tags import ANY_TAG, FLAGS, attributes_of, pieces_of
 
 SECTIONS = ("thead", "tbody", "tfoot")
 
-# The views of a row's cells: one record each, one text per column, or texts by tag and data-stat.
+# The views of a row's cells: one record each, texts with their columns, or texts by tag and name.
 CELLS = "cells"
 BY_POSITION = "by_position"
 BY_NAME = "by_name"
 
-# The attributes that name a cell and the player in it, and the widest cell by the HTML standard.
+# One of those views, several or none.
+View = str | tuple[str, ...] | None
+
+# The attributes that name a cell and the player in it.
 _STAT_ATTRIBUTE = "data-stat"
 _KEY_ATTRIBUTE = "data-append-csv"
-_MAX_COLSPAN = 1000
+
+# A colspan that is no positive number of up to 15 digits counts as 1; positions have 64 bits.
+_COLSPAN = re.compile(r"\s*0*([1-9][0-9]{0,14})\s*")
+
+# What stands for the content of the n-th nested table. An ``Outline`` has no such tag of its own.
+STAND_IN = "<!--{}>"
+_STAND_IN = re.compile(STAND_IN.format("([0-9]+)"))
 
 _TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
 _CELL = pa.struct({"tag": _TEXT, "stat": _TEXT, "key": _TEXT, "text": _TEXT})
-_VIEWS = {CELLS: pa.list_(_CELL), BY_POSITION: _TEXTS, BY_NAME: pa.map_(_TEXT, _TEXT)}
+# ``ends`` has the position after each cell. It is null if every cell is one column wide.
+_COLUMNS = pa.struct({"texts": _TEXTS, "ends": pa.list_(pa.int64())})
+_VIEWS = {CELLS: pa.list_(_CELL), BY_POSITION: _COLUMNS, BY_NAME: pa.map_(_TEXT, _TEXT)}
 ROW = pa.struct({"section": _TEXT, "classes": _TEXTS, **_VIEWS})
 
 _FLAG_NAMES = ("is_row", "is_cell", "in_row_after")
@@ -39,7 +50,7 @@ _CHUNK = pa.struct(
     {
         **dict.fromkeys(_FLAG_NAMES, pa.bool_()),
         "section_after": pa.int8(),
-        "span": pa.int16(),
+        "span": pa.int64(),
         "classes": _TEXTS,
         "name": _TEXT,
         "cell": _CELL,
@@ -59,14 +70,15 @@ def read_chunk(chunk: str) -> dict:
     inner, *rest = _END_TAG.split(markup[start.end() :])
     ended = {name.lower() for name in rest[::2]}
     section = "tbody" if ended.intersection(SECTIONS) else tag
-    stat, colspan = attributes.get(_STAT_ATTRIBUTE), attributes.get("colspan", "").strip()
+    stat = attributes.get(_STAT_ATTRIBUTE)
+    colspan = _COLSPAN.fullmatch(attributes.get("colspan", ""))
     text = "".join(pieces_of(inner)).strip(WHITE_SPACE)
     return {
         "is_row": tag == "tr",
         "is_cell": tag in ("td", "th"),
         "in_row_after": section not in SECTIONS and "tr" not in ended,
         "section_after": SECTIONS.index(section) if section in SECTIONS else _SAME_SECTION,
-        "span": min(max(int(colspan), 1), _MAX_COLSPAN) if colspan.isdecimal() else 1,
+        "span": int(colspan[1]) if colspan else 1,
         "classes": attributes.get("class", "").split() if tag == "tr" else [],
         "name": f"{tag} {stat or ''}",
         "cell": (tag, stat, attributes.get(_KEY_ATTRIBUTE), text),
@@ -74,9 +86,17 @@ def read_chunk(chunk: str) -> dict:
 
 
 def table_rows(
-    tables: list[str], sections: Collection[str], view: str | None, read: Callable = read_chunk
+    tables: list[str],
+    sections: Collection[str],
+    view: View,
+    nested_text: Callable[[int], str],
+    read: Callable = read_chunk,
 ) -> pa.ListArray:
-    """For each table's markup the ``ROW`` records of these sections, with one view filled in."""
+    """For each table's markup the ``ROW`` records of these sections, with ``view`` filled in.
+
+    A cell's text includes that of the tables in it. ``nested_text`` is asked for it only if that
+    cell is part of the result, so deep nesting costs no more than the text that is returned.
+    """
     plain = ["<tbody>" + _OTHER_T_TAG.sub("<x", table.replace("<T", "<t")) for table in tables]
     chunks = pc.split_pattern(pa.array(plain, _TEXT), "<t")
     encoded = chunks.flatten().dictionary_encode()
@@ -93,27 +113,45 @@ def table_rows(
     starts_row = each("is_row") | (is_cell & ~np.roll(each("in_row_after"), 1))
     rows, cells = np.flatnonzero(starts_row & wanted), np.flatnonzero(is_cell & wanted)
 
-    if view == BY_POSITION:
-        cells = cells.repeat(each("span")[cells])
-    elif view == BY_NAME:
+    def first_of_each_name() -> np.ndarray:
         names = distinct.field("name").dictionary_encode().indices.to_numpy()[codes[cells]]
         _, firsts = np.unique(starts_row.cumsum()[cells] * len(distinct) + names, return_index=True)
-        cells = cells[np.sort(firsts)]
+        return cells[np.sort(firsts)]
 
     views = {name: pa.nulls(len(rows), kind) for name, kind in _VIEWS.items()}
-    if view:
-        offsets = np.append(cells.searchsorted(rows), len(cells))
-        views[view] = _view(view, pa.array(offsets, pa.int32()), distinct, codes[cells])
+    for name in [view] if isinstance(view, str) else view or ():
+        shown = first_of_each_name() if name == BY_NAME else cells
+        offsets = np.append(shown.searchsorted(rows), len(shown)).astype(np.int32)
+        whole = _with_nested_text(encoded.dictionary, distinct, codes[shown], nested_text)
+        views[name] = _view(name, offsets, *whole)
     about = pa.array(SECTIONS).take(section[rows]), distinct.field("classes").take(codes[rows])
     records = pa.StructArray.from_arrays([*about, *views.values()], fields=ROW)
     return pa.ListArray.from_arrays(rows.searchsorted(chunks.offsets), records)
 
 
-def _view(view: str, offsets: pa.Array, distinct: pa.StructArray, codes: np.ndarray) -> pa.Array:
+def _with_nested_text(
+    chunks: pa.Array, distinct: pa.StructArray, codes: np.ndarray, nested_text: Callable[[int], str]
+) -> tuple[pa.StructArray, np.ndarray]:
+    """Read those of the coded chunks again in which a nested table had only a stand-in."""
+    is_outer = pc.match_substring_regex(chunks, _STAND_IN.pattern).to_numpy(zero_copy_only=False)
+    outer = np.flatnonzero(is_outer[codes])
+    filled = [
+        read_chunk(_STAND_IN.sub(lambda mark: nested_text(int(mark[1])), chunk))
+        for chunk in chunks.take(codes[outer]).to_pylist()
+    ]
+    codes[outer] = len(distinct) + np.arange(len(outer))
+    return pa.concat_arrays([distinct, pa.array(filled, _CHUNK)]), codes
+
+
+def _view(view: str, offsets: np.ndarray, distinct: pa.StructArray, codes: np.ndarray) -> pa.Array:
     records = distinct.field("cell")
     if view == CELLS:
         return pa.ListArray.from_arrays(offsets, records.take(codes))
     texts = records.field("text").take(codes)
-    if view == BY_POSITION:
-        return pa.ListArray.from_arrays(offsets, texts)
-    return pa.MapArray.from_arrays(offsets, distinct.field("name").take(codes), texts)
+    if view == BY_NAME:
+        return pa.MapArray.from_arrays(offsets, distinct.field("name").take(codes), texts)
+    reached, counts = np.append(0, distinct.field("span").to_numpy()[codes].cumsum()), np.diff(offsets)
+    is_plain = pa.array(np.diff(reached[offsets]) == counts)
+    ends = pa.ListArray.from_arrays(offsets, reached[1:] - reached[offsets[:-1]].repeat(counts))
+    parts = pa.ListArray.from_arrays(offsets, texts), pc.if_else(is_plain, None, ends)
+    return pa.StructArray.from_arrays(parts, fields=_COLUMNS)

@@ -1,8 +1,8 @@
 """Resolves the nesting of one HTML page, which Spark's regular expressions cannot do.
 
-This is the only per-page Python in the library. It reports where the tables and the meta box are;
-what they mean is left to Spark expressions. As in a browser, a paragraph ends where the next one
-starts, a stray end tag is ignored, and whatever is still open ends with the page.
+It reports where the tables and the meta box are; what they mean is left to Spark expressions. As in
+a browser, a paragraph ends where the next one starts, a stray end tag is ignored, and whatever is
+still open ends with the page.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from html import unescape
+from html import escape, unescape
 from operator import itemgetter
 
 from scoreframe.markup.tags import ANY_TAG, FLAGS, tag_pattern
@@ -21,16 +21,16 @@ from scoreframe.markup.tags import ANY_TAG, FLAGS, tag_pattern
 # The elements without an end tag, by the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# A cell's text includes that of the tables in it, so a page that nests tables without end would
-# exhaust the memory. Such a page is unreadable.
-_MAX_TABLE_DEPTH = 200
-
 _DIV, _TABLE = tag_pattern("div"), tag_pattern("table")
 _COMMENT_OR_SCRIPT = re.compile(
     r"<(?:!--([^-]*+(?:-(?!->)[^-]*+)*+)-->|script[\s/>].*?(?:</script\s*>|\Z))", FLAGS
 )
 _MARKER = "<!-- >"
 
+# Quick signs that a tag may hold a "<", inside a quoted value or outside one.
+_SIGNS_OF_INNER_BRACKET = re.compile(r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<"""), re.compile(r"<[^<>]*+<")
+_INNER_BRACKET = re.compile(r"(?<=.)<(?!!--)", FLAGS)
+
 
 @dataclass(slots=True)
 class Block:
@@ -46,7 +46,8 @@ class Block:
 class Outline:
     """A page, or the text of one of its comments read as HTML.
 
-    ``markup`` has the scripts emptied and a marker in place of each of the ``comments``.
+    ``markup`` has the scripts emptied and a marker in place of each of the ``comments``. A ``<``
+    inside a tag is escaped there, so that every other one starts a tag or is plain text.
     """
 
     def __init__(self, html: str, attributes_of: Callable[[str], dict]):
@@ -56,6 +57,8 @@ class Outline:
         unclosed_from = max(html.rfind("-->") - len("<!-"), 0)
         html = html[:unclosed_from] + html[unclosed_from:].replace("<!--", "&lt;!--")
         self.markup = _COMMENT_OR_SCRIPT.sub(self._mask, html)
+        if any(sign.search(self.markup) for sign in _SIGNS_OF_INNER_BRACKET):
+            self.markup = ANY_TAG.sub(lambda tag: _INNER_BRACKET.sub("&lt;", tag[0]), self.markup)
 
     def _mask(self, match: re.Match) -> str:
         if match[1] is None:
@@ -81,17 +84,30 @@ class Outline:
         """The tables in document order."""
         return list(self._blocks(_TABLE))
 
-    def own_markup(self, table: Block) -> str:
-        """A table's content, in which the tables inside it keep their text but not their cells."""
-        if table.depth > _MAX_TABLE_DEPTH:
-            raise ValueError("tables are nested too deeply")
+    def own_markup(self, table: Block, stand_in: Callable[[Outline, Block], str]) -> str:
+        """A table's content, with a ``stand_in`` for the content of each table inside it."""
         parts, at = [], table.start
         for inner in table.inner:
-            parts.append(self.markup[at : inner.start])
-            parts.append(ANY_TAG.sub("<wbr>", self.markup[inner.start : inner.end]))
+            parts += self.markup[at : inner.start], stand_in(self, inner)
             at = inner.end
         return "".join([*parts, self.markup[at : table.end]])
 
+    def escaped_text(self, block: Block) -> str:
+        """The text of an element, as markup without any tag."""
+        text, places = self._text_and_places
+        return text[places[block.start] : places[block.end]]
+
+    @cached_property
+    def _text_and_places(self) -> tuple[str, dict[int, int]]:
+        """The page's escaped text, and the place in it of both ends of every tag."""
+        pieces, places, at = [], {0: 0}, 0
+        tags = [tag.span() for tag in ANY_TAG.finditer(self.markup)]
+        for start, end in [*tags, (len(self.markup),) * 2]:
+            pieces.append(escape(unescape(self.markup[at:start]), quote=False))
+            places[start] = places[end] = places[at] + len(pieces[-1])
+            at = end
+        return "".join(pieces), places
+
     @cached_property
     def divs(self) -> list[Block]:
         """The divs in document order."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
 
-from scoreframe.markup.grid import ROW, read_chunk, table_rows
-from scoreframe.markup.outline import Outline
+from scoreframe.markup.grid import ROW, STAND_IN, View, read_chunk, table_rows
+from scoreframe.markup.outline import Block, Outline
 from scoreframe.markup.tags import attributes_of, pieces_of
 
 META_BOX = "meta"
@@ -38,7 +38,7 @@ class Scanner:
     tables: Collection[str] | None
     origins: Collection[str]
     sections: Collection[str]
-    view: str | None
+    view: View
     containers: bool
     meta: str | None
 
@@ -47,26 +47,37 @@ class Scanner:
         self._read_chunk = lru_cache(2**16)(read_chunk)
 
     def scan(self, pages: list[str]) -> pa.StructArray:
-        """One record per page. A batch that fails is halved until the unreadable page is found."""
+        """One record per page. A batch that fails is halved until the unreadable page is found.
+
+        Only a fault of a page's content is caught. Any other, such as a lack of memory, fails the
+        task, so that Spark tries it again.
+        """
         try:
             return self._scan(pages)
-        except Exception as error:
+        except ValueError as error:
             if len(pages) <= 1:
                 return self._scan([""], f"Unreadable page: {error}")
         half = len(pages) // 2
         return pa.concat_arrays([self.scan(pages[:half]), self.scan(pages[half:])])
 
     def _scan(self, pages: list[str], error: str | None = None) -> pa.StructArray:
-        found, offsets, facts = [], [0], []
+        found, offsets, facts, nested = [], [0], [], []
+
+        def stand_in(part: Outline, table: Block) -> str:
+            nested.append((part, table))
+            return STAND_IN.format(len(nested) - 1)
+
+        def nested_text(number: int) -> str:
+            return Outline.escaped_text(*nested[number])
+
         for html in pages:
             page = Outline(html, self._attributes_of)
-            found += self._tables(page)
+            found += self._tables(page, stand_in)
             offsets.append(len(found))
             facts.append(self._facts(page) | {"error": error})
         places = pa.array([place for place, _ in found], pa.struct(_PLACE))
-        rows = table_rows(
-            [markup for _, markup in found], self.sections, self.view, self._read_chunk
-        )
+        contents = [markup for _, markup in found]
+        rows = table_rows(contents, self.sections, self.view, nested_text, self._read_chunk)
         tables = pa.StructArray.from_arrays([*places.flatten(), rows], fields=_TABLE)
         columns = [
             pa.ListArray.from_arrays(offsets, tables),
@@ -74,7 +85,7 @@ class Scanner:
         ]
         return pa.StructArray.from_arrays(columns, fields=DOCUMENT)
 
-    def _tables(self, page: Outline) -> Iterator[tuple[tuple, str]]:
+    def _tables(self, page: Outline, stand_in: Callable) -> Iterator[tuple[tuple, str]]:
         """The place and the markup of each wanted table, visible ones first."""
         for comment_no, part in self._parts(page):
             for table_no, table in enumerate(part.tables(), 1):
@@ -82,7 +93,8 @@ class Scanner:
                     container = part.container_id(table.start) if self.containers else None
                     if self.containers and comment_no and container is None:
                         container = page.container_id(page.comment_places[comment_no - 1])
-                    yield (comment_no, table_no, table.id, container), part.own_markup(table)
+                    place = comment_no, table_no, table.id, container
+                    yield place, part.own_markup(table, stand_in)
 
     def _parts(self, page: Outline) -> Iterator[tuple[int, Outline]]:
         if "visible" in self.origins:

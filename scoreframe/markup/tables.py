@@ -72,9 +72,35 @@ def printed_whole(text: Column) -> Column:
     return printed_number(text).cast("bigint")
 
 
+def text_at(row: Column, position: Column) -> Column:
+    """The text of the cell that covers a position of a ``BY_POSITION`` row, else null."""
+    passed = F.size(F.filter(row["ends"], lambda end: end <= position))
+    index = F.when(row["ends"].isNull(), position.try_cast("int")).when(position >= 0, passed)
+    return F.get(row["texts"], index)
+
+
+def spread(row: Column) -> Column:
+    """One text per position of a ``BY_POSITION`` row, for results that list every column."""
+
+    def repeated(text: Column, index: Column) -> Column:
+        return F.array_repeat(text, (_start(row, index + 1) - _start(row, index)).cast("int"))
+
+    wide = F.flatten(F.transform(row["texts"], repeated))
+    return F.when(row["ends"].isNull(), row["texts"]).otherwise(wide)
+
+
+def _start(row: Column, index: Column) -> Column:
+    """The position of the cell with this index; the indices 0 and -1 are their own positions."""
+    return F.coalesce(F.get(row["ends"], index - 1), index)
+
+
+def _header(table: Column) -> Column:
+    return F.try_element_at(section_rows(table, "thead"), F.lit(-1))[BY_POSITION]
+
+
 def column_names(table: Column) -> Column:
     """The names of the columns by position, from the lowest header row."""
-    return F.try_element_at(section_rows(table, "thead"), F.lit(-1))[BY_POSITION]
+    return bind(_header(table), spread)
 
 
 def positions(table: Column, columns: Sequence[str | int], ignore_case: bool = False) -> Column:
@@ -83,25 +109,29 @@ def positions(table: Column, columns: Sequence[str | int], ignore_case: bool = F
     A doubled name means its first column.
     """
 
-    def locate(names: Column, column: str | int) -> Column:
+    def locate(header: Column, column: str | int) -> Column:
+        names = header["texts"]
         if isinstance(column, int):
-            return F.when(F.size(names) > column, column).otherwise(-1)
-        return index_of(names, column.lower() if ignore_case else column)
+            return F.when(_start(header, F.array_size(names)) > column, column).otherwise(-1)
+        if ignore_case:
+            names, column = F.transform(names, lambda name: F.lower(name)), column.lower()
+        return F.coalesce(_start(header, index_of(names, column)), F.lit(-1))
 
-    names = F.coalesce(column_names(table), F.array())
-    if ignore_case:
-        names = F.transform(names, lambda name: F.lower(name))
-    return bind(names, lambda known: F.array(*[locate(known, column) for column in columns]))
+    return bind(_header(table), lambda row: F.array(*[locate(row, column) for column in columns]))
 
 
 def data_rows(table: Column) -> Column:
-    """The texts of the body and footer rows, each by position."""
+    """The body and footer rows, each by position."""
     return F.filter(table["rows"], lambda row: row["section"] != "thead")[BY_POSITION]
 
 
 def year_rows(table: Column, season_at: Column) -> Column:
-    """The data rows whose season is a plain year."""
-    return F.filter(data_rows(table), lambda row: is_year(F.get(row, season_at)))
+    """The body and footer rows whose season is a plain year."""
+
+    def has_year(row: Column) -> Column:
+        return (row["section"] != "thead") & is_year(text_at(row[BY_POSITION], season_at))
+
+    return F.filter(table["rows"], has_year)
 
 
 def kept_rows(table: Column, season_at: Column) -> Column:
@@ -109,7 +139,7 @@ def kept_rows(table: Column, season_at: Column) -> Column:
 
     def first_of_each(rows: Column) -> Column:
         return bind(
-            F.transform(rows, lambda row: row[season_at]),
+            F.transform(rows, lambda row: text_at(row[BY_POSITION], season_at)),
             lambda years: F.transform(F.array_distinct(years), lambda y: rows[index_of(years, y)]),
         )
 
@@ -118,7 +148,7 @@ def kept_rows(table: Column, season_at: Column) -> Column:
 
 def column_sum(rows: Column, position: Column) -> Column:
     """The exact sum of the numbers at a position, cut toward zero; null if there is none."""
-    numbers = F.transform(rows, lambda row: printed_number(F.get(row, position)))
+    numbers = F.transform(rows, lambda row: printed_number(text_at(row, position)))
     return F.aggregate(
         F.array_compact(numbers),
         F.lit(None).cast(EXACT),
@@ -145,7 +175,7 @@ def season_totals(
 
     def all_sums(places: Column) -> Column:
         season_at, summed = places[0], F.slice(places, 2, len(columns))
-        kept = kept_rows(table, season_at)
+        kept = kept_rows(table, season_at)[BY_POSITION]
         sums = bind(kept, lambda rows: F.transform(summed, lambda at: add_up(rows, at)))
         return F.when(season_at >= 0, sums)
 
@@ -161,7 +191,7 @@ def seasons_reaching(table: Column, column: str, level: float) -> Column:
     """How many year rows, repeated seasons included, hold at least ``level`` in this column."""
 
     def reaching(places: Column) -> Column:
-        years = year_rows(table, places[0])
-        return F.filter(years, lambda row: printed_number(F.get(row, places[1])) >= level)
+        years = year_rows(table, places[0])[BY_POSITION]
+        return F.filter(years, lambda row: printed_number(text_at(row, places[1])) >= level)
 
     return F.array_size(bind(positions(table, [SEASON_COLUMN, column]), reaching)).cast("bigint")

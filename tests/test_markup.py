@@ -2,7 +2,9 @@
 
 import time
 import timeit
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +13,13 @@ from pyspark.sql import functions as F
 from scoreframe.markup.comments import comments
 from scoreframe.markup.document import ANYWHERE, document
 from scoreframe.markup.grid import BY_POSITION, SECTIONS
+from scoreframe.markup.outline import Outline
 from scoreframe.markup.scanner import META_NODES, Scanner
 from scoreframe.operators.page_readers import av_and_games
+from scoreframe.plans import page_tables
 from tests.brute_force.dom import Page
-from tests.odd_rows import GOOD, table
+from tests.odd_rows import GOOD, fetch, table
+from tests.support import Tables, assert_same_rows
 
 
 def scanner():
@@ -25,6 +30,11 @@ def scan(html):
     return scanner().scan([html])[0].as_py()
 
 
+def spread(texts, ends):
+    widths = np.diff([0, *ends]) if ends else [1] * len(texts)
+    return [text for text, width in zip(texts, widths) for _ in range(width)]
+
+
 def elements(names, content, attributes=("",), optional_end=False):
     def render(name, upper, attribute, inner, ended):
         return f"<{name.upper() if upper else name}{attribute}>{inner}" + f"</{name}>" * ended
@@ -37,8 +47,9 @@ def elements(names, content, attributes=("",), optional_end=False):
 
 
 def blocks(content):
-    ids = ("", " id=a", ' ID="b"', " title='>' id='c'")
-    cells = elements(["td", "th"], content, ("", " colspan=2"), optional_end=True)
+    tips = (' data-tip="see <td> or </tr><tr>"', " title='<table id=x><div id=y>'")
+    ids = ("", " id=a", ' ID="b"', " title='>' id='c'", ' id="</table></div>"', *tips)
+    cells = elements(["td", "th"], content, ("", " colspan=2", *tips), optional_end=True)
     sections = elements(SECTIONS, elements(["tr"], cells, optional_end=True), optional_end=True)
     return elements(["table"], sections, ids) | elements(["div", "span"], content, ids)
 
@@ -54,7 +65,7 @@ PAGES = st.recursive(TEXT | MARKUP.map("<!-- {} -->".format), blocks, max_leaves
 @given(PAGES)
 def test_scanner_agrees_with_a_full_parser(html):
     found = [
-        (*place, [(row["section"], row[BY_POSITION]) for row in rows])
+        (*place, [(row["section"], spread(**row[BY_POSITION])) for row in rows])
         for *place, rows in map(dict.values, scan(html)["tables"])
     ]
     assert found == [
@@ -86,8 +97,37 @@ def test_long_runs_of_broken_markup_take_no_quadratic_time(piece):
     assert seconds_per_piece(10_000) < 5 * seconds_per_piece(500)
 
 
-def test_endlessly_nested_tables_are_refused():
-    assert "nested too deeply" in scan("<table><tr><td>x" * 1000)["error"]
+def test_a_table_is_found_beside_a_thousand_unclosed_ones(spark, tmp_path):
+    page = fetch(1, "a", GOOD + "<table><tr><td>x&amp;" * 1000)
+    data_dir = Tables.write(tmp_path, player_fetches=[page]).dir
+    assert page_tables.table_inventory(spark, data_dir).count() == 1001
+    cells = page_tables.page_cells(spark, data_dir)
+    assert cells.where("table_no = 1 and text = '16'").count() == 1
+    nested = cells.where("table_no > 1").select("table_no", "text")
+    assert_same_rows(nested, [(number, "x&" * (1002 - number)) for number in range(2, 1002)])
+
+
+@pytest.mark.parametrize(("sections", "view"), [(SECTIONS, None), (["tfoot"], BY_POSITION)])
+def test_nested_text_is_not_built_unless_it_is_asked_for(sections, view):
+    reader = Scanner(None, ANYWHERE, sections, view, True, None)
+    found = reader.scan([f"<table><tr><td>{'x' * 100}" * 50_000])
+    assert len(found.field("tables")[0]) == 50_000
+
+
+@pytest.mark.parametrize("width", [2, 1200, 10**12])
+def test_a_cell_may_span_any_number_of_columns(spark, width):
+    page = (
+        f"<table id=receiving_and_rushing><thead><th>Season<th colspan={width - 1}>A<th>B<th>AV"
+        f"<th>G<tbody><th colspan=٢>2015<td colspan={width}>Did not play<td>7<td>16"
+    )
+    summed = av_and_games(spark.createDataFrame([(page,)], "html string"))
+    assert summed.first() == (7, 16, "Success")
+
+
+def test_a_lack_of_memory_is_not_taken_for_an_empty_page(monkeypatch):
+    monkeypatch.setattr(Outline, "tables", Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        scan(GOOD)
 
 
 def test_comments_are_numbered_alike_in_the_jvm_and_in_the_scanner(spark):
