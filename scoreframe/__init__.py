@@ -1,3 +1,3 @@
 """Spark jobs that turn stored draft and player pages into enriched, scored receiver rosters."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

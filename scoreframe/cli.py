@@ -14,6 +14,9 @@ from scoreframe import plans, streaming
 from scoreframe.session import get_session
 from scoreframe.sources.outputs import Output
 
+# The options that default to the table of the same name, if a job left one in the output folder.
+_HANDED_ON = ("roster", "careers")
+
 
 def jobs() -> dict[str, Callable]:
     """The jobs by name: all public functions of ``plans`` and ``streaming`` that start like one."""
@@ -62,9 +65,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("scoreframe").setLevel(logging.INFO)
     spark = get_session()
-    result = Output(spark, out_dir).table(f"results/{name}").publish(
-        job(spark, data_dir, **options)
-    )
+    output = Output(spark, out_dir)
+    for table in _HANDED_ON:
+        if table in options and options[table] is None and output.table(table).newest():
+            options[table] = output.table(table).location
+    result = output.table(f"results/{name}").publish(job(spark, data_dir, **options))
     if show:
         result.show(show)
 

@@ -8,18 +8,16 @@ point that is served worst. Each step from there is one aggregation that returns
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Centres = list[list[float]]
 
-_MAX_STEPS = 200
+# The start is only a guess, which this many steps on the grid make good enough.
+_GRID_STEPS = 200
 
 # The grid has this many cells per axis, and they span this many standard deviations.
 _GRID_CELLS = 40
@@ -28,6 +26,9 @@ _GRID_SPAN = 6
 # Centres are cut to this many decimals, which hides the order of floating-point sums.
 _DECIMALS = 12
 
+# Points within this squared distance of their centre are too close for such centres to part them.
+_LEAST_GAP = 1e-20
+
 
 def with_clusters(
     rows: DataFrame, axes: Sequence[str], k: int, order_by: str, unsettled_share: float = 0.01
@@ -67,10 +68,10 @@ def _settle(
         F.array(*map(F.avg, axes)).alias("mean"),
         F.count_if(F.col("index") != F.col("before")).alias("moved"),
         F.max(F.struct("gap", point.alias("point"))).alias("worst"),
-        (F.min(point) != F.max(point)).alias("divisible"),
+        ((F.min(point) != F.max(point)) & (F.max("gap") > _LEAST_GAP)).alias("divisible"),
     ]
     divided_by = None
-    for _ in range(_MAX_STEPS):
+    while True:
         before = _nearest(axes, divided_by or centres)["index"].alias("before")
         now = _nearest(axes, centres).alias("now")
         assigned = points.select("*", before, now).select("*", "now.*")
@@ -82,8 +83,6 @@ def _settle(
         outliers = sorted((group.worst for group in groups if group.divisible), reverse=True)
         refills = [outlier.point for outlier in outliers[: k - len(groups)]]
         divided_by, centres = (None if refills else in_use), means + refills
-    log.warning("The clusters had not settled after %d steps", _MAX_STEPS)
-    return in_use, means
 
 
 def _start(points: DataFrame, axes: Sequence[str], k: int) -> tuple[int, Centres]:
@@ -101,7 +100,7 @@ def _start(points: DataFrame, axes: Sequence[str], k: int) -> tuple[int, Centres
     counts, places = grid[:, 0], grid[:, 1:]
 
     groups = ((counts.cumsum() - counts / 2) * k // counts.sum()).astype(int)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_GRID_STEPS):
         members = [groups == group for group in np.unique(groups)]
         centres = np.array([np.average(places[m], axis=0, weights=counts[m]) for m in members])
         before, groups = groups, ((places[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +10,12 @@ from scoreframe.operators.columns import stacked
 from scoreframe.operators.keyed import lookup
 from scoreframe.sources.workspace import materialize
 
-# Up to this many levels in all, the normal equations are small enough to solve directly.
-MAX_DIRECT_LEVELS = 2000
-
-_MAX_SWEEPS = 1000
-_SETTLED = 1e-9
+# The effects have settled once they move by less than this share of the largest mean outcome.
+_TOLERANCE = 1e-11
 
 
 def additive_effects(
-    rows: DataFrame,
-    factors: tuple[str, str],
-    outcome: str,
-    penalty: float,
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
+    rows: DataFrame, factors: tuple[str, str], outcome: str, penalty: float
 ) -> DataFrame:
     """One row per level of each factor: ``kind``, ``name``, ``entries``, ``raw`` and ``adjusted``.
 
@@ -39,10 +30,11 @@ def additive_effects(
     levels = cells.select("entries", "total", both).groupBy("kind", "name").agg(*sums)
 
     overall_mean = or_zero(F.try_divide(F.sum("total"), F.sum("entries")))
-    level_count, mean = levels.agg(F.count("*"), overall_mean).first()
+    largest_mean = or_zero(F.max(F.abs(F.col("total") / F.col("entries"))))
+    mean, scale = cells.agg(overall_mean, largest_mean).first()
     centred = cells.withColumn("total", F.col("total") - F.col("entries") * mean)
-    solve = _solve_directly if level_count <= max_direct_levels else _solve_by_sweeps
-    return levels.join(solve(centred, factors, penalty), ["kind", "name"]).select(
+    effects = _solve_by_sweeps(centred, factors, penalty, _TOLERANCE * scale)
+    return levels.join(effects, ["kind", "name"]).select(
         "kind",
         "name",
         "entries",
@@ -51,57 +43,33 @@ def additive_effects(
     )
 
 
-def _solve_directly(cells: DataFrame, factors: tuple[str, str], penalty: float) -> DataFrame:
-    table = cells.toArrow()
-    levels = {}
-    first, second = (
-        np.array([levels.setdefault((f, n), len(levels)) for n in table[f].to_pylist()], dtype=int)
-        for f in factors
-    )
-    normal, target = penalty * np.eye(len(levels)), np.zeros(len(levels))
-    for own, other in ((first, second), (second, first)):
-        np.add.at(normal, (own, own), table["entries"])
-        np.add.at(normal, (own, other), table["entries"])
-        np.add.at(target, own, table["total"])
-    effects = {
-        "kind": pa.array([kind for kind, _ in levels], pa.string()),
-        "name": pa.array([name for _, name in levels], pa.string()),
-        "effect": np.linalg.solve(normal, target),
-    }
-    return cells.sparkSession.createDataFrame(pa.table(effects))
-
-
-def _solve_by_sweeps(cells: DataFrame, factors: tuple[str, str], penalty: float) -> DataFrame:
+def _solve_by_sweeps(
+    cells: DataFrame, factors: tuple[str, str], penalty: float, tolerance: float
+) -> DataFrame:
     """Fit each factor in turn to what the other leaves, until nothing changes any more."""
 
     def fit(factor: str, other: str, given: DataFrame) -> DataFrame:
         left_over = F.sum(F.col("total") - F.col("entries") * F.col("effect"))
         effect = left_over / (F.sum("entries") + penalty)
-        return materialize(
-            lookup(cells, given, [other]).groupBy(factor).agg(effect.alias("effect"))
-        )
+        return lookup(cells, given, [other]).groupBy(factor).agg(effect.alias("effect"))
 
     def labelled(effects: DataFrame, factor: str) -> DataFrame:
-        return effects.select(F.lit(factor).alias("kind"), F.col(factor).alias("name"), "effect")
+        return effects.withColumnRenamed(factor, "name").withColumn("kind", F.lit(factor))
 
     first, second = factors
+    effect, is_first = F.col("effect"), F.col("kind") == first
+    # At the minimum both factors' effects have the same sum. Sweeps alone take long to get there,
+    # as moving a constant from one factor to the other changes no prediction.
+    imbalance = or_zero(F.avg(F.when(is_first, effect).otherwise(-effect)))
+    movement = or_zero(F.max(F.abs(effect - F.col("before"))))
     given = cells.select(second, F.lit(0.0).alias("effect")).distinct()
-    for _ in range(_MAX_SWEEPS):
+    while True:
         of_first = fit(first, second, given)
-        of_second = fit(second, first, of_first)
-        effects = labelled(of_first, first).unionByName(labelled(of_second, second))
-        # At the minimum both factors' effects have the same sum. Sweeps alone take long to get
-        # there, as moving a constant from one factor to the other changes no prediction.
-        imbalance = F.avg(
-            F.when(F.col("kind") == first, F.col("effect")).otherwise(-F.col("effect"))
-        )
-        before = labelled(given, second).withColumnRenamed("effect", "before")
-        shift, change = (
-            effects.join(before, ["kind", "name"], "left")
-            .agg(imbalance, F.max(F.abs(F.col("effect") - F.col("before"))))
-            .first()
+        of_second = fit(second, first, of_first).join(given.toDF(second, "before"), second)
+        effects = materialize(
+            labelled(of_first, first).unionByName(labelled(of_second, second), True)
         )
-        if max(abs(shift), change) < _SETTLED:
-            return effects
-        given = of_second.withColumn("effect", F.col("effect") + shift)
-    raise ArithmeticError(f"The effects had not settled after {_MAX_SWEEPS} sweeps")
+        shift, change = effects.agg(imbalance, movement).first()
+        if max(abs(shift), change) <= tolerance:
+            return effects.drop("before")
+        given = effects.where(~is_first).select("name", effect + shift).toDF(second, "effect")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.learning import regions
-from scoreframe.learning.regions import Regions, points_of, search_tile
+from scoreframe.learning.regions import Regions, search_tile
 from scoreframe.operators.keyed import lookup, top_per_key
 from scoreframe.sources.workspace import materialize
 
@@ -26,10 +26,6 @@ REGION_SIZE = 2048
 # A crowded region is searched in tiles of about this many seekers and as many candidates.
 TILE_SIZE = 100_000
 
-# At most 2^16 regions are drawn, from a sample of at most 2^20 points.
-_MAX_DEPTH = 16
-_SAMPLE_PER_REGION = 16
-
 _PLACED = "region bigint, id bigint, point array<double>"
 _MATCHES = "id bigint, match_id bigint, distance double"
 
@@ -52,20 +48,27 @@ def nearest_neighbours(
     if not count:
         return seekers.sparkSession.createDataFrame([], f"{_MATCHES}, place int")
     tree = _draw_regions(candidates, count, region_size)
-    offered = _placed(candidates, tree.at_home)
+    offered = materialize(_placed(candidates, tree.at_home))
 
     near = materialize(_matches(_placed(seekers, tree.at_home), offered, k, tile_size))
     radii = near.groupBy("id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("radius"))
     bounded = seekers.join(radii, "id", "left").fillna({"radius": math.inf})
-    far = _matches(_placed(bounded, tree.abroad), offered, k, tile_size)
+    far = _matches(materialize(_placed(bounded, tree.abroad)), offered, k, tile_size)
     return top_per_key(near.unionByName(far), ["id"], ["distance", "match_id"], k)
 
 
 def _draw_regions(candidates: DataFrame, count: int, size: int) -> Regions:
-    depth = min(math.ceil(math.log2(max(count / size, 1))), _MAX_DEPTH)
-    wanted = max(_SAMPLE_PER_REGION * 2**depth, size)
-    sample = candidates.sample(min(wanted / count, 1.0), seed=0).limit(wanted)
-    return Regions.balanced_on(points_of(sample.toArrow()), depth)
+    """As many regions as give each about ``size`` candidates, cut along the axes that vary."""
+    by_axis = candidates.select(F.posexplode("point").alias("axis", "value")).groupBy("axis")
+    varies = F.min("value") < F.max("value")
+    n_axes = by_axis.agg(varies.alias("varies")).where("varies").count()
+    depth = math.ceil(math.log2(max(count / size, 1))) if n_axes else 0
+    if not depth:
+        return Regions(0, {})
+    slabs = 2 ** math.ceil(depth / n_axes)
+    cuts = F.percentile_approx("value", [step / slabs for step in range(1, slabs)])
+    quantiles = by_axis.agg(F.when(varies, cuts).alias("cuts")).dropna()
+    return Regions(depth, dict(sorted(quantiles.collect())))
 
 
 def _placed(rows: DataFrame, place: Callable) -> DataFrame:

@@ -14,34 +14,32 @@ _DISTANCES_PER_STEP = 2_000_000
 
 @dataclass(frozen=True)
 class Regions:
-    """A complete k-d tree. Node n cuts axis ``axes[n]`` at ``cuts[n]`` into nodes 2n and 2n + 1."""
+    """Space cut in half ``depth`` times, along the axes in turn, at each axis's own quantiles.
+
+    Region n is cut into regions 2n and 2n + 1. ``quantiles`` has, for each axis that is cut, its
+    inner quantiles in equal steps. So a billion regions over nine axes take 135 numbers.
+    """
 
     depth: int
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def balanced_on(cls, sample: np.ndarray, depth: int) -> Regions:
-        """Halve the sample ``depth`` times, each part along its widest axis."""
-        axes, cuts = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        parts = {1: sample}
-        for node in range(1, 2**depth):
-            part = parts.pop(node)
-            if len(part):
-                axes[node] = part.var(axis=0).argmax()
-                values = part[:, axes[node]]
-                median = np.median(values)
-                cuts[node] = median if median < values.max() else values.mean()
-            above = part[:, axes[node]] > cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
-        return cls(depth, axes, cuts)
+    quantiles: dict[int, list[float]]
+
+    def _cuts(self, level: int, nodes: np.ndarray) -> tuple[int, np.ndarray]:
+        """The axis that regions of this level are cut along, and where each is cut."""
+        turn, slot = divmod(level, len(self.quantiles))
+        axis, quantiles = list(self.quantiles.items())[slot]
+        slab = np.zeros_like(nodes)
+        for earlier in range(slot, level, len(self.quantiles)):
+            slab = 2 * slab + (nodes >> (level - 1 - earlier) & 1)
+        half_slab = (len(quantiles) + 1) >> (turn + 1)
+        return axis, np.take(quantiles, (2 * slab + 1) * half_slab - 1)
 
     def at_home(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each ``id`` and ``point`` with the region that it lies in."""
         points = points_of(batch)
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+        nodes = np.ones(len(points), dtype=int)
+        for level in range(self.depth):
+            axis, cuts = self._cuts(level, nodes)
+            nodes = 2 * nodes + (points[:, axis] > cuts)
         return _sent_to(nodes, batch)
 
     def abroad(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -51,10 +49,11 @@ class Regions:
         gaps = np.zeros_like(points)
         # The slack keeps a region in which a tie could lie, whatever the rounding.
         reach = radii**2 * (1 + 1e-9)
-        for _ in range(self.depth):
-            offsets = points[rows, self.axes[nodes]] - self.cuts[nodes]
+        for level in range(self.depth):
+            axis, cuts = self._cuts(level, nodes)
+            offsets = points[rows, axis] - cuts
             far_gaps = gaps.copy()
-            far_gaps[np.arange(len(rows)), self.axes[nodes]] = offsets
+            far_gaps[:, axis] = offsets
             far = (far_gaps**2).sum(axis=1) <= reach[rows]
             near_nodes = 2 * nodes + (offsets > 0)
             rows = np.concatenate([rows, rows[far]])

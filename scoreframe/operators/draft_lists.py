@@ -19,7 +19,7 @@ from scoreframe.markup.tables import (
     record_named,
     repeats_header,
 )
-from scoreframe.operators.fetch_log import rows_with_ids
+from scoreframe.operators.fetch_log import read_chosen
 from scoreframe.operators.keyed import first_per_key, last_per_key
 
 # The classes whose careers have run long enough to be judged.
@@ -43,6 +43,7 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     table = F.col("table")
     outcome = (
         F.when(~is_page(), "failed")
+        .when(F.isnotnull("doc.error"), "unreadable")
         .when(origin(table) == "visible", READ)
         .when(origin(table) == "hidden", "hidden")
         .otherwise("no table")
@@ -51,9 +52,11 @@ def latest_lists(listings: DataFrame, first_year: int, last_year: int) -> DataFr
     def is_header(row: Column) -> Column:
         return F.array_distinct(row["classes"]) == F.lit([REPEATED_HEADER])
 
-    scanned = _with_table(rows_with_ids(in_range, latest, "listing_id"))
     receivers = F.when(outcome == READ, _receivers(table, is_header, ["td"]))
-    return scanned.select(*DRAFT, outcome.alias("outcome"), receivers.alias("receivers"))
+    results = *DRAFT, outcome.alias("outcome"), receivers.alias("receivers")
+    return read_chosen(
+        in_range, latest, lambda pages: _with_table(pages).select(*results), "listing_id"
+    )
 
 
 def drafts_of(rows: DataFrame, first_year: int, last_year: int) -> DataFrame:

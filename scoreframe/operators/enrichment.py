@@ -18,10 +18,10 @@ from scoreframe.operators.fetch_log import (
     addresses_of,
     is_definite,
     is_try,
+    read_chosen,
     responses,
-    rows_with_ids,
 )
-from scoreframe.operators.keyed import first_per_key, lookup
+from scoreframe.operators.keyed import first_per_key, salted_lookup
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.operators.progress import SavedProgress
@@ -35,8 +35,8 @@ UPDATED = "updated"
 SKIPPED = "skipped"
 WAITING = "waiting"
 
-# The two structs that the operators here add to each row; drop them once they are used.
-VISIT_COLUMNS = ("_response", "_page")
+# The columns that the operators here add to each row. They are never part of a saved table.
+VISIT_COLUMNS = ("_response", "_page", "_action", "_attempt")
 
 
 def page_result(name: str) -> Column:
@@ -59,19 +59,32 @@ def visit_note(broken_note: Callable[[Column], Column] = lambda error: error) ->
 
 
 def visit_all(
-    rows: DataFrame, fetches: DataFrame, reader: PageReader, player_id: str = "player_id"
+    rows: DataFrame,
+    fetches: DataFrame,
+    reader: PageReader,
+    player_id: str = "player_id",
+    row_id: Column | str = "entry_id",
 ) -> DataFrame:
     """Add to every row the latest response for its player, and what the reader finds in it.
 
     A page is read once however many rows share it, and pages of other players are not read at all.
+    The rows of one player are spread over the tasks by ``row_id``.
     """
-    arrivals = fetches.select("url", *ARRIVAL_ORDER)
-    answers = rows_with_ids(fetches, responses(arrivals, addresses_of(rows, player_id)))
-    html = F.when(is_page(), F.col("html")).alias("html")
-    read = reader(answers.select("url", _response(), html))
-    page = F.when(F.col("_response.page"), _results(read, "url", "_response"))
-    visits = read.select(F.col("url").alias("_url"), "_response", page.alias("_page"))
-    return lookup(rows.withColumn("_url", player_address(player_id)), visits, ["_url"]).drop("_url")
+
+    def visit(answers: DataFrame) -> DataFrame:
+        html = F.when(is_page(), F.col("html")).alias("html")
+        read = reader(answers.select("url", _response(), html))
+        page = F.when(F.col("_response.page"), _results(read, "url", "_response"))
+        return read.select(F.col("url").alias("_url"), "_response", page.alias("_page"))
+
+    latest = responses(fetches.select("url", *ARRIVAL_ORDER), addresses_of(rows, player_id))
+    asking = rows.withColumn("_url", player_address(player_id))
+    return salted_lookup(asking, read_chosen(fetches, latest, visit), ["_url"], row_id).drop("_url")
+
+
+def unreadable(visited: DataFrame) -> DataFrame:
+    """The ``fetch_id`` and ``fault`` of each page that a reader with that result could not read."""
+    return visited.select("_response.fetch_id", "_page.fault").dropna().distinct()
 
 
 @dataclass(frozen=True)
@@ -88,38 +101,36 @@ def visit_due(
 ) -> Visited:
     """Like ``visit_all``, but only for the rows that are due, minding rate limits, and resumable.
 
-    ``action`` is added too: ``done`` for a row that is not due, ``skipped`` for one whose response
+    ``_action`` is added too: ``done`` for a row that is not due, ``skipped`` for one whose response
     is a rate limit, else ``updated``. With ``stop_on_limit`` the first limited row in roster order
     ends the run, and it and all due rows after it are ``waiting``. Only pages of updated rows are
-    read.
+    read. The run is planned on one row per player, and the rows themselves move once.
     """
     latest = responses(fetches.select("url", *ARRIVAL_ORDER, "status", "error"))
     answers = latest.select(F.col("url").alias("_url"), _response())
-    asking = rows.withColumns({"_due": due, "_url": F.when(due, player_address())})
-    worklist = materialize(lookup(asking, answers, ["_url"]).drop("_url"))
-
-    limited = was_limited()
-    first_limit, first_other, page_count = worklist.agg(
-        F.min(F.when(limited, roster_order())),
-        F.min(F.when(F.col("_due") & ~limited, roster_order())),
-        F.count_if("_response.page"),
+    asking = rows.withColumn("_url", F.when(due, player_address()))
+    turns = asking.where(due).groupBy("_url").agg(F.min(roster_order()).alias("turn"))
+    worklist = materialize(turns.join(answers, "_url", "left"))
+
+    limited, turn = was_limited(), F.col("turn")
+    first_limit, first_other = worklist.agg(
+        F.min(F.when(limited, turn)), F.min(F.when(~limited, turn))
     ).first()
     any_updated = first_other is not None
-    action = F.when(~F.col("_due"), DONE)
+    action, is_wanted = F.when(~due, DONE), F.col("_response.page")
     if stop_on_limit and first_limit:
         log.warning("Rate limit at entry %d: later entries have to wait", first_limit.entry_id)
         stop = F.struct(*[F.lit(value).alias(name) for name, value in first_limit.asDict().items()])
-        action = action.when(roster_order() >= stop, WAITING)
+        action, is_wanted = action.when(roster_order() >= stop, WAITING), is_wanted & (turn < stop)
         any_updated = any_updated and first_other < first_limit
     action = action.when(limited, SKIPPED).otherwise(UPDATED)
 
-    has_page = (F.col("action") == UPDATED) & F.col("_response.page")
-    planned = worklist.withColumn("action", action)
-    planned = planned.withColumn("_fetch_id", F.when(has_page, F.col("_response.fetch_id")))
-    read = progress.read(fetches, planned.where(has_page).select("_response.fetch_id"), page_count)
-    pages = _packed(read).withColumnRenamed("fetch_id", "_fetch_id")
-    visited = lookup(planned, pages, ["_fetch_id"]).drop("_fetch_id", "_due")
-    return Visited(visited, complete=first_limit is None, any_updated=any_updated)
+    answered = worklist.select("_url", "_response", "_response.fetch_id").dropna(subset="fetch_id")
+    pages = _packed(progress.read(fetches, answered.where(is_wanted)))
+    visits = answered.join(pages, "fetch_id", "left").drop("fetch_id")
+    visited = salted_lookup(asking, visits, ["_url"], "entry_id").withColumn("_action", action)
+    page = F.when(F.col("_action") == UPDATED, F.col("_page"))
+    return Visited(visited.withColumn("_page", page).drop("_url"), first_limit is None, any_updated)
 
 
 def visit_with_retries(
@@ -128,15 +139,14 @@ def visit_with_retries(
     """Like ``visit_all``, but a due row takes the first usable try of its player's latest crawl.
 
     Rate limits, missing answers and pages whose season table lacks its Season column are passed
-    over. ``attempt`` is added: that of the deciding try. If a player was fetched but no try
+    over. ``_attempt`` is added: that of the deciding try. If a player was fetched but no try
     decides, the response reads as broken with the error ``Max retries failed``.
     """
     narrow = fetches.select("url", "crawl_id", "attempt", *ARRIVAL_ORDER, "status")
     last_crawls = responses(narrow, addresses_of(rows.where(due))).select("url", "crawl_id")
     visits = materialize(narrow.join(last_crawls, ["url", "crawl_id"], "left_semi"))
 
-    page_tries = visits.where(is_try() & is_page())
-    read = progress.read(fetches, page_tries, page_tries.count())
+    read = progress.read(fetches, visits.where(is_try() & is_page()))
     tries = visits.join(_packed(read), "fetch_id", "left")
     decides = is_try() & is_definite() & ~page_result("note").eqNullSafe(status.NO_SEASON_COLUMN)
     best = first_per_key(tries.withColumn("failed", ~decides), ["url"], ["failed", *TRY_ORDER])
@@ -147,10 +157,10 @@ def visit_with_retries(
         F.col("url").alias("_url"),
         gave_up.alias("_response"),
         F.when(~failed, F.col("_page")).alias("_page"),
-        F.when(~failed, F.col("attempt")).alias("attempt"),
+        F.when(~failed, F.col("attempt")).alias("_attempt"),
     )
-    asking = rows.drop("attempt").withColumn("_url", F.when(due, player_address()))
-    return lookup(asking, outcomes, ["_url"]).drop("_url")
+    asking = rows.withColumn("_url", F.when(due, player_address()))
+    return salted_lookup(asking, outcomes, ["_url"], "entry_id").drop("_url")
 
 
 def _response() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from scoreframe.operators.enrichment import VISIT_COLUMNS, Visited, visit_due
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.operators.progress import SavedProgress
-from scoreframe.operators.working_table import CAREERS, working_table
+from scoreframe.operators.working_table import CAREERS, WorkingTable
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table, table_path
 from scoreframe.sources.outputs import Output
@@ -18,20 +18,22 @@ log = logging.getLogger(__name__)
 
 
 class EnrichmentRun:
-    """The fetch log and the output folder that one run works with."""
+    """The working table that one run starts from, its fetch log and its output folder."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str | None, pages_per_batch: int
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        careers: str | None,
+        pages_per_batch: int,
     ):
+        self.start = WorkingTable.find(spark, data_dir, careers, out_dir)
         self.output = Output(spark, out_dir)
         self.fetches = read_table(spark, data_dir, "player_fetches")
         self._data_dir = data_dir
         self._pages_per_batch = pages_per_batch
 
-    def start(self, careers: str | None) -> DataFrame:
-        """The working table as the run finds it."""
-        return working_table(self.output, self._data_dir, careers)
-
     def progress(self, reader: PageReader) -> SavedProgress:
         """What this reader has read so far, in this run and earlier ones."""
         batches = self.output.table(f"progress/{reader.__name__}")

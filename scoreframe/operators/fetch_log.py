@@ -6,19 +6,28 @@ are then brought to the html rather than the html to them.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import MAX_ATTEMPTS, is_broken, is_limited, is_page, is_refused
 from scoreframe.operators.keyed import last_per_key
+from scoreframe.sources.workspace import materialize
 
 # The latest fetch is the last in ARRIVAL order; retries are judged in TRY order.
 ARRIVAL_ORDER = ("fetched_at", "fetch_id")
 TRY_ORDER = ("attempt", "fetch_id")
 
-# The most 64-bit words of a bitmap of ids that are broadcast: some 200 MB as a hash table.
-MAX_BROADCAST_WORDS = 4_000_000
+# The most 64-bit words of a bitmap of ids that are broadcast at a time: some 50 MB as a hash table.
+WORDS_PER_RANGE = 1_000_000
+
+# Ranges are cut at quantiles that are right to within this part of a range.
+_CUT_ACCURACY = 100
 
 
 def is_try() -> Column:
@@ -42,23 +51,52 @@ def responses(fetches: DataFrame, addresses: DataFrame | None = None) -> DataFra
     return latest if addresses is None else latest.join(addresses, "url", "left_semi")
 
 
-def rows_with_ids(
-    log: DataFrame, chosen: DataFrame, key: str = "fetch_id", at_most: int | None = None
-) -> DataFrame:
-    """The rows of a log whose unique ``key`` is among those of ``chosen``.
+def chosen_ranges(
+    log: DataFrame, chosen: DataFrame, key: str = "fetch_id", max_rows: float = math.inf
+) -> list[DataFrame]:
+    """The rows of a log whose unique ``key`` is among those of ``chosen``, range by range of keys.
 
-    The chosen ids are packed 64 to a word and broadcast, so that the log is filtered where it is
-    read. That needs a bound on the words: ``at_most`` chosen rows, or else the log's span of ids,
-    which may reach 250 million. Beyond it the log is shuffled by its key, which cannot be skewed.
+    The chosen ids are packed 64 to a word, and the ids are cut into ranges of no more than
+    ``WORDS_PER_RANGE`` such words and ``max_rows`` chosen rows. A range's words are broadcast, so
+    the log is filtered where it is read, whatever its size. It is written in order of its key, so
+    the scan for one range skips the files of the others. There is always at least one range.
     """
     word, bit = F.shiftright(key, 6), F.expr(f"shiftleft(1L, int({key} & 63))")
-    if at_most is None or at_most > MAX_BROADCAST_WORDS:
-        at_most = log.agg(F.least(F.count("*"), F.max(word) - F.min(word) + 1)).first()[0]
-    if at_most > MAX_BROADCAST_WORDS:
-        return log.join(chosen.select(key).distinct(), key, "left_semi")
-    bitmap = chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = materialize(chosen.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    n_words, n_rows = bitmap.agg(F.count("*"), F.sum(F.bit_count("_bits"))).first()
+    cuts = {
+        *_even_cuts(bitmap.select(F.shiftleft("_word", 6) + 63), n_words / WORDS_PER_RANGE),
+        *_even_cuts(chosen.select(key).distinct(), (n_rows or 0) / max_rows),
+    }
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return log.join(F.broadcast(bitmap), is_set, "left_semi")
+
+    def rows_between(first: int, last: int) -> DataFrame:
+        words = bitmap.where(F.col("_word").between(first >> 6, last >> 6))
+        in_range = log.where(F.col(key).between(first, last))
+        return in_range.join(F.broadcast(words), is_set, "left_semi")
+
+    ends = sorted({-(2**63) - 1, *cuts, 2**63 - 1})
+    return [rows_between(before + 1, last) for before, last in pairwise(ends)]
+
+
+def read_chosen(
+    log: DataFrame, chosen: DataFrame, read: Callable[[DataFrame], DataFrame], key: str = "fetch_id"
+) -> DataFrame:
+    """What ``read`` makes of the chosen rows of a log. Only its results ever leave their task.
+
+    The results of all ranges but the last are stored, so one bitmap is in memory at a time.
+    """
+    *earlier, last = map(read, chosen_ranges(log, chosen, key))
+    return reduce(DataFrame.unionByName, [*map(materialize, earlier), last])
+
+
+def _even_cuts(values: DataFrame, parts: float) -> list[int]:
+    """The last value of each part but the last, for a table of one column."""
+    parts = math.ceil(parts)
+    if parts <= 1:
+        return []
+    shares = [step / parts for step in range(1, parts)]
+    return values.agg(F.percentile_approx(values[0], shares, _CUT_ACCURACY * parts)).first()[0]
 
 
 def count_kinds() -> list[Column]:

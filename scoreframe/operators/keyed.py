@@ -28,7 +28,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def _one_per_key(rows, keys, order, pick) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in keys])
+    rest = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
     chosen = rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row"))
     return chosen.select(*keys, "_row.*")
 
@@ -62,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
 ) -> DataFrame:
     """``lookup`` for keys that may hold much of ``rows``, whatever adaptive execution decides.
 
@@ -95,7 +95,7 @@ def with_key_facts(
     return salted.join(known.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+def _with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     salts = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
 

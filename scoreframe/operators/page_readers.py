@@ -7,13 +7,15 @@ columns pass through. Readers never shuffle, and an unreadable page affects only
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions import honours, status
+from scoreframe.functions.arrays import bind
 from scoreframe.functions.honours import HONOURS
-from scoreframe.functions.numbers import is_digits, or_zero, whole
+from scoreframe.functions.numbers import exact, is_digits, or_zero, total, whole
 from scoreframe.functions.scorecards import (
     BIG_SEASON_YARDS,
     STRICT_LABEL,
@@ -33,17 +35,23 @@ from scoreframe.markup.document import (
     first_table,
     table_in_comment,
 )
-from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS
+from scoreframe.markup.grid import BY_NAME, BY_POSITION, CELLS, View
 from scoreframe.markup.meta import text_closing_line
 from scoreframe.markup.scanner import META_NODES, META_PIECES
 from scoreframe.markup.tables import (
+    SEASON_COLUMN,
+    cell,
     cell_records,
     cell_whole,
     footer,
+    kept_rows,
+    positions,
+    printed_number,
     printed_whole,
     record_named,
     season_totals,
     seasons_reaching,
+    text_at,
 )
 from scoreframe.operators.columns import named
 from scoreframe.sources.schemas import RESULTS
@@ -99,7 +107,10 @@ def honours_and_any_table(pages: DataFrame) -> DataFrame:
 
 
 def honours_and_container_table(pages: DataFrame) -> DataFrame:
-    """Honours as spelled by the site, and four totals from the table hidden in its container."""
+    """Honours as spelled by the site, and four totals from the table hidden in its container.
+
+    A table without a Season column voids the honours too.
+    """
     totals = season_totals(container_table(F.col("doc")), NAMED_TOTALS, ignore_case=True)
     doc = document(tables=None, origins=HIDDEN, view=BY_POSITION, containers=True)
     summed = (
@@ -108,10 +119,12 @@ def honours_and_container_table(pages: DataFrame) -> DataFrame:
         .select("*", "totals.*")
     )
     note = _table_fault().when(_no_numbers(), status.NO_VALID_DATA_GUESS).otherwise(status.SUCCESS)
+    is_sound = F.isnull("doc.error") & ~F.col("has_seasons").eqNullSafe(False)
+    found = honours.STRICT.honours("prose")
     return summed.select(
         *_passed(pages),
         *[F.when(~_no_numbers(), F.col(name)).alias(name) for name in NAMED_TOTALS],
-        *named(honours.STRICT.honours("prose")),
+        *[F.when(is_sound, value).alias(name) for name, value in found.items()],
         note.alias("note"),
     )
 
@@ -149,6 +162,34 @@ def strict_summary(pages: DataFrame) -> DataFrame:
     )
 
 
+def career_with_fantasy(pages: DataFrame, points: Mapping[str, Decimal]) -> DataFrame:
+    """AV, games, honours, and the fantasy ``seasons`` of a visible or else hidden season table.
+
+    ``points`` gives the worth of one unit in each named cell. ``fault`` says why a page is
+    unreadable.
+    """
+    table = first_table(F.col("doc"))
+
+    def seasons(season_at: Column) -> Column:
+        def season(row: Column) -> Column:
+            year = text_at(row[BY_POSITION], season_at).cast("int")
+            amounts = {stat: or_zero(exact(printed_number(cell(row, stat)))) for stat in points}
+            scored = total(amounts[stat] * worth for stat, worth in points.items())
+            return F.struct(year.alias("season"), scored.alias("points"))
+
+        return F.transform(kept_rows(table, season_at), season)
+
+    summed = _with_totals(pages, AV_AND_GAMES, ANYWHERE, META_PIECES, (BY_POSITION, BY_NAME))
+    prose = F.coalesce(honours_comment(), meta_prose(F.col("doc")))
+    return summed.withColumn("prose", prose).select(
+        *_passed(pages),
+        *AV_AND_GAMES,
+        *named(honours.LOOSE.honours("prose")),
+        bind(positions(table, [SEASON_COLUMN])[0], seasons).alias("seasons"),
+        F.col("doc.error").alias("fault"),
+    )
+
+
 def yard_seasons(pages: DataFrame) -> DataFrame:
     """The 1000-yard seasons in the first comment that mentions the season table."""
     doc = document(tables=[SEASON_TABLE], origins=HIDDEN, view=BY_POSITION)
@@ -228,6 +269,14 @@ def profile_figures(pages: DataFrame) -> DataFrame:
     )
 
 
+def labelled_figures(text: Column) -> dict[str, Column]:
+    """The first numbers after ``AV:`` and ``G:`` in the text of a meta box."""
+    return {
+        name: whole(first_match(text, rf"{label}:\p{{IsWhite_Space}}*+([0-9]+)"))
+        for name, label in AV_AND_GAMES.items()
+    }
+
+
 def meta_prose(doc: Column) -> Column:
     """The meta box's text pieces joined by spaces; null without a box."""
     return F.array_join(doc[META_PIECES], " ")
@@ -247,10 +296,11 @@ def _with_totals(
     columns: Mapping[str, str | int],
     origins: tuple[str, ...],
     meta: str | None = None,
+    view: View = BY_POSITION,
     **rules,
 ) -> DataFrame:
     """Add ``doc``, the totals, and ``has_seasons``, which is null if there is no season table."""
-    doc = document(tables=[SEASON_TABLE], origins=origins, view=BY_POSITION, meta=meta)
+    doc = document(tables=[SEASON_TABLE], origins=origins, view=view, meta=meta)
     totals = season_totals(first_table(F.col("doc")), columns, **rules)
     return pages.withColumn("doc", doc).withColumn("totals", totals).select("*", "totals.*")
 

@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scoreframe import __version__
-from scoreframe.operators.fetch_log import rows_with_ids
+from scoreframe.operators.fetch_log import chosen_ranges
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.sources.outputs import OutputTable
-from scoreframe.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# About half a terabyte of html: enough to fill a large cluster, little enough to lose.
-PAGES_PER_BATCH = 100_000_000
+# Some 25 GB of html: a few minutes of work for one machine. A large cluster should take more.
+PAGES_PER_BATCH = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -35,35 +31,19 @@ class SavedProgress:
     log_name: str
     pages_per_batch: int = PAGES_PER_BATCH
 
-    def read(self, fetches: DataFrame, wanted: DataFrame, at_most: int) -> DataFrame:
+    def read(self, fetches: DataFrame, wanted: DataFrame) -> DataFrame:
         """The results by ``fetch_id`` for the wanted fetches, and for those of earlier runs.
 
-        Only pages without a saved result are read. ``at_most`` bounds the number of wanted fetches.
+        Only pages without a saved result are read, one range of ids at a time. A crash loses the
+        range that was being read and no other.
         """
-        to_read, ranges = wanted.select("fetch_id"), [F.lit(True)]
+        to_read = wanted.select("fetch_id")
         facts = {"log": self.log_name, "release": __version__}
-        saved = self.batches.versions_with(**facts)
-        if saved:
+        if saved := self.batches.versions_with(**facts):
             to_read = to_read.join(self.batches.read(saved), "fetch_id", "left_anti")
-        if saved or at_most > self.pages_per_batch:
-            to_read = materialize(to_read.distinct())
-            ranges = _id_ranges(to_read, self.pages_per_batch)
-        for number, in_range in enumerate(ranges, 1):
-            pages = rows_with_ids(fetches.where(in_range), to_read.where(in_range), at_most=at_most)
-            self.batches.publish(self.reader(pages.select("fetch_id", "html")), **facts)
+        pages = fetches.select("fetch_id", "html")
+        ranges = chosen_ranges(pages, to_read, max_rows=self.pages_per_batch)
+        for number, batch in enumerate(ranges, 1):
+            self.batches.publish(self.reader(batch), **facts)
             log.info("Saved batch %d of %d", number, len(ranges))
         return self.batches.read(self.batches.versions_with(**facts))
-
-
-def _id_ranges(fetches: DataFrame, size: int) -> list[Column]:
-    """Conditions that cut the fetches into ranges of ``fetch_id`` with about ``size`` in each.
-
-    The log is written in order of that id, so the scan for one range skips the files of the others.
-    """
-    count = math.ceil(fetches.count() / size)
-    if count <= 1:
-        return [F.lit(True)] * count
-    cuts = F.percentile_approx("fetch_id", [step / count for step in range(1, count)])
-    least, inner, greatest = fetches.agg(F.min("fetch_id"), cuts, F.max("fetch_id")).first()
-    ends = sorted({least - 1, *inner, greatest})
-    return [F.col("fetch_id").between(before + 1, last) for before, last in pairwise(ends)]

@@ -9,7 +9,7 @@ from scoreframe.functions.arrays import index_of
 from scoreframe.functions.numbers import or_zero
 from scoreframe.functions.text import flag, present
 from scoreframe.operators.columns import assign
-from scoreframe.operators.keyed import last_per_key, lookup
+from scoreframe.operators.keyed import last_per_key, salted_lookup
 from scoreframe.sources.schemas import BOOLEAN, RESULTS, SCHEMAS
 
 UPDATE_ORDER = ("scraped_at", "update_id")
@@ -37,12 +37,13 @@ def latest_values(updates: DataFrame) -> DataFrame:
 def overwrite(careers: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace all result columns by the player's latest update, with null for what it lacks.
 
-    ``update_id`` is added: that of the update, or null for a row that stays as it was.
+    ``_update_id`` is added: that of the update, or null for a row that stays as it was.
     """
     latest = last_per_key(usable(updates), ["player_id"], UPDATE_ORDER)
-    values = latest.select("player_id", "update_id", F.reverse("stats").alias("_stats"))
-    merged = lookup(careers.drop("update_id"), values, ["player_id"])
-    found = F.col("update_id").isNotNull()
+    stats = F.reverse("stats").alias("_stats")
+    values = latest.select("player_id", F.col("update_id").alias("_update_id"), stats)
+    merged = salted_lookup(careers, values, ["player_id"], "entry_id")
+    found = F.col("_update_id").isNotNull()
     changes = {name: (found, _stored(name, _entry("_stats", name)["val"])) for name in RESULTS}
     return assign(merged, changes).drop("_stats")
 
@@ -50,7 +51,7 @@ def overwrite(careers: DataFrame, updates: DataFrame) -> DataFrame:
 def patch(careers: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each column its value from the latest update that names it; others keep theirs.
 
-    ``updates`` is added: the number of the player's distinct usable updates.
+    ``_updates`` is added: the number of the player's distinct usable updates.
     """
     columns = (*RESULTS, "awards")
     entries = usable(updates).withColumn("stats", F.reverse("stats"))
@@ -60,15 +61,16 @@ def patch(careers: DataFrame, updates: DataFrame) -> DataFrame:
         stamped = F.struct(*UPDATE_ORDER, F.col(name)["val"].alias("val"))
         return F.max(F.when(F.isnotnull(name), stamped)).alias(name)
 
-    values = entries.groupBy("player_id").agg(F.struct(*map(latest, columns)).alias("_patch"))
-    counts = entries.groupBy("player_id").agg(F.count_distinct("update_id").alias("updates"))
-    patches = values.join(counts, "player_id")
-    merged = lookup(careers.drop("updates"), patches, ["player_id"])
+    # Copies of an update are merged first, so that one pass gives both the values and the count.
+    once = entries.groupBy("player_id", "update_id").agg(*map(latest, columns))
+    values = F.struct(*[F.max(name).alias(name) for name in columns]).alias("_patch")
+    patches = once.groupBy("player_id").agg(values, F.count("*").alias("_updates"))
+    merged = salted_lookup(careers, patches, ["player_id"], "entry_id")
     entry = F.col("_patch")
     changes = {
         name: (entry[name].isNotNull(), _stored(name, entry[name]["val"])) for name in columns
     }
-    return assign(merged, changes).withColumn("updates", or_zero("updates")).drop("_patch")
+    return assign(merged, changes).withColumn("_updates", or_zero("_updates")).drop("_patch")
 
 
 def _entry(stats: str, name: str) -> Column:

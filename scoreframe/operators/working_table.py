@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -10,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from scoreframe.functions.numbers import number, whole
-from scoreframe.functions.text import is_missing
+from scoreframe.functions.numbers import finite, number, whole
+from scoreframe.functions.text import is_missing, occurrences
 from scoreframe.operators.columns import ensure_columns, quoted
 from scoreframe.operators.ordering import with_ordinal
-from scoreframe.sources.inputs import locate
-from scoreframe.sources.outputs import Output, OutputTable
-from scoreframe.sources.schemas import FIGURES, INT, LEGACY_HEADERS, RATES, SCHEMAS
+from scoreframe.sources.files import fingerprint
+from scoreframe.sources.inputs import locate, read_table
+from scoreframe.sources.outputs import OutputTable
+from scoreframe.sources.schemas import FIGURES, INT, LEGACY_HEADERS, RATES, SCHEMAS, TRAITS
 
 # The output table that every enrichment job writes and the next one goes on from.
 CAREERS = "careers"
@@ -25,42 +27,81 @@ CAREERS = "careers"
 ONLY_LEAGUE = 1
 
 
-def read_entries(
-    spark: SparkSession, data_dir: str, table: str, location: str | None = None
-) -> DataFrame:
-    """A table of roster entries under its declared schema, plus any further columns it has.
+def read_entries(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Roster entries under the declared schema of ``table``, plus any further columns they have.
 
-    It is the input table of this name, unless ``location`` points to another: a table that a job
-    has written, a CSV file, or Parquet.
+    The location may be a table that a job has written, a CSV file, or Parquet.
     """
-    if location is None:
-        rows = spark.read.parquet(locate(spark, data_dir, table))
-    elif str(location).lower().endswith(".csv"):
-        rows = read_careers_csv(spark, str(location))
+    location = str(location)
+    written = OutputTable(spark, location)
+    if location.lower().endswith(".csv"):
+        rows = read_careers_csv(spark, location)
     else:
-        written = OutputTable(spark, location)
-        rows = written.read() if written.newest() else spark.read.parquet(str(location))
+        rows = written.read() if written.newest() else spark.read.parquet(location)
     return ensure_columns(rows, SCHEMAS[table])
 
 
-def working_location(output: Output, data_dir: str, location: str | None = None) -> str:
-    """Where the careers are that a job starts from.
+@dataclass(frozen=True)
+class WorkingTable:
+    """The careers that a job starts from, and whether the run that left them was ``complete``."""
 
-    That is ``location``, else the table that the last job left in the output folder, else the input
-    table ``saved_careers``.
-    """
-    if location is not None:
-        return str(location)
-    left_behind = output.table(CAREERS)
-    if left_behind.newest():
-        return left_behind.location
-    return locate(output.spark, data_dir, "saved_careers")
+    spark: SparkSession
+    location: str
+    files: str
+    complete: bool
+
+    @classmethod
+    def find(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        careers: str | None = None,
+        out_dir: str | None = None,
+    ) -> WorkingTable:
+        """The table at ``careers``, else the one that the last job left, else ``saved_careers``.
+
+        One that a job left is looked for in the output folder, and then in the input folder.
+        """
+        places = [careers] if careers else [f"{d}/{CAREERS}" for d in (out_dir, data_dir) if d]
+        for place in map(str, places):
+            if version := OutputTable(spark, place).newest():
+                return cls(spark, place, version.path, version.facts.get("complete", True))
+        given = str(careers or locate(spark, data_dir, "saved_careers"))
+        return cls(spark, given, given, complete=True)
+
+    def read(self) -> DataFrame:
+        """The rows, with all declared columns and any further ones."""
+        return read_entries(self.spark, self.location, "saved_careers")
+
+    def fingerprint(self) -> str:
+        """A fact by which a restart knows whether the table is still the same."""
+        return fingerprint(self.spark, self.files)
+
+
+def read_careers(spark: SparkSession, data_dir: str, careers: str | None = None) -> DataFrame:
+    """The declared columns of the working table."""
+    rows = WorkingTable.find(spark, data_dir, careers).read()
+    return rows.select(SCHEMAS["saved_careers"].names)
+
+
+def whole_roster(spark: SparkSession, data_dir: str, roster: str | None = None) -> DataFrame:
+    """The roster, or the table that ``roster`` points to, with all its columns."""
+    return read_entries(spark, roster or locate(spark, data_dir, "roster"), "roster")
+
+
+def read_roster(spark: SparkSession, data_dir: str, roster: str | None = None) -> DataFrame:
+    """The declared columns of the ``whole_roster``."""
+    return whole_roster(spark, data_dir, roster).select(SCHEMAS["roster"].names)
 
 
-def working_table(output: Output, data_dir: str, location: str | None = None) -> DataFrame:
-    """The careers at the ``working_location``."""
-    location = working_location(output, data_dir, location)
-    return read_entries(output.spark, data_dir, "saved_careers", location)
+def read_prospects(spark: SparkSession, data_dir: str, careers: str | None = None) -> DataFrame:
+    """Each career's label and draft-day facts, with its traits as finite doubles or null."""
+    known = read_careers(spark, data_dir, careers).select(
+        "entry_id", "player_id", "draft_year", "pick", "college", "team", "successful"
+    )
+    traits = [finite(name).alias(name) for name in TRAITS]
+    measured = read_table(spark, data_dir, "prospects").select("entry_id", *traits)
+    return known.join(measured, "entry_id", "left")
 
 
 def read_careers_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +109,9 @@ def read_careers_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns are found by header name. A file without entry ids is numbered by year and pick.
     """
-    rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    # A file can be split between tasks unless a line ends inside quotes.
+    open_lines = spark.read.text(path).where(occurrences("value", '"') % 2 == 1)
+    rows = spark.read.options(header=True, multiLine=not open_lines.isEmpty(), escape='"').csv(path)
     headers = [name.removeprefix("\ufeff").lower() for name in rows.columns]
     renames = {old: new for old, new in LEGACY_HEADERS.items() if new not in headers}
     rows = rows.toDF(*[renames.get(name, name) for name in headers])

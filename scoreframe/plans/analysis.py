@@ -20,7 +20,7 @@ from scoreframe.functions.statistics import correlation, correlation_beyond
 from scoreframe.operators.columns import stacked
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_totals_before
-from scoreframe.sources.inputs import read_prospects, read_table
+from scoreframe.operators.working_table import read_careers, read_prospects
 from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 
 PICKS_PER_BAND = 32
@@ -29,7 +29,7 @@ PICKS_PER_BAND = 32
 QUANTILE_ACCURACY = 10_000
 
 
-def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_agreement(spark: SparkSession, data_dir: str, *, careers: str | None = None) -> DataFrame:
     """Count the careers under each combination of the saved, the strict and the career label.
 
     The working table has no 1000-yard seasons, so the career label goes without that mark.
@@ -43,7 +43,7 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         return derived[metric] if metric in derived else number(metric)
 
     counts = (
-        read_table(spark, data_dir, "saved_careers")
+        read_careers(spark, data_dir, careers)
         .groupBy(
             F.coalesce(F.col("successful").cast("string"), F.lit("unknown")).alias("saved_label"),
             STRICT_LABEL.holds(read).alias("strict_label"),
@@ -59,7 +59,9 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumn("share", F.col("entries") / F.col("total")).drop("total")
 
 
-def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_threshold_sweep(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Rate every mix of the final and the strict per-game marks by how it finds proven careers.
 
     A career is proven by its AV or its Pro Bowls, which the per-game marks do not look at.
@@ -70,7 +72,7 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for final, strict in zip(FINAL_LABEL.marks, STRICT_LABEL.marks)
     ]
     careers = (
-        read_table(spark, data_dir, "saved_careers")
+        read_careers(spark, data_dir, careers)
         .select(
             *[number(name).alias(name) for name in RATES],
             (AV_MARK.met(number) | PRO_BOWL_MARK.met(number)).alias("proven"),
@@ -110,7 +112,9 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def success_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_rate_breakdown(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Break success rate and mean AV down by class, college, team and band of picks."""
     dimensions = {
         "draft_year": F.col("draft_year"),
@@ -125,7 +129,7 @@ def success_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     labelled, successes = F.count("successful"), F.count_if("successful")
     return (
-        read_table(spark, data_dir, "saved_careers")
+        read_careers(spark, data_dir, careers)
         .withColumn("av", number("career_av"))
         .select("successful", "av", stacked(groups))
         .groupBy("dimension", "group_value")
@@ -139,14 +143,16 @@ def success_rate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_over_draft_slot(spark: SparkSession, data_dir: str, *, reach: int = 10) -> DataFrame:
+def value_over_draft_slot(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None, reach: int = 10
+) -> DataFrame:
     """Compare each career's AV with the mean of the others drafted within ``reach`` picks of it.
 
     Peers are never paired up: the window slides over one total per year and pick.
     """
     slot = ["draft_year", "pick"]
     careers = (
-        read_table(spark, data_dir, "saved_careers")
+        read_careers(spark, data_dir, careers)
         .select(
             "entry_id", "draft_year", F.col("pick").cast("bigint"), number("career_av").alias("av")
         )
@@ -168,13 +174,15 @@ def value_over_draft_slot(spark: SparkSession, data_dir: str, *, reach: int = 10
     )
 
 
-def approx_figure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_figure_quantiles(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Estimate the median and the upper tail of each scored figure in each draft class."""
     figures = ["career_av", "games_played", *RATES]
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("value", list(levels.values()), QUANTILE_ACCURACY)
     return (
-        read_table(spark, data_dir, "saved_careers")
+        read_careers(spark, data_dir, careers)
         .unpivot("draft_year", figures, "figure", "text")
         .withColumn("value", number("text"))
         .groupBy("draft_year", "figure")
@@ -183,11 +191,13 @@ def approx_figure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def trait_correlations(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Correlate each trait with success, plainly and beyond what the draft pick already tells."""
     trait, pick, success = F.col("measure"), F.col("pick"), F.col("successful").cast("int")
     found = (
-        read_prospects(spark, data_dir)
+        read_prospects(spark, data_dir, careers)
         .unpivot(["pick", "successful"], list(TRAITS), "trait", "measure")
         .dropna()
         .groupBy("trait")
@@ -206,7 +216,11 @@ def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_class_percentiles(
-    spark: SparkSession, data_dir: str, *, current_class: int = CURRENT_CLASS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    careers: str | None = None,
+    current_class: int = CURRENT_CLASS,
 ) -> DataFrame:
     """Place each current prospect, trait by trait, among the successful receivers before them.
 
@@ -215,7 +229,7 @@ def current_class_percentiles(
     year, level = F.col("draft_year"), ["trait", "measure"]
     is_current, is_yardstick = year == current_class, (year < current_class) & F.col("successful")
     measures = (
-        read_prospects(spark, data_dir)
+        read_prospects(spark, data_dir, careers)
         .where(is_current | is_yardstick)
         .unpivot(["entry_id", "draft_year"], list(TRAITS), *level)
         .dropna()

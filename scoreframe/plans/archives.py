@@ -8,14 +8,25 @@ from pyspark.sql.types import DataType
 
 from scoreframe.functions.arrays import index_of
 from scoreframe.functions.csv_fields import raw_fields, unquote, without_byte_order_mark
-from scoreframe.functions.numbers import number
+from scoreframe.functions.numbers import number, or_zero
 from scoreframe.functions.text import flag, present, trim
-from scoreframe.operators.keyed import lookup
-from scoreframe.operators.working_table import typed
+from scoreframe.operators.keyed import lookup, top_per_key
+from scoreframe.operators.ordering import with_totals_before
+from scoreframe.operators.working_table import WorkingTable, typed
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, LEGACY_HEADERS, TEXT, schema
+from scoreframe.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LEGACY_HEADERS,
+    SCHEMAS,
+    TEXT,
+    schema,
+)
+from scoreframe.sources.workspace import materialize
 
 HEADER_LINE = 1
 
@@ -41,6 +52,9 @@ ARCHIVE_SCHEMA = schema(
 GOOD, BLANK, REPEATED_HEADER = "good", "blank", "repeated header"
 MALFORMED = NO_HEADER, BAD_QUOTING, WRONG_WIDTH = "no header", "bad quoting", "wrong field count"
 
+# How many rows a first look at a file shows.
+FIRST_ROWS = 5
+
 
 def csv_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load archived CSV files into one typed table, finding each field by its file's header.
@@ -59,7 +73,7 @@ def csv_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .withColumn("names", lower_case)
         .select("file_id", "header_line", "width", F.struct(*positions).alias("position"))
     )
-    judged = _judge(lines, headers)
+    judged = materialize(_judge(lines, headers).drop("header_line"))
 
     output = Output(spark, out_dir)
     malformed = judged.where(F.col("verdict").isin(*MALFORMED))
@@ -97,17 +111,61 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_first_look(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+    """Describe every column of every CSV file: its size, its gaps, its type and its first values.
+
+    No layout has to be declared. The files are the archived ones, or those at ``location``, for
+    which ``file_name`` is added. Only good lines count, so no record may span lines.
+    """
+    lines = _file_lines(spark, location) if location else _lines(spark, data_dir)
+    headers = _headers(lines)
+    good = _judge(lines, headers.drop("header")).where(F.col("verdict") == GOOD)
+    column, value = ["file_id", "position"], F.col("value")
+
+    def by_column(rows: DataFrame):
+        cells = rows.select("file_id", "line_no", F.posexplode("fields").alias("position", "field"))
+        return cells.withColumn("value", present(unquote(F.col("field")))).groupBy(*column)
+
+    def all_are(condition: Column) -> Column:
+        return F.count_if(condition) == F.count(value)
+
+    kind = (
+        F.when(F.count(value) == 0, "empty")
+        .when(all_are(number(value) % 1 == 0), "integer")
+        .when(all_are(number(value).isNotNull()), "double")
+        .when(all_are(flag(value).isNotNull()), "boolean")
+        .otherwise("text")
+    )
+    sizes = by_column(good).agg(
+        F.count("*").alias("rows"), F.count_if(value.isNull()).alias("gaps"), kind.alias("kind")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", value)))["value"]
+    tops = by_column(top_per_key(good, ["file_id"], ["line_no"], FIRST_ROWS)).agg(in_order.alias("top"))
+    names = headers.select("file_id", F.posexplode("header").alias("position", "column_name"))
+    look = names.join(sizes.join(tops, column), column, "left").select(
+        *column,
+        "column_name",
+        or_zero("rows").alias("row_count"),
+        or_zero("gaps").alias("missing_count"),
+        F.coalesce("kind", F.lit("empty")).alias("value_type"),
+        F.coalesce("top", F.array()).alias("first_values"),
+    )
+    files = lines.where(F.col("line_no") == HEADER_LINE).select("file_id", "file_name")
+    return look.join(files, "file_id") if location else look
+
+
 def csv_export_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, careers: str | None = None
 ) -> DataFrame:
     """Export the saved careers as clean CSV to ``careers_export``, and read the files back.
 
     Figures become numbers and missing text becomes null; all other text survives exactly.
     """
-    saved = read_table(spark, data_dir, "saved_careers")
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
     texts = {name: present(name) for name in ("player", "college", "awards", "note")}
-    export = saved.select(*typed(*saved.columns)).withColumns(texts)
-    return Output(spark, out_dir).table("careers_export").publish(export, CSV).select(
+    export = start.read().select(*typed(*SCHEMAS["saved_careers"].names)).withColumns(texts)
+    table = Output(spark, out_dir).table("careers_export")
+    return table.publish(export, CSV, complete=start.complete).select(
         "entry_id",
         "draft_year",
         "player",
@@ -128,6 +186,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("line", without_byte_order_mark("line"))
 
 
+def _file_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Text files as numbered lines, in the form of the archive. A large file is read in splits."""
+    lines = spark.read.text(str(location)).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("order"),
+        without_byte_order_mark("value").alias("line"),
+    )
+    counted = with_totals_before(lines, ["file_id"], ["order"], {"line_no": F.lit(1)})
+    return counted.withColumn("line_no", F.col("line_no") + HEADER_LINE).drop("order")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line; ``header`` and ``width`` are null if it is badly quoted."""
     return (

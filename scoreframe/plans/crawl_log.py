@@ -16,7 +16,7 @@ from scoreframe.operators.fetch_log import (
     TRY_ORDER,
     is_definite,
     is_try,
-    rows_with_ids,
+    read_chosen,
 )
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_totals_before
@@ -56,7 +56,7 @@ def page_store_compact(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     output = Output(spark, out_dir)
     histories = output.table("page_history").publish(histories.where(F.col("versions") > 0))
-    store = rows_with_ids(fetches, histories).select("url", *ARRIVAL_ORDER, "html")
+    store = read_chosen(fetches, histories, lambda rows: rows.select("url", *ARRIVAL_ORDER, "html"))
     output.table("page_store").publish(store)
     return histories
 

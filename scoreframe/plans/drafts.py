@@ -157,4 +157,5 @@ def _with_careers(roster: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add each player's full record. A rate limit leaves the row blank and holds up no other."""
     results = {name: page_result(name) for name in RESULTS}
     results["note"] = F.when(~was_limited(), visit_note(request_error))
-    return visit_all(roster, fetches, career_summary).withColumns(results).drop(*VISIT_COLUMNS)
+    visited = visit_all(roster, fetches, career_summary, row_id=F.struct(*DRAFT, "row_no"))
+    return visited.withColumns(results).drop(*VISIT_COLUMNS)

@@ -16,7 +16,7 @@ from scoreframe.functions.keys import guessed_id
 from scoreframe.operators import page_readers
 from scoreframe.operators.enrichment import VISIT_COLUMNS, page_result, visit_all, visit_note
 from scoreframe.operators.page_readers import AV_AND_GAMES, PageReader
-from scoreframe.operators.working_table import CAREERS, read_entries
+from scoreframe.operators.working_table import CAREERS, read_roster, whole_roster
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
@@ -47,7 +47,7 @@ def name_key_enrich(
     no key as ``names_without_key``.
     """
     figures = ("games_played", "career_av", "receiving_yards", "receiving_tds", "seasons_played")
-    rows = read_entries(spark, data_dir, "roster", roster)
+    rows = whole_roster(spark, data_dir, roster)
     rows = rows.withColumn("guessed_id", guessed_id("player"))
     fetches = read_table(spark, data_dir, "player_fetches")
     visited = visit_all(rows, fetches, page_readers.profile_figures, "guessed_id")
@@ -59,12 +59,14 @@ def name_key_enrich(
     return written.select("entry_id", "guessed_id", *figures)
 
 
-def strict_label_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_label_from_pages(
+    spark: SparkSession, data_dir: str, *, roster: str | None = None
+) -> DataFrame:
     """Judge each listed player by the strict per-game marks, straight from the latest page."""
-    players = read_table(spark, data_dir, "roster").select("player_id").dropna().distinct()
+    players = read_roster(spark, data_dir, roster).select("player_id").dropna().distinct()
     fetches = read_table(spark, data_dir, "player_fetches")
-    judged = visit_all(players, fetches, page_readers.strict_summary).select("player_id", "_page.*")
-    return judged.fillna({"note": status.REQUEST_FAILED})
+    judged = visit_all(players, fetches, page_readers.strict_summary, row_id="player_id")
+    return judged.select("player_id", "_page.*").fillna({"note": status.REQUEST_FAILED})
 
 
 def footer_totals_merge(
@@ -110,7 +112,7 @@ def footer_snap_merge(
 
 
 def _visit(spark: SparkSession, data_dir: str, roster: str | None, reader: PageReader) -> DataFrame:
-    rows = read_entries(spark, data_dir, "roster", roster)
+    rows = whole_roster(spark, data_dir, roster)
     return visit_all(rows, read_table(spark, data_dir, "player_fetches"), reader)
 
 

@@ -17,8 +17,9 @@ from scoreframe.learning.success import area_under_roc, fit_success_model, with_
 from scoreframe.operators.columns import named
 from scoreframe.operators.keyed import lookup, top_per_key
 from scoreframe.operators.sheets import CAPTURE, kept_rows, numbers, only_sheets, per_player
+from scoreframe.operators.working_table import WorkingTable, read_careers, read_prospects
 from scoreframe.sources.formats import CSV
-from scoreframe.sources.inputs import read_prospects, read_table
+from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import CURRENT_CLASS, RATES, TRAITS
 from scoreframe.sources.workspace import materialize
@@ -41,6 +42,7 @@ def current_class_success_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    careers: str | None = None,
     current_class: int = CURRENT_CLASS,
 ) -> DataFrame:
     """Learn success from all earlier classes, and give their entries and the current ones a chance.
@@ -50,30 +52,35 @@ def current_class_success_model(
     year = F.col("draft_year")
     role = F.when(year == current_class, "current")
     role = role.when((year < current_class) & F.isnotnull("successful"), "train")
-    entries = read_prospects(spark, data_dir).withColumn("role", role).dropna(subset="role")
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    prospects = read_prospects(spark, data_dir, start.location)
+    entries = materialize(prospects.withColumn("role", role).dropna(subset="role"))
     model = fit_success_model(entries.where(F.col("role") == "train"))
 
     output = Output(spark, out_dir)
-    predicted = with_probability(entries, output.table("success_model").publish(model))
+    stored = output.table("success_model").publish(model, complete=start.complete)
+    predicted = with_probability(entries, stored)
     current = predicted.where(F.col("role") == "current").drop("role", "successful")
-    output.table("current_class_predictions").publish(current, CSV)
+    output.table("current_class_predictions").publish(current, CSV, complete=start.complete)
     return predicted.select("entry_id", "role", "probability")
 
 
 def success_model_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, careers: str | None = None
 ) -> DataFrame:
     """Learn success on the older classes and score the newer ones, whose outcome is known too.
 
     Writes ``backtest_quality``: the model's area under the ROC curve beside that of the pick alone.
     """
     year = F.col("draft_year")
-    labelled = read_prospects(spark, data_dir).dropna(subset="successful")
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    labelled = read_prospects(spark, data_dir, start.location).dropna(subset="successful")
     model = materialize(fit_success_model(labelled.where(year <= LAST_LEARNING_CLASS)))
     newer = labelled.where(year.between(LAST_LEARNING_CLASS + 1, LAST_TESTED_CLASS))
     scored = with_probability(newer, model)
     rankings = {"model": F.col("probability"), "pick": -F.col("pick").cast("bigint")}
-    Output(spark, out_dir).table("backtest_quality").publish(area_under_roc(scored, rankings), CSV)
+    quality = area_under_roc(scored, rankings)
+    Output(spark, out_dir).table("backtest_quality").publish(quality, CSV, complete=start.complete)
     return scored.select("entry_id", "draft_year", "successful", "probability")
 
 
@@ -103,37 +110,46 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("player_id", "first_season", "role", "actual_av", forecast)
 
 
-def receiver_archetypes(spark: SparkSession, data_dir: str, *, types: int = 5) -> DataFrame:
+def receiver_archetypes(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None, types: int = 5
+) -> DataFrame:
     """Cluster careers by their three per-game rates; types are numbered by rising yards."""
     units = {term.metric: term.unit for term in PERFORMANCE_TERMS.values()}
     rates = {name: number(name) / units[name] for name in RATES}
-    points = read_table(spark, data_dir, "saved_careers").select("entry_id", *named(rates)).dropna()
+    points = read_careers(spark, data_dir, careers).select("entry_id", *named(rates)).dropna()
     return with_clusters(points, RATES, types, order_by="yards_per_game").select(
         "entry_id", F.col("cluster").alias("archetype"), "distance"
     )
 
 
-def college_team_effects(spark: SparkSession, data_dir: str, *, penalty: float = 10.0) -> DataFrame:
+def college_team_effects(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None, penalty: float = 10.0
+) -> DataFrame:
     """Separate what the college and the drafting team each add to career AV.
 
     The penalty acts like that many average careers added to every college and team, so that small
     ones do not stand out by luck.
     """
-    careers = read_table(spark, data_dir, "saved_careers")
-    known = careers.select("college", "team", number("career_av").alias("av")).dropna()
+    rows = read_careers(spark, data_dir, careers)
+    known = rows.select("college", "team", number("career_av").alias("av")).dropna()
     effects = additive_effects(known, ("college", "team"), "av", penalty)
     return effects.withColumnsRenamed({"raw": "raw_av", "adjusted": "adjusted_av"})
 
 
 def prospect_comparables(
-    spark: SparkSession, data_dir: str, *, matches: int = 5, current_class: int = CURRENT_CLASS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    careers: str | None = None,
+    matches: int = 5,
+    current_class: int = CURRENT_CLASS,
 ) -> DataFrame:
     """Find for each current prospect the most similar past receivers, and how those turned out.
 
     Similarity is distance over all nine traits, each in standard deviations of the past receivers.
     """
     year = F.col("draft_year")
-    measured = read_prospects(spark, data_dir).dropna(subset=list(TRAITS))
+    measured = materialize(read_prospects(spark, data_dir, careers).dropna(subset=list(TRAITS)))
     past = measured.where((year < current_class) & F.isnotnull("successful"))
     spreads = past.agg(*[F.when(F.min(n) < F.max(n), F.stddev_pop(n)) for n in TRAITS]).first()
     scaled = [
@@ -143,9 +159,7 @@ def prospect_comparables(
 
     current = measured.where(year == current_class)
     pairs = nearest_neighbours(current.select(*as_point), past.select(*as_point), matches)
-    outcomes = read_table(spark, data_dir, "saved_careers").select(
-        F.col("entry_id").alias("match_id"), "successful"
-    )
+    outcomes = past.select(F.col("entry_id").alias("match_id"), "successful")
     return lookup(pairs, outcomes, ["match_id"]).select(
         F.col("id").alias("entry_id"),
         "place",
@@ -160,6 +174,7 @@ def hidden_metric_discovery(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    careers: str | None = None,
     best: int = 5,
     current_class: int = CURRENT_CLASS,
 ) -> DataFrame:
@@ -174,7 +189,9 @@ def hidden_metric_discovery(
     feed = read_table(spark, data_dir, "season_rows")
     early = {f"first_{name}": F.min_by(name, "season") for name in FIRST_SEASON_FIGURES}
     debuts = per_player(kept_rows(feed, numbers(*FIRST_SEASON_FIGURES)), feed, *named(early))
-    entries = materialize(lookup(read_prospects(spark, data_dir), debuts, ["player_id"]))
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    prospects = read_prospects(spark, data_dir, start.location)
+    entries = materialize(lookup(prospects, debuts, ["player_id"]))
 
     year, inputs = F.col("draft_year"), [*TRAITS, *early]
     candidates = metrics.formulas(inputs)
@@ -186,7 +203,8 @@ def hidden_metric_discovery(
     rated = rated.dropna(subset="learned_correlation").withColumn("known_at", known_at)
     strongest = [F.desc(F.abs("learned_correlation")), "metric"]
     ranking = top_per_key(rated, ["known_at"], strongest, len(candidates))
-    ranking = Output(spark, out_dir).table("metric_ranking").publish(ranking, CSV)
+    stored = Output(spark, out_dir).table("metric_ranking")
+    ranking = stored.publish(ranking, CSV, complete=start.complete)
 
     chosen = ranking.where(F.col("place") <= best)
     # These are the best of each of the two stages, however many careers there are.

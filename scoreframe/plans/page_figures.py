@@ -1,7 +1,12 @@
-"""Career figures from every stored page, by each of the places where a page may print them."""
+"""Career figures from every stored page, by each of the places where a page may print them.
+
+``players`` limits a job to the pages of the named player ids; by default it reads all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +27,6 @@ from scoreframe.markup.tables import (
     cell_records,
     cell_text,
     cell_whole,
-    column_names,
     column_sum,
     data_rows,
     footer,
@@ -32,6 +36,7 @@ from scoreframe.markup.tables import (
     repeats_header,
     season_totals,
     section_rows,
+    text_at,
 )
 from scoreframe.operators.columns import named, stacked
 from scoreframe.operators.page_readers import career_summary
@@ -51,14 +56,18 @@ YEAR_TABLES = {
 AUDITED_COLUMNS = ("G", "Rec", "Yds", "TD", "AV")
 
 
-def page_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_career_summary(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Extract from every page the full career record: totals, rates, honours and success label."""
-    return career_summary(read_pages(spark, data_dir).select("fetch_id", "html"))
+    return career_summary(read_pages(spark, data_dir, players).select("fetch_id", "html"))
 
 
-def hidden_footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_footer_totals(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Read AV and games from the first hidden footer that each of three comment markers finds."""
-    scanned = read_pages(spark, data_dir).select(
+    scanned = read_pages(spark, data_dir, players).select(
         "fetch_id",
         comments().alias("comments"),
         document(tables=None, origins=HIDDEN, sections=["tfoot"], view=BY_NAME).alias("doc"),
@@ -89,14 +98,16 @@ def hidden_footer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def footer_games_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def footer_games_fallback(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Read games from each footer: by the cell's name, or else from its first all-digit cell."""
     doc = document(tables=[SEASON_TABLE], origins=VISIBLE, sections=["tfoot"], view=CELLS)
     data_cells = cell_records(footer(first_table(F.col("doc"))))
     cells = F.col("cells")
     source = F.when(F.isnotnull("named"), "named").when(F.isnotnull("digits"), "digits")
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", doc)
         .withColumn("cells", data_cells)
         .where(F.isnotnull("cells"))
@@ -115,13 +126,15 @@ def footer_games_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def value_table_and_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_table_and_last_row(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Put the totals of each page's hidden value table beside the last row of its season table."""
     doc, value_table, season_table = F.col("doc"), F.col("value_table"), F.col("season_table")
     last_row = last_where(section_rows(season_table, "tbody"), lambda row: ~repeats_header(row))
     both = document(tables=[VALUE_TABLE, SEASON_TABLE], sections=["tbody", "tfoot"], view=BY_NAME)
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", both)
         .withColumns(
             {
@@ -141,7 +154,9 @@ def value_table_and_last_row(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hidden_year_tables_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_year_tables_sum(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Sum AV and games from the per-year tables hidden in comments.
 
     Only a row labelled Career is left out, so an unlabelled total row doubles a sum.
@@ -150,7 +165,7 @@ def hidden_year_tables_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = {name: _year_table_sum(F.col("doc"), *source) for name, source in YEAR_TABLES.items()}
     nothing = F.isnull("career_av") & F.isnull("games_played")
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", document(tables=table_ids, origins=HIDDEN, view=BY_POSITION))
         .select("fetch_id", *named(sums))
         .withColumn("note", F.when(nothing, status.NO_DATA_IN_TABLES).otherwise(status.SUCCESS))
@@ -167,7 +182,7 @@ def _year_table_sum(doc: Column, table_id: str, column: str) -> Column:
 
     def add_up(table: Column) -> Column:
         def without_total(at: Column) -> Column:
-            rows = F.filter(data_rows(table), lambda row: ~F.get(row, at[0]).eqNullSafe(CAREER_ROW))
+            rows = F.filter(data_rows(table), lambda r: ~text_at(r, at[0]).eqNullSafe(CAREER_ROW))
             return or_zero(column_sum(rows, at[1]))
 
         return F.when(table.isNotNull(), bind(positions(table, ["Year", column]), without_total))
@@ -175,27 +190,29 @@ def _year_table_sum(doc: Column, table_id: str, column: str) -> Column:
     return bind(bind(with_id, last_usable), add_up)
 
 
-def footer_vs_season_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def footer_vs_season_sum(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Audit extraction: compare each printed career total with the sum of the page's seasons."""
     table, difference = F.col("table"), F.col("difference")
 
     def audit(column: str) -> dict[str, Column]:
-        position = index_of(F.col("names"), column)
+        position = F.col("places")[AUDITED_COLUMNS.index(column)]
         return {
             "stat": F.lit(column),
             "comparable": (position >= 0) & F.col("sums.has_seasons") & F.isnotnull("printed"),
-            "footer_value": printed_whole(F.get("printed", position)),
+            "footer_value": printed_whole(text_at(F.col("printed"), position)),
             "season_sum": F.col("sums")[column],
         }
 
     verdict = F.when(difference == 0, "equal").when(difference != 0, "differs").otherwise("unknown")
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", document(tables=[SEASON_TABLE], view=BY_POSITION))
         .withColumn("table", first_table(F.col("doc")))
         .select(
             "fetch_id",
-            column_names(table).alias("names"),
+            positions(table, AUDITED_COLUMNS).alias("places"),
             footer(table)[BY_POSITION].alias("printed"),
             season_totals(table, {column: column for column in AUDITED_COLUMNS}).alias("sums"),
         )

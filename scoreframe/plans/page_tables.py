@@ -1,7 +1,12 @@
-"""The tables of the stored player pages: their cells, their headers and where they are found."""
+"""The tables of the stored player pages: their cells, their headers and where they are found.
+
+``players`` limits a job to the pages of the named player ids; by default it reads all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,7 @@ from scoreframe.markup.tables import (
     data_rows,
     footer,
     repeats_header,
+    spread,
 )
 from scoreframe.operators.columns import named
 from scoreframe.operators.enrichment import page_result, visit_all
@@ -37,14 +43,16 @@ from scoreframe.sources.schemas import SEASON_NUMBERS, SEASON_TEXTS
 from scoreframe.sources.workspace import materialize
 
 
-def page_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def page_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Explode all tables of all pages, visible or hidden, into one row per cell.
 
     Writes ``page_cells``, on which later lookups are plain SQL.
     """
     table = ("fetch_id", "comment_no", "table_no")
     cells = (
-        _tables(read_pages(spark, data_dir), document(tables=None, view=CELLS))
+        _tables(read_pages(spark, data_dir, players), document(tables=None, view=CELLS))
         .select(*table, "table_id", F.posexplode("rows").alias("row_no", "row"))
         .select(*table, "table_id", "row_no", "row.section", F.posexplode("row.cells"))
         .select(
@@ -61,11 +69,13 @@ def page_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return Output(spark, out_dir).table("page_cells").publish(cells)
 
 
-def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_inventory(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """List every table of every page with the comment that hides it and the div that holds it."""
     sections = F.col("rows.section")
     body_rows = F.size(sections) - F.size(F.array_remove(sections, "tbody"))
-    return _tables(read_pages(spark, data_dir), document(tables=None, containers=True)).select(
+    return _tables(read_pages(spark, data_dir, players), document(tables=None, containers=True)).select(
         "fetch_id",
         "comment_no",
         "table_no",
@@ -77,7 +87,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_table_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, players: Sequence[str] = ()
 ) -> DataFrame:
     """Turn the body of each page's season table into typed rows, whatever its column order.
 
@@ -86,7 +96,7 @@ def season_table_extract(
     table, row = F.col("table"), F.col("row")
     numbers = {name: cell_whole(row, name) for name in ("g", "rec", "rec_yds", "rec_td", "av")}
     seasons = (
-        _with_season_table(read_pages(spark, data_dir), "tbody", BY_NAME)
+        _with_season_table(read_pages(spark, data_dir, players), "tbody", BY_NAME)
         .select(
             "fetch_id",
             origin(table).alias("origin"),
@@ -129,7 +139,9 @@ def season_feed_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Output(spark, out_dir).table("season_rows").publish(feed)
 
 
-def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_headers_flatten(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Flatten the header of each page's season table into lower-case names.
 
     A name that comes again gets its position appended, as in ``yds_13``.
@@ -139,10 +151,10 @@ def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("names")[position]
     is_first = index_of(F.col("names"), name) == position
     return (
-        _with_season_table(read_pages(spark, data_dir), "thead", BY_POSITION)
+        _with_season_table(read_pages(spark, data_dir, players), "thead", BY_POSITION)
         .select(
             "fetch_id",
-            group_row[BY_POSITION].alias("groups"),
+            spread(group_row[BY_POSITION]).alias("groups"),
             F.transform(column_names(table), lambda label: F.lower(label)).alias("names"),
             "table",
         )
@@ -158,15 +170,15 @@ def table_headers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_table_preview(
-    spark: SparkSession, data_dir: str, *, head: int = 5, tail: int = 3
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = (), head: int = 5, tail: int = 3
 ) -> DataFrame:
     """Show each page's season table as parsed: its columns, its size, its first and last rows."""
     table = first_table(F.col("doc"))
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", document(tables=[SEASON_TABLE], view=BY_POSITION))
         .where(table.isNotNull())
-        .withColumn("rows", data_rows(table))
+        .withColumn("rows", F.transform(data_rows(table), spread))
         .select(
             "fetch_id",
             column_names(table).alias("columns"),

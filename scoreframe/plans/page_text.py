@@ -1,20 +1,24 @@
-"""The text of the stored player pages outside their tables: comments, meta box and honours."""
+"""The text of the stored player pages outside their tables: comments, meta box and honours.
+
+``players`` limits a job to the pages of the named player ids; by default it reads all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions import honours, status
 from scoreframe.functions.arrays import bind
-from scoreframe.functions.numbers import whole
-from scoreframe.functions.text import first_match, trim
+from scoreframe.functions.text import trim
 from scoreframe.markup.comments import MARKERS, comments, honours_comment
 from scoreframe.markup.document import document
 from scoreframe.markup.meta import labelled_lines, text_after_line, trimmed_text
 from scoreframe.markup.scanner import META_NODES, META_PIECES
 from scoreframe.operators.columns import stacked
-from scoreframe.operators.page_readers import meta_prose
+from scoreframe.operators.page_readers import labelled_figures, meta_prose
 from scoreframe.sources.formats import TEXT
 from scoreframe.sources.inputs import read_pages
 from scoreframe.sources.outputs import Output
@@ -27,13 +31,15 @@ PREVIEW_COMMENTS = 5
 SEARCHES = ("season", "career", "totals", "value", "honours")
 
 
-def comment_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def comment_dump(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, players: Sequence[str] = ()
+) -> DataFrame:
     """List every comment of every page in full.
 
     Writes ``comment_dump``, text files with one block per page, for reading by eye.
     """
     texts = F.transform(comments(), trim).alias("texts")
-    pages = materialize(read_pages(spark, data_dir).select("fetch_id", "url", texts))
+    pages = materialize(read_pages(spark, data_dir, players).select("fetch_id", "url", texts))
 
     def framed(text: Column, index: Column) -> Column:
         return F.format_string("--- Comment %d ---\n%s\n--- End Comment ---", index + 1, text)
@@ -45,11 +51,13 @@ def comment_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return listed.select("fetch_id", (F.col("index") + 1).alias("comment_no"), "text")
 
 
-def comment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_summary(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Count each page's comments, and those that hide a table, and preview the first few."""
     with_table = F.filter("comments", lambda text: text.contains("<table"))
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("comments", comments())
         .select(
             "fetch_id",
@@ -60,7 +68,9 @@ def comment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def comment_marker_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_marker_search(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Find the comments whose marker words promise wanted data, and each page's first such hit."""
 
     def hits(numbered: Column, search: str) -> Column:
@@ -78,13 +88,15 @@ def comment_marker_search(spark: SparkSession, data_dir: str) -> DataFrame:
         comments(), lambda text, index: F.struct((index + 1).alias("number"), text.alias("text"))
     )
     all_hits = bind(numbered, lambda known: F.concat(*[hits(known, name) for name in SEARCHES]))
-    return read_pages(spark, data_dir).select("fetch_id", F.inline(all_hits))
+    return read_pages(spark, data_dir, players).select("fetch_id", F.inline(all_hits))
 
 
-def meta_label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_label_facts(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Turn the lines of each meta box that have a bold label into pairs of label and value."""
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", document(meta=META_NODES))
         .select("fetch_id", F.posexplode(labelled_lines(F.col("doc")[META_NODES])))
         .select("fetch_id", (F.col("pos") + 1).alias("p_no"), "col.label", "col.value")
@@ -92,23 +104,22 @@ def meta_label_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def meta_pattern_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def meta_pattern_facts(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Search the free text of each meta box for ``AV:`` and ``G:``, and note why it found none."""
     box = F.col("doc")[META_NODES]
-
-    def after(label: str) -> Column:
-        return whole(first_match("text", rf"{label}:\p{{IsWhite_Space}}*+([0-9]+)"))
-
     note = (
-        F.when(box.isNull(), status.NO_META_BOX)
+        F.when(F.isnotnull("doc.error"), F.col("doc.error"))
+        .when(box.isNull(), status.NO_META_BOX)
         .when(F.isnull("career_av") & F.isnull("games_played"), status.NO_DATA_IN_META)
         .otherwise(status.SUCCESS)
     )
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("doc", document(meta=META_NODES))
         .withColumn("text", trimmed_text(box, "\n"))
-        .withColumns({"career_av": after("AV"), "games_played": after("G")})
+        .withColumns(labelled_figures(F.col("text")))
         .select(
             "fetch_id",
             "career_av",
@@ -119,7 +130,9 @@ def meta_pattern_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def honours_three_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def honours_three_readings(
+    spark: SparkSession, data_dir: str, *, players: Sequence[str] = ()
+) -> DataFrame:
     """Count each page's honours by the strict, the case-blind and the loose rule, side by side.
 
     Only the loose rule falls back on the meta box when no comment lists honours.
@@ -141,7 +154,7 @@ def honours_three_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     ]
     return (
-        read_pages(spark, data_dir)
+        read_pages(spark, data_dir, players)
         .withColumn("comment", honours_comment())
         .withColumn("doc", document(F.when(comment.isNull(), F.col("html")), meta=META_PIECES))
         .withColumn("box", meta_prose(F.col("doc")))

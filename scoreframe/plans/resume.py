@@ -1,7 +1,7 @@
 """Enrichment jobs that go on from a saved working table and can themselves be restarted.
 
-Each job starts from ``careers`` if that is given, else from the table that the last job left in
-``out_dir``, else from ``saved_careers``. It writes the whole table as the next version of
+Each job starts from ``careers`` if that is given, else from the table that the last job left, else
+from ``saved_careers``. Unless it says otherwise, it writes the whole table as the next version of
 ``careers``; the version's manifest says whether the run was ``complete``. What it reads from pages
 is saved batch by batch under ``progress/``, so a restart reads no page twice.
 """
@@ -31,10 +31,9 @@ from scoreframe.operators.enrichment import (
 )
 from scoreframe.operators.enrichment_run import EnrichmentRun
 from scoreframe.operators.ordering import roster_order
-from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS
+from scoreframe.operators.page_readers import AV_AND_GAMES, NAMED_TOTALS, PageReader
 from scoreframe.operators.progress import PAGES_PER_BATCH
-from scoreframe.operators.working_table import CAREERS, is_pending, typed, working_location
-from scoreframe.sources.files import Folder
+from scoreframe.operators.working_table import is_pending, typed
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import fingerprints
 from scoreframe.sources.schemas import RESULTS
@@ -54,12 +53,14 @@ def career_resume_retry(
     pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Fill in AV and games for the pending rows, allowing each player three attempts."""
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
     progress = run.progress(page_readers.av_and_games)
-    visited = visit_with_retries(run.start(careers), run.fetches, progress, is_pending())
-    saved = run.save(_replace(visited, AV_AND_GAMES, is_pending()), complete=True)
-    figures = typed(*AV_AND_GAMES, computed=F.isnotnull("attempt"))
-    return saved.select("entry_id", "player_id", *figures, "note", "attempt")
+    visited = visit_with_retries(run.start.read(), run.fetches, progress, is_pending())
+    filled = _replace(visited, AV_AND_GAMES, is_pending())
+    run.save(filled, complete=True)
+    figures = typed(*AV_AND_GAMES, computed=F.isnotnull("_attempt"))
+    attempt = F.col("_attempt").alias("attempt")
+    return filled.select("entry_id", "player_id", *figures, "note", attempt)
 
 
 def career_resume_skip_limited(
@@ -71,10 +72,10 @@ def career_resume_skip_limited(
     pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Fill in AV and games for the pending rows; a rate-limited player stays pending."""
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    filled = _fill_unless_limited(run, run.start(careers), run.fetches)
-    saved = run.save(filled.rows, filled.complete)
-    return saved.select("entry_id", "player_id", "action", *_shown(AV_AND_GAMES))
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    filled = _fill_unless_limited(run, run.start.read(), run.fetches)
+    run.save(filled.rows, filled.complete)
+    return filled.rows.select("entry_id", "player_id", _action(), *_shown(AV_AND_GAMES))
 
 
 def career_resume_stop_on_limit(
@@ -86,11 +87,11 @@ def career_resume_stop_on_limit(
     pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
     """Fill in AV and games for the pending rows in roster order, up to the first rate limit."""
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    visited = run.until_limit(run.start(careers), page_readers.checked_av_and_games, is_pending())
-    saved = run.save(_replace(visited.rows, AV_AND_GAMES, _updated()), visited.complete)
-    complete = F.lit(visited.complete).alias("complete")
-    return saved.select("entry_id", "player_id", "action", *_shown(AV_AND_GAMES), complete)
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    filled = _fill(run, run.start.read(), page_readers.checked_av_and_games, AV_AND_GAMES)
+    run.save(filled.rows, filled.complete)
+    complete = F.lit(filled.complete).alias("complete")
+    return filled.rows.select("entry_id", "player_id", _action(), *_shown(AV_AND_GAMES), complete)
 
 
 def honours_resume_hidden_table(
@@ -103,11 +104,10 @@ def honours_resume_hidden_table(
 ) -> DataFrame:
     """Fill pending rows with honours and the totals of the hidden table, up to the first limit."""
     results = (*NAMED_TOTALS, *HONOURS)
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    reader = page_readers.honours_and_container_table
-    visited = run.until_limit(run.start(careers), reader, is_pending())
-    saved = run.save(_replace(visited.rows, results, _updated()), visited.complete)
-    return saved.select("entry_id", _updated().alias("updated"), *_shown(results))
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    filled = _fill(run, run.start.read(), page_readers.honours_and_container_table, results)
+    run.save(filled.rows, filled.complete)
+    return filled.rows.select("entry_id", _updated().alias("updated"), *_shown(results))
 
 
 def fallback_table_resume(
@@ -121,17 +121,17 @@ def fallback_table_resume(
 ) -> DataFrame:
     """Fill pending rows with honours and the totals of any season table, up to the first limit.
 
-    With ``trial_rows`` only that many rows from the top are worked on. They are written to
-    ``trial_careers``, so a trial never takes the place of the working table.
+    Writes ``fallback_careers`` and leaves the working table as it is. With ``trial_rows`` only that
+    many rows from the top are worked on, and written as ``trial_careers``.
     """
     results = (*AV_AND_GAMES, *HONOURS)
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    rows, table = run.start(careers), CAREERS
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    rows, table = run.start.read(), "fallback_careers"
     if trial_rows is not None:
         rows, table = rows.orderBy(roster_order()).limit(trial_rows), "trial_careers"
-    visited = run.until_limit(rows, page_readers.honours_and_any_table, is_pending())
-    saved = run.save(_replace(visited.rows, results, _updated()), visited.complete, table)
-    return saved.select("entry_id", _updated().alias("updated"), *_shown(results))
+    filled = _fill(run, rows, page_readers.honours_and_any_table, results)
+    run.save(filled.rows, filled.complete, table)
+    return filled.rows.select("entry_id", _updated().alias("updated"), *_shown(results))
 
 
 def full_enrich_patch(
@@ -146,8 +146,10 @@ def full_enrich_patch(
 
     Where the request or the page fails, the row keeps its figures and only gets a new note.
     """
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    return _refresh_all(run, run.start(careers))
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    refreshed = refresh_all(run, run.start.read())
+    run.save(refreshed.rows, refreshed.complete)
+    return refresh_report(refreshed)
 
 
 def full_enrich_rebuild(
@@ -158,11 +160,16 @@ def full_enrich_rebuild(
     careers: str | None = None,
     pages_per_batch: int = PAGES_PER_BATCH,
 ) -> DataFrame:
-    """Clear all results and refill them from the pages, up to the first rate limit."""
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    rebuilt = _refresh_all(run, clear_columns(run.start(careers), RESULTS))
+    """Clear all results and refill them from the pages, up to the first rate limit.
+
+    Writes ``rebuilt_careers``, so a rebuild that stops early costs the working table nothing. Point
+    a later job's ``careers`` to it to go on from there.
+    """
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    rebuilt = refresh_all(run, clear_columns(run.start.read(), RESULTS))
+    run.save(rebuilt.rows, rebuilt.complete, "rebuilt_careers")
     reached = (F.col("action") != WAITING).alias("reached")
-    return rebuilt.select("entry_id", "player_id", reached, *RESULTS)
+    return refresh_report(rebuilt).select("entry_id", "player_id", reached, *RESULTS)
 
 
 def resume_across_crawls(
@@ -180,10 +187,9 @@ def resume_across_crawls(
     one that sees all. Run n writes ``careers_run_n`` and run n + 1 reads it. A restart keeps the
     snapshots that are finished. ``pending_after_run`` reports how many rows each run left.
     """
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    rows = run.start(careers).withColumn("done_in", F.when(~is_pending(), 0))
-    start = Folder(spark, working_location(run.output, data_dir, careers))
-    inputs = [start.fingerprint(), *fingerprints(spark, data_dir, "player_fetches")]
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    rows = run.start.read().withColumn("_done_in", F.when(~is_pending(), 0))
+    inputs = [run.start.fingerprint(), *fingerprints(spark, data_dir, "player_fetches")]
     ends, pending = [*crawl_ends, None], []
     for run_no, end in enumerate(ends, 1):
         name = f"careers_run_{run_no}"
@@ -194,19 +200,39 @@ def resume_across_crawls(
         else:
             seen = F.col("fetched_at") < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
             filled = _fill_unless_limited(run, rows, run.fetches.where(seen))
-            done_in = F.coalesce("done_in", F.when(~is_pending(), run_no))
-            rows = filled.rows.withColumn("done_in", done_in)
+            done_in = F.coalesce("_done_in", F.when(~is_pending(), run_no))
+            rows = filled.rows.withColumn("_done_in", done_in)
             rows = run.save(rows, filled.complete, name, arguments=arguments)
         pending.append(rows.where(is_pending()).count())
         log.info("%d rows are pending after run %d", pending[-1], run_no)
     report = pa.table({"run_no": range(1, len(ends) + 1), "pending": pending})
     run.output.table("pending_after_run").publish(spark.createDataFrame(report).coalesce(1), CSV)
-    figures = typed(*AV_AND_GAMES, computed=F.col("done_in") > 0)
-    return rows.select("entry_id", *figures, "note", "done_in")
+    figures = typed(*AV_AND_GAMES, computed=F.col("_done_in") > 0)
+    return rows.select("entry_id", *figures, "note", F.col("_done_in").alias("done_in"))
+
+
+def refresh_all(run: EnrichmentRun, rows: DataFrame) -> Visited:
+    """The rows with the full record of their pages, up to the first rate limit."""
+    visited = run.until_limit(rows, page_readers.career_summary, F.lit(True))
+    parsed = page_result("note") == status.PARSED
+    changes = {name: (parsed, page_result(name)) for name in RESULTS}
+    changes["note"] = (_updated(), visit_note(page_readers.request_error))
+    changes["_action"] = (_updated(), F.when(parsed, "replaced").otherwise("note_only"))
+    return dataclasses.replace(visited, rows=assign(visited.rows, changes))
+
+
+def refresh_report(refreshed: Visited) -> DataFrame:
+    """What ``refresh_all`` did with each entry, and its results as numbers."""
+    results = typed(*RESULTS, computed=F.col("_action") == "replaced")
+    return refreshed.rows.select("entry_id", "player_id", _action(), *results)
+
+
+def _action() -> Column:
+    return F.col("_action").alias("action")
 
 
 def _updated() -> Column:
-    return F.col("action") == UPDATED
+    return F.col("_action") == UPDATED
 
 
 def _shown(results: Sequence[str]) -> list[Column]:
@@ -225,12 +251,8 @@ def _fill_unless_limited(run: EnrichmentRun, rows: DataFrame, fetches: DataFrame
     return dataclasses.replace(visited, rows=_replace(visited.rows, AV_AND_GAMES, _updated()))
 
 
-def _refresh_all(run: EnrichmentRun, rows: DataFrame) -> DataFrame:
-    visited = run.until_limit(rows, page_readers.career_summary, F.lit(True))
-    parsed = page_result("note") == status.PARSED
-    changes = {name: (parsed, page_result(name)) for name in RESULTS}
-    changes["note"] = (_updated(), visit_note(page_readers.request_error))
-    changes["action"] = (_updated(), F.when(parsed, "replaced").otherwise("note_only"))
-    saved = run.save(assign(visited.rows, changes), visited.complete)
-    results = typed(*RESULTS, computed=F.col("action") == "replaced")
-    return saved.select("entry_id", "player_id", "action", *results)
+def _fill(
+    run: EnrichmentRun, rows: DataFrame, reader: PageReader, results: Sequence[str]
+) -> Visited:
+    visited = run.until_limit(rows, reader, is_pending())
+    return dataclasses.replace(visited, rows=_replace(visited.rows, results, _updated()))

@@ -1,4 +1,7 @@
-"""Looking at a roster before enrichment, and preparing it for a crawl."""
+"""Looking at a roster before enrichment, and preparing it for a crawl.
+
+``roster`` points a job to another roster than the input table, such as a CSV file.
+"""
 
 from __future__ import annotations
 
@@ -12,17 +15,18 @@ from scoreframe.functions.numbers import or_zero
 from scoreframe.functions.text import is_missing
 from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import roster_order, with_ordinal
-from scoreframe.operators.working_table import is_pending
-from scoreframe.sources.inputs import fingerprints, read_table
+from scoreframe.operators.working_table import WorkingTable, is_pending, read_roster
+from scoreframe.sources.files import fingerprint
+from scoreframe.sources.inputs import locate
 from scoreframe.sources.outputs import Output
 
 # The figures that a finished row of the working table must have to need no further fetch.
 REQUIRED_FIGURES = ("games_played", "receiving_yards", "pro_bowls")
 
 
-def roster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_profile(spark: SparkSession, data_dir: str, *, roster: str | None = None) -> DataFrame:
     """Count the roster's rows, and the nulls and the distinct values of each column."""
-    roster = read_table(spark, data_dir, "roster")
+    entries = read_roster(spark, data_dir, roster)
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -31,20 +35,20 @@ def roster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.count("*") - F.count(name)).alias("null_count"),
             F.count_distinct(name).alias("distinct_count"),
         )
-        for position, name in enumerate(roster.columns)
+        for position, name in enumerate(entries.columns)
     ]
-    return roster.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+    return entries.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
 
 
 def roster_head_tail(
-    spark: SparkSession, data_dir: str, *, head: int = 10, tail: int = 3
+    spark: SparkSession, data_dir: str, *, roster: str | None = None, head: int = 10, tail: int = 3
 ) -> DataFrame:
     """Show the first and the last rows in roster order, each numbered from its own end."""
     columns = ("entry_id", "draft_year", "pick", "player", "player_id")
-    roster = read_table(spark, data_dir, "roster").select(roster_order().alias("order"), *columns)
+    entries = read_roster(spark, data_dir, roster).select(roster_order().alias("order"), *columns)
 
     def end(side: str, count: int, ascending: bool) -> DataFrame:
-        rows = roster.orderBy("order", ascending=ascending).limit(count)
+        rows = entries.orderBy("order", ascending=ascending).limit(count)
         in_order = F.sort_array(F.collect_list(F.struct("order", *columns)), ascending)
         places = rows.agg(in_order.alias("rows")).select(F.posexplode("rows"))
         return places.select(F.lit(side).alias("side"), (F.col("pos") + 1).alias("place"), "col.*")
@@ -52,12 +56,14 @@ def roster_head_tail(
     return end("head", head, True).unionByName(end("tail", tail, False)).drop("order")
 
 
-def roster_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def roster_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, roster: str | None = None
+) -> DataFrame:
     """List what would trouble enrichment: gaps in a row, and ids or draft slots that come twice.
 
     A repeat points to the first row that has the same value. Writes ``roster_findings``.
     """
-    roster = read_table(spark, data_dir, "roster")
+    entries = read_roster(spark, data_dir, roster)
     gaps = {
         "no_id": is_missing("player_id"),
         "no_name": is_missing("player"),
@@ -66,10 +72,10 @@ def roster_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
         "no_pick": or_zero("pick") < 1,
     }
     problems = F.array(*[F.when(fails, problem) for problem, fails in gaps.items()])
-    incomplete = roster.select("entry_id", F.explode(problems).alias("problem")).dropna()
+    incomplete = entries.select("entry_id", F.explode(problems).alias("problem")).dropna()
     findings = (
-        _repeats(roster.where(~gaps["no_id"]), ["player_id"], "repeated_id")
-        .unionByName(_repeats(roster, ["league_id", "draft_year", "pick"], "repeated_pick"))
+        _repeats(entries.where(~gaps["no_id"]), ["player_id"], "repeated_id")
+        .unionByName(_repeats(entries, ["league_id", "draft_year", "pick"], "repeated_pick"))
         .unionByName(incomplete, allowMissingColumns=True)
     )
     return Output(spark, out_dir).table("roster_findings").publish(findings)
@@ -91,8 +97,9 @@ def checkpoint_batches(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    roster: str | None = None,
     batch_size: int = 20,
-    batches_per_write: int = 50_000_000,
+    batches_per_write: int = 250_000,
 ) -> DataFrame:
     """Number the roster in processing order and cut it into the batches between two saves.
 
@@ -100,8 +107,9 @@ def checkpoint_batches(
     writes together. A restart goes on after the last batch that was written.
     """
     table = Output(spark, out_dir).table("roster_batches")
-    arguments = {"inputs": fingerprints(spark, data_dir, "roster"), "batch_size": batch_size}
-    numbered, row_count = with_ordinal(read_table(spark, data_dir, "roster"), [roster_order()])
+    source = fingerprint(spark, str(roster or locate(spark, data_dir, "roster")))
+    arguments = {"inputs": [source], "batch_size": batch_size}
+    numbered, row_count = with_ordinal(read_roster(spark, data_dir, roster), [roster_order()])
     ordinal, batch_no = F.col("ordinal"), F.col("batch_no")
     batches = numbered.withColumns(
         {
@@ -118,9 +126,11 @@ def checkpoint_batches(
     return written.select("entry_id", "ordinal", "batch_no", "closes_batch")
 
 
-def name_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_key_candidates(
+    spark: SparkSession, data_dir: str, *, roster: str | None = None
+) -> DataFrame:
     """Derive each row's page key from the name by two rules, and show hits and collisions."""
-    keys = read_table(spark, data_dir, "roster").withColumns(
+    keys = read_roster(spark, data_dir, roster).withColumns(
         {"literal_id": literal_id("player"), "guessed_id": guessed_id("player")}
     )
     sharers = keys.groupBy("guessed_id").agg(F.count("*").alias("sharers"))
@@ -139,25 +149,36 @@ def name_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_fetch_manifest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    roster: str | None = None,
+    careers: str | None = None,
 ) -> DataFrame:
     """List the pages that the next crawl has to fetch, each with its most pressing reason.
 
     An entry is ``new`` if it has no saved row, ``pending`` if that row has no AV, and
     ``incomplete`` if it lacks another required figure. Writes ``fetch_manifest``.
     """
-    roster = read_table(spark, data_dir, "roster").select("entry_id", "player_id")
-    saved = read_table(spark, data_dir, "saved_careers").select(
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    manifest = fetch_manifest(read_roster(spark, data_dir, roster), start.read())
+    return Output(spark, out_dir).table("fetch_manifest").publish(manifest, complete=start.complete)
+
+
+def fetch_manifest(roster: DataFrame, careers: DataFrame) -> DataFrame:
+    """One row per player of the roster whose entries the careers do not cover in full."""
+    saved = careers.select(
         "entry_id", is_pending().alias("pending"), is_pending(REQUIRED_FIGURES).alias("incomplete")
     )
     reasons = F.lit(["new", "pending", "incomplete"])
     urgency = F.when(F.isnull("pending"), 0).when(F.col("pending"), 1).when(F.col("incomplete"), 2)
-    manifest = (
-        roster.where(~is_missing("player_id"))
+    return (
+        roster.select("entry_id", "player_id")
+        .where(~is_missing("player_id"))
         .join(saved, "entry_id", "left")
         .where(urgency.isNotNull())
         .groupBy("player_id")
         .agg(reasons[F.min(urgency)].alias("reason"), F.count("*").alias("entries"))
         .select("player_id", player_address().alias("url"), "reason", "entries")
     )
-    return Output(spark, out_dir).table("fetch_manifest").publish(manifest)

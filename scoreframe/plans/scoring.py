@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions import scorecards
 from scoreframe.functions.honours import award_tokens
 from scoreframe.functions.numbers import count_true, finite, number, or_zero, total, whole
-from scoreframe.functions.scorecards import Term, performance_score, score
+from scoreframe.functions.scorecards import performance_score, score
 from scoreframe.operators import fantasy, page_readers
 from scoreframe.operators.columns import named, stacked
 from scoreframe.operators.enrichment import UPDATED, page_result
 from scoreframe.operators.enrichment_run import EnrichmentRun
 from scoreframe.operators.keyed import first_per_key, lookup, top_per_key
 from scoreframe.operators.progress import PAGES_PER_BATCH
-from scoreframe.operators.working_table import working_table
+from scoreframe.operators.working_table import WorkingTable, read_careers
 from scoreframe.sources.formats import CSV
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
@@ -26,22 +25,24 @@ from scoreframe.sources.schemas import FIGURES
 
 log = logging.getLogger(__name__)
 
-# Up to this many terms are compiled into one projection; more are joined to the careers.
-MAX_COMPILED_TERMS = 200
-
 
 def performance_score_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, careers: str | None = None
 ) -> DataFrame:
     """Score every career by its rates, AV and honours; write ``performance_scores``."""
-    output = Output(spark, out_dir)
-    scores = {name: term.scaled(number) for name, term in scorecards.PERFORMANCE_TERMS.items()}
-    scores["performance_score"] = performance_score(number)
-    scored = working_table(output, data_dir, careers).withColumns(scores)
-    output.table("performance_scores").publish(scored, CSV)
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    scores = performance_columns()
+    scored = start.read().withColumns(scores)
+    Output(spark, out_dir).table("performance_scores").publish(scored, CSV, complete=start.complete)
     return scored.select("entry_id", "player_id", *scores)
 
 
+def performance_columns() -> dict[str, Column]:
+    """The six scaled figures of a saved career, and the performance score that they add up to."""
+    scaled = {name: term.scaled(number) for name, term in scorecards.PERFORMANCE_TERMS.items()}
+    return {**scaled, "performance_score": performance_score(number)}
+
+
 def success_score_run(
     spark: SparkSession,
     data_dir: str,
@@ -55,8 +56,8 @@ def success_score_run(
     Rows are scored in roster order up to the first rate limit and written as ``success_scores``.
     Nothing is written if no row was scored.
     """
-    run = EnrichmentRun(spark, data_dir, out_dir, pages_per_batch)
-    visited = run.until_limit(run.start(careers), page_readers.yard_seasons, F.lit(True))
+    run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
+    visited = run.until_limit(run.start.read(), page_readers.yard_seasons, F.lit(True))
     games = whole("games_played")
     metrics = {
         "career_av": whole("career_av"),
@@ -71,9 +72,9 @@ def success_score_run(
         "success_score": score(scorecards.SUCCESS_TERMS, metrics.get),
         "successful": scorecards.CAREER_LABEL.holds(metrics.get).cast("int"),
     }
-    scored = visited.rows.where(F.col("action") == UPDATED).drop("action").withColumns(scores)
+    scored = visited.rows.where(F.col("_action") == UPDATED).withColumns(scores)
     if visited.any_updated:
-        scored = run.save(scored, visited.complete, "success_scores")
+        scored = run.save(scored, visited.complete and run.start.complete, "success_scores")
     else:
         log.warning("No row was scored, so nothing is written")
     return scored.select("entry_id", *scores)
@@ -90,41 +91,49 @@ def fantasy_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pass_fail_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_fail_criteria(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Test every career against the seven pass/fail criteria and count those it meets."""
     flags = {name: mark.met() for name, mark in scorecards.CRITERIA.items()}
-    tested = _careers_with_fantasy(spark, data_dir).select("entry_id", *named(flags))
+    tested = _with_fantasy(spark, data_dir, careers).select("entry_id", *named(flags))
     return tested.withColumn("criteria_met", count_true(F.col(name) for name in flags))
 
 
-def capped_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def capped_weighted_score(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Score every career out of 118 points, with a cap on each of four components."""
     components = {name: score(terms) for name, terms in scorecards.CAPPED_COMPONENTS.items()}
-    scored = _careers_with_fantasy(spark, data_dir).select("entry_id", *named(components))
+    scored = _with_fantasy(spark, data_dir, careers).select("entry_id", *named(components))
     return scored.withColumn("weighted_score", total(F.col(name) for name in components))
 
 
-def _careers_with_fantasy(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_fantasy(spark: SparkSession, data_dir: str, careers: str | None) -> DataFrame:
     player = ["league_id", "player_id"]
-    careers = read_table(spark, data_dir, "saved_careers").select(
+    figures = read_careers(spark, data_dir, careers).select(
         "entry_id",
         *player,
         *[number(name).alias(name) for name in FIGURES],
         F.col("opoy").cast("int"),
     )
     seasons = fantasy.receiver_seasons(read_table(spark, data_dir, "fantasy_seasons"))
-    return lookup(careers, fantasy.strong_season_counts(seasons), player)
+    return lookup(figures, fantasy.strong_season_counts(seasons), player)
 
 
-def class_leaderboard(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+def class_leaderboard(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None, places: int = 10
+) -> DataFrame:
     """List the best players of each draft class by performance score, each player once."""
+    return leaderboard(read_careers(spark, data_dir, careers), places)
+
+
+def leaderboard(careers: DataFrame, places: int) -> DataFrame:
+    """The first places of each draft class in a table of saved careers."""
     # Scores that differ only by floating-point noise are ties.
-    rounded = F.round(performance_score(number), 6)
-    scored = (
-        read_table(spark, data_dir, "saved_careers")
-        .where(F.isnotnull("player_id"))
-        .select("draft_year", "entry_id", "player_id", rounded.alias("performance_score"))
-    )
+    rounded = F.round(performance_score(number), 6).alias("performance_score")
+    identified = careers.where(F.isnotnull("player_id"))
+    scored = identified.select("draft_year", "entry_id", "player_id", rounded)
     best_first = [-F.col("performance_score"), "entry_id"]
     players = first_per_key(scored, ["draft_year", "player_id"], best_first)
     return top_per_key(players, ["draft_year"], best_first, places).select(
@@ -133,47 +142,16 @@ def class_leaderboard(spark: SparkSession, data_dir: str, *, places: int = 10) -
 
 
 def custom_scorecards(
-    spark: SparkSession, data_dir: str, *, max_compiled_terms: int = MAX_COMPILED_TERMS
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
 ) -> DataFrame:
     """Score every career by each scorecard in ``score_terms``; a new one needs only new rows."""
-    careers = read_table(spark, data_dir, "saved_careers").select(
-        "entry_id", *[number(name).alias(name) for name in FIGURES]
-    )
     terms = read_table(spark, data_dir, "score_terms").withColumns(
-        {
-            "threshold": finite("threshold"),
-            "cap": finite("cap"),
-            "weight": or_zero(finite("weight")),
-        }
+        {name: finite(name) for name in ("threshold", "cap", "weight")}
     )
-    known_terms = terms.limit(max_compiled_terms + 1).collect()
-    if 0 < len(known_terms) <= max_compiled_terms:
-        return _score_by_projection(careers, known_terms)
-    return _score_by_join(careers, terms)
-
-
-def _figure(metric: str | None) -> Column:
-    return F.col(metric) if metric in FIGURES else F.lit(None).cast("double")
-
-
-def _score_by_projection(careers: DataFrame, rows: list[Row]) -> DataFrame:
-    cards = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row.term_id):
-        cards[row.scorecard].append(
-            Term(row.metric, row.weight, cap=row.cap, threshold=row.threshold)
-        )
-
-    def result(name: str, terms: list[Term]) -> dict[str, Column]:
-        missing = count_true(_figure(term.metric).isNull() for term in terms).cast("bigint")
-        return {"scorecard": F.lit(name), "score": score(terms, _figure), "terms_missing": missing}
-
-    return careers.select("entry_id", stacked(result(*card) for card in cards.items()))
-
-
-def _score_by_join(careers: DataFrame, terms: DataFrame) -> DataFrame:
     # Terms on an unknown metric meet one extra, empty figure of each career.
     unknown = ""
-    figures = [{"metric": F.lit(name), "input": _figure(name)} for name in (*FIGURES, unknown)]
+    figures = [{"metric": F.lit(name), "input": number(name)} for name in FIGURES]
+    figures.append({"metric": F.lit(unknown), "input": F.lit(None).cast("double")})
     metric = F.when(F.col("metric").isin(*FIGURES), F.col("metric")).otherwise(unknown)
     value, threshold, cap = F.col("input"), F.col("threshold"), F.col("cap")
     scaled = (
@@ -182,11 +160,12 @@ def _score_by_join(careers: DataFrame, terms: DataFrame) -> DataFrame:
         .otherwise(value)
     )
     return (
-        careers.select("entry_id", stacked(figures))
+        read_careers(spark, data_dir, careers)
+        .select("entry_id", stacked(figures))
         .join(terms.withColumn("metric", metric), "metric")
         .groupBy("entry_id", "scorecard")
         .agg(
-            F.sum(or_zero(scaled) * F.col("weight")).alias("score"),
+            F.sum(or_zero(scaled * F.col("weight"))).alias("score"),
             F.count_if(value.isNull()).alias("terms_missing"),
         )
     )

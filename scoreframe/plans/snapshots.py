@@ -9,12 +9,16 @@ from scoreframe.functions.numbers import number, whole
 from scoreframe.functions.text import present
 from scoreframe.operators import updates
 from scoreframe.operators.keyed import first_per_key, with_share
-from scoreframe.operators.working_table import CAREERS, is_pending, typed, working_table
+from scoreframe.operators.working_table import (
+    CAREERS,
+    WorkingTable,
+    is_pending,
+    read_careers,
+    typed,
+)
 from scoreframe.sources.inputs import read_table
 from scoreframe.sources.outputs import Output
-
-# The snapshots of the working table and the input tables that hold them, the newer first.
-SNAPSHOTS = {"saved": "saved_careers", "backup": "backup_careers"}
+from scoreframe.sources.workspace import materialize
 
 
 def merge_overwrite(
@@ -23,7 +27,8 @@ def merge_overwrite(
     """Replace each player's results wholly by the latest update; write a new ``careers``."""
     merged = _merge(spark, data_dir, out_dir, careers, updates.overwrite)
     figures = ("career_av", "games_played", "receiving_yards", "pro_bowls")
-    return merged.select(*typed("entry_id", "update_id", *figures, "note"))
+    update_id = F.col("_update_id").alias("update_id")
+    return merged.select("entry_id", update_id, *typed(*figures, "note"))
 
 
 def merge_patch(
@@ -32,16 +37,18 @@ def merge_patch(
     """Apply all updates in time order, each to the columns it names; write a new ``careers``."""
     merged = _merge(spark, data_dir, out_dir, careers, updates.patch)
     figures = ("career_av", "games_played", "receiving_yards", "yards_per_game", "pro_bowls")
-    return merged.select(*typed("entry_id", "updates", *figures, "note"))
+    return merged.select("entry_id", F.col("_updates").alias("updates"), *typed(*figures, "note"))
 
 
 def _merge(spark: SparkSession, data_dir: str, out_dir, careers, apply) -> DataFrame:
-    output = Output(spark, out_dir)
-    rows = working_table(output, data_dir, careers)
-    return output.table(CAREERS).publish(apply(rows, read_table(spark, data_dir, "stat_updates")))
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    merged = materialize(apply(start.read(), read_table(spark, data_dir, "stat_updates")))
+    saved = merged.drop("_update_id", "_updates")
+    Output(spark, out_dir).table(CAREERS).publish(saved, complete=start.complete)
+    return merged
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, *, careers: str | None = None) -> DataFrame:
     """List the entries that differ between the backup and the saved table, spelling aside."""
     compared = {
         "career_av": ("av", whole),
@@ -50,7 +57,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     values = F.struct(*[read(name).alias(name) for name, (_, read) in compared.items()])
     backup = read_table(spark, data_dir, "backup_careers").select("entry_id", values.alias("old"))
-    saved = read_table(spark, data_dir, "saved_careers").select("entry_id", values.alias("new"))
+    saved = read_careers(spark, data_dir, careers).select("entry_id", values.alias("new"))
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -73,11 +80,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def status_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_histogram(
+    spark: SparkSession, data_dir: str, *, careers: str | None = None
+) -> DataFrame:
     """Report the yield of enrichment: rows per note and draft class, in each snapshot."""
     status = F.coalesce(present("note"), F.lit("(none)"))
     counts = (
-        _snapshots(spark, data_dir)
+        _with_backup(read_careers(spark, data_dir, careers), data_dir)
+        .withColumnRenamed("_snapshot", "snapshot")
         .groupBy("snapshot", "draft_year", status.alias("status"))
         .agg(
             F.count("*").alias("entries"),
@@ -90,27 +100,32 @@ def status_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_from_backup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, careers: str | None = None
 ) -> DataFrame:
     """Rebuild the working table from the roster and both snapshots; write it as ``careers``.
 
     Each entry takes all its results from one row: a finished one before a pending one, and the
-    saved one before the backup.
+    saved one before the backup. The saved side is the working table as the last job left it.
     """
     roster = read_table(spark, data_dir, "roster")
-    candidates = _snapshots(spark, data_dir).drop(*set(roster.columns) - {"entry_id"})
-    chosen = first_per_key(candidates, ["entry_id"], [is_pending(), F.col("snapshot") != "saved"])
-    restored = roster.join(chosen, "entry_id", "left").withColumnRenamed("snapshot", "source")
-    written = Output(spark, out_dir).table(CAREERS).publish(restored.fillna({"source": "none"}))
-    return written.select(
-        *typed("entry_id", "player_id", "source", "career_av", "games_played", "note"),
+    start = WorkingTable.find(spark, data_dir, careers, out_dir)
+    candidates = _with_backup(start.read(), data_dir).drop(*set(roster.columns) - {"entry_id"})
+    chosen = first_per_key(candidates, ["entry_id"], [is_pending(), F.col("_snapshot") != "saved"])
+    restored = materialize(roster.join(chosen, "entry_id", "left"))
+    saved = restored.drop("_snapshot")
+    Output(spark, out_dir).table(CAREERS).publish(saved, complete=start.complete)
+    return restored.select(
+        "entry_id",
+        "player_id",
+        F.coalesce("_snapshot", F.lit("none")).alias("source"),
+        *typed("career_av", "games_played", "note"),
         is_pending().alias("pending"),
     )
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    saved, backup = (
-        read_table(spark, data_dir, table).withColumn("snapshot", F.lit(name))
-        for name, table in SNAPSHOTS.items()
+def _with_backup(saved: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of both snapshots, each with the name of its own in ``_snapshot``."""
+    backup = read_table(saved.sparkSession, data_dir, "backup_careers")
+    return saved.withColumn("_snapshot", F.lit("saved")).unionByName(
+        backup.withColumn("_snapshot", F.lit("backup")), allowMissingColumns=True
     )
-    return saved.unionByName(backup, allowMissingColumns=True)

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from py4j.java_gateway import java_import
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that can only be made before the session starts.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every Column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,9 +29,6 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a longer method, and reading many dirty columns at once generates some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a Python call site for every Column makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # One per core on a single machine; a cluster has to choose them for its size.
@@ -47,16 +50,14 @@ def get_session(
     ``settings`` win over what ``spark-submit`` configured, which wins over ``DEFAULTS``. No result
     depends on these defaults; they only affect speed and memory.
     """
-    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
-    # A SparkConf sees what spark-submit configured only once the JVM is connected.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAll(chosen)
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    context = spark.sparkContext
-    if context.master.startswith("local") and not conf.contains(_SHUFFLE_PARTITIONS):
-        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    builder = SparkSession.builder.config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, defaults = spark.sparkContext, dict(DEFAULTS)
+    if context.master.startswith("local"):
+        defaults[_SHUFFLE_PARTITIONS] = context.defaultParallelism
+    configured = {**dict(context.getConf().getAll()), **(settings or {})}
+    for key in defaults.keys() - configured.keys():
+        spark.conf.set(key, defaults[key])
     for name in _BRIDGE_CLASSES:
         java_import(spark._jvm, name)
     return spark

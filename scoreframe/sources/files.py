@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -29,11 +30,6 @@ class Folder:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._root).getLength()
 
-    def fingerprint(self) -> str:
-        """The path with its number of files and bytes, which tells when data has been added."""
-        content = self._fs.getContentSummary(self._root)
-        return f"{self._root.toString()}: {content.getFileCount()} files, {content.getLength()} B"
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(name))
@@ -59,3 +55,10 @@ class Folder:
             raise FileExistsError(self._path(name).toString())
         self._fs.mkdirs(self._path(name))
         self._fs.deleteOnExit(self._path(name))
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the names, sizes and modification times of the data files at a location."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return f"{location}: {files.agg(digest).first()[0]}"

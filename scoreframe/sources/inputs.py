@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from scoreframe.functions.numbers import finite
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_page
-from scoreframe.sources.files import Folder
+from scoreframe.sources.files import Folder, fingerprint
 from scoreframe.sources.outputs import Output
-from scoreframe.sources.schemas import SCHEMAS, TRAITS
+from scoreframe.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -24,7 +27,7 @@ def locate(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def fingerprints(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     """Facts to store with a result, by which a restart knows whether its inputs are the same."""
-    return [Folder(spark, locate(spark, data_dir, table)).fingerprint() for table in tables]
+    return [fingerprint(spark, locate(spark, data_dir, table)) for table in tables]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,35 +39,30 @@ def read_table_or_nothing(spark: SparkSession, data_dir: str, table: str) -> Dat
     """Like ``read_table``, but a table that does not exist yet reads as empty."""
     if Folder(spark, locate(spark, data_dir, table)).has("."):
         return read_table(spark, data_dir, table)
-    return no_rows(spark, table)
-
-
-def no_rows(spark: SparkSession, table: str) -> DataFrame:
-    """An empty table of a declared schema."""
     return spark.createDataFrame([], SCHEMAS[table]).limit(0)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches that brought a player page, superseded ones included."""
-    return read_table(spark, data_dir, "player_fetches").where(is_page())
+def read_pages(spark: SparkSession, data_dir: str, players: Sequence[str] = ()) -> DataFrame:
+    """The fetches that brought a page, superseded ones included: all, or those of some players."""
+    return read_table(spark, data_dir, "player_fetches").where(is_page() & is_url_of(players))
 
 
-def read_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved career's label and draft-day facts, with its traits as finite doubles or null."""
-    known = read_table(spark, data_dir, "saved_careers").select(
-        "entry_id", "player_id", "draft_year", "pick", "college", "team", "successful"
-    )
-    traits = [finite(name).alias(name) for name in TRAITS]
-    measured = read_table(spark, data_dir, "prospects").select("entry_id", *traits)
-    return known.join(measured, "entry_id", "left")
+def is_url_of(players: Sequence[str]) -> Column:
+    """A filter on the fetch log that reaches the files. Without any player id it passes all."""
+    urls = [player_address(F.lit(player)) for player in players]
+    return F.col("url").isin(urls) if urls else F.lit(True)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int
 ) -> DataFrame:
-    """An input table as a stream of its files."""
+    """An input table, found as the batch jobs find it, as a stream of its files."""
+    location = locate(spark, data_dir, table)
+    if not Folder(spark, location).has("."):
+        raise FileNotFoundError(location)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is passed over if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     # The file source rejects the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    parent, _, name = location.rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")

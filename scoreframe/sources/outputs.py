@@ -80,13 +80,15 @@ class OutputTable:
         log.info("Wrote %s", version.path)
         return self.read([version])
 
-    def publish_once(self, build: Callable[[], DataFrame], **facts) -> DataFrame:
+    def publish_once(
+        self, build: Callable[[], DataFrame], form: Format = PARQUET, **facts
+    ) -> DataFrame:
         """Publish ``build()``, unless the newest version was already made under these facts."""
         newest = self.newest()
         if newest and newest.facts == facts:
             log.info("Keeping %s", newest.path)
             return self.read([newest])
-        return self.publish(build(), **facts)
+        return self.publish(build(), form, **facts)
 
 
 class Output:

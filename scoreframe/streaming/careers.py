@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_page
-from scoreframe.operators.fetch_log import ARRIVAL_ORDER, responses, rows_with_ids
+from scoreframe.operators.fetch_log import ARRIVAL_ORDER, read_chosen, responses
 from scoreframe.operators.keyed import last_per_key
 from scoreframe.operators.page_readers import av_and_games_anywhere
 from scoreframe.operators.sheets import (
@@ -24,6 +24,7 @@ from scoreframe.operators.sheets import (
 from scoreframe.operators.updates import UPDATE_ORDER, latest_values
 from scoreframe.sources.inputs import read_table, stream_table
 from scoreframe.sources.outputs import Output
+from scoreframe.sources.workspace import materialize
 from scoreframe.streaming.upserts import FILES_PER_BATCH, UpsertTable
 
 
@@ -43,7 +44,7 @@ def stream_page_enrich(
         roster = read_table(pages.sparkSession, data_dir, "roster")
         players = roster.select("player_id").distinct().withColumn("url", player_address())
         newest = responses(pages.select("url", *ARRIVAL_ORDER), players.select("url"))
-        results = av_and_games_anywhere(rows_with_ids(pages, newest))
+        results = read_chosen(pages, newest, av_and_games_anywhere)
         identified = results.join(players, "url", "left")
         return identified.select("player_id", *results.drop("url").columns)
 
@@ -78,7 +79,7 @@ def stream_career_rollup(
     """Keep ``live_totals`` at the totals of each player's newest capture.
 
     A capture may arrive in pieces, so its time and its first row per season are stored as well.
-    Only the captures that a batch touches are summed again.
+    Only the captures that a batch touches are read from that store and summed again.
     """
     output = Output(spark, out_dir)
     captures = UpsertTable(output.table("live_captures"), CAPTURE, ["captured_at"])
@@ -87,7 +88,7 @@ def stream_career_rollup(
     totals = UpsertTable(output.table("live_totals"), ["player_id"], CAPTURE_ORDER)
 
     def new_totals(rows: DataFrame, batch_id: int) -> DataFrame:
-        times = rows.groupBy(*CAPTURE).agg(F.max("captured_at").alias("captured_at"))
+        times = materialize(rows.groupBy(*CAPTURE).agg(F.max("captured_at").alias("captured_at")))
         captures.upsert(times, batch_id)
         seasons.upsert(one_row_per_season(rows, numbers("av", "g", "rec_yds")), batch_id)
         touched = times.select(*CAPTURE)

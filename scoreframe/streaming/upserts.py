@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.operators.keyed import last_per_key
@@ -12,6 +12,9 @@ from scoreframe.sources.outputs import OutputTable, Version
 
 FILES_PER_BATCH = 1000
 
+# Stored rows are sorted into this many buckets by their first key column.
+BUCKETS = 1 << 16
+
 # The number of the empty batch that creates the table of a stream that has had no input yet.
 _BEFORE_ANY_BATCH = -1
 
@@ -21,7 +24,7 @@ class UpsertTable:
 
     A batch writes only its own rows, so its cost does not grow with the table; reading merges them
     with the earlier ones. Once ``max_layers`` such writes have piled up, the next one folds them
-    all into one.
+    all into one. Files are sorted by bucket, so reading a few keys skips most of each.
     """
 
     def __init__(
@@ -40,16 +43,19 @@ class UpsertTable:
         rows = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
         fold = len(layers) >= self.max_layers
         if fold:
-            rows = self._merged(self.table.read(layers).unionByName(rows))
-        self.table.publish(rows, batch_id=batch_id, whole=fold or not layers)
+            rows = self._merged(self.table.read(layers).drop("_bucket").unionByName(rows))
+        in_order = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+        self.table.publish(in_order, batch_id=batch_id, whole=fold or not layers)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``only`` those whose leading key columns occur in that table."""
         layers = self._layers()
         rows = self.table.read(layers)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return (self._merged(rows) if len(layers) > 1 else rows).drop("_batch_id")
+            (touched,) = only.agg(F.collect_set(self._bucket())).first()
+            in_buckets = rows.where(f"_bucket IN ({', '.join(map(str, touched or [-1]))})")
+            rows = in_buckets.join(only, only.columns, "left_semi")
+        return (self._merged(rows) if len(layers) > 1 else rows).drop("_batch_id", "_bucket")
 
     def follow(
         self, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame] | None = None
@@ -70,6 +76,9 @@ class UpsertTable:
             store(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_ANY_BATCH)
         return self.read()
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(BUCKETS)).cast("int")
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, self.order).select(rows.columns)
 

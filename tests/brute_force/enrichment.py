@@ -272,7 +272,8 @@ def honours_resume_hidden_table(tables):
     def read(page):
         no_data = "No valid data (opt out/suspension?)"
         sums = summed(page.container_table(), columns, no_data=no_data, fold=str.lower)
-        return sums | pages.honours(page.recognition())
+        failed = sums["note"] == "No Season column"
+        return sums if failed else sums | pages.honours(page.recognition())
 
     for row, updated, result in resumed(tables, read):
         yield row["entry_id"], updated, *shown(result, [*columns, *HONOURS, "note"])

@@ -9,9 +9,9 @@ from scoreframe.learning.clusters import with_clusters
 from scoreframe.learning.effects import additive_effects
 from scoreframe.learning.neighbours import nearest_neighbours
 from scoreframe.learning.success import with_probability
+from scoreframe.operators.working_table import read_prospects
 from scoreframe.plans import analysis, crawl_log, models
 from scoreframe.plans.seasons_sql import SHEETS
-from scoreframe.sources.inputs import read_prospects
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import RATES, TRAITS
 from tests.brute_force.enrichment import kind
@@ -185,10 +185,10 @@ def test_effects_are_the_penalised_least_squares(spark, tables):
     assert_same_rows(models.college_team_effects(spark, tables.dir), ridge_effects(known))
 
 
-def test_effects_with_too_many_levels_are_solved_on_the_cluster(spark):
+def test_effects_of_a_small_crossed_design(spark):
     rows = [(str(n % 7), str(n % 3), float(n * n % 23)) for n in range(100)]
     frame = spark.createDataFrame(rows, "college string, team string, av double")
-    swept = additive_effects(frame, ("college", "team"), "av", 10, max_direct_levels=0)
+    swept = additive_effects(frame, ("college", "team"), "av", 10)
     assert_same_rows(swept, ridge_effects(rows))
 
 

@@ -1,9 +1,10 @@
 """The plans hold up where tables are large and one key has a third of the rows."""
 
 import re
+from collections import Counter
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from scoreframe.operators import fetch_log
@@ -11,6 +12,7 @@ from scoreframe.operators.keyed import lookup
 from scoreframe.operators.ordering import with_ordinal, with_previous, with_totals_before
 from scoreframe.plans import (
     crawl_log,
+    drafts,
     enrich,
     page_figures,
     page_tables,
@@ -19,7 +21,8 @@ from scoreframe.plans import (
     scoring,
     seasons,
 )
-from tests.brute_force import enrichment as slow_enrichment
+from tests.brute_force import drafts as slow_drafts, enrichment as slow_enrichment
+from tests.odd_rows import GOOD, entry, fetch
 from tests.support import Tables, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -58,22 +61,69 @@ def test_a_hot_key_is_split_for_totals_and_predecessors(skewed):
     assert_same_rows(previous, skewed.select("id", F.lag("time").over(by_key)))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (9, "ShuffledHashJoin")])
-def test_chosen_ids_are_broadcast_only_within_the_limit(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", limit)
-    log = spark.range(-3000, 3000).toDF("fetch_id")
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written from here on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def nodes_of(plan):
+    yield plan
+    children = plan.children()
+    for index in range(children.size()):
+        yield from nodes_of(children.apply(index))
+
+
+@pytest.mark.parametrize("step", [1, 10**15])
+def test_chosen_ids_are_cut_into_ranges_whose_bitmaps_fit(spark, monkeypatch, step):
+    monkeypatch.setattr(fetch_log, "WORDS_PER_RANGE", 40 if step == 1 else 300)
+    log = spark.range(-3000 * step, 3000 * step, step).toDF("fetch_id")
     chosen = log.where("fetch_id % 7 = 0")
-    found = fetch_log.rows_with_ids(log, chosen.union(chosen))
-    assert_same_rows(found, chosen)
-    assert join in plan_of(found)
-    assert ("bit_or" in plan_of(found)) == (limit == 100)
+    ranges = [rows.collect() for rows in fetch_log.chosen_ranges(log, chosen.union(chosen))]
+    assert_same_rows(sum(ranges, []), chosen)
+    words = [len({row.fetch_id >> 6 for row in rows}) for rows in ranges]
+    assert len(words) == 3 and max(words) <= fetch_log.WORDS_PER_RANGE
 
 
-def test_enrichment_is_the_same_on_a_log_too_large_for_the_bitmap(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(fetch_log, "MAX_BROADCAST_WORDS", 0)
-    for job in (enrich.career_enrich_batch, resume.career_resume_retry):
-        expected = getattr(slow_enrichment, job.__name__)(Tables(data_dir))
-        assert_same_rows(job(spark, data_dir), expected)
+@pytest.mark.parametrize(
+    ("job", "slow"),
+    [
+        (enrich.career_enrich_batch, slow_enrichment),
+        (resume.career_resume_retry, slow_enrichment),
+        (drafts.draft_to_scores, slow_drafts),
+    ],
+)
+def test_html_stays_in_place_over_many_ranges(
+    spark, data_dir, monkeypatch, settings, written_plans, job, slow
+):
+    monkeypatch.setattr(fetch_log, "WORDS_PER_RANGE", 1)
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(job(spark, data_dir), getattr(slow, job.__name__)(Tables(data_dir)))
+    nodes = [node for plan in written_plans for node in nodes_of(plan)]
+    assert sum(node.nodeName() == "ArrowEvalPython" for node in nodes) > 1
+    moved = [node.output().toString() for node in nodes if "Exchange" in node.nodeName()]
+    assert moved and not any("html" in columns for columns in moved)
+
+
+@pytest.mark.parametrize("resumable", [False, True])
+def test_a_player_on_a_third_of_the_rows_is_spread_over_the_tasks(
+    spark, tmp_path, settings, resumable
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = [entry(n, "hot" if n % 3 == 0 else f"p{n}") for n in range(900)]
+    pages = [fetch(1, "hot", GOOD)]
+    inputs = Tables.write(tmp_path, roster=rows, saved_careers=rows, player_fetches=pages)
+    job = resume.full_enrich_patch if resumable else enrich.footer_totals_merge
+    placed = job(spark, inputs.dir).select("player_id", F.spark_partition_id()).collect()
+    tasks = Counter(task for player, task in placed if player == "hot")
+    assert len(tasks) >= 4 and sum(tasks.values()) == 300
 
 
 @pytest.mark.parametrize(
@@ -118,15 +168,14 @@ def test_a_page_is_scanned_once_and_never_shuffled(spark, data_dir, job):
     assert "LessThan(status,400)" in plan
 
 
-@pytest.mark.parametrize("job", [page_text.comment_marker_search, scoring.custom_scorecards])
-def test_projections_need_neither_python_nor_a_shuffle(spark, data_dir, job):
-    assert not re.search("Python|Exchange", plan_of(job(spark, data_dir)))
+def test_the_comment_search_needs_neither_python_nor_a_shuffle(spark, data_dir):
+    plan = plan_of(page_text.comment_marker_search(spark, data_dir))
+    assert not re.search("Python|Exchange", plan)
 
 
-def test_the_latest_fetch_is_chosen_without_reading_html(spark, data_dir):
-    scans = re.findall(
-        r"FileScan parquet \[(.*?)\]", plan_of(enrich.footer_totals_merge(spark, data_dir))
-    )
+def test_the_latest_fetch_is_chosen_without_reading_html(spark, data_dir, written_plans):
+    plans = [plan_of(enrich.footer_totals_merge(spark, data_dir)), *map(str, written_plans)]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
     assert [("html" in scan, "fetched_at" in scan) for scan in scans if "fetch_id" in scan] == [
         (True, False),
         (False, True),

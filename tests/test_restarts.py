@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreframe.plans import archives, drafts, enrich, page_text, resume, roster, scoring, snapshots
@@ -11,7 +12,7 @@ from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import SCHEMAS
 from tests.brute_force import drafts as slow_drafts, enrichment as slow_enrichment
 from tests.odd_rows import CSV_LINES, DRAFT, FIRST_ID, GOOD, LISTINGS, entry, fetch, listing
-from tests.support import Tables, assert_matches_sql, assert_same_rows
+from tests.support import Tables, as_arrow, assert_matches_sql, assert_same_rows
 
 PLAYERS = "abcdef"
 ENTRIES = [entry(number, player, pick=number) for number, player in enumerate(PLAYERS)]
@@ -105,7 +106,7 @@ def test_a_restart_skips_the_stages_that_still_hold(spark, write_inputs, output,
         assert len(list(output.table(stage).versions())) == 1
 
     refetched = [fetch(1, "tenths", GOOD), fetch(2, "tenths", status=404)]
-    inputs = write_inputs(draft_pages=LISTINGS, player_fetches=refetched)
+    pq.write_table(as_arrow("player_fetches", refetched), f"{inputs.dir}/player_fetches.parquet")
     result = drafts.draft_to_scores(spark, inputs.dir, output.location)
     assert_same_rows(result, slow_drafts.draft_to_scores(inputs))
     assert len(list(output.table("stage_roster").versions())) == 1
@@ -158,7 +159,8 @@ def test_an_older_csv_file_can_be_the_working_table(spark, write_inputs, output,
         "pro_bowls",
         "scout's no.",
     ]
-    assert sorted([row[name] for name in columns] for row in csv_rows(output.table("careers"))) == [
+    written = csv_rows(output.table("fallback_careers"))
+    assert sorted([row[name] for name in columns] for row in written) == [
         ["1", "Ann Early", "9", "29.0", "2.5", "", "8"],
         ["2", "Late, Lee", "3", "7", "", "0", "7"],
     ]
