@@ -70,3 +70,19 @@ def csv_file_audit(tables):
         repeats = counts["good"] - len({line for _, line, verdict in lines if verdict == "good"})
         kinds = (counts[verdict] for verdict in ("blank", "header", "malformed", "good"))
         yield file_id, header, *kinds, repeats
+
+
+def value_type(values):
+    numbers = list(map(number, values))
+    if None not in numbers:
+        return "empty" if not values else "double" if any(n % 1 for n in numbers) else "integer"
+    return "boolean" if set(values) <= {"True", "False"} else "text"
+
+
+def csv_first_look(tables):
+    for file_id, header, lines in files(tables):
+        rows = [split(line) for _, line, verdict in sorted(lines) if verdict == "good"]
+        for position, name in enumerate(header or ()):
+            values = [as_text(row[position]) for row in rows]
+            kind = value_type([value for value in values if value is not None])
+            yield file_id, position, name, len(values), values.count(None), kind, values[:5]

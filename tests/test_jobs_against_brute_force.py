@@ -9,6 +9,8 @@ from scoreframe.plans import (
     page_figures,
     page_tables,
     page_text,
+    probes,
+    reports,
     resume,
     scoring,
 )
@@ -18,6 +20,7 @@ from tests.brute_force import (
     drafts as slow_drafts,
     enrichment as slow_enrichment,
     pages as slow_pages,
+    reports as slow_reports,
 )
 from tests.brute_force.dom import parse
 from tests.support import assert_same_rows
@@ -45,6 +48,7 @@ PAGE_JOBS = [
 TABLE_JOBS = {
     archives.csv_archive_load: slow_archives,
     archives.csv_file_audit: slow_archives,
+    archives.csv_first_look: slow_archives,
     drafts.draft_roster_build: slow_drafts,
     drafts.draft_roster_recover_hidden: slow_drafts,
     drafts.draft_to_scores: slow_drafts,
@@ -59,6 +63,8 @@ TABLE_JOBS = {
     page_tables.extraction_source_yield: slow_enrichment,
     page_tables.layout_drift: slow_enrichment,
     page_tables.season_feed_build: slow_enrichment,
+    probes.player_probe: slow_reports,
+    reports.pages_to_success_criteria: slow_reports,
     resume.career_resume_retry: slow_enrichment,
     resume.career_resume_skip_limited: slow_enrichment,
     resume.career_resume_stop_on_limit: slow_enrichment,
