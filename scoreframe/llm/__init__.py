@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from scoreframe.markup import tags
+
 # The Python parts of these operators travel with each task, so executors need no copy of them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+for module in (sys.modules[__name__], tags):
+    cloudpickle.register_pickle_by_value(module)

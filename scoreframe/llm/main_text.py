@@ -2,8 +2,8 @@
 
 The paragraphs of an article share one path of elements from the root, and that path carries long,
 punctuated text; menus and notices lie on other paths and carry little. Per page, these measures are
-summed per path, fused into one score, smoothed over neighbouring paths and held against a threshold.
-See Wu et al., "Web News Extraction via Path Ratios", 2013.
+summed per path, fused into one score, smoothed over neighbouring paths and held against a
+threshold. See Wu et al., "Web News Extraction via Path Ratios", 2013.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from scoreframe.llm.texts import readable
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo recommended related "
+    "complementary consent contentinfo cookie cookies dialog discussion footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related "
     "replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
@@ -52,6 +52,7 @@ class TagPath:
     tag: str
     is_furniture: bool = False
     article: TagPath | None = None
+    n_elements: int = 0
     blocks: list[Block] = field(default_factory=list)
 
     def __post_init__(self):
@@ -71,10 +72,8 @@ class TagPath:
         """
         chars = sum(len(block.text) - block.link_chars for block in self.blocks)
         marks = sum(map("".join(block.text for block in self.blocks).count, _PUNCTUATION))
-        holders = {
-            block.element.parent if self.tag in _TEXT_TAGS else block.element
-            for block in self.blocks
-        }
+        elements = (block.element for block in self.blocks)
+        holders = {element if element.child_tags else element.parent for element in elements}
         return (chars * (marks + 1)) ** 0.5 / len(holders)
 
 
@@ -84,9 +83,10 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.6) -> DataFrame:
     A path is content if its smoothed score is at least ``threshold`` times the page's highest.
     Character references are decoded, and white space within a block becomes one space.
 
-    Every row comes back once with all its columns, except an earlier ``text``. A page that is null,
-    empty or without an article gives an empty text; broken markup is read as far as it goes. Time
-    and memory are linear in the page, and nothing is shuffled.
+    Every row, repeated or not, comes back once with all its columns, except an earlier ``text``; an
+    empty table stays empty. A page that is null, empty or without an article gives an empty text,
+    paths with equal scores are taken or left together, and broken markup is read as far as it goes.
+    Time and memory are linear in the page, however long it is, and nothing is shuffled.
     """
 
     @F.arrow_udf("string")
@@ -117,18 +117,26 @@ def _tag_paths(page: PageBlocks) -> dict[Element, TagPath]:
     known: dict[tuple, TagPath] = {}
     for element in page.elements[1:]:
         parent = path_of[element.parent]
-        step = parent, element.tag, element.names, element in wrappers
+        step = parent, element.tag, element.names or _shape(element), element in wrappers
         if step not in known:
-            is_furniture = parent.is_furniture or (element not in wrappers and _is_marked(element))
+            # The headline of an article belongs to it, even where it stands in a header.
+            around = parent.article or parent if element.tag == "h1" else parent
+            is_furniture = around.is_furniture or (element not in wrappers and _is_marked(element))
             path = known[step] = TagPath(parent, element.tag, is_furniture, parent.article)
             if element.tag in ("article", "main"):
                 path.article = path
         path_of[element] = known[step]
+        known[step].n_elements += 1
     for block in page.blocks:
         path_of[block.element].blocks.append(block)
     return path_of
 
 
+def _shape(element: Element) -> frozenset[str] | None:
+    """What tells nameless layout elements apart: the kinds of element that they hold."""
+    return frozenset(element.child_tags) if element.tag in ("div", "td") else None
+
+
 def _is_marked(element: Element) -> bool:
     words = map(str.lower, _NAME_WORD.findall(element.names))
     is_named = element.tag not in HEADINGS and not _FURNITURE_NAMES.isdisjoint(words)
@@ -142,7 +150,8 @@ def _wrappers(page: PageBlocks) -> set[Element]:
     """
     chars = dict.fromkeys(page.elements, 0)
     for block in page.blocks:
-        chars[block.element] += 0 if block.element.tag == "h1" else len(block.text) - block.link_chars
+        if block.element.tag != "h1":
+            chars[block.element] += len(block.text) - block.link_chars
     frames = {element for element in page.elements if element.tag in ("body", "main")}
     titled = {element for element in page.elements if element.tag == "h1"}
     for element in reversed(page.elements[1:]):
@@ -171,14 +180,15 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     """Let each path share in the scores around it, so that headings and short lines are not lost.
 
     A score holds for everything in its box. It passes outwards with ``_DECAY`` per layout element,
-    except within an ``article`` element, which is one box.
+    except within an ``article``, which is one box, and from an element that is one of a series,
+    such as the sections of a text.
     """
     smoothed = dict.fromkeys(paths, 0.0)
     for path, score in scores.items():
         smoothed[path.box] = max(smoothed[path.box], score)
     for path in reversed(paths[1:]):
         is_inside = path.article not in (None, path) and path.article.tag == "article"
-        passed = smoothed[path] * (1 if is_inside else _DECAY)
+        passed = smoothed[path] * (1 if is_inside or path.n_elements > 1 else _DECAY)
         smoothed[path.parent] = max(smoothed[path.parent], passed)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])

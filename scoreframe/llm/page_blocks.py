@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from dataclasses import dataclass, field
+from html import unescape
+
+from scoreframe.markup.tags import ANY_TAG, FLAGS, attributes_of
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -20,11 +22,9 @@ _BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BREAKS = frozenset(("br", "hr"))
 
-# Elements whose content is not text of the page.
-_SILENT = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+# Elements whose content is not text of the page. That of the last four is not even markup.
+_SILENT = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_RAW = "script|style|textarea|title"
 
 # The open elements that a start tag ends, beside a paragraph.
 _IMPLIED_ENDS = {
@@ -37,6 +37,12 @@ _IMPLIED_ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(
+    rf"<!--(?:-?>|.*?(?:-->|\Z))|<({_RAW})(?![^\s/>]).*?(?:</\1\s*>|\Z)|{ANY_TAG.pattern}", FLAGS
+)
+
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -46,6 +52,7 @@ class Element:
     parent: Element | None
     tag: str
     names: str
+    child_tags: set[str] = field(default_factory=set)
 
 
 @dataclass(frozen=True)
@@ -57,11 +64,10 @@ class Block:
     link_chars: int
 
 
-class PageBlocks(HTMLParser):
+class PageBlocks:
     """The ``elements`` and ``blocks`` of a page in page order. Open elements end with the page."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements = [Element(None, "", "")]
         self.blocks: list[Block] = []
         # For each open tag: its name, the block element around its text, and whether it is silent.
@@ -70,23 +76,31 @@ class PageBlocks(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self.feed(_without_cut_off_markup(html))
-        self.close()
+        parts = iter([None, None, None, *_MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))])
+        for _, name, attributes, text in zip(parts, parts, parts, parts):
+            if name and name[0] == "/":
+                self._end_tag(name[1:].lower())
+            elif name and name[0] not in "!?":
+                self._start_tag(name.lower(), attributes)
+            if text and not self._open[-1][2]:
+                self._pieces.append(unescape(text))
+                self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _VOID:
+    def _start_tag(self, tag: str, markup: str) -> None:
+        if tag in _VOID or (tag in _SILENT and markup.endswith("/")):
             if tag in _BREAKS:
                 self._end_block()
             return
-        attributes = dict(attrs)
+        attributes = attributes_of(markup)
         if tag in _BLOCKS and not self._open[-1][2]:
             self._end_block()
             while (ended := self._open[-1][1].tag) in ("p", *_IMPLIED_ENDS.get(tag, ())):
-                self.handle_endtag(ended)
+                self._end_tag(ended)
         _, element, is_silent = self._open[-1]
         is_silent = is_silent or tag in _SILENT or _is_hidden(attributes)
         if tag in _BLOCKS and not is_silent:
+            element.child_tags.add(tag)
             element = Element(element, tag, _names(attributes))
             self.elements.append(element)
         if tag == "a":
@@ -94,7 +108,7 @@ class PageBlocks(HTMLParser):
         self._open.append((tag, element, is_silent))
         self._open_counts[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if not self._open_counts[tag]:
             return
         while True:
@@ -111,38 +125,17 @@ class PageBlocks(HTMLParser):
             if ended == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
-
-    def parse_html_declaration(self, i: int) -> int:
-        """Skip ``<!...>`` as browsers do; the base class raises on sections that it does not know."""
-        return self.parse_bogus_comment(i)
-
-    def parse_comment(self, i: int, report: bool = True) -> int:
-        """A comment that is never closed runs to the end of the page."""
-        end = super().parse_comment(i, report)
-        return end if end >= 0 else len(self.rawdata)
-
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
 
-def _without_cut_off_markup(html: str) -> str:
-    """Drop a tag that the end of the page interrupts, which the parser would take for text."""
-    tail = html.rfind(">") + 1
-    unfinished = re.search(r"<[a-zA-Z/!?]", html[tail:])
-    return html[: tail + unfinished.start()] if unfinished else html
-
-
 def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
 def _names(attributes: dict) -> str:
     """Digits are dropped from the id, where they only tell the items of one list apart."""
-    kind = re.sub(r"\d+", "", attributes.get("id") or "")
+    kind = re.sub(r"\d+", "", attributes.get("id", ""))
     return " ".join(filter(None, (attributes.get("class"), attributes.get("role"), kind)))

@@ -21,18 +21,37 @@ COMMENTS = "".join(f"<div><b>Reader</b><p>{prose(RANDOM, 4)}</p></div>" for _ in
 NOTE = f"<p>{prose(RANDOM, 3)}</p>"
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>{TITLE}"
-    f"<div class=ad>{NOTE}</div>{BODY}<form>{NOTE}</form></article><section id=comments>{COMMENTS}"
-    f"</section></main><aside><article>{NOTE}</article></aside><footer>{NOTE}</footer>",
-    "named": f'<div class="cookieBanner">{NOTE}</div><div class="page with-sidebar"><div class=post>'
-    f"{TITLE}{BODY}</div><div class=sidebar>{NOTE}</div></div>",
-    "nameless": f"<div class=a1><ul>{MENU}</ul></div><div class=a2>{NOTE}</div><div class=a3>{TITLE}"
-    f"{BODY}</div><div class=a4>{COMMENTS}</div><div class=a5>{sentence(RANDOM)}</div>",
-    "headline apart": f"<div class=x>{TITLE}<div class=y>{BODY}</div></div><div class=z>{NOTE}</div>",
+    "semantic": (
+        f"<header><h1>Site</h1><nav><ul>{MENU}</ul></nav></header><main><article>{TITLE}"
+        f"<div class=ad>{NOTE}</div>{BODY}<form>{NOTE}</form></article><section id=comments>"
+        f"{COMMENTS}</section></main><aside><article>{NOTE}</article></aside><footer>{NOTE}"
+    ),
+    "named": (
+        f'<div class="cookieBanner">{NOTE}</div><div class="page with-sidebar">'
+        f"<div class=post>{TITLE}{BODY}</div><div class=sidebar>{NOTE}</div></div>"
+    ),
+    "meaningless names": (
+        f"<div class=a1><ul>{MENU}</ul></div><div class=a2>{NOTE}</div><div class=a3>{TITLE}"
+        f"{BODY}</div><div class=a4>{COMMENTS}</div><div class=a5>{sentence(RANDOM)}</div>"
+    ),
+    "no names": (
+        f"<div><ul>{MENU}</ul></div><div>{NOTE}</div><div>{TITLE}{BODY}</div><div>{COMMENTS}</div>"
+    ),
+    "sections": (
+        "<div class=a><h1>{0}</h1><section><p>{1}</section><h2>{2}</h2><p>{3}<section><ul><li>{4}"
+        "</ul><p>{5}</section></div><div class=b>Short notice.</div>"
+    ).format(*BLOCKS),
+    "divs as paragraphs": (
+        f"<div class=a>{TITLE}<div>{'</div><div>'.join(BLOCKS[1:])}</div></div><div class=b>{NOTE}"
+    ),
+    "headline apart": f"<div class=x>{TITLE}<div class=y>{BODY}</div></div><div class=z>{NOTE}",
+    "headline in a header": f"<article><header>{TITLE}<p>By us, today.</header>{BODY}</article>",
     "table": f"<table><tr><td class=l><ul>{MENU}</ul><td class=m>{TITLE}{BODY}<td class=r>{NOTE}",
     "all in a form": f"<form><div class=m>{TITLE}{BODY}</div><div class=r>{NOTE}</div></form>",
 }
 
+FRAGMENTS = "< > </ <! <![ <? <!-- --> p li td a b svg div & &# = ' x.".split()
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
@@ -56,15 +75,17 @@ def test_generated_pages_give_their_article(spark, corpus_dir, corpus_rows):
         ("<title>T</title><script>'<p>x'</script><p>a<!-- <p>b -->c<br>d<p hidden>e", "ac\nd"),
         ("<p><b>One.<p>Two.</b> Three.</p><a href='cut", "One.\nTwo. Three."),
         ("<![weird]><p>One. <!-- never closed <p>Two.", "One."),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("no markup at all", "no markup at all"),
         (f"<nav><ul>{MENU}</ul></nav><article></article><footer>{NOTE}</footer>", ""),
     ],
+    ids=lambda value: ascii(value[:20]),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- --> p li td a b svg div & &# = ' x.".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(fragments):
     assert all(line == line.strip() for line in main_text("".join(fragments)).split("\n"))
 
