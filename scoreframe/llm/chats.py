@@ -43,9 +43,9 @@ def format_chats(
     further rows, so that not even an endless one is gathered in one task.
 
     Conversations are compared by their sequence of roles and texts, whatever the turn numbers are.
-    Turns without a number come first; equal numbers go by role, then by a hash of the text. Repeated
-    rows count once. A null text is empty, a null role is ``unknown``, rows without ``conv_id`` are
-    left out, and other columns are ignored.
+    Turns without a number come first; equal numbers go by role, then by a hash of the text.
+    Repeated rows count once. A null text is empty, a long one stays whole, and a null role is
+    ``unknown``. Rows without ``conv_id`` and other columns are ignored, and no rows give none.
     """
     logged = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -56,7 +56,7 @@ def format_chats(
         or_empty("text").alias("text"),
     )
     kept = logged.join(_maximal_parts(logged.drop("text").distinct()), ["conv_id", "part"])
-    in_order = F.sort_array(F.array_distinct(F.collect_list(F.struct(*_TURN_ORDER, "text"))))
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
     chats = kept.groupBy("conv_id", "part", "n_copies").agg(in_order.alias("turns"))
     rendered = F.transform("turns", lambda turn: F.concat(*_header_and_body(turn, template)))
     return chats.select(

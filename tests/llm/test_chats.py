@@ -9,6 +9,10 @@ from tests.llm.corpus import plan_of, with_clashes
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
+def rendered(turns):
+    return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+
+
 def test_the_maximal_conversations_stay(spark, like_large_data):
     random, chats = Random(4), defaultdict(list)
     for conv_id in range(400):
@@ -23,7 +27,7 @@ def test_the_maximal_conversations_stay(spark, like_large_data):
     ]
     random.shuffle(rows)
     expected = [
-        (ids[0], len(turns), len(ids), "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in turns))
+        (ids[0], len(turns), len(ids), rendered(turns))
         for turns, ids in chats.items()
         if not any(other != turns and other[: len(turns)] == turns for other in chats)
     ]
