@@ -150,7 +150,8 @@ def _view(view: str, offsets: np.ndarray, distinct: pa.StructArray, codes: np.nd
     texts = records.field("text").take(codes)
     if view == BY_NAME:
         return pa.MapArray.from_arrays(offsets, distinct.field("name").take(codes), texts)
-    reached, counts = np.append(0, distinct.field("span").to_numpy()[codes].cumsum()), np.diff(offsets)
+    spans, counts = distinct.field("span").to_numpy()[codes], np.diff(offsets)
+    reached = np.append(0, spans.cumsum())
     is_plain = pa.array(np.diff(reached[offsets]) == counts)
     ends = pa.ListArray.from_arrays(offsets, reached[1:] - reached[offsets[:-1]].repeat(counts))
     parts = pa.ListArray.from_arrays(offsets, texts), pc.if_else(is_plain, None, ends)

@@ -140,7 +140,8 @@ def csv_first_look(spark: SparkSession, data_dir: str, *, location: str | None =
         F.count("*").alias("rows"), F.count_if(value.isNull()).alias("gaps"), kind.alias("kind")
     )
     in_order = F.sort_array(F.collect_list(F.struct("line_no", value)))["value"]
-    tops = by_column(top_per_key(good, ["file_id"], ["line_no"], FIRST_ROWS)).agg(in_order.alias("top"))
+    first_rows = top_per_key(good, ["file_id"], ["line_no"], FIRST_ROWS)
+    tops = by_column(first_rows).agg(in_order.alias("top"))
     names = headers.select("file_id", F.posexplode("header").alias("position", "column_name"))
     look = names.join(sizes.join(tops, column), column, "left").select(
         *column,

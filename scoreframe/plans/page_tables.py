@@ -75,7 +75,8 @@ def table_inventory(
     """List every table of every page with the comment that hides it and the div that holds it."""
     sections = F.col("rows.section")
     body_rows = F.size(sections) - F.size(F.array_remove(sections, "tbody"))
-    return _tables(read_pages(spark, data_dir, players), document(tables=None, containers=True)).select(
+    pages = read_pages(spark, data_dir, players)
+    return _tables(pages, document(tables=None, containers=True)).select(
         "fetch_id",
         "comment_no",
         "table_no",

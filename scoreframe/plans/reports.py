@@ -41,8 +41,8 @@ def refresh_to_reports(
     """Refresh the careers from their pages, then score them, rank them and plan the next crawl.
 
     Writes ``careers`` with its ``refresh_actions``, and from that table ``performance_scores``,
-    ``class_leaderboard`` and ``fetch_manifest``. If a rate limit stopped the refresh, all are marked
-    as incomplete. A restart in the same ``out_dir`` skips each stage whose input has not changed.
+    ``class_leaderboard`` and ``fetch_manifest``. If a rate limit stopped the refresh, all are
+    marked as incomplete. A restart in the same ``out_dir`` skips each stage with unchanged input.
     """
     run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
     actions = _refresh_once(run, fingerprints(spark, data_dir, "player_fetches"))

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``materialize``, but bucketed, so that a later join on ``key`` does not move the rows."""
+    """Like ``materialize``, but bucketed, so that a join on ``key`` does not move the rows."""
     spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
     writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
     writer.option("path", _new_scratch_folder(spark)).saveAsTable(name)

@@ -22,7 +22,8 @@ def player_probe(tables):
                 *(page.footer_whole(stat, "hidden", "value") for stat in ("av", "g")),
             ]
             most = max(len(set(figures[start::2]) - {None}) for start in (0, 1))
-            ids = [[t.id for t in page.tables if t.id and t.origin == o] for o in ("visible", "hidden")]
+            named = [table for table in page.tables if table.id]
+            ids = [[t.id for t in named if t.origin == origin] for origin in ("visible", "hidden")]
             found = [*ids, *figures, ("nothing", "consistent", "differs")[min(most, 2)]]
         yield key, fetch and fetch["fetch_id"], kind(fetch), *found
 
@@ -32,7 +33,8 @@ def fantasy_points(table):
     points, year_rows = {}, table.year_rows() if table else []
     for row in table.rows if year_rows else ():
         if row.section != "thead" and row.spread() in year_rows:
-            parts = (Fraction(w) * Fraction(cell_number(row.text(s)) or 0) for s, w in weights.items())
+            amounts = {stat: Fraction(cell_number(row.text(stat)) or 0) for stat in weights}
+            parts = (Fraction(weight) * amounts[stat] for stat, weight in weights.items())
             points.setdefault(item(row.spread(), table.position("Season")), sum(parts))
     return points
 
@@ -57,5 +59,6 @@ def pages_to_success_criteria(tables):
         ]
         av, games, bowls, pros, opoy, top, big = known = [value or 0 for value in figures]
         met = sum(value >= mark for value, mark in zip(known, (40, 80, 2, 1, 1, 2, 2)))
-        score = min(av, 40) + min(games / 2, 40.0) + 5 * min(bowls, 2) + 10 * (pros >= 1) + 10 * opoy
-        yield row["entry_id"], *figures, met, score + 2 * min(top, 2) + 2 * min(big, 2)
+        score = min(av, 40) + min(games / 2, 40.0) + 5 * min(bowls, 2)
+        score += 10 * (pros >= 1) + 10 * opoy + 2 * min(top, 2) + 2 * min(big, 2)
+        yield row["entry_id"], *figures, met, score

@@ -6,8 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoreframe import cli
-from scoreframe.plans import archives, drafts, enrich, page_tables, page_text, probes, reports
-from scoreframe.plans import resume, roster, scoring, seasons, snapshots
+from scoreframe.plans import (
+    archives,
+    drafts,
+    enrich,
+    page_tables,
+    page_text,
+    probes,
+    reports,
+    resume,
+    roster,
+    scoring,
+    seasons,
+    snapshots,
+)
 from scoreframe.sources.outputs import Output
 from scoreframe.sources.schemas import SCHEMAS
 from scoreframe.streaming import careers
@@ -109,10 +121,14 @@ def test_a_restart_notices_a_change_that_keeps_the_file_size(spark, folder, tmp_
 def test_the_reports_are_those_of_the_single_jobs(spark, tables, tmp_path):
     found = reports.refresh_to_reports(spark, tables.dir)
     patched = resume.full_enrich_patch(spark, tables.dir, tmp_path).collect()
-    given = {"careers": f"{tmp_path}/careers"}
-    scores = {r.entry_id: r[-1] for r in scoring.performance_score_run(spark, tables.dir, **given).collect()}
-    places = {r.entry_id: r.place for r in scoring.class_leaderboard(spark, tables.dir, **given).collect()}
-    reasons = {r[0]: r.reason for r in roster.pending_fetch_manifest(spark, tables.dir, **given).collect()}
+
+    def pairs(job, *columns):
+        rows = job(spark, tables.dir, careers=f"{tmp_path}/careers")
+        return dict(rows.select(*columns).collect())
+
+    scores = pairs(scoring.performance_score_run, "entry_id", "performance_score")
+    places = pairs(scoring.class_leaderboard, "entry_id", "place")
+    reasons = pairs(roster.pending_fetch_manifest, "player_id", "reason")
     years = {row["entry_id"]: row["draft_year"] for row in tables.rows("saved_careers")}
     complete = all(row.action != "waiting" for row in patched)
 
@@ -144,11 +160,12 @@ def test_reports_after_a_stop_are_incomplete_and_a_restart_skips_them(spark, fol
 def test_unreadable_pages_are_reported(spark, folder):
     bad = table((2015, "&#" + "9" * 5000 + ";", 1))
     drafted = [listing(1, 2013, bad.replace("receiving_and_rushing", "drafts"))]
-    here = folder(player_fetches=[PAGES[0], fetch(1, "b", f"<div id=meta>{bad}")], draft_pages=drafted)
+    fetched = [PAGES[0], fetch(1, "b", f"<div id=meta>{bad}")]
+    here = folder(player_fetches=fetched, draft_pages=drafted)
     listed = probes.unreadable_pages(spark, here).select("log", "fetch_id")
     assert_same_rows(listed, [("draft_pages", FIRST_ID + 1), ("player_fetches", FIRST_ID + 1)])
     assert drafts.draft_year_coverage(spark, here, last_year=2013).first().outcome == "unreadable"
-    assert page_text.meta_pattern_facts(spark, here, players=["b"]).first().note.startswith("Unread")
+    assert "Unreadable" in page_text.meta_pattern_facts(spark, here, players=["b"]).first().note
     for job in (probes.player_probe, reports.pages_to_success_criteria):
         assert job(spark, here, here).count() == 6
         reported = Output(spark, here).table("unreadable_pages").read()
