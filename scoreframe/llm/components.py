@@ -14,7 +14,7 @@ from scoreframe.sources.workspace import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links between ``a`` and ``b``: each ``node`` that is not its component's least, its ``root``.
+    """Give each ``node`` that reaches a smaller one by links (``a``, ``b``) the least as ``root``.
 
     Every pass is stored in the shared folder, and no node's neighbours meet in one task.
     """

@@ -92,7 +92,8 @@ def clean_lines(
     - ``lost_share``: the share of the lines' characters that was removed.
     - ``kept``: not ``base_failed``, and no more than ``max_lost_share`` is lost.
 
-    A null text is an empty one: all counts are 0. A long text costs one sort of its windows.
+    A null text is an empty one: all counts are 0. A long text costs one sort of its windows. A
+    measure exactly at its limit passes. Repeated rows stay repeated, and an empty table empty.
     """
 
     def report(text_words: Column, lines: Column) -> Column:

@@ -1,7 +1,7 @@
 """Shingle sets and their MinHash bands, for a batch of texts inside a task.
 
-A signature takes one hash per shingle (Li, Owen and Zhang, "One Permutation Hashing", 2012), and its
-empty bins are filled as in Shrivastava, "Optimal Densification for Fast and Accurate Minwise
+A signature takes one hash per shingle (Li, Owen and Zhang, "One Permutation Hashing", 2012), and
+its empty bins are filled as in Shrivastava, "Optimal Densification for Fast and Accurate Minwise
 Hashing", 2017.
 """
 
@@ -25,7 +25,7 @@ _EMPTY = np.iinfo(np.uint64).max
 class Similarity:
     """When two texts are near copies, and how surely such a pair must share a bucket.
 
-    Their sets of ``shingle_words``-word shingles need a Jaccard similarity of ``threshold`` or more.
+    Their sets of ``shingle_words``-word shingles must reach a Jaccard similarity of ``threshold``.
     There are as many bands of ``band_rows`` bins as it takes for a pair right at the threshold to
     miss them all with a chance below ``miss_chance``.
     """

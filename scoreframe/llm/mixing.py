@@ -2,8 +2,8 @@
 
 Each source's documents are shuffled, laid end to end once per epoch, and cut into blocks of equal
 size. The mix is a row of slots. Slot *n* gets the *n*-th van der Corput point, the point falls into
-one source's stretch of the cumulative weights, and that source's *k*-th slot takes its *k*-th block.
-So every stretch of the mix, not only the whole, holds the sources in their target proportions.
+one source's stretch of the cumulative weights, and that source's *k*-th slot takes its *k*-th
+block. So every stretch of the mix, not only the whole, holds the sources in their proportions.
 
 Only ids and sizes move, never texts. All running totals are worked out in even range blocks, so
 neither a huge source nor a huge number of sources ends up in one task.
@@ -82,9 +82,10 @@ def mix_sources(
     ``max_epochs`` times its source's size; the excess is shared among the others. Each source then
     gives its target to the token, for which one of its documents is cut short.
 
-    ``size`` counts a document's tokens; by default they are the words of ``text``, 0 for null. Rows
-    with the same ``doc_id`` are one document (the largest of them), and rows without one take no
-    part. The result depends on ids, sizes and ``seed`` alone. No documents give an empty mix.
+    ``size`` counts a document's tokens; by default the words of ``text``, 0 for null. Nothing
+    is taken of an empty document, and a long one spans many blocks. Rows with the same ``doc_id``
+    are one document (the largest of them). Rows without one and other columns are ignored. Ties go
+    by id, so the result depends on ids, sizes and ``seed`` alone. No documents give an empty mix.
     """
     size = or_zero(word_count(F.col("text")) if size is None else size).cast("bigint")
     facts = F.struct(size.alias("size"), "source").alias("facts")

@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products with a forest of hash prefixes.
 
-Each tree gives a vector a long string of random-hyperplane bits and keeps the strings sorted, so the
-vectors that share a prefix are a range of an array. A query descends to its longest match and then
+Each tree gives a vector a long string of random-hyperplane bits and keeps the strings sorted, so
+the vectors that share a prefix are a range of an array. A query descends to its longest match and then
 ascends in all trees in step, one bit at a time, taking in more candidates (Bawa et al., "LSH
 Forest", 2005). It stops once a vector as near as its k-th best would have been met with the wanted
 probability (Aumüller et al., "PUFFINN", 2019). So recall holds for any size and shape of data, and
@@ -53,15 +53,15 @@ class ForestSettings:
 def nearest_by_inner_product(
     vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Each query's ``k`` vectors with the largest inner product found, other than that of its own id.
+    """The ``k`` largest inner products found for each query, with vectors of other ids.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision.
     Ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or has a component
-    that is null or not finite. Rows with the same id count once, by the greatest vector. Vectors are
-    only compared with those of the same length. An empty table gives no rows.
+    that is null or not finite. Rows with the same id count once, by the greatest vector. Vectors
+    are only compared with those of the same length. An empty table gives no rows.
     """
     indexed, asking = _usable(vectors), _usable(queries)
     shards = _slice_counts(indexed, settings.shard_rows, "shards")
@@ -123,7 +123,7 @@ class Forest:
         return [self._ascend(*query, k) for query in zip(query_ids, queries, norms, strings)]
 
     def _longest_match(self, strings: np.ndarray) -> int:
-        """The most bits that the query shares with a string of any tree: one that sorts beside it."""
+        """The longest prefix shared in any tree, which is with a string that sorts next to it."""
         places = self._strings.searchsorted(strings)
         beside = self._strings.take([places - 1, places], mode="clip")
         return _BITS - int((beside ^ strings).min()).bit_length()
@@ -133,7 +133,8 @@ class Forest:
         best, scores = np.empty(0, np.int64), np.empty(0)
         for depth in range(self._longest_match(strings), -1, -1):
             width = 1 << (_BITS - depth)
-            starts, ends = self._strings.searchsorted([strings & -width, (strings & -width) + width])
+            prefixes = strings & -width
+            starts, ends = self._strings.searchsorted([prefixes, prefixes + width])
             if depth and (ends - starts).sum() <= k:
                 continue
             is_met = np.zeros(len(self.ids), bool)

@@ -102,8 +102,9 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from each whole ``text`` and nothing else.
 
-        Every row comes back once with all its columns, except an earlier ``score``. A text that is
-        null or has no words gets the probability that the bias alone gives. There is no shuffle.
+        Every row, repeated or not, comes back once with all its columns, except an earlier
+        ``score``; an empty table stays empty. A text that is null or has no words gets what the
+        bias alone gives, and a long one is averaged in full. There is no shuffle.
         """
         subwords, bias = self.subwords, self.bias
         # The output layer is linear, so it is applied to the table rather than to every mean.
@@ -170,7 +171,7 @@ def fit_quality_model(
 def _sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int
 ) -> tuple[pa.Array, list[int]]:
-    """Choose on ids and sizes, so that only the chosen texts leave the place where they are read."""
+    """Choose on ids and sizes, so that only the chosen texts have to move."""
     known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     texts = id_and_text(docs)
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
@@ -180,9 +181,9 @@ def _sample(
     for doc_id, size, label in drawn.collect():
         if size <= room:
             chosen[doc_id], room = label, room - size
-    ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(list(chosen), pa.int64())}))
-    sample = texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id")
-    table = sample.agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
+    ids = pa.table({"doc_id": pa.array(list(chosen), pa.int64())})
+    sample = texts.join(F.broadcast(docs.sparkSession.createDataFrame(ids)), "doc_id")
+    table = sample.groupBy("doc_id").agg(F.max("text").alias("text")).toArrow().sort_by("doc_id")
     return table["text"].combine_chunks(), [chosen[key] for key in table["doc_id"].to_pylist()]
 
 

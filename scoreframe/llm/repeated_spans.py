@@ -30,10 +30,9 @@ from scoreframe.llm.texts import id_and_text, readable
 # quotes and brackets and the white space after it belong to it.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}\s+|[\n。！？]\s*""")
 
-_SPANS = pa.schema(
-    {"doc_id": pa.int64(), "span_no": pa.int32(), "high": pa.int64(), "low": pa.int64()}
-)
-_CUT = pa.struct({"text": pa.string(), "removed_sentences": pa.int64(), "removed_words": pa.int64()})
+_LONG = pa.int64()
+_SPANS = pa.schema({"doc_id": _LONG, "span_no": pa.int32(), "high": _LONG, "low": _LONG})
+_CUT = pa.struct({"text": pa.string(), "removed_sentences": _LONG, "removed_words": _LONG})
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     Every row comes back once with all its columns, and with ``removed_sentences`` and
     ``removed_words``, which replace columns of those names. A null text stays null, a text shorter
     than a span stays whole, and a full copy becomes empty. Rows with the same ``doc_id`` are taken
-    for one document and are cut alike; a row without one is neither cut nor cuts others.
+    for one document and are cut alike; a row without one is neither cut nor cuts others. A long
+    text is read to its end, and an empty table stays empty.
     """
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +84,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, elected: pa.Array) -> pa.Array:
-        pairs = zip(texts, elected, strict=True)
-        return pa.array([_cut(text.as_py(), set(won.as_py() or ()), size) for text, won in pairs], _CUT)
+        pairs = ((text.as_py(), set(won.as_py() or ())) for text, won in zip(texts, elected))
+        return pa.array([_cut(text, won, size) for text, won in pairs], _CUT)
 
     has_id = F.col("doc_id").isNotNull()
     spans = id_and_text(docs.where(has_id)).mapInArrow(hash_spans, from_arrow_schema(_SPANS))
@@ -117,7 +117,7 @@ def _first_spans(text: str, size: SpanSize) -> dict[bytes, int]:
 
 
 def _cut(text: str, elected: Collection[int], size: SpanSize) -> tuple[str | None, int, int]:
-    """The text without its other spans, or None if it has none, and the sentences and words lost."""
+    """The text without its other spans (None if it has none), and the sentences and words lost."""
     sentences = sentences_of(text)
     word_counts = [len(sentence.split()) for sentence in sentences]
     lost = {

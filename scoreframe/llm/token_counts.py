@@ -41,7 +41,8 @@ def count_tokens(
     word start, its document is done again with wider ones, at worst until it is a single chunk.
 
     Each input row, also a repeated one or one without an id, gives one row: ``doc_id``, ``n_bytes``
-    and ``n_tokens``. Both are 0 for a null or empty text. Other columns are ignored.
+    and ``n_tokens``. Both are 0 for a null or empty text. Other columns are ignored, and an empty
+    table gives no rows. Of several places for a splice, the first is taken.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be positive")

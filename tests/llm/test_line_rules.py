@@ -15,7 +15,7 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
     dup_lines = len(lines) - len(set(lines))

@@ -41,7 +41,8 @@ def test_every_source_gives_its_target(spark, corpus_rows, settings):
         (doc_id, len(words_of(text))) for doc_id, text, _ in rows
     )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

@@ -74,7 +74,8 @@ def test_components_of_a_long_chain_and_a_wide_star(spark):
     nodes = Random(12).sample(range(200), 200)
     links = [*zip(nodes, nodes[1:]), *[(5000, leaf) for leaf in range(1000, 3000)], (7000, 7000)]
     roots = component_roots(spark.createDataFrame(links, "a bigint, b bigint")).collect()
-    expected = [(node, 0) for node in range(1, 200)] + [(n, 1000) for n in (*range(1001, 3000), 5000)]
+    expected = [(node, 0) for node in range(1, 200)]
+    expected += [(node, 1000) for node in (*range(1001, 3000), 5000)]
     assert sorted(map(tuple, roots)) == expected
 
 

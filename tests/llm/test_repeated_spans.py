@@ -1,5 +1,6 @@
 """Removing repeated runs of sentences, against a version that reads the corpus in order."""
 
+from collections import Counter
 from random import Random
 
 from hypothesis import given
@@ -54,10 +55,10 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
 
 
 def test_odd_rows(spark):
-    text, long_text = prose(Random(8), 5), prose(Random(9), 10_000)
-    rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, f"{long_text} {long_text}")]
+    text, book = prose(Random(8), 5), prose(Random(9), 10_000)
+    rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, f"{book} {book}")]
     docs = with_clashes(documents(spark, rows), "removed_words", "_cut", "span_no")
     found = remove_repeated_spans(docs).select("doc_id", "text", "span_no").collect()
-    expected = [(1, text), (1, text), (2, ""), (None, text), (3, None), (4, long_text)]
-    assert sorted(map(tuple, found), key=repr) == sorted([(*x, "clash") for x in expected], key=repr)
+    expected = [(1, text), (1, text), (2, ""), (None, text), (3, None), (4, book)]
+    assert Counter(map(tuple, found)) == Counter((*row, "clash") for row in expected)
     assert remove_repeated_spans(documents(spark, [])).collect() == []

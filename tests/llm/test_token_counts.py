@@ -11,7 +11,7 @@ from scoreframe.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 # What makes a cut treacherous: contractions, runs of white space, special tokens, wide characters.
-FRAGMENTS = ["'ll", "'", " ", "  ", "\n", "<|endoftext|>", "word", " the", "12", "😀", "é", "...", "語"]
+FRAGMENTS = ["'ll", "'", " ", "  ", "\n", "<|endoftext|>", "word", " the", "12", *"😀é.語"]
 
 
 def library_count(name):
@@ -26,7 +26,8 @@ def library_count(name):
 def test_the_job_counts_like_the_library(spark, corpus_dir, corpus_texts):
     count = library_count(COUNTING_TOKENIZER)
     expected = [(i, len(t.encode()), n := count(t), n > 512) for i, t in corpus_texts.items()]
-    assert sorted(map(tuple, document_token_counts(spark, corpus_dir).collect())) == sorted(expected)
+    found = document_token_counts(spark, corpus_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
