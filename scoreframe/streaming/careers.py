@@ -82,9 +82,11 @@ def stream_career_rollup(
     Only the captures that a batch touches are read from that store and summed again.
     """
     output = Output(spark, out_dir)
-    captures = UpsertTable(output.table("live_captures"), CAPTURE, ["captured_at"])
+    # Captures that arrive together have neighbouring ids, so even a large batch fills few buckets.
+    bucket = F.shiftright("capture_id", 12)
+    captures = UpsertTable(output.table("live_captures"), CAPTURE, ["captured_at"], bucket)
     top_row_last = [-F.col("row_idx").cast("bigint")]
-    seasons = UpsertTable(output.table("live_seasons"), [*CAPTURE, "season"], top_row_last)
+    seasons = UpsertTable(output.table("live_seasons"), [*CAPTURE, "season"], top_row_last, bucket)
     totals = UpsertTable(output.table("live_totals"), ["player_id"], CAPTURE_ORDER)
 
     def new_totals(rows: DataFrame, batch_id: int) -> DataFrame:

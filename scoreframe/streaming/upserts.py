@@ -12,7 +12,7 @@ from scoreframe.sources.outputs import OutputTable, Version
 
 FILES_PER_BATCH = 1000
 
-# Stored rows are sorted into this many buckets by their first key column.
+# Stored rows are sorted into this many buckets.
 BUCKETS = 1 << 16
 
 # The number of the empty batch that creates the table of a stream that has had no input yet.
@@ -24,16 +24,24 @@ class UpsertTable:
 
     A batch writes only its own rows, so its cost does not grow with the table; reading merges them
     with the earlier ones. Once ``max_layers`` such writes have piled up, the next one folds them
-    all into one. Files are sorted by bucket, so reading a few keys skips most of each.
+    all into one. Files are sorted by ``bucket``, a number made from the key, so reading some keys
+    skips the files and row groups of all other buckets.
     """
 
     def __init__(
-        self, table: OutputTable, keys: Sequence[str], order: Sequence = (), max_layers: int = 16
+        self,
+        table: OutputTable,
+        keys: Sequence[str],
+        order: Sequence = (),
+        bucket: Column | None = None,
+        max_layers: int = 16,
     ):
         self.table = table
         self.keys = keys
         self.order = [*order, "_batch_id"]
         self.max_layers = max_layers
+        number = F.xxhash64(keys[0]) if bucket is None else bucket
+        self._bucket = F.pmod(number, F.lit(BUCKETS)).cast("int")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch with one row per key, unless it is a replay of one that is stored."""
@@ -41,10 +49,12 @@ class UpsertTable:
         if layers and layers[0].facts["batch_id"] >= batch_id:
             return
         rows = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        rows = rows.withColumn("_bucket", self._bucket)
         fold = len(layers) >= self.max_layers
         if fold:
-            rows = self._merged(self.table.read(layers).drop("_bucket").unionByName(rows))
-        in_order = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
+            rows = self._merged(self.table.read(layers).unionByName(rows))
+            rows = rows.repartitionByRange("_bucket", *self.keys)
+        in_order = rows.sortWithinPartitions("_bucket")
         self.table.publish(in_order, batch_id=batch_id, whole=fold or not layers)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -52,7 +62,7 @@ class UpsertTable:
         layers = self._layers()
         rows = self.table.read(layers)
         if only is not None:
-            (touched,) = only.agg(F.collect_set(self._bucket())).first()
+            (touched,) = only.agg(F.collect_set(self._bucket)).first()
             in_buckets = rows.where(f"_bucket IN ({', '.join(map(str, touched or [-1]))})")
             rows = in_buckets.join(only, only.columns, "left_semi")
         return (self._merged(rows) if len(layers) > 1 else rows).drop("_batch_id", "_bucket")
@@ -76,9 +86,6 @@ class UpsertTable:
             store(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_ANY_BATCH)
         return self.read()
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(BUCKETS)).cast("int")
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, self.order).select(rows.columns)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scoreframe.sources.outputs import Output
 from scoreframe.streaming import careers, careers_sql, crawl_health, crawl_health_sql
@@ -76,3 +77,15 @@ def test_upserts_ignore_replays_and_fold_their_layers(spark, tmp_path):
         table.upsert(row, batch_id)
     assert_same_rows(table.read(), [("a", 5, 0), ("b", 1, 3)])
     assert [version.facts["whole"] for version in stored.versions()] == [False, True, False, True]
+
+
+def test_reading_some_keys_skips_the_other_buckets(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    stored = Output(spark, tmp_path).table("latest")
+    table = UpsertTable(stored, ["id"], bucket=F.shiftright("id", 4), max_layers=2)
+    for batch_id in range(4):
+        table.upsert(spark.range(1000 * batch_id, 1000 * (batch_id + 1)), batch_id)
+    touched = table.read(spark.range(1500, 1510))
+    assert len(touched.collect()) == 10
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 1000
