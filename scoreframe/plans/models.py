@@ -86,7 +86,21 @@ def success_model_backtest(
 
 def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the AV of a player's next three years from the first season, by ridge regression."""
-    feed = read_table(spark, data_dir, "season_rows")
+    players = _first_seasons(read_table(spark, data_dir, "season_rows"))
+    forecast = _with_forecast(players, players)
+    return forecast.select("player_id", "first_season", "role", "actual_av", "predicted_av")
+
+
+def rookie_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply what earlier first seasons foretold to that of the current class, from its own feed."""
+    earlier = _first_seasons(read_table(spark, data_dir, "season_rows"))
+    rookies = _first_seasons(read_table(spark, data_dir, "rookie_rows"))
+    forecast = _with_forecast(rookies, earlier)
+    return forecast.select("player_id", "first_season", *FIRST_SEASON_FIGURES, "predicted_av")
+
+
+def _first_seasons(feed: DataFrame) -> DataFrame:
+    """Each player's first season as ``features``, and the AV that followed where that is known."""
     season, debut = F.col("season"), F.col("first_season")
     following = F.when(season.between(debut + 1, debut + FORECAST_SEASONS), exact("av"))
     firsts = {n: or_zero(F.max(F.when(season == debut, F.col(n)))) for n in FIRST_SEASON_FIGURES}
@@ -98,16 +112,17 @@ def career_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*CAPTURE, "first_season")
         .agg(role.otherwise("open").alias("role"), actual.alias("actual_av"), *named(firsts))
     )
-    players = VectorAssembler(inputCols=list(firsts), outputCol="features").transform(players)
+    return VectorAssembler(inputCols=list(firsts), outputCol="features").transform(players)
+
 
-    learning = players.where(F.col("role") == "train")
+def _with_forecast(players: DataFrame, earlier: DataFrame) -> DataFrame:
+    learning = earlier.where(F.col("role") == "train")
     if learning.isEmpty():
         predicted = players.withColumn("prediction", F.lit(0.0))
     else:
         regression = LinearRegression(labelCol="actual_av", solver="normal", regParam=0.1)
         predicted = regression.fit(learning).transform(players)
-    forecast = F.round("prediction", 6).alias("predicted_av")
-    return predicted.select("player_id", "first_season", "role", "actual_av", forecast)
+    return predicted.withColumn("predicted_av", F.round("prediction", 6))
 
 
 def receiver_archetypes(

@@ -56,6 +56,13 @@ CURRENT_CLASS = 2025
 
 SEASON_NUMBERS = ("g", "rec", "rec_yds", "rec_td", "rush_yds", "rush_td", "av")
 SEASON_TEXTS = ("season", "age", "team", "pos", *SEASON_NUMBERS, "awards")
+_SEASON_FEED = schema(
+    capture_id=BIGINT,
+    row_idx=INT,
+    player_id=TEXT,
+    captured_at=TIME,
+    **dict.fromkeys(SEASON_TEXTS, TEXT),
+)
 
 SCHEMAS = {
     "player_fetches": schema(
@@ -87,13 +94,8 @@ SCHEMAS = {
         note=TEXT,
     ),
     "backup_careers": schema(**_ROSTER, career_av=TEXT, games_played=TEXT, note=TEXT),
-    "season_rows": schema(
-        capture_id=BIGINT,
-        row_idx=INT,
-        player_id=TEXT,
-        captured_at=TIME,
-        **dict.fromkeys(SEASON_TEXTS, TEXT),
-    ),
+    "season_rows": _SEASON_FEED,
+    "rookie_rows": _SEASON_FEED,
     "stat_updates": schema(
         update_id=BIGINT,
         player_id=TEXT,

@@ -164,6 +164,16 @@ def test_no_cluster_stays_empty(spark, points):
     check_clusters([r[:2] for r in rows], [r.cluster for r in rows], [r.distance for r in rows])
 
 
+def test_rookies_get_the_forecast_of_any_player_with_their_first_season(spark, data_root, tmp_path):
+    given = Tables(data_root / "sf0.01")
+    all_rows = given.rows("season_rows") + given.rows("rookie_rows")
+    one_feed = Tables.write(tmp_path, season_rows=all_rows)
+    expected = models.career_value_forecast(spark, one_feed.dir).where("first_season = 2025")
+    found = models.rookie_value_forecast(spark, given.dir).select("player_id", "predicted_av")
+    assert_same_rows(found, expected.select("player_id", "predicted_av"))
+    assert found.count() > 20
+
+
 def ridge_effects(rows):
     levels = sorted({level for *names, _ in rows for level in zip(("college", "team"), names)})
     design = np.array(
