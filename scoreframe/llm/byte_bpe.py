@@ -29,12 +29,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from scoreframe.llm.batches import offsets_of, portions, stretches
 from scoreframe.llm.texts import id_and_text
-from scoreframe.operators.columns import quoted
 from scoreframe.session import shuffle_partitions
 from scoreframe.sources.workspace import materialize_bucketed
 
@@ -57,8 +55,9 @@ _BLOCKS = pa.schema(
 )
 _ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "lengths": _BYTES, "ids": _BYTES})
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "packed_ids": _BYTES})
+_TOKENS = pa.schema({"id": pa.int32(), "bytes": _BYTES})
 
-# How many documents are put together at a time.
+# How many documents are put together, or decoded, at a time.
 _DOCS_PER_STEP = 256
 
 
@@ -114,25 +113,27 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 8 << 2
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each row's ``ids`` by ``decoded``, the bytes that they stand for.
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for.
 
-    The ids are joined with the broadcast table of token bytes where they lie, which keeps their
-    order, so nothing is shuffled. Null or no ids give no bytes, and an id that is null or unknown
-    makes ``decoded`` null. Other columns pass through, except one that is itself named ``decoded``.
+    The table of token bytes is broadcast, and each task joins it to the ids of a whole batch at
+    once, so nothing is shuffled. Null or no ids give no bytes, and an id that is null or unknown
+    makes ``decoded`` null. Every row comes back once with its columns, except an earlier ``decoded``.
     """
-    entries = {"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)}
-    token_bytes = encoded.sparkSession.createDataFrame(pa.table(entries), "id int, bytes binary")
-    others = encoded.drop("ids", "decoded").schema
-    # The other columns ride on a row's first token, which thereby marks where the row starts.
-    row = F.struct(F.greatest(F.size("ids"), F.lit(0)).alias("ids"), *map(quoted, others.names))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("place", "id"))
-    place = F.col("place")
-    spelled = tokens.join(F.broadcast(token_bytes), "id", "left").select(
-        F.when(place.isNull() | (place == 0), F.col("row")).alias("row"),
-        F.when(place.isNull(), F.lit(b"")).otherwise(F.col("bytes")).alias("bytes"),
-    )
-    schema = StructType([*others.toNullable(), StructField("decoded", BinaryType())])
-    return spelled.mapInArrow(_concatenate_rows, schema)
+    columns = {"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)}
+    token_bytes = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns, _TOKENS))
+
+    def joined(ids: pa.ListArray) -> pa.Array:
+        table = token_bytes.value
+        pieces = table["bytes"].take(pc.index_in(ids.flatten(), table["id"]))
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"")
+
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        steps = range(0, len(ids) + 1, _DOCS_PER_STEP)
+        return pa.concat_arrays([joined(ids[first : first + _DOCS_PER_STEP]) for first in steps])
+
+    return encoded.withColumn("decoded", spell(F.col("ids").cast("array<int>")))
 
 
 def _explode(block: pa.RecordBatch, pattern: str, n_buckets: int) -> dict:
@@ -207,32 +208,6 @@ def _reassemble(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.Table.from_batches(steps)
 
 
-def _concatenate_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the tokens of each row; those of a batch's last row wait for the next batch."""
-    waiting = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        if starts and (waiting or starts[-1]):
-            yield _concatenated([*waiting, batch[: starts[-1]]])
-            waiting, batch = [], batch[starts[-1] :]
-        if len(batch):
-            waiting.append(batch)
-    if waiting:
-        yield _concatenated(waiting)
-
-
-def _concatenated(whole_rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-    tokens = pa.concat_batches(whole_rows)
-    starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int32)
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].take(starts))
-    offsets = np.append(starts, np.int32(len(tokens)))
-    if not np.array_equal(np.diff(offsets), np.maximum(rows["ids"].to_numpy(), 1)):
-        raise RuntimeError("The join with the token table did not keep the tokens in order")
-    runs = pa.ListArray.from_arrays(offsets, tokens["bytes"])
-    decoded = pc.binary_join(runs, pa.scalar(b"", tokens["bytes"].type))
-    return rows.drop_columns("ids").append_column("decoded", decoded)
-
-
 def _pack(numbers: Sequence[int] | np.ndarray) -> bytes:
     """Compress 32-bit numbers byte plane by byte plane; the upper planes are nearly empty."""
     planes = np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T

@@ -84,14 +84,13 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, with checksums of the ids and of the bytes."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_path(TRAINING_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary).select(
+    encoded = byte_bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary)
+    return byte_bpe.decode(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = byte_bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_scores(spark: SparkSession, data_dir: str, *, cutoff: float = 0.3) -> DataFrame:

@@ -41,8 +41,8 @@ def test_odd_rows_in_many_blocks(spark, vocabulary, ids_of, like_large_data):
     rows += [rows[5], (None, "no id")]
     docs = with_clashes(documents(spark, rows), "ids", "block", "bucket")
     encoded = encode(docs, vocabulary, block_bytes=3000)
-    both = with_clashes(encoded.withColumn("tokens", encoded.ids), "id", "row", "decoded")
-    found = decode(both, vocabulary).select("doc_id", "tokens", "decoded", "row").collect()
+    decoded = decode(with_clashes(encoded, "id", "row", "decoded"), vocabulary)
+    found = decoded.select("doc_id", "ids", "decoded", "row").collect()
     expected = [(i, ids_of(text), (text or "").encode(), "clash") for i, text in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
@@ -55,7 +55,7 @@ def test_only_words_and_their_ids_are_shuffled(spark, vocabulary):
 def test_missing_and_unknown_ids(spark, vocabulary):
     rows = [(0, None), (1, []), (2, [64, 10**6]), (3, [None]), (4, [vocabulary.ranks[b"\xff"]])]
     decoded = decode(spark.createDataFrame(rows, "n int, ids array<int>"), vocabulary)
-    assert dict(decoded.collect()) == {0: b"", 1: b"", 2: None, 3: None, 4: b"\xff"}
+    assert dict(decoded.drop("ids").collect()) == {0: b"", 1: b"", 2: None, 3: None, 4: b"\xff"}
 
 
 def test_no_rows_and_no_words(spark, vocabulary):
