@@ -53,11 +53,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ``ids`` of every row, and a checksum of the bytes that they decode to."""
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_path(TRAINING_RANKS))
-    encoded = byte_bpe.encode(docs, vocabulary).select("doc_id", "ids", F.col("ids").alias("tokens"))
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
-        F.size("tokens").cast("bigint").alias("n_tokens"),
-        F.col("tokens").alias("ids"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
