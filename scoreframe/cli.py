@@ -6,8 +6,9 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import get_args, get_origin
 
 from scoreframe import plans, streaming
@@ -19,24 +20,30 @@ _HANDED_ON = ("roster", "careers")
 
 
 def jobs() -> dict[str, Callable]:
-    """The jobs by name: all public functions of ``plans`` and ``streaming`` that start like one."""
+    """The jobs of ``plans`` and ``streaming`` by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(
-                import_module(listed.name), inspect.isfunction
-            ):
-                is_own = function.__module__ == listed.name and not name.startswith("_")
-                if is_own and list(_parameters(function))[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(import_module(listed.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """A module's own public functions that need just a session and a folder of tables."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ == module.__name__ and not name.startswith("_"):
+            needed = [p.name for p in _parameters(function).values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"]:
+                found[name] = function
+    return found
+
+
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword-only parameters."""
     parser = argparse.ArgumentParser(prog="scoreframe", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="folder of the input tables")
@@ -54,11 +61,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job, store its result as ``results/JOB`` in the output folder and print its start."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     name, data_dir, out_dir, show = map(options.pop, ("job", "data", "out", "show"))
-    job = jobs()[name]
+    job = (offered or jobs())[name]
     if "out_dir" in _parameters(job):
         options["out_dir"] = out_dir
 
