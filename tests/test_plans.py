@@ -126,6 +126,21 @@ def test_a_player_on_a_third_of_the_rows_is_spread_over_the_tasks(
     assert len(tasks) >= 4 and sum(tasks.values()) == 300
 
 
+@pytest.mark.parametrize(
+    "job",
+    [page_tables.extraction_source_yield, resume.full_enrich_patch, scoring.success_score_run],
+)
+def test_entries_are_never_dealt_out_by_player_alone(spark, data_dir, settings, written_plans, job):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    job(spark, data_dir).write.format("noop").mode("append").save()
+    nodes = [node for plan in written_plans for node in nodes_of(plan)]
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    of_entries = [node for node in shuffles if "draft_year" in node.output().toString()]
+    keys = [node.outputPartitioning().toString() for node in of_entries]
+    by_player = [columns for columns in keys if "_url" in columns]
+    assert by_player and all("_salt" in columns for columns in by_player)
+
+
 @pytest.mark.parametrize(
     "job", [crawl_log.rate_limit_streaks, scoring.fantasy_season_ranks, enrich.footer_totals_merge]
 )
