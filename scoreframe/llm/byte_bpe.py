@@ -1,7 +1,7 @@
 """Byte-level BPE that merges each distinct word of the corpus only once.
 
 1. The documents are cut into blocks where they are read. A block is exploded into its distinct
-   words (pre-tokens) and, for every position of its texts, the number of the word that stands there.
+   words (pre-tokens) and, for every position of its texts, the number of the word there.
 2. The words are shuffled to buckets by their hash, so all askers of a word meet in one bucket. It
    is encoded there once, and its ids go back to each block that asked.
 3. Each block is joined with its answers and puts the ids together by position.
@@ -13,10 +13,12 @@ no bucket is hot. Positions are stored bucketed by block and are never shuffled.
 
 from __future__ import annotations
 
+import sys
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import count, groupby, pairwise
 from pathlib import Path
 
@@ -63,7 +65,7 @@ _DOCS_PER_STEP = 256
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id of each token's bytes, which is also its merge rank, and the pattern that finds words."""
+    """The id of each token's bytes, which is also its merge rank, and the pattern of a word."""
 
     ranks: dict[bytes, int]
     pattern: str = GPT2_PATTERN
@@ -85,17 +87,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, block_bytes: int = 8 << 2
     """Encode every whole ``text``, without special tokens: their strings are ordinary text.
 
     Each input row, also a repeated one or one without an id, gives one row: ``doc_id``, ``ids``,
-    and the same ids as little-endian 32-bit integers in ``packed_ids``, as training files hold them.
-    A null or empty text has no ids, and other columns are ignored. A block ends once it holds
+    and ``packed_ids``, the same ids as the little-endian 32-bit integers of a training file. A null
+    or empty text has no ids, and of two equally ranked merges the left one goes first. Other
+    columns are ignored, and an empty table gives no rows. A block ends once it holds
     ``block_bytes`` of text; a longer text is kept whole.
     """
-    spark, pattern = docs.sparkSession, vocabulary.pattern
+    spark, pattern, too_new = docs.sparkSession, vocabulary.pattern, _too_new_characters()
     n_buckets = 2 * shuffle_partitions(spark)
     ranks = spark.sparkContext.broadcast(vocabulary.ranks)
 
     def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = _splitter(pattern, too_new)
         for block in portions(batches, size=block_bytes):
-            yield pa.RecordBatch.from_pylist([_explode(block, pattern, n_buckets)], _BLOCKS)
+            yield pa.RecordBatch.from_pylist([_explode(block, split, n_buckets)], _BLOCKS)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, ranks.value)
@@ -117,7 +121,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The table of token bytes is broadcast, and each task joins it to the ids of a whole batch at
     once, so nothing is shuffled. Null or no ids give no bytes, and an id that is null or unknown
-    makes ``decoded`` null. Every row comes back once with its columns, except an earlier ``decoded``.
+    makes ``decoded`` null. Every row comes back once with all its columns, except an earlier
+    ``decoded``.
     """
     columns = {"id": list(vocabulary.ranks.values()), "bytes": list(vocabulary.ranks)}
     token_bytes = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns, _TOKENS))
@@ -136,12 +141,32 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", spell(F.col("ids").cast("array<int>")))
 
 
-def _explode(block: pa.RecordBatch, pattern: str, n_buckets: int) -> dict:
-    splitter, numbers = regex.compile(pattern), defaultdict(count().__next__)
-    coded = [
-        np.fromiter(map(numbers.__getitem__, splitter.findall(text.as_py(), concurrent=False)), "i4")
-        for text in block["text"]
-    ]
+@cache
+def _too_new_characters() -> str:
+    """The characters that ``regex`` knows but tiktoken, with its older Unicode tables, does not."""
+    known = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding("new", pat_str=r"\p{Cn}+", mergeable_ranks=ranks, special_tokens={})
+    return bytes(finder.encode_ordinary(known)).decode()
+
+
+def _splitter(pattern: str, too_new: str) -> Callable[[str], list[str]]:
+    """Split as tiktoken does, to which the newest letters are no more than private-use ones."""
+    compiled, unknown = regex.compile(pattern), frozenset(too_new)
+    masks = dict.fromkeys(map(ord, too_new), "\ue000")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or unknown.isdisjoint(text):
+            return compiled.findall(text, concurrent=False)
+        return [text[slice(*word.span())] for word in compiled.finditer(text.translate(masks))]
+
+    return split
+
+
+def _explode(block: pa.RecordBatch, split: Callable[[str], list[str]], n_buckets: int) -> dict:
+    numbers = defaultdict(count().__next__)
+    texts = (text.as_py() for text in block["text"])
+    coded = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
     words, positions = [word.encode() for word in numbers], np.concatenate(coded)
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     buckets = (hashes % n_buckets).astype(np.int32)

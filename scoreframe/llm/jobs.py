@@ -73,7 +73,7 @@ def document_token_counts(
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality measures of every document, and whether it is kept once its bad lines are gone."""
+    """The quality measures of every document, and whether it is kept without its bad lines."""
     judged = clean_lines(read_corpus(spark, data_dir, "documents"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, "base_failed", "kept", "lost_share")
@@ -121,7 +121,7 @@ def nearest_embeddings(
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.85
 ) -> DataFrame:
-    """The group of near copies that every document belongs to, and whether it is the one to keep."""
+    """The group of near copies that every document belongs to, and whether it is the one kept."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"), Similarity(threshold))
 
 

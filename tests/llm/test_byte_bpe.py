@@ -35,7 +35,8 @@ def test_the_job_gives_the_checksums_of_the_library(spark, corpus_dir, corpus_te
 
 def test_odd_rows_in_many_blocks(spark, vocabulary, ids_of, like_large_data):
     random = Random(5)
-    alphabet = [chr(code) for code in (*range(0x700), *range(0x2000, 0x2070), 0x1F600)] + [" "] * 400
+    alphabet = [chr(code) for code in (*range(0x700), *range(0x2000, 0x2070), 0x1F600)]
+    alphabet += [" "] * 400 + ["\u0558's", "\U000323b0'll", "\U00011de0'd"] * 10
     noise = ["".join(random.choices(alphabet, k=200)) for _ in range(300)]
     rows = list(enumerate([*ODD_TEXTS, *noise, "a" * 50_000, prose(random, 20_000)]))
     rows += [rows[5], (None, "no id")]
