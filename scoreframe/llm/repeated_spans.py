@@ -30,6 +30,11 @@ from scoreframe.llm.texts import id_and_text, readable
 # quotes and brackets and the white space after it belong to it.
 _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}\s+|[\n。！？]\s*""")
 
+# A longer sentence counts clause by clause. A copy that was pasted into the middle of one, or that
+# ends there, would otherwise keep all of that sentence, and a short copy would often go unseen.
+_RUN_ON_CHARS = 120
+_CLAUSE_END = re.compile(r"[,;:]\s+|[，；]\s*")
+
 _LONG = pa.int64()
 _SPANS = pa.schema({"doc_id": _LONG, "span_no": pa.int32(), "high": _LONG, "low": _LONG})
 _CUT = pa.struct({"text": pa.string(), "removed_sentences": _LONG, "removed_words": _LONG})
@@ -101,8 +106,16 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
 def sentences_of(text: str) -> list[str]:
     """Cut a text into sentences that join to it again. Only a blank text has a blank one."""
+    sentences = []
+    for sentence in _split_after(_SENTENCE_END, text):
+        is_run_on = len(sentence) > _RUN_ON_CHARS
+        sentences += _split_after(_CLAUSE_END, sentence) if is_run_on else [sentence]
+    return sentences
+
+
+def _split_after(ending: re.Pattern, text: str) -> list[str]:
     first_word = len(text) - len(text.lstrip())
-    ends = [match.end() for match in _SENTENCE_END.finditer(text, first_word)]
+    ends = [match.end() for match in ending.finditer(text, first_word)]
     return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end]
 
 

@@ -54,6 +54,15 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     assert {row[2:] for row in found[1:]} == {(3, 55)}
 
 
+def test_a_passage_pasted_into_a_sentence_is_found_from_its_first_comma(spark):
+    random = Random(18)
+    clauses = [sentence(random)[:-1] for _ in range(6)]
+    starts = [sentence(random)[:-1] for _ in range(2)]
+    texts = [f"{start} {', '.join(clauses)}." for start in starts]
+    found = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], f"{starts[1]} {clauses[0]},"]
+
+
 def test_odd_rows(spark):
     text, book = prose(Random(8), 5), prose(Random(9), 10_000)
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, f"{book} {book}")]
