@@ -1,11 +1,12 @@
 """Approximate search for the largest inner products with a forest of hash prefixes.
 
 Each tree gives a vector a long string of random-hyperplane bits and keeps the strings sorted, so
-the vectors that share a prefix are a range of an array. A query descends to its longest match and then
-ascends in all trees in step, one bit at a time, taking in more candidates (Bawa et al., "LSH
+the vectors that share a prefix are a range of an array. A query descends to its longest matches and
+then ascends in all trees in step, one bit at a time, taking in more candidates (Bawa et al., "LSH
 Forest", 2005). It stops once a vector as near as its k-th best would have been met with the wanted
 probability (Aumüller et al., "PUFFINN", 2019). So recall holds for any size and shape of data, and
-only the work depends on how clearly the neighbours stand out.
+only the work depends on how clearly the neighbours stand out. As there, a short sketch of each
+vector spares most candidates the inner product.
 
 The vectors are dealt at random into shards of bounded size, each with a forest of its own, and the
 queries visit them in blocks. Candidates stay inside a task; only each shard's best leave it.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,11 @@ from scoreframe.sources.workspace import materialize
 # The length of a hash string. The bits above it hold the number of the tree.
 _BITS = 48
 
+# A sketch has this many further bits. A candidate is passed over if its sketch differs from the
+# query's by this many standard deviations more than that of the k-th best is expected to.
+_SKETCH_BITS = 512
+_SKETCH_SLACK = 3.5
+
 # How many vectors are hashed at a time.
 _HASH_ROWS = 512
 
@@ -37,7 +44,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``recall`` is the least chance that each true neighbour is found. The rest sets the work."""
+    """``recall`` is the least chance that each true neighbour is met. The rest sets the work."""
 
     recall: float = 0.95
     trees: int = 128
@@ -89,69 +96,82 @@ def nearest_by_inner_product(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+class _Query(NamedTuple):
+    id: int
+    vector: np.ndarray
+    norm: float
+    strings: np.ndarray
+    sketch: np.ndarray
+
+
 class Forest:
     """The sorted hash strings of one shard, for all trees in one array."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self.ids, self.vectors, self.settings = ids, vectors, settings
-        shape = vectors.shape[1] + 1, settings.trees * _BITS
+        shape = vectors.shape[1] + 1, settings.trees * _BITS + _SKETCH_BITS
         self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         # One more coordinate lifts all vectors onto a sphere, where a larger inner product with a
         # query is a smaller angle (Neyshabur and Srebro, 2015).
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self._radius = norms.max()
         lift = np.sqrt(1 - (norms / self._radius) ** 2)
-        strings = self._hash(np.column_stack([vectors / self._radius, lift])).T
-        order = np.argsort(strings, axis=1)
-        self._strings = np.take_along_axis(strings, order, axis=1).ravel()
+        strings, self._sketches = self._hash(np.column_stack([vectors / self._radius, lift]))
+        by_tree = strings.T.copy()
+        order = np.argsort(by_tree, axis=1)
+        self._strings = np.take_along_axis(by_tree, order, axis=1).ravel()
         self._members = order.astype(np.int32).ravel()
 
-    def _hash(self, points: np.ndarray) -> np.ndarray:
-        """A row per point with its string in each tree."""
-        trees = self.settings.trees
-        packed = np.zeros((len(points), trees, 8), np.uint8)
-        for start in range(0, len(points), _HASH_ROWS):
-            sides = points[start : start + _HASH_ROWS].astype(np.float32) @ self._planes > 0
-            bits = np.packbits(sides, axis=1).reshape(len(sides), trees, -1)
-            packed[start : start + _HASH_ROWS, :, : _BITS // 8] = bits
-        return packed.view("<i8")[:, :, 0] | (np.arange(trees) << _BITS)
+    def _hash(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row per point with its string in each tree, and one with its sketch."""
+        steps = np.split(points.astype(np.float32), range(_HASH_ROWS, len(points), _HASH_ROWS))
+        bits = np.concatenate([np.packbits(step @ self._planes > 0, axis=1) for step in steps])
+        sketches, strings = np.hsplit(bits, [_SKETCH_BITS // 8])
+        packed = np.zeros((len(points), self.settings.trees, 8), np.uint8)
+        packed[:, :, : _BITS // 8] = strings.reshape(len(points), -1, _BITS // 8)
+        trees = np.arange(self.settings.trees) << _BITS
+        return packed.view("<i8")[:, :, 0] | trees, sketches.copy().view(np.uint64)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple]:
         """Per query, the ids and scores of the best ``k`` that were met."""
         norms = np.hypot.reduce(queries, axis=1, initial=0)
-        strings = self._hash(np.column_stack([queries / norms[:, None], np.zeros(len(queries))]))
-        return [self._ascend(*query, k) for query in zip(query_ids, queries, norms, strings)]
-
-    def _longest_match(self, strings: np.ndarray) -> int:
-        """The longest prefix shared in any tree, which is with a string that sorts next to it."""
-        places = self._strings.searchsorted(strings)
-        beside = self._strings.take([places - 1, places], mode="clip")
-        return _BITS - int((beside ^ strings).min()).bit_length()
-
-    def _ascend(self, query_id: int, query: np.ndarray, norm: float, strings: np.ndarray, k: int):
-        is_new = self.ids != query_id
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        for depth in range(self._longest_match(strings), -1, -1):
+        hashes = self._hash(np.column_stack([queries / norms[:, None], np.zeros(len(queries))]))
+        return [self._ascend(_Query(*row), k) for row in zip(query_ids, queries, norms, *hashes)]
+
+    def _descend(self, query: _Query) -> np.ndarray:
+        """Per tree, the longest prefix shared with another vector, which sorts next to it."""
+        places = self._strings.searchsorted(query.strings) + np.array([[-1], [0], [1]])
+        is_own = self.ids[self._members.take(places, mode="clip")] == query.id
+        _, differing_bits = np.frexp(self._strings.take(places, mode="clip") ^ query.strings)
+        return np.where(is_own, 0, _BITS - differing_bits).max(axis=0, initial=0)
+
+    def _ascend(self, query: _Query, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start where half of the trees have a match; all longer matches lie within that range."""
+        is_new = self.ids != query.id
+        best, scores, max_distance = np.empty(0, np.int64), np.empty(0), _SKETCH_BITS
+        for depth in range(int(np.median(self._descend(query))), -1, -1):
             width = 1 << (_BITS - depth)
-            prefixes = strings & -width
+            prefixes = query.strings & -width
             starts, ends = self._strings.searchsorted([prefixes, prefixes + width])
-            if depth and (ends - starts).sum() <= k:
-                continue
             is_met = np.zeros(len(self.ids), bool)
-            is_met[self._members[stretches(starts, ends - starts)]] = True
+            is_met[self._members.take(stretches(starts, ends - starts))] = True
             met = np.flatnonzero(is_met & is_new)
             is_new[met] = False
+            differences = np.bitwise_count(self._sketches.take(met, axis=0) ^ query.sketch)
+            met = met[np.einsum("ij->i", differences.astype(np.int16)) <= max_distance]
             # Unlike a matrix product, this rounds equal vectors equally wherever they stand.
-            exact = np.einsum("ij,j->i", self.vectors.take(met, axis=0), query)
+            exact = np.einsum("ij,j->i", self.vectors.take(met, axis=0), query.vector)
             best, scores = _top(np.append(best, self.ids[met]), np.append(scores, exact), k)
-            if len(best) == k and self._is_deep_enough(scores[-1] / norm / self._radius, depth):
+            if len(best) < k:
+                continue
+            cosine = min(max(scores[-1] / query.norm / self._radius, -1), 1)
+            flip = math.acos(cosine) / math.pi
+            if (1 - (1 - flip) ** depth) ** self.settings.trees <= 1 - self.settings.recall:
                 break
+            expected = _SKETCH_BITS * flip
+            max_distance = expected + _SKETCH_SLACK * math.sqrt(expected * (1 - flip)) + 1
         return best, scores
 
-    def _is_deep_enough(self, cosine: float, depth: int) -> bool:
-        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return (1 - same_bit**depth) ** self.settings.trees <= 1 - self.settings.recall
-
 
 def _top(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(ids) > k:
