@@ -34,6 +34,9 @@ from scoreframe.sources.workspace import materialize
 _HUBS_PER_SLICE = 64
 _MEMBERS_PER_SLICE = 64
 
+# The size, in 64-bit words, of the broadcast filter on ids.
+_FILTER_WORDS = 1 << 20
+
 _LONG = pa.int64()
 _SKETCHES = pa.schema(
     {"doc_id": _LONG, "n_shingles": _LONG, "digest": pa.binary(), "buckets": pa.list_(_LONG)}
@@ -64,8 +67,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     )
     members = _shared_buckets(distinct_sets)
-    wanted = members.select("doc_id").distinct()
-    texts = materialize(all_texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    texts = materialize(_texts_of(members, all_texts))
 
     roots = component_roots(_confirm(_first_stars(members), texts, similarity))
     placed = _with_component(distinct_sets.select("digest", "doc_id"), roots)
@@ -102,6 +104,20 @@ def _shared_buckets(distinct_sets: DataFrame) -> DataFrame:
     return materialize(shared.select("bucket", "doc_id", standing.alias("standing")))
 
 
+def _texts_of(members: DataFrame, all_texts: DataFrame) -> DataFrame:
+    """The text of each member, once.
+
+    The members' ids are folded into a bitmap of fixed size, which stops most other texts where they
+    are read. Among billions of documents it fills up, and the join behind it does the work.
+    """
+    word = F.pmod(F.shiftright("doc_id", 6), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
+    bitmap = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    likely = all_texts.join(F.broadcast(bitmap), is_set, "left_semi").dropDuplicates(["doc_id"])
+    return likely.join(members.select("doc_id").distinct(), "doc_id")
+
+
 def _first_stars(members: DataFrame) -> DataFrame:
     """The seats, as ``_confirm`` takes them, that compare each bucket's hub with its members."""
     led = with_key_facts(members, "bucket", {"hub": F.max("standing")}, "doc_id")
