@@ -50,7 +50,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Each row with a ``doc_id`` gives one row: ``doc_id``, ``n_shingles``, ``component_id`` and
     ``kept``, which says that it is the least itself. A text that is null or has no words is linked
-    with nothing. Repeated rows get the same result, and other columns are ignored.
+    with nothing, a long one is shingled to its end, and a pair right at the threshold is linked.
+    Repeated rows get the same result. Other columns are ignored, and an empty table gives no rows.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +183,7 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _further_stars(members: DataFrame) -> DataFrame:
-    """The seats that make every stray a hub of its bucket, a slice of hubs and members at a time."""
+    """The seats that make every stray a hub of its bucket, in slices of hubs and of members."""
     facts = {
         "n_members": F.count("*"),
         "n_strays": F.count_if("is_stray"),
