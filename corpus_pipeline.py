@@ -1,5 +1,8 @@
 """From raw documents to token ids: clean, deduplicate twice, mix and encode.
 
+Every stage takes nulls in any column and texts of any length, drops columns that documents do not
+have, and turns an empty table into an empty one. Where documents tie, the smaller id wins.
+
 Run it with ``spark-submit corpus_pipeline.py TABLES OUT``, or call ``run``.
 """
 
@@ -20,7 +23,10 @@ from scoreframe.sources.workspace import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, without their failing lines. Empty ones go."""
+    """The documents that pass the quality rules, without their failing lines.
+
+    Those with a null or empty text go. Repeated rows are judged one by one.
+    """
     kept = clean_lines(_as_documents(docs)).where("kept")
     return _as_documents(kept.withColumn("text", F.col("clean_text")))
 
@@ -32,7 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that occurred earlier. One that consisted of them goes."""
+    """The documents without passages that occurred earlier. One that consisted of them goes.
+
+    A text that was null or empty stays so, and repeated rows are cut alike.
+    """
     cut = remove_repeated_spans(_as_documents(docs))
     return _as_documents(cut.where((F.col("removed_words") == 0) | (F.col("text") != "")))
 
@@ -41,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Each document as often as the training mix takes it, under its own id.
 
     Texts stay whole: the one document at which a source's share ends counts if half of it is taken.
-    Documents without words or without an id are never taken.
+    Documents without words or without an id are never taken, and repeated rows count once.
     """
     mixed = training_mix(docs).documents.where(F.col("taken") > 0)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
@@ -51,7 +60,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, and a checksum of the bytes that they decode to."""
+    """The token ``ids`` of every row, and a checksum of the bytes that they decode to.
+
+    A null or empty text has no ids. A repeated row, as mixing makes them, is encoded each time.
+    """
     vocabulary = byte_bpe.Vocabulary.read(tokenizer_path(TRAINING_RANKS))
     return byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",
