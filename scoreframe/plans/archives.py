@@ -73,22 +73,23 @@ def csv_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .withColumn("names", lower_case)
         .select("file_id", "header_line", "width", F.struct(*positions).alias("position"))
     )
-    judged = materialize(_judge(lines, headers).drop("header_line"))
-
-    output = Output(spark, out_dir)
-    malformed = judged.where(F.col("verdict").isin(*MALFORMED))
-    reason = F.col("verdict").alias("reason")
-    output.table("archive_quarantine").publish(
-        malformed.select("file_id", "file_name", "line_no", reason, "line")
-    )
     texts = {
         name: unquote(F.get("fields", F.col("position")[name])) for name in ARCHIVE_SCHEMA.names
     }
     values = [
         _parse(F.col(field.name), field.dataType).alias(field.name) for field in ARCHIVE_SCHEMA
     ]
-    good = judged.where(F.col("verdict") == GOOD).withColumns(texts)
-    return output.table("archive").publish(good.select("file_id", "line_no", *values))
+    verdict = F.col("verdict")
+    fault = F.struct("file_id", "file_name", "line_no", verdict.alias("reason"), "line")
+    outcomes = (
+        F.when(verdict == GOOD, F.struct("file_id", "line_no", *values)).alias("row"),
+        F.when(verdict.isin(*MALFORMED), fault).alias("fault"),
+    )
+    parsed = materialize(_judge(lines, headers).withColumns(texts).select(*outcomes))
+
+    output = Output(spark, out_dir)
+    output.table("archive_quarantine").publish(parsed.dropna(subset="fault").select("fault.*"))
+    return output.table("archive").publish(parsed.dropna(subset="row").select("row.*"))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
