@@ -2,7 +2,7 @@
 
 Each tree gives a vector a long string of random-hyperplane bits and keeps the strings sorted, so
 the vectors that share a prefix are a range of an array. A query descends to its longest matches and
-then ascends in all trees in step, one bit at a time, taking in more candidates (Bawa et al., "LSH
+then ascends in all trees in step, to shorter prefixes, taking in more candidates (Bawa et al., "LSH
 Forest", 2005). It stops once a vector as near as its k-th best would have been met with the wanted
 probability (Aumüller et al., "PUFFINN", 2019). So recall holds for any size and shape of data, and
 only the work depends on how clearly the neighbours stand out. As there, a short sketch of each
@@ -15,6 +15,7 @@ queries visit them in blocks. Candidates stay inside a task; only each shard's b
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,6 +37,9 @@ _BITS = 48
 _SKETCH_BITS = 512
 _SKETCH_SLACK = 3.5
 
+# How many bits the ascent gives up at once while the ranges hold only a small part of a shard.
+_LONG_STEP = 3
+
 # How many vectors are hashed at a time.
 _HASH_ROWS = 512
 
@@ -145,23 +149,33 @@ class Forest:
         _, differing_bits = np.frexp(self._strings.take(places, mode="clip") ^ query.strings)
         return np.where(is_own, 0, _BITS - differing_bits).max(axis=0, initial=0)
 
-    def _ascend(self, query: _Query, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start where half of the trees have a match; all longer matches lie within that range."""
-        is_new = self.ids != query.id
-        best, scores, max_distance = np.empty(0, np.int64), np.empty(0), _SKETCH_BITS
-        for depth in range(int(np.median(self._descend(query))), -1, -1):
+    def _levels(self, query: _Query) -> Iterator[tuple[int, np.ndarray]]:
+        """Ever shorter prefix lengths, each with the vectors that first match there in some tree.
+
+        It starts where half of the trees have a match; longer matches lie within those ranges.
+        """
+        is_new, depth = self.ids != query.id, int(np.median(self._descend(query)))
+        while depth >= 0:
             width = 1 << (_BITS - depth)
             prefixes = query.strings & -width
-            starts, ends = self._strings.searchsorted([prefixes, prefixes + width])
+            starts, ends = self._strings.searchsorted(np.add.outer(prefixes, (0, width))).T
+            matches = self._members.take(stretches(starts, ends - starts))
             is_met = np.zeros(len(self.ids), bool)
-            is_met[self._members.take(stretches(starts, ends - starts))] = True
-            met = np.flatnonzero(is_met & is_new)
+            is_met.put(matches, True)
+            met = (is_met & is_new).nonzero()[0]
             is_new[met] = False
+            yield depth, met
+            is_sparse = len(matches) << (_LONG_STEP + 1) < len(self.ids)
+            depth -= _LONG_STEP if is_sparse and depth >= _LONG_STEP else 1
+
+    def _ascend(self, query: _Query, k: int) -> tuple[np.ndarray, np.ndarray]:
+        best, scores, max_distance = np.empty(0, np.int64), np.empty(0), _SKETCH_BITS
+        for depth, met in self._levels(query):
             differences = np.bitwise_count(self._sketches.take(met, axis=0) ^ query.sketch)
-            met = met[np.einsum("ij->i", differences.astype(np.int16)) <= max_distance]
+            close = met[np.einsum("ij->i", differences.astype(np.int16)) <= max_distance]
             # Unlike a matrix product, this rounds equal vectors equally wherever they stand.
-            exact = np.einsum("ij,j->i", self.vectors.take(met, axis=0), query.vector)
-            best, scores = _top(np.append(best, self.ids[met]), np.append(scores, exact), k)
+            exact = np.einsum("ij,j->i", self.vectors.take(close, axis=0), query.vector)
+            best, scores = _top(np.append(best, self.ids[close]), np.append(scores, exact), k)
             if len(best) < k:
                 continue
             cosine = min(max(scores[-1] / query.norm / self._radius, -1), 1)
