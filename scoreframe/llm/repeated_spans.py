@@ -99,7 +99,9 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     )
     elected = firsts.groupBy("doc_id").agg(F.collect_list("span_no").alias("_cut"))
     joined = docs.drop("_cut").join(elected, "doc_id", "left")
-    result = joined.withColumn("_cut", cut(F.when(has_id, readable("text")).otherwise(""), "_cut"))
+    text = F.when(has_id, readable("text")).otherwise("")
+    # Being "nondeterministic" keeps the optimiser from copying the cut into a filter on its result.
+    result = joined.withColumn("_cut", cut.asNondeterministic()(text, "_cut"))
     columns = {name: F.col("_cut")[name] for name in _CUT.names}
     return result.withColumns(columns | {"text": F.coalesce("_cut.text", "text")}).drop("_cut")
 
