@@ -99,7 +99,8 @@ def mix_sources(
     targets = _with_targets(sources, total_share, max_epochs)
     quotas = targets.select("origin", F.round("target").cast("bigint").alias("quota"))
     blocks = _shuffled_blocks(sizes, max_epochs, block_size, seed)
-    scheduled = blocks.join(_schedule(quotas, block_size), ["origin", "block"])
+    # The schedule grows with the corpus, but compresses so well that it would look broadcastable.
+    scheduled = blocks.join(_schedule(quotas, block_size).hint("merge"), ["origin", "block"])
 
     block_start = F.col("block") * block_size
     begin = F.greatest("doc_start", block_start)
