@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from scoreframe.llm.batches import portions
 from scoreframe.llm.components import component_roots
+from scoreframe.llm.id_bitmap import split_by_bitmap
 from scoreframe.llm.minhash import Similarity, reaches
 from scoreframe.llm.texts import id_and_text
 from scoreframe.operators.keyed import salted_lookup, with_key_facts
@@ -34,9 +35,6 @@ from scoreframe.sources.workspace import materialize
 _HUBS_PER_SLICE = 64
 _MEMBERS_PER_SLICE = 64
 
-# The size, in 64-bit words, of the broadcast filter on ids.
-_FILTER_WORDS = 1 << 20
-
 _LONG = pa.int64()
 _SKETCHES = pa.schema(
     {"doc_id": _LONG, "n_shingles": _LONG, "digest": pa.binary(), "buckets": pa.list_(_LONG)}
@@ -111,12 +109,8 @@ def _texts_of(members: DataFrame, all_texts: DataFrame) -> DataFrame:
     The members' ids are folded into a bitmap of fixed size, which stops most other texts where they
     are read. Among billions of documents it fills up, and the join behind it does the work.
     """
-    word = F.pmod(F.shiftright("doc_id", 6), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, int(doc_id & 63))")
-    bitmap = members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    likely = all_texts.join(F.broadcast(bitmap), is_set, "left_semi").dropDuplicates(["doc_id"])
-    return likely.join(members.select("doc_id").distinct(), "doc_id")
+    likely, _ = split_by_bitmap(all_texts, members, F.col("doc_id"))
+    return likely.dropDuplicates(["doc_id"]).join(members.select("doc_id").distinct(), "doc_id")
 
 
 def _first_stars(members: DataFrame) -> DataFrame:
