@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreframe.functions.text import or_empty
+from scoreframe.llm.id_bitmap import split_by_bitmap
 from scoreframe.operators.ordering import with_totals_before
+from scoreframe.sources.workspace import materialize
 
 ASSISTANT = "assistant"
 UNKNOWN_ROLE = "unknown"
 
-_TURN_ORDER = ("turn", "role", "digest")
+_HASH = "decimal(38,0)"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -39,7 +41,7 @@ def format_chats(
     Of equal conversations the one with the least id stays. A row of the result has ``conv_id``,
     ``part``, ``n_turns``, ``n_copies`` (equal conversations, itself included), ``text`` and
     ``assistant_spans``: the code points from ``start`` up to ``end`` that a model should learn.
-    ``part`` is 0, unless turn numbers run past ``turns_per_row``: such a conversation goes on in
+    ``part`` is 0, unless a conversation has more than ``turns_per_row`` turns: it then goes on in
     further rows, so that not even an endless one is gathered in one task.
 
     Conversations are compared by their sequence of roles and texts, whatever the turn numbers are.
@@ -49,14 +51,13 @@ def format_chats(
     """
     logged = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.unhex(F.md5(or_empty("text"))).alias("digest"),
         or_empty("text").alias("text"),
     )
-    kept = logged.join(_maximal_parts(logged.drop("text").distinct()), ["conv_id", "part"])
-    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text")))
+    parts = _with_part(logged, turns_per_row)
+    kept = parts.join(_maximal_parts(parts, turns_per_row), ["conv_id", "part"])
+    in_order = F.sort_array(F.collect_set(F.struct(*_turn_order(), "text")))
     chats = kept.groupBy("conv_id", "part", "n_copies").agg(in_order.alias("turns"))
     rendered = F.transform("turns", lambda turn: F.concat(*_header_and_body(turn, template)))
     return chats.select(
@@ -69,24 +70,70 @@ def format_chats(
     )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _turn_order() -> list[Column]:
+    return [F.col("turn"), F.col("role"), F.unhex(F.md5("text")).alias("digest")]
+
+
+def _with_part(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add ``part``: a turn's place in its conversation, divided by ``turns_per_row``.
+
+    Only conversations that may be longer than that have to be numbered, in even range blocks.
+    """
+    lengths = turns.groupBy("conv_id").count()
+    overlong = materialize(lengths.where(F.col("count") > turns_per_row))
+    long, short = split_by_bitmap(turns, overlong, F.xxhash64("conv_id"))
+    numbered = with_totals_before(long.distinct(), ["conv_id"], _turn_order(), {"part": F.lit(1)})
+    divided = numbered.withColumn("part", F.call_function("div", "part", F.lit(turns_per_row)))
+    return divided.unionByName(short.withColumn("part", F.lit(0)))
+
+
+def _rolling_hashes(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Per part, the hash of its turns ``before`` each turn, and that of them all as ``total``.
+
+    Turns hash to the sum of their 96-bit hashes, each bound to its place in the conversation. The
+    hashes of consecutive parts therefore add up.
+    """
+
+    def term(turn: Column, index: Column) -> Column:
+        content = F.col("part") * turns_per_row + index, turn.role, turn.digest
+        return F.xxhash64(*content).cast("decimal(19,0)") * (1 << 32) + F.hash(*content)
+
+    def roll(sums: Column, term: Column) -> Column:
+        return F.array_append(sums, (F.element_at(sums, -1) + term).cast(_HASH))
+
+    outline = F.sort_array(F.collect_set(F.struct(*_turn_order())))
+    outlines = turns.groupBy("conv_id", "part").agg(outline.alias("turns"))
+    sums = F.aggregate(F.transform("turns", term), F.array(F.lit(0)).cast(f"array<{_HASH}>"), roll)
+    return outlines.withColumn("sums", sums).select(
+        "conv_id",
+        "part",
+        F.slice("sums", 1, F.size("turns")).alias("before"),
+        F.element_at("sums", -1).alias("total"),
+    )
+
+
+def _maximal_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """The ``conv_id``, ``part`` and ``n_copies`` of what is to be rendered. No text moves here."""
-    numbered = with_totals_before(turns, ["conv_id"], _TURN_ORDER, {"place": F.lit(1)})
-    # A prefix hashes to the sum of 96-bit hashes of its turns, each bound to its place.
-    content = ("place", "role", "digest")
-    term = F.xxhash64(*content).cast("decimal(19,0)") * (1 << 32) + F.hash(*content)
-    terms = numbered.select("conv_id", "part", "place", term.alias("term"))
-    rolled = with_totals_before(terms, ["conv_id"], ["place"], {"prefix": F.col("term")})
-
-    wholes = terms.groupBy("conv_id").agg(
-        F.sum("term").alias("prefix"), F.collect_set("part").alias("parts")
+    parts = materialize(_rolling_hashes(turns, turns_per_row))
+    wholes = parts.groupBy("conv_id").agg(
+        F.sum("total").alias("prefix"), F.max("part").alias("last")
     )
     distinct = wholes.groupBy("prefix").agg(
-        F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies")
+        F.min("conv_id").alias("conv_id"),
+        F.max("last").alias("last"),
+        F.count("*").alias("n_copies"),
     )
-    continued = rolled.where(F.col("place") > 0).select("prefix").distinct()
+
+    is_whole = (F.col("part") == 0) & (F.size("before") < turns_per_row)
+    carry = {"carry": F.col("total")}
+    carried = with_totals_before(parts.where(~is_whole), ["conv_id"], ["part"], carry)
+    rolled = carried.unionByName(parts.where(is_whole).withColumn("carry", F.lit(0)))
+    prefixes = F.transform("before", lambda own: own + F.col("carry"))
+    continued = rolled.select(F.explode(prefixes).alias("prefix")).distinct()
+
     maximal = distinct.join(continued, "prefix", "left_anti")
-    return maximal.select("first.conv_id", F.explode("first.parts").alias("part"), "n_copies")
+    part = F.explode(F.sequence(F.lit(0), "last"))
+    return maximal.select("conv_id", part.alias("part"), "n_copies")
 
 
 def _header_and_body(turn: Column, template: ChatTemplate) -> tuple[Column, Column]:

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from scoreframe.llm.chats import format_chats
 from tests.llm.corpus import plan_of, with_clashes
 
@@ -60,5 +62,29 @@ def test_an_endless_conversation_goes_on_in_further_rows(spark):
     assert sorted(row[:3] for row in found) == [(2, 0, 4), (2, 1, 4), (2, 2, 2)]
 
 
+@pytest.mark.parametrize("turn", [None, 7])
+def test_endless_turns_under_one_number_go_on_in_further_rows(spark, turn):
+    rows = [(1, turn, "user", str(i)) for i in range(10)] * 3
+    found = format_chats(spark.createDataFrame(rows, SCHEMA), turns_per_row=4).collect()
+    assert sorted(row[:3] for row in found) == [(1, 0, 4), (1, 1, 4), (1, 2, 2)]
+
+
+def test_turn_numbers_far_apart_do_not_split_a_conversation(spark):
+    rows = [(1, 10**i, "user", str(i)) for i in range(12)]
+    (chat,) = format_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert chat.text == rendered(row[2:] for row in rows)
+
+
+def test_snapshots_are_found_across_the_rows_of_a_long_conversation(spark):
+    chats = ["abcdefghij"[:n] for n in range(1, 11)] + ["abcdefghij", "xbcdefgh", "efgh"]
+    rows = [(n, i, "user", text) for n, chat in enumerate(chats) for i, text in enumerate(chat)]
+    found = format_chats(spark.createDataFrame(rows, SCHEMA), turns_per_row=4)
+    texts = defaultdict(str)
+    for row in found.orderBy("part").collect():
+        texts[row.conv_id, row.n_copies] += row.text
+    expected = [(9, 2), (11, 1), (12, 1)]
+    assert texts == {key: rendered(("user", text) for text in chats[key[0]]) for key in expected}
+
+
 def test_no_rows(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).collect() == []
