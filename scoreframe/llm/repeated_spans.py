@@ -14,14 +14,14 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from scoreframe.llm.batches import portions
 from scoreframe.llm.texts import id_and_text, readable
@@ -35,6 +35,12 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]{0,3}\s+|[\n。！？]\s*"
 _RUN_ON_CHARS = 120
 _CLAUSE_END = re.compile(r"[,;:]\s+|[，；]\s*")
 
+# Transcripts, lists and spam run on without any punctuation. A clause of more words than this is
+# broken at words that the text itself picks, one among any _PIECE_WORDS in a row.
+_CLAUSE_WORDS = 20
+_PIECE_WORDS = 10
+_SPACED_WORD = re.compile(r"\s*\S+\s*")
+
 _LONG = pa.int64()
 _SPANS = pa.schema({"doc_id": _LONG, "span_no": pa.int32(), "high": _LONG, "low": _LONG})
 _CUT = pa.struct({"text": pa.string(), "removed_sentences": _LONG, "removed_words": _LONG})
@@ -70,7 +76,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     """Remove from ``text`` the sentences of every span that occurred earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Spans are
-    compared by their words: case counts, white space does not. All other text stays as it was.
+    compared by their words: case counts, white space does not. All other text stays as it was. A
+    run-on sentence is matched and cut piece by piece, and counts as removed if its end goes.
 
     Every row comes back once with all its columns, and with ``removed_sentences`` and
     ``removed_words``, which replace columns of those names. A null text stays null, a text shorter
@@ -110,11 +117,31 @@ def sentences_of(text: str) -> list[str]:
     """Cut a text into sentences that join to it again. Only a blank text has a blank one."""
     sentences = []
     for sentence in _split_after(_SENTENCE_END, text):
-        is_run_on = len(sentence) > _RUN_ON_CHARS
-        sentences += _split_after(_CLAUSE_END, sentence) if is_run_on else [sentence]
+        if len(sentence) <= _RUN_ON_CHARS:
+            sentences.append(sentence)
+            continue
+        for clause in _split_after(_CLAUSE_END, sentence):
+            sentences += _pieces(clause)
     return sentences
 
 
+def _pieces(clause: str) -> list[str]:
+    """Break an overlong clause after the word with the least hash in each window of words.
+
+    A copy is thus broken where its original is, from its first window to its last, whatever stands
+    around it. See Schleimer, Wilkerson and Aiken, "Winnowing", 2003.
+    """
+    words = clause.split()
+    if len(words) <= _CLAUSE_WORDS:
+        return [clause]
+    hashes, edges = list(map(xxh3_64_intdigest, map(str.encode, words))), [0]
+    for first, newest in enumerate(hashes[_PIECE_WORDS - 1 :]):
+        if edges[-1] <= first or newest < hashes[edges[-1] - 1]:
+            edges.append(hashes.index(min(hashes[first : first + _PIECE_WORDS]), first) + 1)
+    spaced, bounds = _SPACED_WORD.findall(clause), pairwise([*edges, len(words)])
+    return ["".join(spaced[start:end]) for start, end in bounds if start < end]
+
+
 def _split_after(ending: re.Pattern, text: str) -> list[str]:
     first_word = len(text) - len(text.lstrip())
     ends = [match.end() for match in ending.finditer(text, first_word)]
@@ -151,4 +178,5 @@ def _cut(text: str, elected: Collection[int], size: SpanSize) -> tuple[str | Non
             # The line break after a removed sentence stays, or two paragraphs would run together.
             kept[-1] = kept[-1].rstrip() + "\n"
     remainder = "".join(kept).rstrip() if len(sentences) - 1 in lost else "".join(kept)
-    return remainder, len(lost), sum(word_counts[index] for index in lost)
+    ends = [i == len(sentences) - 1 or bool(_SENTENCE_END.search(sentences[i])) for i in lost]
+    return remainder, sum(ends), sum(word_counts[index] for index in lost)

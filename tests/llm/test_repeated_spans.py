@@ -63,6 +63,21 @@ def test_a_passage_pasted_into_a_sentence_is_found_from_its_first_comma(spark):
     assert [row.text for row in found] == [texts[0], f"{starts[1]} {clauses[0]},"]
 
 
+def test_fifty_shared_words_are_found_in_text_without_punctuation(spark):
+    random = Random(19)
+
+    def run_on(n_words):
+        return sentence(random, n_words)[:-1].lower()
+
+    passages = [run_on(50) for _ in range(200)] * 2
+    hosts = [(run_on(random.randint(1, 40)), run_on(random.randint(1, 40))) for _ in passages]
+    texts = [f"{before} {passage} {after}" for passage, (before, after) in zip(passages, hosts)]
+    found = remove_repeated_spans(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in found[:200]] == texts[:200]
+    for row, (before, after) in zip(found[200:], hosts[200:]):
+        assert row.removed_words >= 30 and row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_odd_rows(spark):
     text, book = prose(Random(8), 5), prose(Random(9), 10_000)
     rows = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, f"{book} {book}")]
