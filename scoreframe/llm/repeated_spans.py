@@ -148,23 +148,31 @@ def _split_after(ending: re.Pattern, text: str) -> list[str]:
     return [text[start:end] for start, end in zip([0, *ends], [*ends, len(text)]) if start < end]
 
 
+def _numbered(spans: list[tuple[int, int]]) -> Iterator[tuple[int, tuple[int, int]]]:
+    """Each span with its index. The first is counted from the end, and so tells how many follow."""
+    return zip([-len(spans), *range(1, len(spans))], spans)
+
+
 def _first_spans(text: str, size: SpanSize) -> dict[bytes, int]:
     """The hash of each distinct span of a text, with the number of its first occurrence."""
     words = [sentence.split() for sentence in sentences_of(text)]
     plain = [" ".join(sentence).encode() for sentence in words]
     firsts: dict[bytes, int] = {}
-    for number, (start, end) in enumerate(size.spans(list(map(len, words)))):
+    for number, (start, end) in _numbered(size.spans(list(map(len, words)))):
         firsts.setdefault(xxh3_128_digest(b" ".join(plain[start:end])), number)
     return firsts
 
 
 def _cut(text: str, elected: Collection[int], size: SpanSize) -> tuple[str | None, int, int]:
     """The text without its other spans (None if it has none), and the sentences and words lost."""
+    all_elected = -len(elected) in elected
+    if all_elected:
+        return None, 0, 0
     sentences = sentences_of(text)
     word_counts = [len(sentence.split()) for sentence in sentences]
     lost = {
         index
-        for number, run in enumerate(size.spans(word_counts))
+        for number, run in _numbered(size.spans(word_counts))
         if number not in elected
         for index in range(*run)
     }
