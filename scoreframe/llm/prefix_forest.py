@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scoreframe.llm.batches import stretches
 from scoreframe.operators.keyed import salted_lookup, top_per_key
+from scoreframe.session import shuffle_partitions
 from scoreframe.sources.workspace import materialize
 
 # The length of a hash string. The bits above it hold the number of the tree.
@@ -75,9 +76,8 @@ def nearest_by_inner_product(
     are only compared with those of the same length. An empty table gives no rows.
     """
     indexed, asking = _usable(vectors), _usable(queries)
-    shards = _slice_counts(indexed, settings.shard_rows, "shards")
-    blocks = _slice_counts(asking, settings.block_rows, "blocks")
-    grid = materialize(shards.join(blocks, "length"))
+    sizes = _counts(indexed, "n_vectors").join(_counts(asking, "n_queries"), "length")
+    grid = materialize(tiling(sizes, settings))
 
     def dealt(rows: DataFrame, own: str, other: str):
         sized = salted_lookup(rows, grid, ["length"], "vec_id").dropna(subset=[own])
@@ -100,6 +100,19 @@ def nearest_by_inner_product(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def tiling(sizes: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Replace ``n_vectors`` and ``n_queries`` by the ``shards`` and ``blocks`` to deal them into.
+
+    Every further block copies all vectors once more and plants their forests anew. So a block is as
+    large as a shard, and smaller, down to ``block_rows``, only while tasks would otherwise be idle.
+    """
+    shards, n_queries = F.ceil(F.col("n_vectors") / settings.shard_rows), F.col("n_queries")
+    busy = F.ceil(shuffle_partitions(sizes.sparkSession) / shards)
+    fewest, most = F.ceil(n_queries / settings.shard_rows), F.ceil(n_queries / settings.block_rows)
+    counts = {"shards": shards, "blocks": F.greatest(fewest, F.least(busy, most))}
+    return sizes.withColumns(counts).drop("n_vectors", "n_queries")
+
+
 class _Query(NamedTuple):
     id: int
     vector: np.ndarray
@@ -207,8 +220,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(once.withColumn("length", F.size("embedding")))
 
 
-def _slice_counts(rows: DataFrame, size: int, name: str) -> DataFrame:
-    return rows.groupBy("length").agg(F.ceil(F.count("*") / size).alias(name))
+def _counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("length").agg(F.count("*").alias(name))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from scoreframe.llm.jobs import nearest_embeddings
-from scoreframe.llm.prefix_forest import ForestSettings, nearest_by_inner_product
+from scoreframe.llm.prefix_forest import ForestSettings, nearest_by_inner_product, tiling
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -60,6 +60,12 @@ def test_a_vector_with_thousands_of_copies(spark):
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 2, 3]
 
 
+def test_vectors_are_copied_no_more_often_than_bounded_and_busy_tasks_need(spark):
+    sizes = [(500, 25), (50_000, 2_500), (50_000, 50_000), (3_000_000, 150_000)]
+    found = tiling(spark.createDataFrame(sizes, "n_vectors int, n_queries int"), ForestSettings())
+    assert list(map(tuple, found.collect())) == [(1, 1), (2, 3), (2, 4), (92, 5)]
+
+
 def test_no_rows(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert nearest_by_inner_product(nothing, nothing, 3).collect() == []
