@@ -55,8 +55,7 @@ def document(
     def scan_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = scanner.Scanner(tables, searched, sections, view, containers, meta)
         for batch in batches:
-            pages = batch.fill_null(b"").to_pylist()
-            yield reader.scan([page.decode("utf-8", "replace") for page in pages])
+            yield from reader.scan_in_portions(batch)
 
     # Being "nondeterministic" keeps the optimiser from copying the scan into pushed-down filters.
     udf = F.arrow_udf(scan_pages, from_arrow_type(scanner.DOCUMENT)).asNondeterministic()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from scoreframe.markup.grid import ROW, STAND_IN, View, read_chunk, table_rows
 from scoreframe.markup.outline import Block, Outline
@@ -18,6 +19,9 @@ META_BOX = "meta"
 META_PIECES = "meta_pieces"
 META_NODES = "meta_nodes"
 
+# The most html that is scanned at once. Scanning takes about ten times as much memory.
+_PORTION_BYTES = 2**21
+
 _TEXT, _INT = pa.string(), pa.int32()
 _PLACE = {"comment_no": _INT, "table_no": _INT, "table_id": _TEXT, "container_id": _TEXT}
 _NODE = {"node_no": _INT, "parent_no": _INT, "last_no": _INT, "tag": _TEXT, "text": _TEXT}
@@ -46,6 +50,12 @@ class Scanner:
         self._attributes_of = lru_cache(2**12)(attributes_of)
         self._read_chunk = lru_cache(2**16)(read_chunk)
 
+    def scan_in_portions(self, batch: pa.Array) -> Iterator[pa.StructArray]:
+        """One record per page of a binary array, in order, decoding a few pages at a time."""
+        for portion in _portions(batch):
+            pages = portion.fill_null(b"").to_pylist()
+            yield self.scan([page.decode("utf-8", "replace") for page in pages])
+
     def scan(self, pages: list[str]) -> pa.StructArray:
         """One record per page. A batch that fails is halved until the unreadable page is found.
 
@@ -112,3 +122,14 @@ class Scanner:
             content = page.markup[box.start : box.end]
             facts[self.meta] = page.nodes(box) if self.meta == META_NODES else pieces_of(content)
         return facts
+
+
+def _portions(pages: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of up to ``_PORTION_BYTES``. A longer page is a slice of its own."""
+    start = size = 0
+    for at, length in enumerate(pc.binary_length(pages).fill_null(0).to_pylist()):
+        if at > start and size + length > _PORTION_BYTES:
+            yield pages[start:at]
+            start, size = at, 0
+        size += length
+    yield pages[start:]
