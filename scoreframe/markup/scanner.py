@@ -22,6 +22,9 @@ META_NODES = "meta_nodes"
 # The most html that is scanned at once. Scanning takes about ten times as much memory.
 _PORTION_BYTES = 2**21
 
+# The longest markup whose reading is kept for later pages. Longer markup hardly ever repeats.
+_CACHED_LENGTH = 512
+
 _TEXT, _INT = pa.string(), pa.int32()
 _PLACE = {"comment_no": _INT, "table_no": _INT, "table_id": _TEXT, "container_id": _TEXT}
 _NODE = {"node_no": _INT, "parent_no": _INT, "last_no": _INT, "tag": _TEXT, "text": _TEXT}
@@ -47,8 +50,8 @@ class Scanner:
     meta: str | None
 
     def __post_init__(self):
-        self._attributes_of = lru_cache(2**12)(attributes_of)
-        self._read_chunk = lru_cache(2**16)(read_chunk)
+        self._attributes_of = _cached_if_short(attributes_of, 2**12)
+        self._read_chunk = _cached_if_short(read_chunk, 2**14)
 
     def scan_in_portions(self, batch: pa.Array) -> Iterator[pa.StructArray]:
         """One record per page of a binary array, in order, decoding a few pages at a time."""
@@ -133,3 +136,9 @@ def _portions(pages: pa.Array) -> Iterator[pa.Array]:
             start, size = at, 0
         size += length
     yield pages[start:]
+
+
+def _cached_if_short(read: Callable[[str], dict], entries: int) -> Callable[[str], dict]:
+    """``read`` with a cache that is bounded in bytes as well as in entries."""
+    cached = lru_cache(entries)(read)
+    return lambda markup: cached(markup) if len(markup) <= _CACHED_LENGTH else read(markup)

@@ -1,11 +1,15 @@
 """Reading pages takes no more memory for many pages than for a few. All pages here are made up."""
 
+import tracemalloc
+
 import pytest
 
+from scoreframe.markup.document import ANYWHERE
+from scoreframe.markup.grid import CELLS, SECTIONS
 from scoreframe.markup.scanner import Scanner
 from scoreframe.operators.page_readers import av_and_games
 from scoreframe.plans import drafts
-from tests.odd_rows import NOON, hidden, table
+from tests.odd_rows import FIRST_ID, NOON, entry, hidden, table
 from tests.support import Tables, assert_same_rows
 
 MB = 2**20
@@ -60,3 +64,25 @@ def test_long_missing_and_unreadable_pages_keep_their_rows(spark, little_memory)
     rows = spark.createDataFrame(list(enumerate(pages)), "id int, html string").coalesce(1)
     summed = av_and_games(rows).select("id", "career_av")
     assert_same_rows(summed, enumerate([1, None, 2, None, 3, 4, None]))
+
+
+def test_a_roster_is_extended_with_little_memory(spark, tmp_path, little_memory):
+    pages = [listing(n, draft_table(f"P{n}")) for n in NUMBERS]
+    data_dir = Tables.write(tmp_path, draft_pages=pages, roster=[entry(0, player="Known")]).dir
+    roster = drafts.roster_extend(spark, data_dir)
+    newcomers = [(FIRST_ID + 1 + n, f"P{n}") for n in NUMBERS]
+    assert_same_rows(roster.select("entry_id", "player"), [(FIRST_ID, "Known"), *newcomers])
+
+
+@pytest.mark.parametrize("page", ["<table><tr><td>{}</table>", "<table title={}></table>"])
+def test_long_cells_and_attributes_do_not_outlive_their_page(page):
+    reader = Scanner(None, ANYWHERE, SECTIONS, CELLS, False, None)
+    reader.scan([page])
+    tracemalloc.start()
+    try:
+        for number in NUMBERS:
+            reader.scan([page.format(f"{number}{'x' * 100_000}")])
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept < MB
