@@ -8,8 +8,8 @@ from scoreframe.markup.document import ANYWHERE
 from scoreframe.markup.grid import CELLS, SECTIONS
 from scoreframe.markup.scanner import Scanner
 from scoreframe.operators.page_readers import av_and_games
-from scoreframe.plans import drafts
-from tests.odd_rows import FIRST_ID, NOON, entry, hidden, table
+from scoreframe.plans import drafts, resume
+from tests.odd_rows import FIRST_ID, NOON, entry, fetch, hidden, table
 from tests.support import Tables, assert_same_rows
 
 MB = 2**20
@@ -48,6 +48,12 @@ def listing(number, html):
     }
 
 
+def pending_careers(folder, pages):
+    saved = [entry(n, f"P{n}") for n in range(len(pages))]
+    fetches = [fetch(n, f"P{n}", html + FILLER) for n, html in enumerate(pages)]
+    return Tables.write(folder, saved_careers=saved, player_fetches=fetches).dir
+
+
 def test_hidden_drafts_are_recovered_with_little_memory(spark, tmp_path, little_memory):
     pages = [listing(n, hidden(draft_table(f"P{n}"))) for n in NUMBERS]
     data_dir = Tables.write(tmp_path, draft_pages=pages).dir
@@ -86,3 +92,11 @@ def test_long_cells_and_attributes_do_not_outlive_their_page(page):
     finally:
         tracemalloc.stop()
     assert kept < MB
+
+
+def test_careers_are_resumed_with_little_memory(spark, tmp_path, little_memory):
+    data_dir = pending_careers(tmp_path, [table((2015, 16, n)) for n in NUMBERS])
+    careers = resume.career_resume_stop_on_limit(spark, data_dir)
+    assert_same_rows(
+        careers, [(FIRST_ID + n, f"P{n}", "updated", n, 16, "Success", True) for n in NUMBERS]
+    )
