@@ -9,7 +9,7 @@ from scoreframe.markup.grid import CELLS, SECTIONS
 from scoreframe.markup.scanner import Scanner
 from scoreframe.operators.page_readers import av_and_games
 from scoreframe.plans import drafts, resume
-from tests.odd_rows import FIRST_ID, NOON, entry, fetch, hidden, table
+from tests.odd_rows import FIRST_ID, NOON, container, entry, fetch, hidden, table
 from tests.support import Tables, assert_same_rows
 
 MB = 2**20
@@ -100,3 +100,15 @@ def test_careers_are_resumed_with_little_memory(spark, tmp_path, little_memory):
     assert_same_rows(
         careers, [(FIRST_ID + n, f"P{n}", "updated", n, 16, "Success", True) for n in NUMBERS]
     )
+
+
+def test_honours_are_resumed_with_little_memory(spark, tmp_path, little_memory):
+    pages = [
+        container(hidden(table((2015, 16, n)))) + hidden(f"Recognition {n}x Pro Bowl")
+        for n in NUMBERS
+    ]
+    careers = resume.honours_resume_hidden_table(spark, pending_careers(tmp_path, pages))
+    assert_same_rows(
+        careers.select("entry_id", "career_av", "pro_bowls", "note"),
+        [(FIRST_ID + n, n, n, "Success") for n in NUMBERS],
+    )
