@@ -8,7 +8,7 @@ from scoreframe.markup.document import ANYWHERE
 from scoreframe.markup.grid import CELLS, SECTIONS
 from scoreframe.markup.scanner import Scanner
 from scoreframe.operators.page_readers import av_and_games
-from scoreframe.plans import drafts, resume
+from scoreframe.plans import drafts, resume, scoring
 from tests.odd_rows import FIRST_ID, NOON, container, entry, fetch, hidden, table
 from tests.support import Tables, assert_same_rows
 
@@ -112,3 +112,11 @@ def test_honours_are_resumed_with_little_memory(spark, tmp_path, little_memory):
         careers.select("entry_id", "career_av", "pro_bowls", "note"),
         [(FIRST_ID + n, n, n, "Success") for n in NUMBERS],
     )
+
+
+def test_careers_are_scored_with_little_memory(spark, tmp_path, little_memory):
+    pages = [hidden(table(*[(2015, 1000)] * (n % 7), header=("Season", "Yds"))) for n in NUMBERS]
+    scores = scoring.success_score_run(spark, pending_careers(tmp_path, pages))
+    assert_same_rows(
+        scores.select("entry_id", "yard_seasons"), [(FIRST_ID + n, n % 7) for n in NUMBERS]
+    )
