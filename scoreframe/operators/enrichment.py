resume_across_crawls: read the working table twice per run

Symptom: Every run scanned its working table four times, and its worklist once more just to find the first rate limit.
Evidence: On 74,209 careers and 148,623 fetches the job read 2,177,812 rows in 68 stages with 33 exchanges; 13 scans were of the careers.
Fix: Take what the extra scans worked out from passes that run anyway: the lookup's salts while planning, the first rate limit and the pending count while writing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 480 -> 590 s, shuffle 0.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.29 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 110 -> 72 MB; at 6 GB of input CPU 1739 -> 1434 s, shuffle 2.82 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 20.23 -> 7.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 194 -> 194 MB; with hot keys, at 1 GB of input CPU 733 -> 619 s, shuffle 0.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.29 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 110 -> 72 MB.

@@ -21,11 +21,11 @@ from scoreframe.operators.fetch_log import (
     read_chosen,
     responses,
 )
-from scoreframe.operators.keyed import first_per_key, salted_lookup
+from scoreframe.operators.keyed import collect_salts, first_per_key, salted_lookup
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.operators.progress import SavedProgress
-from scoreframe.sources.workspace import materialize
+from scoreframe.sources.workspace import materialize, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -104,18 +104,21 @@ def visit_due(
     ``_action`` is added too: ``done`` for a row that is not due, ``skipped`` for one whose response
     is a rate limit, else ``updated``. With ``stop_on_limit`` the first limited row in roster order
     ends the run, and it and all due rows after it are ``waiting``. Only pages of updated rows are
-    read. The run is planned on one row per player, and the rows themselves move once.
+    read. The rows are read twice: to plan the run on one row per player, and to take its results.
     """
     latest = responses(fetches.select("url", *ARRIVAL_ORDER, "status", "error"))
     answers = latest.select(F.col("url").alias("_url"), _response())
     asking = rows.withColumn("_url", F.when(due, player_address()))
-    turns = asking.where(due).groupBy("_url").agg(F.min(roster_order()).alias("turn"))
-    worklist = materialize(turns.join(answers, "_url", "left"))
+    salts = collect_salts(asking, "entry_id").alias("_salts")
+    turns = asking.where(due).groupBy("_url").agg(F.min(roster_order()).alias("turn"), salts)
 
     limited, turn = was_limited(), F.col("turn")
-    first_limit, first_other = worklist.agg(
-        F.min(F.when(limited, turn)), F.min(F.when(~limited, turn))
-    ).first()
+    worklist, first = materialize_observed(
+        turns.join(answers, "_url", "left"),
+        limit=F.min(F.when(limited, turn)),
+        other=F.min(F.when(~limited, turn)),
+    )
+    first_limit, first_other = first["limit"], first["other"]
     any_updated = first_other is not None
     action, is_wanted = F.when(~due, DONE), F.col("_response.page")
     if stop_on_limit and first_limit:
@@ -125,10 +128,12 @@ def visit_due(
         any_updated = any_updated and first_other < first_limit
     action = action.when(limited, SKIPPED).otherwise(UPDATED)
 
-    answered = worklist.select("_url", "_response", "_response.fetch_id").dropna(subset="fetch_id")
+    answered = worklist.select("_url", "_salts", "_response", "_response.fetch_id")
+    answered = answered.dropna(subset="fetch_id")
     pages = _packed(progress.read(fetches, answered.where(is_wanted)))
     visits = answered.join(pages, "fetch_id", "left").drop("fetch_id")
-    visited = salted_lookup(asking, visits, ["_url"], "entry_id").withColumn("_action", action)
+    visited = salted_lookup(asking, visits, ["_url"], "entry_id", salts="_salts")
+    visited = visited.withColumn("_action", action)
     page = F.when(F.col("_action") == UPDATED, F.col("_page"))
     return Visited(visited.withColumn("_page", page).drop("_url"), first_limit is None, any_updated)
 

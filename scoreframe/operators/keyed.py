@@ -62,18 +62,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    salts: str | None = None,
 ) -> DataFrame:
     """``lookup`` for keys that may hold much of ``rows``, whatever adaptive execution decides.
 
     The rows of a key are dealt over all partitions by the column ``spread_by``, and the table's row
-    is copied to just those partitions that ask for it. This reads the keys of ``rows`` twice.
+    is copied to just those partitions that ask for it. This reads the keys of ``rows`` twice,
+    unless ``salts`` names a column of the table that holds each key's ``collect_salts``.
     """
     salted = _with_salt(rows, spread_by)
-    asked = salted.select(*keys, "_salt").distinct()
-    return salted.join(asked.join(table, list(keys)), [*keys, "_salt"], "left").select(
-        *map(quoted, rows.columns), *[quoted(name) for name in table.columns if name not in keys]
-    )
+    if salts:
+        copies = table.withColumn("_salt", F.explode(salts))
+    else:
+        copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    added = [name for name in table.columns if name not in (*keys, salts)]
+    joined = salted.join(copies, [*keys, "_salt"], "left")
+    return joined.select(*map(quoted, [*rows.columns, *added]))
+
+
+def collect_salts(rows: DataFrame, spread_by: Column | str) -> Column:
+    """Aggregate: the salts that ``salted_lookup`` gives a key's rows, at most one per partition."""
+    return F.collect_set(_salt(rows, spread_by))
 
 
 def with_key_facts(
@@ -96,8 +109,12 @@ def with_key_facts(
 
 
 def _with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    return rows.withColumn("_salt", _salt(rows, spread_by))
+
+
+def _salt(rows: DataFrame, spread_by: Column | str) -> Column:
     salts = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    return F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
 
 
 def with_share(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:

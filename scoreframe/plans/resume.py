@@ -13,7 +13,7 @@ import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreframe.functions import status
@@ -197,13 +197,16 @@ def resume_across_crawls(
         snapshot = run.output.table(name).newest()
         if snapshot and snapshot.facts["arguments"] == arguments:
             rows = run.output.table(name).read([snapshot])
+            pending.append(rows.where(is_pending()).count())
         else:
             seen = F.col("fetched_at") < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
             filled = _fill_unless_limited(run, rows, run.fetches.where(seen))
             done_in = F.coalesce("_done_in", F.when(~is_pending(), run_no))
             rows = filled.rows.withColumn("_done_in", done_in)
+            written = Observation()
+            rows = rows.observe(written, F.count_if(is_pending()).alias("pending"))
             rows = run.save(rows, filled.complete, name, arguments=arguments)
-        pending.append(rows.where(is_pending()).count())
+            pending.append(written.get["pending"])
         log.info("%d rows are pending after run %d", pending[-1], run_no)
     report = pa.table({"run_no": range(1, len(ends) + 1), "pending": pending})
     run.output.table("pending_after_run").publish(spark.createDataFrame(report).coalesce(1), CSV)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from scoreframe.session import shuffle_partitions
 from scoreframe.sources.files import Folder
@@ -45,6 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and take aggregates over all rows while they are being written."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Like ``materialize``, but bucketed, so that a join on ``key`` does not move the rows."""
     spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
