@@ -92,6 +92,27 @@ def test_chosen_ids_are_cut_into_ranges_whose_bitmaps_fit(spark, monkeypatch, st
     assert len(words) == 3 and max(words) <= fetch_log.WORDS_PER_RANGE
 
 
+def test_the_log_is_skipped_between_distant_chosen_ids(spark, tmp_path):
+    Tables.write(tmp_path, player_fetches=[{"fetch_id": number} for number in range(10_000)])
+    log = spark.read.parquet(f"{tmp_path}/player_fetches.parquet")
+    chosen = spark.createDataFrame([(700,), (800,), (9200,)], "fetch_id bigint")
+    (rows,) = fetch_log.chosen_ranges(log.select("fetch_id"), chosen)
+    assert_same_rows(rows, chosen)
+    scan = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    # Two row groups of twenty.
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, -65, -1, -1, 0, 63], [-(2**63), 64, 2**63 - 1]])
+def test_null_repeated_and_extreme_ids_are_chosen_as_by_a_join(spark, ids):
+    def table(values):
+        return spark.createDataFrame([(value,) for value in values], "fetch_id bigint")
+
+    log = table([None, -(2**63), -65, -64, -1, 0, 0, 63, 64, 2**63 - 1])
+    (rows,) = fetch_log.chosen_ranges(log, table(ids))
+    assert_same_rows(rows, log.join(table(ids), "fetch_id", "left_semi"))
+
+
 @pytest.mark.parametrize(
     ("job", "slow"),
     [
