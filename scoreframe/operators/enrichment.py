resume_across_crawls: plan all runs in one pass

Symptom: Every run chose the latest fetches from the whole log again, and read its working table a second time to find the pending players.
Evidence: On 74,209 careers and 148,623 fetches the job read 1,408,902 rows; 3 scans of the log's narrow columns and 7 of the working table made up 965,332 of them.
Fix: Choose the responses of all runs in one scan, and let each run hand on the plan for the players it left pending. Each run still reads the snapshot before it and writes its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 480 -> 590 s, shuffle 0.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.29 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 110 -> 72 MB; at 6 GB of input CPU 1739 -> 1434 s, shuffle 2.82 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 20.23 -> 7.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 194 -> 194 MB; with hot keys, at 1 GB of input CPU 733 -> 619 s, shuffle 0.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.29 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 110 -> 72 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scoreframe.functions import status
 from scoreframe.functions.keys import player_address
 from scoreframe.functions.status import is_broken, is_limited, is_page
+from scoreframe.operators.columns import named
 from scoreframe.operators.fetch_log import (
     ARRIVAL_ORDER,
     TRY_ORDER,
@@ -21,7 +22,7 @@ from scoreframe.operators.fetch_log import (
     read_chosen,
     responses,
 )
-from scoreframe.operators.keyed import collect_salts, first_per_key, salted_lookup
+from scoreframe.operators.keyed import collect_salts, first_per_key, lookup, salted_lookup
 from scoreframe.operators.ordering import roster_order
 from scoreframe.operators.page_readers import PageReader
 from scoreframe.operators.progress import SavedProgress
@@ -89,15 +90,52 @@ def unreadable(visited: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Visited:
-    """The rows after a run, whether it got through all that were due, and through any at all."""
+    """The rows after a run, whether it got through all that were due, and through any at all.
+
+    ``plan`` has one row per player who was due, and ``pages`` the saved results by ``fetch_id``.
+    """
 
     rows: DataFrame
     complete: bool
     any_updated: bool
+    plan: DataFrame
+    pages: DataFrame
+
+    def remaining_plan(self, finished: Column) -> DataFrame:
+        """The plan for the later runs, without the players whose page meets ``finished``."""
+        planned = self.plan.select("*", "_response.fetch_id").drop("_response")
+        matched = lookup(planned, self.pages.where(finished), ["fetch_id"])
+        return matched.where(F.isnull("_page")).drop("fetch_id", "_page")
+
+
+def plan_runs(
+    rows: DataFrame, fetches: DataFrame, due: Column, seen: Mapping[str, Column]
+) -> DataFrame:
+    """Plan several runs of ``visit_due`` with one scan of the rows and one of the fetch log.
+
+    ``seen`` says by the name of each run which fetches it sees. There is one row per player who is
+    due, and under each run's name the response that the player has in that run.
+    """
+    narrow = fetches.select("url", *ARRIVAL_ORDER, "status", "error", *named(seen))
+    # Of the fetches that the same runs see, only the latest can be the response in any of them.
+    latest = responses(narrow, per=list(seen)).withColumnRenamed("url", "_url")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    by_run = {name: F.max_by(_response(), F.when(F.col(name), arrival)) for name in seen}
+    return (
+        _turns(rows, due)
+        .join(latest, "_url", "left")
+        .groupBy("_url")
+        .agg(F.first("turn").alias("turn"), F.first("_salts").alias("_salts"), *named(by_run))
+    )
 
 
 def visit_due(
-    rows: DataFrame, fetches: DataFrame, progress: SavedProgress, due: Column, stop_on_limit: bool
+    rows: DataFrame,
+    fetches: DataFrame,
+    progress: SavedProgress,
+    due: Column,
+    stop_on_limit: bool,
+    plan: DataFrame | None = None,
 ) -> Visited:
     """Like ``visit_all``, but only for the rows that are due, minding rate limits, and resumable.
 
@@ -105,16 +143,16 @@ def visit_due(
     is a rate limit, else ``updated``. With ``stop_on_limit`` the first limited row in roster order
     ends the run, and it and all due rows after it are ``waiting``. Only pages of updated rows are
     read. The rows are read twice: to plan the run on one row per player, and to take its results.
+    A ``plan`` from ``plan_runs``, with this run's column named ``_response``, saves the planning.
     """
-    latest = responses(fetches.select("url", *ARRIVAL_ORDER, "status", "error"))
-    answers = latest.select(F.col("url").alias("_url"), _response())
-    asking = rows.withColumn("_url", F.when(due, player_address()))
-    salts = collect_salts(asking, "entry_id").alias("_salts")
-    turns = asking.where(due).groupBy("_url").agg(F.min(roster_order()).alias("turn"), salts)
+    if plan is None:
+        latest = responses(fetches.select("url", *ARRIVAL_ORDER, "status", "error"))
+        answers = latest.select(F.col("url").alias("_url"), _response())
+        plan = _turns(rows, due).join(answers, "_url", "left")
 
     limited, turn = was_limited(), F.col("turn")
     worklist, first = materialize_observed(
-        turns.join(answers, "_url", "left"),
+        plan,
         limit=F.min(F.when(limited, turn)),
         other=F.min(F.when(~limited, turn)),
     )
@@ -132,10 +170,12 @@ def visit_due(
     answered = answered.dropna(subset="fetch_id")
     pages = _packed(progress.read(fetches, answered.where(is_wanted)))
     visits = answered.join(pages, "fetch_id", "left").drop("fetch_id")
+    asking = rows.withColumn("_url", F.when(due, player_address()))
     visited = salted_lookup(asking, visits, ["_url"], "entry_id", salts="_salts")
     visited = visited.withColumn("_action", action)
     page = F.when(F.col("_action") == UPDATED, F.col("_page"))
-    return Visited(visited.withColumn("_page", page).drop("_url"), first_limit is None, any_updated)
+    visited = visited.withColumn("_page", page).drop("_url")
+    return Visited(visited, first_limit is None, any_updated, worklist, pages)
 
 
 def visit_with_retries(
@@ -168,6 +208,13 @@ def visit_with_retries(
     return salted_lookup(asking, outcomes, ["_url"], "entry_id").drop("_url")
 
 
+def _turns(rows: DataFrame, due: Column) -> DataFrame:
+    """Each due player's first place in roster order, and the salts of their due rows."""
+    players = rows.where(due).groupBy(player_address().alias("_url"))
+    salts = collect_salts(rows, "entry_id").alias("_salts")
+    return players.agg(F.min(roster_order()).alias("turn"), salts)
+
+
 def _response() -> Column:
     kinds = is_page().alias("page"), is_limited().alias("limited"), is_broken().alias("broken")
     return F.struct("fetch_id", "error", *kinds).alias("_response")

@@ -7,7 +7,7 @@ are then brought to the html rather than the html to them.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -49,9 +49,14 @@ def addresses_of(players: DataFrame, player_id: str = "player_id") -> DataFrame:
     return players.select(player_address(player_id).alias("url")).dropna().distinct()
 
 
-def responses(fetches: DataFrame, addresses: DataFrame | None = None) -> DataFrame:
-    """The latest fetch of each url, or of each of the given ones, without its html."""
-    latest = last_per_key(fetches.drop("html"), ["url"], ARRIVAL_ORDER)
+def responses(
+    fetches: DataFrame, addresses: DataFrame | None = None, per: Sequence[str] = ()
+) -> DataFrame:
+    """The latest fetch of each url, or of each of the given ones, without its html.
+
+    If ``per`` names columns, a url has a latest fetch for each combination of their values.
+    """
+    latest = last_per_key(fetches.drop("html"), ["url", *per], ARRIVAL_ORDER)
     return latest if addresses is None else latest.join(addresses, "url", "left_semi")
 
 

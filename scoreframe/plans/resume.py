@@ -25,6 +25,7 @@ from scoreframe.operators.enrichment import (
     WAITING,
     Visited,
     page_result,
+    plan_runs,
     visit_due,
     visit_note,
     visit_with_retries,
@@ -186,21 +187,29 @@ def resume_across_crawls(
     There is one run per moment in ``crawl_ends``, which sees only the fetches before it, and a last
     one that sees all. Run n writes ``careers_run_n`` and run n + 1 reads it. A restart keeps the
     snapshots that are finished. ``pending_after_run`` reports how many rows each run left.
+
+    The responses of all runs are chosen at once, and each run hands on the plan for the players
+    whom it left pending.
     """
     run = EnrichmentRun(spark, data_dir, out_dir, careers, pages_per_batch)
     rows = run.start.read().withColumn("_done_in", F.when(~is_pending(), 0))
     inputs = [run.start.fingerprint(), *fingerprints(spark, data_dir, "player_fetches")]
-    ends, pending = [*crawl_ends, None], []
-    for run_no, end in enumerate(ends, 1):
-        name = f"careers_run_{run_no}"
+    ends, pending, plan = [*crawl_ends, None], [], None
+    seen = {f"careers_run_{run_no}": _fetched_before(end) for run_no, end in enumerate(ends, 1)}
+    for run_no, name in enumerate(seen, 1):
         arguments = {"inputs": inputs, "ends": ends[:run_no]}
         snapshot = run.output.table(name).newest()
         if snapshot and snapshot.facts["arguments"] == arguments:
             rows = run.output.table(name).read([snapshot])
             pending.append(rows.where(is_pending()).count())
+            # A plan from before a kept snapshot still lists the players whom that run finished.
+            plan = None
         else:
-            seen = F.col("fetched_at") < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
-            filled = _fill_unless_limited(run, rows, run.fetches.where(seen))
+            if plan is None:
+                plan = plan_runs(rows, run.fetches, is_pending(), seen)
+            plan = plan.withColumnRenamed(name, "_response")
+            filled = _fill_unless_limited(run, rows, run.fetches.where(seen[name]), plan)
+            plan = filled.remaining_plan(finished=page_result("career_av").isNotNull())
             done_in = F.coalesce("_done_in", F.when(~is_pending(), run_no))
             rows = filled.rows.withColumn("_done_in", done_in)
             written = Observation()
@@ -248,9 +257,15 @@ def _replace(visited: DataFrame, results: Sequence[str], where: Column) -> DataF
     return assign(visited, {**changes, "note": (where, visit_note())})
 
 
-def _fill_unless_limited(run: EnrichmentRun, rows: DataFrame, fetches: DataFrame) -> Visited:
+def _fetched_before(end: str | None) -> Column:
+    return F.col("fetched_at") < F.lit(end).cast("timestamp_ntz") if end else F.lit(True)
+
+
+def _fill_unless_limited(
+    run: EnrichmentRun, rows: DataFrame, fetches: DataFrame, plan: DataFrame | None = None
+) -> Visited:
     progress = run.progress(page_readers.av_and_games)
-    visited = visit_due(rows, fetches, progress, is_pending(), stop_on_limit=False)
+    visited = visit_due(rows, fetches, progress, is_pending(), stop_on_limit=False, plan=plan)
     return dataclasses.replace(visited, rows=_replace(visited.rows, AV_AND_GAMES, _updated()))
 
 

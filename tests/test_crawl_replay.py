@@ -5,7 +5,7 @@ import pytest
 from scoreframe.plans import resume
 from scoreframe.sources.outputs import Output
 from tests.brute_force import enrichment as slow_enrichment
-from tests.odd_rows import GOOD, entry, fetch, table
+from tests.odd_rows import FIRST_ID, GOOD, entry, fetch, table
 from tests.support import Tables, assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
@@ -75,9 +75,39 @@ def test_a_replay_and_its_restart_report_every_run(
     assert [snapshot.facts["complete"] for snapshot in snapshots] == complete
 
 
-def test_each_run_reads_the_working_table_twice(spark, tmp_path, scans):
+def test_the_runs_are_planned_once_and_read_each_snapshot_once(spark, tmp_path, scans):
     inputs = Tables.write(tmp_path, saved_careers=SAVED, player_fetches=FETCHES)
     resume.resume_across_crawls(spark, inputs.dir)
     names = ["saved_careers", "careers_run_1", "careers_run_2", "careers_run_3"]
     of_rows = [scan for scan in scans if "career_av" in scan]
-    assert [sum(name in scan for scan in of_rows) for name in names] == [2, 2, 2, 0]
+    assert [sum(name in scan for scan in of_rows) for name in names] == [2, 1, 1, 0]
+    assert sum("player_fetches" in scan and "status" in scan for scan in scans) == 1
+
+
+def test_no_later_page_of_a_finished_player_is_read(spark, tmp_path):
+    inputs = Tables.write(tmp_path / "in", saved_careers=SAVED, player_fetches=FETCHES)
+    output = Output(spark, tmp_path / "out")
+    resume.resume_across_crawls(spark, inputs.dir, output.location)
+    batches = output.table("progress/av_and_games")
+    read = batches.read(list(batches.versions())).collect()
+    assert sorted(row.fetch_id - FIRST_ID for row in read) == [1, 4, 5, 7]
+
+
+def test_each_run_sees_its_own_fetches_whatever_the_order_of_the_ends(spark, tmp_path):
+    players = ["undated", "refused later", "copied", None]
+    fetches = [
+        fetch(1, "undated", GOOD) | {"fetched_at": None},
+        fetch(2, "refused later", GOOD),
+        fetch(3, "refused later", status=404, after_s=SECOND_CRAWL),
+        *[fetch(4, "copied", status=None, error="timed out")] * 2,
+        fetch(5, "no address", GOOD) | {"url": None},
+    ]
+    saved = [entry(number, player) for number, player in enumerate(players)]
+    inputs = Tables.write(tmp_path, saved_careers=saved, player_fetches=fetches)
+    result = resume.resume_across_crawls(spark, inputs.dir, crawl_ends=resume.CRAWL_ENDS[::-1])
+    assert [(row.note, row.done_in) for row in sorted(result.collect())] == [
+        ("Success", 3),
+        ("Success", 2),
+        ("timed out", None),
+        ("Request failed", None),
+    ]
